@@ -1,0 +1,223 @@
+"""Describing a table's Parquet files in Apache Iceberg metadata, so that other engines can read them in place.
+
+Follows version 2 of the Iceberg table specification. Each publication is a complete, read-only description with one
+snapshot. The files carry no field ids, so columns are matched through a name mapping.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cupel.functions.columns import column
+from cupel.functions.times import epoch_micros
+from cupel.storage.table import Table, Version
+
+# Iceberg's names for Spark's types. Decimals have the same name in both.
+_TYPES = {
+    "boolean": "boolean",
+    "int": "int",
+    "bigint": "long",
+    "float": "float",
+    "double": "double",
+    "date": "date",
+    "timestamp_ntz": "timestamp",
+    "string": "string",
+    "binary": "binary",
+}
+
+
+def _record(name: str, *fields: tuple[int, str, object]) -> dict:
+    described = [{"name": field, "type": kind, "field-id": field_id} for field_id, field, kind in fields]
+    return {"type": "record", "name": name, "fields": described}
+
+
+def _per_column(key_id: int, value_type: str) -> list:
+    entry = _record(f"k{key_id}_v{key_id + 1}", (key_id, "key", "int"), (key_id + 1, "value", value_type))
+    return ["null", {"type": "array", "logicalType": "map", "items": entry}]
+
+
+# The Avro records of a manifest and of a manifest list, with the field ids that the specification assigns.
+_DATA_FILE = _record(
+    "r2",
+    (134, "content", "int"),
+    (100, "file_path", "string"),
+    (101, "file_format", "string"),
+    (102, "partition", _record("r102")),
+    (103, "record_count", "long"),
+    (104, "file_size_in_bytes", "long"),
+    (125, "lower_bounds", _per_column(126, "bytes")),
+    (128, "upper_bounds", _per_column(129, "bytes")),
+)
+_MANIFEST_ENTRY = _record(
+    "manifest_entry",
+    (0, "status", "int"),
+    (1, "snapshot_id", ["null", "long"]),
+    (3, "sequence_number", ["null", "long"]),
+    (4, "file_sequence_number", ["null", "long"]),
+    (2, "data_file", _DATA_FILE),
+)
+_MANIFEST_FILE = _record(
+    "manifest_file",
+    (500, "manifest_path", "string"),
+    (501, "manifest_length", "long"),
+    (502, "partition_spec_id", "int"),
+    (517, "content", "int"),
+    (515, "sequence_number", "long"),
+    (516, "min_sequence_number", "long"),
+    (503, "added_snapshot_id", "long"),
+    (504, "added_files_count", "int"),
+    (505, "existing_files_count", "int"),
+    (506, "deleted_files_count", "int"),
+    (512, "added_rows_count", "long"),
+    (513, "existing_rows_count", "long"),
+    (514, "deleted_rows_count", "long"),
+)
+_ADDED = 1
+
+
+def publish_iceberg_metadata(table: Table) -> str:
+    """Describe the table's current version, unless that was done before, and return the metadata file's name.
+
+    The name is relative to the table's folder. Register that file with the other engine's Iceberg catalog.
+    """
+    version = table.version()
+    name = f"metadata/v{version.number + 1}.metadata.json"
+    if table.folder.last_name(name) is None:
+        schema, files = _schema(version.schema), _file_statistics(table, version)
+        snapshot = _write_snapshot(table, version, schema, files)
+        table.folder.publish(name, json.dumps(_table_metadata(table, schema, snapshot), indent=1).encode())
+    return name
+
+
+def _schema(schema: T.StructType) -> dict:
+    fields = []
+    for field_id, field in enumerate(schema, start=1):
+        name = field.dataType.simpleString()
+        if name not in _TYPES and not isinstance(field.dataType, T.DecimalType):
+            raise TypeError(f"Column {field.name} has the type {name}, which can't be published")
+        fields.append({"id": field_id, "name": field.name, "required": False, "type": _TYPES.get(name, name)})
+    return {"type": "struct", "schema-id": 0, "fields": fields}
+
+
+def _file_statistics(table: Table, version: Version) -> list[Row]:
+    """One row per data file, with its size, its row count and the bounds of its clustering keys by field id."""
+
+    def bounds(extreme: Callable[[Column], Column]) -> Column:
+        entries = [
+            (F.lit(version.schema.names.index(key) + 1), _as_bound(extreme(column(key)), version.schema[key].dataType))
+            for key in version.cluster_by
+        ]
+        return F.create_map(*(part for entry in entries for part in entry))
+
+    per_file = table.read_located().groupBy("_data_file", "_data_file_bytes")
+    return per_file.agg(F.count("*").alias("rows"), bounds(F.min).alias("low"), bounds(F.max).alias("high")).collect()
+
+
+def _as_bound(value: Column, data_type: T.DataType) -> Column:
+    """A value in Iceberg's binary form: UTF-8 text or a little-endian long. Other types get no bound."""
+    if isinstance(data_type, T.StringType):
+        return value.cast("binary")
+    if isinstance(data_type, (T.LongType, T.TimestampNTZType)):
+        digits = F.lpad(F.hex(value if isinstance(data_type, T.LongType) else epoch_micros(value)), 16, "0")
+        return F.unhex(F.array_join(F.reverse(F.regexp_extract_all(digits, F.lit("(..)"))), ""))
+    return F.lit(None).cast("binary")
+
+
+def _write_snapshot(table: Table, version: Version, schema: dict, files: Sequence[Row]) -> dict:
+    sequence, snapshot_id = version.number + 1, uuid.uuid4().int >> 66
+    rows = sum(file["rows"] for file in files)
+    header = {"schema": json.dumps(schema), "schema-id": "0", "partition-spec": "[]", "partition-spec-id": "0"}
+    entries = [_manifest_entry(table, file) for file in files]
+    manifest = _avro_file(table.spark, _MANIFEST_ENTRY, entries, {**header, "format-version": "2", "content": "data"})
+    table.folder.publish(f"metadata/{snapshot_id}-m0.avro", manifest)
+
+    listed = {field["name"]: 0 for field in _MANIFEST_FILE["fields"]} | {
+        "manifest_path": f"{table.path}/metadata/{snapshot_id}-m0.avro",
+        "manifest_length": len(manifest),
+        "sequence_number": sequence,
+        "min_sequence_number": sequence,
+        "added_snapshot_id": snapshot_id,
+        "added_files_count": len(files),
+        "added_rows_count": rows,
+    }
+    manifest_list = _avro_file(table.spark, _MANIFEST_FILE, [listed], {"format-version": "2"})
+    table.folder.publish(f"metadata/snap-{snapshot_id}.avro", manifest_list)
+    return {
+        "snapshot-id": snapshot_id,
+        "sequence-number": sequence,
+        "timestamp-ms": int(time.time() * 1000),
+        "schema-id": 0,
+        "manifest-list": f"{table.path}/metadata/snap-{snapshot_id}.avro",
+        "summary": {
+            "operation": "append",
+            "total-data-files": str(len(files)),
+            "total-records": str(rows),
+            "total-files-size": str(sum(file["_data_file_bytes"] for file in files)),
+        },
+    }
+
+
+def _manifest_entry(table: Table, file: Row) -> dict:
+    def bounds(values: Mapping[int, bytes | None]) -> dict:
+        known = {field_id: value for field_id, value in values.items() if value is not None}
+        return {"array": [{"key": field_id, "value": value.decode("latin-1")} for field_id, value in known.items()]}
+
+    data_file = {
+        "content": 0,
+        "file_path": f"{table.data_path}/{file['_data_file']}",
+        "file_format": "PARQUET",
+        "partition": {},
+        "record_count": file["rows"],
+        "file_size_in_bytes": file["_data_file_bytes"],
+        "lower_bounds": bounds(file["low"]),
+        "upper_bounds": bounds(file["high"]),
+    }
+    inherited = dict.fromkeys(("snapshot_id", "sequence_number", "file_sequence_number"))
+    return {"status": _ADDED, **inherited, "data_file": data_file}
+
+
+def _table_metadata(table: Table, schema: dict, snapshot: dict) -> dict:
+    name_mapping = [{"field-id": field["id"], "names": [field["name"]]} for field in schema["fields"]]
+    return {
+        "format-version": 2,
+        "table-uuid": str(uuid.uuid5(uuid.NAMESPACE_URL, table.path)),
+        "location": table.path,
+        "last-sequence-number": snapshot["sequence-number"],
+        "last-updated-ms": snapshot["timestamp-ms"],
+        "last-column-id": len(schema["fields"]),
+        "current-schema-id": 0,
+        "schemas": [schema],
+        "default-spec-id": 0,
+        "partition-specs": [{"spec-id": 0, "fields": []}],
+        "last-partition-id": 999,
+        "default-sort-order-id": 0,
+        "sort-orders": [{"order-id": 0, "fields": []}],
+        "properties": {"schema.name-mapping.default": json.dumps(name_mapping)},
+        "current-snapshot-id": snapshot["snapshot-id"],
+        "refs": {"main": {"snapshot-id": snapshot["snapshot-id"], "type": "branch"}},
+        "snapshots": [snapshot],
+    }
+
+
+def _avro_file(spark: SparkSession, schema: dict, records: Sequence[dict], header: Mapping[str, str]) -> bytes:
+    """Turn records in Avro's JSON encoding into an Avro file, with the Avro library that ships with Spark."""
+    avro = spark._jvm.org.apache.avro
+    parsed = avro.Schema.Parser().parse(json.dumps(schema))
+    decoder = avro.io.DecoderFactory.get().jsonDecoder(parsed, "\n".join(map(json.dumps, records)))
+    reader = avro.generic.GenericDatumReader(parsed)
+    writer = avro.file.DataFileWriter(avro.generic.GenericDatumWriter(parsed))
+    for key, value in header.items():
+        writer.setMeta(key, value)
+    content = spark._jvm.java.io.ByteArrayOutputStream()
+    writer.create(parsed, content)
+    for _ in records:
+        writer.append(reader.read(None, decoder))
+    writer.close()
+    return bytes(content.toByteArray())

@@ -1,0 +1,39 @@
+"""Upkeep of gold tables that are built from a folder of exported datasets."""
+
+from __future__ import annotations
+
+import json
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cupel.functions.columns import labelled
+from cupel.gold.queries import build_gold
+from cupel.gold.tables import MODELS
+from cupel.maintenance.iceberg import publish_iceberg_metadata
+from cupel.session import concurrently
+from cupel.storage.table import Table
+from cupel.storage.warehouse import Warehouse
+
+
+def gold_open_format_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the gold tables, describe each in Iceberg metadata, and report what other engines will find there."""
+    warehouse = Warehouse.scratch(spark)
+    build_gold(warehouse, data_dir)
+    reports = concurrently(spark, *(partial(_publish, model.table(warehouse)) for model in MODELS))
+    return labelled("table_name", {model.name: report for model, report in zip(MODELS, reports)})
+
+
+def _publish(table: Table) -> DataFrame:
+    name = publish_iceberg_metadata(table)
+    metadata = json.loads(table.folder.read(name))
+    summary = metadata["snapshots"][0]["summary"]
+    return table.read().agg(
+        F.lit("iceberg").alias("table_format"),
+        F.lit(name).alias("metadata_file"),
+        F.lit(metadata["last-column-id"]).alias("column_count"),
+        F.lit(summary["total-data-files"]).cast("bigint").alias("data_files"),
+        F.lit(summary["total-records"]).cast("bigint").alias("published_rows"),
+        F.count("*").alias("stored_rows"),
+    )
