@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from cupel.functions.json_text import parse_object
 from cupel.functions.times import timestamp, utc_now
 from cupel.operators.expectations import Verdict
+from cupel.storage.merge import delete_rows
 from cupel.storage.table import Batch, Table
 from cupel.storage.warehouse import Warehouse
 
@@ -27,6 +28,7 @@ _RULE_DETAILS = """
     flow_definition struct<flow_name: string>,
     flow_progress struct<metrics: struct<
         expectations: array<struct<name: string, passed_records: bigint, failed_records: bigint>>>>"""
+_RULE_RESULTS = "details.flow_progress.metrics.expectations"
 _RUN_DETAILS = "update_progress struct<state: string>, flow_progress struct<metrics: struct<num_output_rows: bigint>>"
 
 
@@ -42,25 +44,19 @@ class EventLog:
         """Start a new run in a warehouse's log."""
         return cls(warehouse.table(EVENT_LOG_TABLE))
 
-    @contextmanager
-    def run(self) -> Iterator[EventLog]:
-        """Log the start of the run, and on leaving the block whether it completed or failed."""
-        self._log_state("RUNNING", "The run started")
-        try:
-            yield self
-        except Exception as error:
-            # Error messages can quote personal data, so only the kind of error is logged.
-            self._log_state("FAILED", f"The run failed with {type(error).__name__}")
-            raise
-        self._log_state("COMPLETED", "The run completed")
-
     def events(self) -> DataFrame:
         """The events of this run."""
         return self.table.read().where(F.col("run_id") == self.run_id)
 
-    def stamped(self, report: DataFrame) -> DataFrame:
-        """Add this run's ``run_id`` to a report that is kept for many runs."""
-        return report.withColumn("run_id", F.lit(self.run_id))
+    def file_report(self, report: DataFrame, reports: Table) -> None:
+        """Add a report to a table under this run's ``run_id``, in place of any from an earlier attempt at the run."""
+        if reports.exists():
+            delete_rows(reports, F.col("run_id") == self.run_id)
+        reports.append(report.withColumn("run_id", F.lit(self.run_id)))
+
+    def log_state(self, state: str, message: str) -> None:
+        """Log that the run has reached a state."""
+        self._log(UPDATE_PROGRESS, message, {UPDATE_PROGRESS: {"state": state}})
 
     def log_progress(self, flow_name: str, verdict: Verdict, batch: Batch) -> None:
         """Log the counts of a stored micro-batch, once however often it is replayed."""
@@ -80,10 +76,8 @@ class EventLog:
         )
         event_id = F.md5(F.to_json(F.struct(F.lit(self.run_id), "flow_name", F.col(at).cast("string"))))
         message = F.format_string("Flow %s checked a load", "flow_name")
-        self.table.append(per_event.select(self._event(event_id, F.col(at), FLOW_PROGRESS, message, F.to_json(details))))
-
-    def _log_state(self, state: str, message: str) -> None:
-        self._log(UPDATE_PROGRESS, message, {UPDATE_PROGRESS: {"state": state}})
+        event = self._event(event_id, F.col(at), FLOW_PROGRESS, message, F.to_json(details))
+        self.table.append(per_event.select(event))
 
     def _log(self, event_type: str, message: str, details: dict, batch: Batch | None = None) -> None:
         event_id, details_text = F.lit(uuid.uuid4().hex), F.lit(json.dumps(details))
@@ -101,17 +95,36 @@ class EventLog:
         ]
 
 
+@contextmanager
+def logged_run(warehouse: Warehouse, job: str) -> Iterator[EventLog]:
+    """Log the start of a run, and on leaving the block whether it completed or failed.
+
+    If the job's last run never completed, this is a retry and carries on under its ``run_id``. The run's events then
+    also hold the batches that were stored before the failure.
+    """
+    log, unfinished = EventLog.of(warehouse), f"unfinished_run.{job}"
+    if run_id := log.table.version().properties.get(unfinished):
+        log = EventLog(log.table, run_id)
+    log.log_state("RUNNING", f"The {job} run started")
+    log.table.set_properties({unfinished: log.run_id})
+    try:
+        yield log
+    except Exception as error:
+        # Error messages can quote personal data, so only the kind of error is logged.
+        log.log_state("FAILED", f"The {job} run failed with {type(error).__name__}")
+        raise
+    log.log_state("COMPLETED", f"The {job} run completed")
+    log.table.set_properties({unfinished: ""})
+
+
 def rule_results(events: DataFrame) -> DataFrame:
     """One row per rule result in the progress events of a log or log stream. Invalid details hold none."""
     details = parse_object(F.col("details"), StructType.fromDDL(_RULE_DETAILS))
     return (
         events.where(F.col("event_type") == FLOW_PROGRESS)
         .select("event_time", details.alias("details"))
-        .select(
-            "event_time",
-            "details.flow_definition.flow_name",
-            F.inline("details.flow_progress.metrics.expectations").alias("rule_name", "passed_records", "failed_records"),
-        )
+        .select("event_time", "details.flow_definition.flow_name", F.inline(_RULE_RESULTS))
+        .withColumnRenamed("name", "rule_name")
     )
 
 

@@ -49,6 +49,11 @@ def costly_statement_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.costliest_shapes(read_dataset(spark, data_dir, "query_history"))
 
 
+def table_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's reads, readers and loading time, to find those that are kept up for nobody."""
+    return statements.table_usage(read_dataset(spark, data_dir, "query_history"))
+
+
 def approx_query_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail statement durations per workspace and day, to judge the limit for slow statements."""
     return statements.latency_quantiles(read_dataset(spark, data_dir, "query_history"))

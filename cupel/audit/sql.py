@@ -41,11 +41,10 @@ QUERY_COST_ATTRIBUTION = f"""
     WITH billed AS (SELECT usage_date, cluster_id, sum(cost) AS cost FROM {_COSTS} GROUP BY ALL),
     shares AS (
         SELECT b.usage_date, q.query_id, q.user_name,
-               b.cost * coalesce(
-                   q.execution_duration_ms / sum(q.execution_duration_ms) OVER (PARTITION BY b.usage_date, b.cluster_id),
-                   1) AS cost
+               b.cost * coalesce(q.execution_duration_ms / sum(q.execution_duration_ms) OVER cluster_day, 1) AS cost
         FROM billed b LEFT JOIN query_history q
           ON q.cluster_id = b.cluster_id AND CAST(q.start_time AS DATE) = b.usage_date AND q.execution_duration_ms > 0
+        WINDOW cluster_day AS (PARTITION BY b.usage_date, b.cluster_id)
     )
     SELECT usage_date, query_id IS NOT NULL AS attributed, user_name,
            count(query_id) AS statement_count, sum(cost) AS cost_usd
@@ -92,6 +91,23 @@ COSTLY_STATEMENT_SHAPES = r"""
     FROM steps GROUP BY 1 ORDER BY total_ms DESC, statement_shape LIMIT 100
 """
 
+TABLE_USAGE_REPORT = """
+    WITH reads AS (
+        SELECT table_name, count(*) AS read_count, count(DISTINCT user_name) AS reader_count,
+               max(start_time) AS last_read_at
+        FROM (SELECT *, unnest(list_distinct(read_tables)) AS table_name FROM query_history)
+        WHERE table_name IS DISTINCT FROM written_table GROUP BY ALL
+    ), writes AS (
+        SELECT written_table AS table_name, count(*) AS write_count, sum(total_duration_ms) AS write_ms,
+               max(start_time) AS last_written_at
+        FROM query_history WHERE written_table IS NOT NULL GROUP BY ALL
+    )
+    SELECT table_name, coalesce(read_count, 0) AS read_count, coalesce(reader_count, 0) AS reader_count, last_read_at,
+           coalesce(write_count, 0) AS write_count, CAST(coalesce(write_ms, 0) AS BIGINT) AS write_ms, last_written_at,
+           reads.table_name IS NULL AS unread
+    FROM reads FULL JOIN writes USING (table_name)
+"""
+
 EXPECTATION_AUDIT = f"""
     SELECT *, 100.0 * failed_records / nullif(passed_records + failed_records, 0) AS expectation_failure_percentage
     FROM {RULE_RESULTS} ORDER BY event_time DESC

@@ -91,6 +91,26 @@ def latency_quantiles(statements: DataFrame) -> DataFrame:
     )
 
 
+def table_usage(statements: DataFrame) -> DataFrame:
+    """Per table, who reads it and what writing it costs. It is ``unread`` if only its own loads ever read it."""
+    read, written = F.array_contains("read_tables", F.col("table_name")), F.col("written_table") == F.col("table_name")
+    consumed = read & ~F.coalesce(written, F.lit(False))
+    touched = F.array_union(F.coalesce("read_tables", F.array()), F.array("written_table"))
+    return (
+        statements.withColumn("table_name", F.explode(F.array_compact(touched)))
+        .groupBy("table_name")
+        .agg(
+            F.count_if(consumed).alias("read_count"),
+            F.count_distinct(F.when(consumed, F.col("user_name"))).alias("reader_count"),
+            F.max(F.when(consumed, F.col("start_time"))).alias("last_read_at"),
+            F.count_if(written).alias("write_count"),
+            F.zeroifnull(F.sum(F.when(written, F.col("total_duration_ms")))).alias("write_ms"),
+            F.max(F.when(written, F.col("start_time"))).alias("last_written_at"),
+        )
+        .withColumn("unread", F.col("read_count") == 0)
+    )
+
+
 def reads_per_user(statements: DataFrame, table_name: str) -> DataFrame:
     """The number of statements in which each user read a table."""
     reading = statements.where(F.array_contains("read_tables", table_name))

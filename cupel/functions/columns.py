@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 
 def quoted(name: str) -> str:
@@ -32,12 +32,33 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def all_present(names: Iterable[str]) -> Column:
     """True if none of the named columns is null."""
-    return all_of(column(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
+
+
+def comparable(field: StructField) -> str:
+    """A column as SQL text that can be ordered and hashed. Maps can be neither, so their JSON text stands in."""
+    return f"to_json({quoted(field.name)})" if holds_map(field) else quoted(field.name)
+
+
+def holds_map(field: StructField) -> bool:
+    """Whether a column is a map or contains one."""
+    return "map<" in field.dataType.simpleString()
+
+
+def row_hash(schema: StructType) -> Column:
+    """A 64-bit hash of a whole row. Spark's hash skips nulls, so their positions are hashed as well."""
+    values = ", ".join(f"{comparable(field)}, {quoted(field.name)} IS NULL" for field in schema)
+    return F.expr(f"xxhash64({values})")
+
+
+def checksum(schema: StructType) -> Column:
+    """An aggregate that is equal for equal sets of rows, repeats included, in whatever order they come."""
+    return F.sum(row_hash(schema).cast("decimal(38,0)"))
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -17,11 +17,11 @@ _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 def parse_object(text: Column, shape: DataType) -> Column:
     """Read text that is exactly one JSON object as a struct or map; anything else gives null.
 
-    Spark stops at the end of the first value and ignores what trails it. Read as the only element of an array, the
+    Spark stops at the end of the first value and ignores what trails it. Read as the first of two array elements, the
     text has to be valid to its end.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(shape), _STRICT)
-    return F.get(F.transform(F.array(elements), lambda found: F.when(F.size(found) == 1, found[0])), 0)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(shape), _STRICT)
+    return F.get(F.transform(F.array(elements), lambda found: F.when(F.size(found) == 2, found[0])), 0)
 
 
 def json_fields(text: Column) -> Column:

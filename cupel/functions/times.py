@@ -50,7 +50,7 @@ def timestamp(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal. A moment with a zone is converted to UTC."""
     if moment.tzinfo:
         moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def parse_iso_timestamp(text: Column) -> Column:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.times import epoch_micros, from_epoch_micros, seconds_between, timestamp
@@ -14,6 +14,7 @@ from cupel.operators.changes import latest_rows
 from cupel.operators.joins import lookup
 from cupel.quality.loads import marks_before_loads
 from cupel.session import materialize
+from cupel.storage import merge
 from cupel.storage.table import Table
 from cupel.storage.warehouse import Warehouse
 
@@ -21,17 +22,22 @@ from cupel.storage.warehouse import Warehouse
 def load_increment(warehouse: Warehouse, orders: DataFrame, lookback: timedelta = timedelta(0)) -> Table:
     """Merge the orders that changed after the fact table's high-water mark, less ``lookback``.
 
-    ``orders`` are valid order rows, one or many per order. The mark is the greatest stored ``order_date``; a missing
-    or empty table has none and takes everything. The mark reaches the scan as a literal, so older files are skipped.
+    ``orders`` are valid order rows, one or many per order. A table without a mark takes everything. The mark
+    reaches the scan as a literal, so older files are skipped.
     """
-    facts = FCT_ORDERS.define(warehouse, fact_rows(warehouse, orders).schema)
-    mark = facts.read().agg(F.max("order_date")).collect()[0][0]
-    if mark is not None:
+    if mark := high_water_mark(FCT_ORDERS.table(warehouse)):
         orders = orders.where(F.col("updated_at") > timestamp(mark - lookback))
-    facts.upsert(fact_rows(warehouse, latest_rows(orders, ["order_id"], "updated_at")), [FCT_ORDERS.key])
+    increment = fact_rows(warehouse, latest_rows(orders, ["order_id"], "updated_at"))
+    facts = FCT_ORDERS.define(warehouse, increment.schema)
+    merge.upsert(facts, increment, [FCT_ORDERS.key])
     return facts
 
 
+def high_water_mark(facts: Table) -> datetime | None:
+    """The greatest stored ``order_date``; none for a missing or empty table."""
+    return facts.read().agg(F.max("order_date")).collect()[0][0] if facts.version().paths else None
+
+
 def missed_by_mark(changes: DataFrame) -> DataFrame:
     """The orders that loads without a lookback, one after each bronze load, would leave missing or stale.
 
@@ -57,6 +63,17 @@ def missed_by_mark(changes: DataFrame) -> DataFrame:
     )
 
 
+def coverage_by_lookback(misses: DataFrame) -> DataFrame:
+    """From ``missed_by_mark``, each number of ``lookback_days`` that gains orders, and those that it still misses."""
+    needed = F.floor(F.col("behind_seconds") / timedelta(days=1).total_seconds()) + 1
+    longer = Window.orderBy(F.desc("lookback_days")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        misses.groupBy(needed.alias("lookback_days"))
+        .agg(F.count("*").alias("orders_gained"))
+        .withColumn("orders_still_missed", F.zeroifnull(F.sum("orders_gained").over(longer)))
+    )
+
+
 def repair_customer_emails(warehouse: Warehouse) -> DataFrame:
     """Set the email of stored facts to that in the customer dimension, and return the repairs that were made.
 
@@ -71,8 +88,8 @@ def repair_customer_emails(warehouse: Warehouse) -> DataFrame:
         .withColumn("reason", F.when(F.col("old_email").isNull(), "late_customer").otherwise("email_changed"))
     )
     repairs = materialize(outdated, "repairs")
-    match = facts.match(repairs.select("order_id"), ["order_id"])
-    if match.files:
+    if not repairs.isEmpty():
+        match = merge.match(facts, repairs.select("order_id"), ["order_id"])
         repaired = lookup(match.rows, repairs.select("order_id", "new_email"), ["order_id"])
         match.replace(repaired.withColumn("customer_email", F.col("new_email")).drop("new_email"))
     return repairs

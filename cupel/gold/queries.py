@@ -82,6 +82,11 @@ def high_water_mark_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.missed_by_mark(shop.ORDER_FLOW.accepted(read_dataset(spark, data_dir, "raw_orders")))
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many missed orders each further day of lookback would catch, to choose the lookback of the fact load."""
+    return incremental.coverage_by_lookback(high_water_mark_misses(spark, data_dir))
+
+
 def late_dimension_repair(spark: SparkSession, data_dir: str, built_at: datetime = datetime(2026, 1, 1)) -> DataFrame:
     """Bring the emails in a fact table built at an earlier time up to date, and list the repairs."""
     warehouse = Warehouse.scratch(spark)

@@ -26,7 +26,8 @@ def facts(orders: str, customers: str, extra: str = "") -> str:
     """
 
 
-def _facts_before(instant: str) -> str:
+def facts_before(instant: str) -> str:
+    """The fact rows for the bronze rows loaded before an instant."""
     orders, customers = loaded_before("raw_orders", instant), loaded_before("raw_customers", instant)
     return facts(current_orders(orders), current_customers(customers))
 
@@ -42,8 +43,8 @@ def _three_loads(first: str, second: str, lookback_days: int) -> str:
         """
 
     return f"""
-        WITH after_first AS ({_facts_before(first)}),
-             after_second AS ({merged("after_first", _facts_before(second))})
+        WITH after_first AS ({facts_before(first)}),
+             after_second AS ({merged("after_first", facts_before(second))})
         SELECT * FROM ({merged("after_second", FCT_ORDERS)})
     """
 
@@ -72,7 +73,7 @@ FCT_ORDERS_INCREMENTAL = _three_loads("2025-10-01", "2026-01-01", lookback_days=
 FCT_ORDERS_LOOKBACK_MERGE = _three_loads("2026-01-15", "2026-02-15", lookback_days=3)
 
 FCT_ORDERS_CHANGE_FEED = f"""
-    WITH earlier AS ({_facts_before("2026-02-01")}), later AS ({FCT_ORDERS})
+    WITH earlier AS ({facts_before("2026-02-01")}), later AS ({FCT_ORDERS})
     SELECT 'update_before' AS change_type, * FROM (FROM earlier EXCEPT FROM later)
     UNION ALL
     SELECT CASE WHEN order_id IN (SELECT order_id FROM earlier) THEN 'update_after' ELSE 'insert' END, *
@@ -91,10 +92,19 @@ HIGH_WATER_MARK_MISSES = f"""
     SELECT *, {seconds("latest_updated_at", "mark_at")} AS behind_seconds FROM marked WHERE latest_updated_at <= mark_at
 """
 
+LOOKBACK_COVERAGE = f"""
+    WITH misses AS ({HIGH_WATER_MARK_MISSES}), steps AS (
+        SELECT CAST(floor(behind_seconds / 86400) + 1 AS BIGINT) AS lookback_days, count(*) AS orders_gained
+        FROM misses GROUP BY ALL
+    )
+    SELECT *, (SELECT count(*) FROM misses WHERE behind_seconds >= lookback_days * 86400) AS orders_still_missed
+    FROM steps
+"""
+
 LATE_DIMENSION_REPAIR = f"""
     SELECT f.order_id, f.customer_id, f.customer_email AS old_email, c.email AS new_email,
            CASE WHEN f.customer_email IS NULL THEN 'late_customer' ELSE 'email_changed' END AS reason
-    FROM ({_facts_before("2026-01-01")}) f LEFT JOIN {current_customers()} c ON c.customer_id = f.customer_id
+    FROM ({facts_before("2026-01-01")}) f LEFT JOIN {current_customers()} c ON c.customer_id = f.customer_id
     WHERE f.customer_email IS DISTINCT FROM c.email
 """
 

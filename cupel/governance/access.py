@@ -13,22 +13,34 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import any_of
 from cupel.governance.masks import Masking
-from cupel.governance.tags import masks_of
+from cupel.governance.tags import masks_of, row_policy_of
 from cupel.operators.graph import reachable
 from cupel.storage.table import Table
+from cupel.storage.warehouse import Warehouse
 
 
 def read_as(
     table: Table, groups: Collection[str], masking: Masking, row_policy: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """A table as a reader in ``groups`` sees it, under the masks that its stored tags call for at this moment.
+    """A table as a reader in ``groups`` sees it, under the masks and row filters stored with it at this moment.
 
-    Register the result as a temporary view to offer it in SQL.
+    A ``row_policy`` narrows the rows further.
     """
-    rows = table.read()
-    if row_policy is not None:
-        rows = visible_rows(rows, row_policy, groups)
-    return masking.apply(rows, masks_of(table.version().properties, rows.columns), groups)
+    rows, properties = table.read(), table.version().properties
+    for policy in (row_policy_of(properties), row_policy):
+        if policy is not None:
+            rows = visible_rows(rows, policy, groups)
+    return masking.apply(rows, masks_of(properties, rows.columns), groups)
+
+
+def open_for_sql(warehouse: Warehouse, groups: Collection[str], masking: Masking) -> None:
+    """Set up the session for one reader's SQL: the mask functions, and a view of each table as ``read_as`` gives it.
+
+    The view of ``gold.fct_orders`` is called ``gold_fct_orders``. Call it again to see later versions.
+    """
+    masking.register_functions(warehouse.spark, groups)
+    for name, table in warehouse.tables().items():
+        read_as(table, groups, masking).createOrReplaceTempView(name.replace(".", "_"))
 
 
 def visible_rows(rows: DataFrame, policy: Mapping[str, str], groups: Collection[str]) -> DataFrame:

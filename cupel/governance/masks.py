@@ -29,6 +29,10 @@ class Masking:
     salt: str = field(repr=False)
     privileged_group: str = "payroll_admins"
 
+    def __post_init__(self) -> None:
+        if not self.salt:
+            raise ValueError("Without a salt, anyone could test a guessed address against its hash")
+
     def masked(self, column: str, mask: str, groups: Collection[str]) -> Column:
         """A column as a reader in ``groups`` may see it."""
         return F.expr(self._sql(mask, quoted(column), groups))

@@ -13,7 +13,7 @@ from cupel.functions.columns import labelled
 from cupel.gold.queries import build_gold
 from cupel.gold.tables import PROCESSED_AT
 from cupel.governance import exposure
-from cupel.governance.access import effective_memberships, read_as
+from cupel.governance.access import effective_memberships, open_for_sql, read_as
 from cupel.governance.masks import Masking
 from cupel.governance.retention import enforce_retention
 from cupel.governance.sharing import publish_share
@@ -52,10 +52,15 @@ FREE_TEXT = {
 
 
 def masked_customers_view(spark: SparkSession, data_dir: str, masking: Masking = EXAMPLE_MASKING) -> DataFrame:
-    """The silver customer table as the privileged group reads it, and as analysts do, with hashed emails."""
-    silver = import_rows(shop.CLEAN_CUSTOMERS, read_dataset(spark, data_dir, "raw_customers"), Warehouse.scratch(spark))
-    views = {group: read_as(silver, [group], masking) for group in (masking.privileged_group, ANALYSTS)}
-    return labelled("reader_group", views).select("reader_group", *shop.CUSTOMER_COLUMNS)
+    """The silver customer table as the privileged group reads it in SQL, and as analysts do, with hashed emails."""
+    warehouse = Warehouse.scratch(spark)
+    import_rows(shop.CLEAN_CUSTOMERS, read_dataset(spark, data_dir, "raw_customers"), warehouse)
+
+    def read_by(group: str) -> DataFrame:
+        open_for_sql(warehouse, [group], masking)
+        return spark.sql("SELECT customer_id, first_name, last_name, email, updated_at FROM silver_clean_customers")
+
+    return labelled("reader_group", {group: read_by(group) for group in (masking.privileged_group, ANALYSTS)})
 
 
 def mask_phone(

@@ -9,7 +9,18 @@ from pyspark.sql import functions as F
 
 from cupel.functions.times import month_of, timestamp
 from cupel.governance.tags import retention_of
+from cupel.storage.merge import delete_rows
 from cupel.storage.table import Table
+from cupel.storage.warehouse import Warehouse
+
+
+def tables_with_retention(warehouse: Warehouse) -> dict[str, Table]:
+    """The tables whose tag limits how long they keep rows, and that record when each row was loaded."""
+    return {
+        name: table
+        for name, table in warehouse.tables().items()
+        if retention_of(table.version().properties) is not None and "ingestion_ts" in table.version().schema.names
+    }
 
 
 def enforce_retention(table: Table, as_of: datetime) -> DataFrame:
@@ -21,7 +32,7 @@ def enforce_retention(table: Table, as_of: datetime) -> DataFrame:
     before = table.read()
     retention = retention_of(table.version().properties)
     if retention is not None:
-        table.delete(F.col("ingestion_ts") < timestamp(as_of - retention))
+        delete_rows(table, F.col("ingestion_ts") < timestamp(as_of - retention))
     return (
         _rows_per_month(before, "rows_before")
         .join(_rows_per_month(table.read(), "rows_kept"), "load_month", "left")

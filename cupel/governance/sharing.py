@@ -7,9 +7,12 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.functions.columns import checksum, column
+from cupel.functions.times import day_of
 from cupel.governance.access import read_as
 from cupel.governance.masks import Masking
 from cupel.operators.changes import row_changes
+from cupel.storage import merge
 from cupel.storage.table import Table
 
 
@@ -38,4 +41,27 @@ def apply_change_feed(changes: DataFrame, keys: Sequence[str], replica: Table) -
     """Apply a change feed to a replica in one step. Applying it again changes nothing."""
     kind = F.col("change_type")
     changed_keys = changes.where(kind != "update_before").select(*keys)
-    replica.match(changed_keys, keys).replace(changes.where(kind.isin("insert", "update_after")).drop("change_type"))
+    new_rows = changes.where(kind.isin("insert", "update_after")).drop("change_type")
+    merge.match(replica, changed_keys, keys).replace(new_rows)
+
+
+def replica_drift(source: DataFrame, replica: DataFrame, at: str) -> DataFrame:
+    """For each ``day`` of the time in column ``at``, the rows on both sides and whether they are ``in_sync``.
+
+    Each side is reduced to a count and a checksum per day over the columns of ``source``, so no rows are joined.
+    """
+
+    def digest(rows: DataFrame, side: str) -> DataFrame:
+        per_day = rows.groupBy(day_of(column(at)).alias(f"{side}_day"))
+        return per_day.agg(F.count("*").alias(f"{side}_rows"), checksum(source.schema).alias(f"{side}_sum"))
+
+    return (
+        digest(source, "source")
+        .join(digest(replica, "replica"), F.col("source_day").eqNullSafe(F.col("replica_day")), "full")
+        .select(
+            F.coalesce("source_day", "replica_day").alias("day"),
+            F.zeroifnull("source_rows").alias("source_rows"),
+            F.zeroifnull("replica_rows").alias("replica_rows"),
+            F.col("source_sum").eqNullSafe(F.col("replica_sum")).alias("in_sync"),
+        )
+    )

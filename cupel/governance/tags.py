@@ -15,9 +15,15 @@ RETENTION = "retention"
 CLASS = "classification"
 # ``mask.<column>`` names the mask that is bound to a column.
 MASK_PREFIX = "mask."
+# ``row_filter.<group>`` is the SQL condition for the rows that a group may see.
+ROW_FILTER_PREFIX = "row_filter."
 
-# The masks that the pii tag switches on, by column name. Rescued data may hold anything, so all of it is hidden.
-DEFAULT_MASKS = {"email": "email", "phone": "phone", "rescued_data": "redact"}
+# The masks that the pii tag switches on, by column name. Raw input may hold anything, so all of it is hidden.
+DEFAULT_MASKS = {
+    "email": "email",
+    "phone": "phone",
+    **dict.fromkeys(("rescued_data", "line", "payload", "message_key"), "redact"),
+}
 
 
 def retention_of(properties: Mapping[str, str]) -> timedelta | None:
@@ -28,6 +34,14 @@ def retention_of(properties: Mapping[str, str]) -> timedelta | None:
 
 def masks_of(properties: Mapping[str, str], columns: Collection[str]) -> dict[str, str]:
     """The mask of each protected column: those bound by name, and the defaults if the table is tagged as personal."""
-    defaults = {column: mask for column, mask in DEFAULT_MASKS.items() if column in columns}
-    bound = {key.removeprefix(MASK_PREFIX): mask for key, mask in properties.items() if key.startswith(MASK_PREFIX)}
-    return {**(defaults if properties.get(PII) == "true" else {}), **bound}
+    defaults = {column: DEFAULT_MASKS[column.lower()] for column in columns if column.lower() in DEFAULT_MASKS}
+    return {**(defaults if properties.get(PII) == "true" else {}), **_under(MASK_PREFIX, properties)}
+
+
+def row_policy_of(properties: Mapping[str, str]) -> dict[str, str] | None:
+    """The condition of each group that may see rows; none if the table shows all rows to everyone."""
+    return _under(ROW_FILTER_PREFIX, properties) or None
+
+
+def _under(prefix: str, properties: Mapping[str, str]) -> dict[str, str]:
+    return {key.removeprefix(prefix): value for key, value in properties.items() if key.startswith(prefix)}

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import column, labelled
+from cupel.functions.columns import checksum, labelled
 from cupel.gold.tables import MODELS, Model
 from cupel.maintenance.layout import TARGET_FILE_BYTES, file_layout
 from cupel.session import concurrently
@@ -52,7 +52,7 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     before, after = concurrently(table.spark, partial(_fingerprint, rows), partial(_fingerprint, table.read([write])))
     if before != after:
         raise RewriteMismatch(f"Compacting {table.path} would change its rows; it was left as it is")
-    table.swap(sizes, write)
+    table.swap(sizes, [write], rows.schema)
 
 
 def expired_files(table: Table, retain: timedelta = RETAIN) -> list[str]:
@@ -103,10 +103,4 @@ def maintain_gold(
 
 
 def _fingerprint(rows: DataFrame) -> tuple:
-    """The number of rows and the sum of their hashes, which don't depend on the order of the rows."""
-    values = [
-        F.to_json(column(field.name)) if "map<" in field.dataType.simpleString() else column(field.name)
-        for field in rows.schema
-    ]
-    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
-    return tuple(rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).collect()[0])
+    return tuple(rows.agg(F.count("*"), checksum(rows.schema)).collect()[0])

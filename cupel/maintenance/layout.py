@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import column, labelled
+from cupel.functions.columns import labelled
 from cupel.gold.tables import MODELS
 from cupel.storage.table import Table
 from cupel.storage.warehouse import Warehouse
@@ -23,13 +23,13 @@ def file_layout(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Dat
     A file is settled if it has at least half the target size and overlaps no other file that large. Only the key
     columns are read, and overlaps are counted by one sweep over two range ends per file, not by comparing pairs.
     """
-    cluster_by = table.version().cluster_by
+    order = table.version().file_order()
     rows = table.read_located()
-    key = F.struct(*map(column, cluster_by)) if cluster_by else F.col("_data_file")
+    key = F.struct(*order) if order else F.col("_data_file")
     files = rows.groupBy(F.col("_data_file").alias("file"), F.col("_data_file_bytes").alias("bytes")).agg(
         F.count("*").alias("rows"), F.min(key).alias("low"), F.max(key).alias("high")
     )
-    ends = files.select("file", "bytes", "rows", F.posexplode(F.array("low", "high")).alias("is_high", "key"))
+    ends = files.select("*", F.posexplode(F.array("low", "high")).alias("is_high", "key"))
     is_large = F.col("bytes") * 2 >= target_file_bytes
     return (
         ends.withColumns({"all": _sweep(F.lit(True)), "large": _sweep(is_large)})
@@ -60,8 +60,13 @@ def gold_layout(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES
 
 
 def _sweep(counted: Column) -> Column:
-    """Added over a file's two ends: the counted files that began by its high end, less those over by its low end."""
-    so_far = Window.orderBy("key", "is_high")
+    """Added over a file's two ends: the counted files that began by its high end, less those over by its low end.
+
+    Files that share only a boundary key don't overlap, as when a hot key fills several. At each key, ranges therefore
+    end first, files of just that key then pass one by one, and ranges begin last.
+    """
+    turn = F.when(F.col("low") == F.col("high"), 1).when(F.col("is_high") == 1, 0).otherwise(2)
+    so_far = Window.orderBy("key", turn, "file", "is_high")
     begun = F.count_if(counted & (F.col("is_high") == 0)).over(so_far)
     over = F.count_if(counted & (F.col("is_high") == 1)).over(so_far)
     return F.when(F.col("is_high") == 1, begun).otherwise(-over)

@@ -11,8 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from cupel.functions.columns import column
+from cupel.functions.columns import column, comparable, holds_map, quoted
 from cupel.operators.ordered import with_next, with_previous, with_running_count
 
 START_AT = "start_at"
@@ -33,6 +34,12 @@ class ChangeCapture:
         fold = version_history if self.keep_history else latest_rows
         return fold(changes.drop(*self.except_columns), self.keys, self.sequence_by)
 
+    def schema(self, changes: StructType) -> StructType:
+        """The columns that ``apply`` gives for a feed with these columns."""
+        kept = [field for field in changes if field.name not in self.except_columns]
+        bounds = [START_AT, END_AT] if self.keep_history else []
+        return StructType([*kept, *(StructField(name, changes[self.sequence_by].dataType) for name in bounds)])
+
 
 def latest_rows(changes: DataFrame, keys: Sequence[str], sequence_by: str) -> DataFrame:
     """Each key's row with the greatest sequence value."""
@@ -47,17 +54,15 @@ def greatest_rows(rows: DataFrame, keys: Sequence[str], first: Sequence[str] = (
     compared = [*first, *(name for name in rows.columns if name not in (*keys, *first))]
     if not compared:
         return rows.distinct()
-    candidate = F.struct(*map(column, compared))
-    maps = [name for name in compared if "map<" in rows.schema[name].dataType.simpleString()]
-    if maps:
-        rank = F.struct(*(F.to_json(column(name)) if name in maps else column(name) for name in compared))
-        winner = F.max_by(candidate, rank)
+    candidate, fields = F.struct(*map(quoted, compared)), [rows.schema[name] for name in compared]
+    if any(map(holds_map, fields)):
+        winner = F.max_by(candidate, F.struct(*(F.expr(comparable(field)) for field in fields)))
     else:
         winner = F.max(candidate)
     return (
-        rows.groupBy(*map(column, keys))
+        rows.groupBy(*map(quoted, keys))
         .agg(winner.alias("_winner"))
-        .select(*(column(name) if name in keys else F.col("_winner")[name].alias(name) for name in rows.columns))
+        .select(*(quoted(name) if name in keys else f"_winner.{quoted(name)}" for name in rows.columns))
     )
 
 
@@ -65,7 +70,7 @@ def version_history(changes: DataFrame, keys: Sequence[str], sequence_by: str) -
     """One version per key and sequence value, valid from ``start_at`` until ``end_at``, which is null for the last."""
     versions = greatest_rows(changes, [*keys, sequence_by])
     closed = with_next(versions, keys, sequence_by, {END_AT: column(sequence_by)})
-    return closed.select(*map(column, versions.columns), column(sequence_by).alias(START_AT), END_AT)
+    return closed.select(*map(quoted, versions.columns), column(sequence_by).alias(START_AT), END_AT)
 
 
 def open_versions(history: DataFrame) -> DataFrame:
@@ -75,19 +80,19 @@ def open_versions(history: DataFrame) -> DataFrame:
 
 def turning_points(versions: DataFrame, keys: Sequence[str], sequence_by: str, tracked: Sequence[str]) -> DataFrame:
     """Each key's first version, and those that differ from the one before in a ``tracked`` column."""
-    state = F.struct(*map(column, tracked))
+    state = F.struct(*map(quoted, tracked))
     differs = ~state.eqNullSafe(F.col("_before"))
     return with_previous(versions, keys, sequence_by, {"_before": state}, keep=differs).drop("_before")
 
 
 def tracked_history(changes: DataFrame, keys: Sequence[str], sequence_by: str, tracked: Sequence[str]) -> DataFrame:
     """A history that opens a version only when a ``tracked`` column changes. ``version_no`` counts from 1."""
-    versions = greatest_rows(changes, [*keys, sequence_by]).select(*map(column, [*keys, *tracked, sequence_by]))
+    versions = greatest_rows(changes, [*keys, sequence_by]).select(*map(quoted, [*keys, *tracked, sequence_by]))
     numbered = with_running_count(turning_points(versions, keys, sequence_by, tracked), keys, sequence_by, "version_no")
     return with_next(numbered, keys, sequence_by, {END_AT: column(sequence_by)}).select(
-        *map(column, keys),
+        *map(quoted, keys),
         F.col("version_no").cast("int"),
-        *map(column, tracked),
+        *map(quoted, tracked),
         column(sequence_by).alias(START_AT),
         END_AT,
     )
@@ -102,7 +107,7 @@ def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     before, after = F.col("_before"), F.col("_after")
 
     def packed(state: DataFrame, name: str) -> DataFrame:
-        return state.select(*map(column, keys), F.struct(*map(column, values)).alias(name))
+        return state.select(*map(quoted, keys), F.struct(*map(quoted, values)).alias(name))
 
     def change(row: Column, counterpart: Column, if_alone: str, if_paired: str) -> Column:
         kind = F.when(counterpart.isNull(), if_alone).otherwise(if_paired)
@@ -113,7 +118,7 @@ def row_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
         packed(old, "_before")
         .join(packed(new, "_after"), list(keys), "full")
         .where(~before.eqNullSafe(after))
-        .select(*map(column, keys), F.inline(both))
+        .select(*map(quoted, keys), F.inline(both))
         .where(F.col("_row").isNotNull())
-        .select("change_type", *map(column, keys), "_row.*")
+        .select("change_type", *map(quoted, keys), "_row.*")
     )

@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import column, union_all
+from cupel.functions.columns import column, quoted, union_all
 
 
 def repeated_values(rows: DataFrame, key: str) -> DataFrame:
@@ -19,7 +19,7 @@ def repeated_values(rows: DataFrame, key: str) -> DataFrame:
     """
     return (
         rows.where(column(key).isNotNull())
-        .groupBy(*map(column, rows.columns))
+        .groupBy(*map(quoted, rows.columns))
         .agg(F.count("*").alias("_copies"))
         .groupBy(column(key))
         .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))

@@ -2,8 +2,8 @@
 
 None of them forces a broadcast: Spark broadcasts the other side when its measured size allows, and otherwise
 adaptive execution splits the partitions of hot keys. Spark can split only where both sides come straight out of a
-shuffle, which is not so for a side just aggregated on the join key. These joins therefore compare keys in a derived
-form, which no earlier or later step is partitioned by.
+shuffle, which is not so for a side just aggregated on the join key. These joins therefore also compare a hash of the
+keys, which no earlier or later step is partitioned by.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import all_of, column
+from cupel.functions.columns import quoted
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -21,10 +21,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     Rows without a match stay, unless ``how`` is ``inner``.
     """
-    other = {key: f"_other_{position}" for position, key in enumerate(keys)}
-    same_keys = [column(key) == column(name) for key, name in other.items()]
-    joined = rows.join(table.withColumnsRenamed(other), all_of([_same_hash(rows, other), *same_keys]), how)
-    return joined.drop(*other.values())
+    other = _other_names(keys)
+    return rows.join(table.withColumnsRenamed(other), _same_keys(rows, other, "="), how).drop(*other.values())
 
 
 def matching(rows: DataFrame, scope: DataFrame, keys: Sequence[str], only: Column | None = None) -> DataFrame:
@@ -38,12 +36,17 @@ def not_matching(rows: DataFrame, scope: DataFrame, keys: Sequence[str], only: C
 
 
 def _filter_by(rows: DataFrame, scope: DataFrame, keys: Sequence[str], only: Column | None, how: str) -> DataFrame:
-    other = {key: f"_other_{position}" for position, key in enumerate(keys)}
-    same_keys = [column(key).eqNullSafe(column(name)) for key, name in other.items()]
-    condition = all_of([_same_hash(rows, other), *same_keys, *([] if only is None else [only])])
-    return rows.join(scope.withColumnsRenamed(other), condition, how)
+    other = _other_names(keys)
+    same_keys = _same_keys(rows, other, "<=>")
+    return rows.join(scope.withColumnsRenamed(other), same_keys if only is None else same_keys & only, how)
 
 
-def _same_hash(rows: DataFrame, other: dict[str, str]) -> Column:
-    theirs = [column(name).try_cast(rows.schema[key].dataType) for key, name in other.items()]
-    return F.xxhash64(*map(column, other)) == F.xxhash64(*theirs)
+def _other_names(keys: Sequence[str]) -> dict[str, str]:
+    return {key: f"_other_{position}" for position, key in enumerate(keys)}
+
+
+def _same_keys(rows: DataFrame, other: dict[str, str], operator: str) -> Column:
+    ours = ", ".join(map(quoted, other))
+    theirs = ", ".join(f"try_cast({name} AS {rows.schema[key].dataType.simpleString()})" for key, name in other.items())
+    pairs = " AND ".join(f"{quoted(key)} {operator} {name}" for key, name in other.items())
+    return F.expr(f"xxhash64({ours}) = xxhash64({theirs}) AND {pairs}")

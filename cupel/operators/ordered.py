@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cupel.functions.columns import all_present, column
+from cupel.functions.columns import all_present, column, quoted
 from cupel.functions.times import MICROS_PER_SECOND, epoch_micros
 from cupel.operators.joins import lookup
 
@@ -58,22 +58,22 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: st
     Rows without such a version get nulls. Both sides are merged into one timeline per key along which the latest
     version is carried forward, so the work grows with rows plus versions and not with their product.
     """
-    key_columns = [column(key) for key in keys]
+    key_columns = [quoted(key) for key in keys]
     carried = [since, *(name for name in versions.columns if name not in (*keys, since))]
     own = [name for name in rows.columns if name not in keys]
-    questions = rows.select(*key_columns, column(at).alias("_at"), F.struct(*map(column, own)).alias("_row"))
+    questions = rows.select(*key_columns, column(at).alias("_at"), F.struct(*map(quoted, own)).alias("_row"))
     answers = (
         versions.where(all_present([*keys, since]))
         .groupBy(*key_columns, column(since).alias("_at"))
-        .agg(F.max(F.struct(*map(column, carried))).alias("_version"))
+        .agg(F.max(F.struct(*map(quoted, carried))).alias("_version"))
     )
     timeline = questions.unionByName(answers, allowMissingColumns=True)
     return (
         with_running_max(timeline, keys, "_at", "_match", F.col("_version"))
         .where(F.col("_row").isNotNull())
         .select(
-            *(column(name) if name in keys else F.col("_row")[name].alias(name) for name in rows.columns),
-            *(F.col("_match")[name].alias(name) for name in carried),
+            *(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns),
+            *(f"_match.{quoted(name)}" for name in carried),
         )
     )
 
@@ -143,7 +143,7 @@ def _with_neighbour(
     keep: Column | None,
     shift: Callable[[Column], Column],
 ) -> DataFrame:
-    key_columns, position = [column(key) for key in keys], column(order_by)
+    key_columns, position = [quoted(key) for key in keys], column(order_by)
     in_slice = Window.partitionBy(*key_columns, "_slice").orderBy(position)
     is_inner = F.lag(position).over(in_slice).isNotNull() & F.lead(position).over(in_slice).isNotNull()
     sliced = rows.withColumn("_slice", _slice_of(rows, order_by)).withColumns(
@@ -175,7 +175,7 @@ def _with_running(
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    key_columns = [column(key) for key in keys]
+    key_columns = [quoted(key) for key in keys]
     sliced = rows.withColumn("_slice", _slice_of(rows, order_by))
     earlier_slices = Window.partitionBy(*key_columns).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -186,5 +186,5 @@ def _with_running(
     )
     so_far = Window.partitionBy(*key_columns, "_slice").orderBy(column(order_by))
     return sliced.join(carried, [*keys, "_slice"], "left").select(
-        *map(column, rows.columns), combine(aggregate(value).over(so_far), F.col("_carried")).alias(name)
+        *map(quoted, rows.columns), combine(aggregate(value).over(so_far), F.col("_carried")).alias(name)
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from cupel.audit.event_log import EventLog
+from cupel.audit.event_log import logged_run
 from cupel.audit.runs import rule_audit
 from cupel.gold import tables as gold
 from cupel.gold.incremental import load_increment
@@ -39,12 +39,12 @@ def run_nightly(
         return False
     _check_gold_names(spec)
     check_columns(spec, warehouse)
-    with EventLog.of(warehouse).run() as log:
+    with logged_run(warehouse, "nightly") as log:
         update_bronze(spec, landing_dir, warehouse)
         update_silver(spec, warehouse, log)
         _update_gold(spec, warehouse, products, lookback)
-        warehouse.table(TEST_RESULTS_TABLE).append(log.stamped(gold.run_tests(warehouse)))
-        warehouse.table(RULE_AUDIT_TABLE).append(log.stamped(rule_audit(log.events())))
+        log.file_report(gold.run_tests(warehouse), warehouse.table(TEST_RESULTS_TABLE))
+        log.file_report(rule_audit(log.events()), warehouse.table(RULE_AUDIT_TABLE))
     return True
 
 

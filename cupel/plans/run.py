@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 from functools import partial
 from urllib.parse import urlparse
@@ -11,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.audit.event_log import EventLog
-from cupel.functions.columns import all_present, column, empty_frame, union_all
-from cupel.operators.changes import ChangeCapture
+from cupel.audit.event_log import EventLog, logged_run
+from cupel.functions.columns import column, empty_frame, union_all
+from cupel.operators.changes import END_AT, START_AT, ChangeCapture
 from cupel.plans.spec import Spec, SpecError, TableSpec
 from cupel.session import concurrently
 from cupel.sources.landing import LandingSource
@@ -22,8 +23,6 @@ from cupel.storage.warehouse import Warehouse
 from cupel.streaming.bronze import ingest_files, ingest_topic, initial_schema
 from cupel.streaming.silver import refine
 
-_MAX_BRONZE_FILES_PER_BATCH = 10_000
-
 
 def run_spec(spark: SparkSession, spec: Spec, landing_dir: str, output_dir: str) -> Warehouse:
     """Bring every bronze and silver table of a spec up to date, and return the warehouse in ``output_dir``.
@@ -32,7 +31,7 @@ def run_spec(spark: SparkSession, spec: Spec, landing_dir: str, output_dir: str)
     """
     warehouse = Warehouse(spark, output_dir)
     check_columns(spec, warehouse)
-    with EventLog.of(warehouse).run() as log:
+    with logged_run(warehouse, "spec") as log:
         update_bronze(spec, landing_dir, warehouse)
         update_silver(spec, warehouse, log)
     return warehouse
@@ -63,14 +62,14 @@ def update_bronze(spec: Spec, landing_dir: str, warehouse: Warehouse) -> None:
 
 def update_silver(spec: Spec, warehouse: Warehouse, log: EventLog) -> None:
     """Update all silver tables, each after the table that it reads."""
+
+    def update(table: TableSpec) -> None:
+        source = warehouse.table(spec.tables[table.upstream].full_name)
+        load_silver(table, source.read_stream(warehouse.table(table.full_name)), warehouse, log)
+
     updated = spec.in_layer("bronze")
     while updated := [reader for table in updated for reader in spec.readers_of(table.name)]:
-        sources = [warehouse.table(spec.tables[table.upstream].full_name) for table in updated]
-        loads = [
-            partial(load_silver, table, source.read_stream(_MAX_BRONZE_FILES_PER_BATCH), warehouse, log)
-            for table, source in zip(updated, sources)
-        ]
-        concurrently(warehouse.spark, *loads)
+        concurrently(warehouse.spark, *(partial(update, table) for table in updated))
 
 
 def load_bronze(table: TableSpec, landing_dir: str, warehouse: Warehouse) -> Table:
@@ -142,16 +141,23 @@ def _nearest_capture(spec: Spec, table: TableSpec) -> ChangeCapture | None:
 
 
 def _checked_schema(spark: SparkSession, table: TableSpec, source: StructType) -> StructType:
-    """The schema of a declared table, after letting Spark resolve every column that its declaration names."""
+    """The schema of a declared table, after resolving every column that its declaration names."""
     schema = source
     if flow := table.flow:
-        rows = empty_frame(spark, source)
-        left_out = flow.capture.except_columns if flow.capture else ()
+        _require_columns(table, "columns", flow.never_null, source)
         try:
-            rows.select(all_present(left_out), *(rule.broken() for rule in flow.rules))
-            schema = flow.result(rows).schema
+            empty_frame(spark, source).select(*(rule.broken() for rule in flow.rules))
         except AnalysisException as error:
             raise SpecError(f"Table {table.name}: {error.getMessage()}") from None
-    if unknown := [key for key in table.cluster_by if key not in schema.names]:
-        raise SpecError(f"Table {table.name}: Unknown clustering keys {unknown}")
+        if flow.capture:
+            _require_columns(table, "columns", flow.capture.except_columns, source)
+            schema = flow.capture.schema(source)
+            if len(set(schema.names)) < len(schema):
+                raise SpecError(f"Table {table.name}: A history needs the column names {START_AT} and {END_AT} itself")
+    _require_columns(table, "clustering keys", table.cluster_by, schema)
     return schema
+
+
+def _require_columns(table: TableSpec, what: str, names: Iterable[str], schema: StructType) -> None:
+    if unknown := [name for name in names if name not in schema.names]:
+        raise SpecError(f"Table {table.name}: Unknown {what} {unknown}")

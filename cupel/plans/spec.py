@@ -20,12 +20,14 @@ from cupel.governance import tags
 from cupel.governance.masks import MASKS
 from cupel.operators.changes import ChangeCapture
 from cupel.operators.expectations import Action, Rule
+from cupel.operators.flow import Flow
 from cupel.sources.landing import Evolution, LandingSource
 from cupel.sources.topic import TopicSource
-from cupel.streaming.silver import Flow
+
+CONFIG_SUFFIXES = (".toml", ".json", ".yaml", ".yml")
 
 _FILE_FORMATS = ("json", "csv", "parquet", "orc", "avro")
-_COMMON_SETTINGS = {"name", "comment", "clustering_keys", "watermark", "tags", "masks"}
+_COMMON_SETTINGS = {"name", "comment", "clustering_keys", "watermark", "tags", "masks", "row_filters"}
 _LAYER_SETTINGS = {
     "bronze": {
         *("source_path", "format", "file_format", "cloud_files_format", "csv_header"),
@@ -48,7 +50,7 @@ class SpecError(ValueError):
 class TableSpec:
     """One declared table. Bronze has a ``source``; silver has the name of its ``upstream`` table and a ``flow``.
 
-    Gold tables are built by ``cupel.gold``. A spec only adds to their comment, tags and masks.
+    Gold tables are built by ``cupel.gold``. A spec only adds to their comment, tags, masks and row filters.
     """
 
     name: str
@@ -84,18 +86,13 @@ class Spec:
 def load_config(path: str | Path) -> Any:
     """Read a ``.toml``, ``.json`` or, with PyYAML installed, ``.yaml`` file."""
     path = Path(path)
-    text = path.read_text(encoding="utf-8")
-    if path.suffix == ".toml":
-        return tomllib.loads(text)
-    if path.suffix == ".json":
-        return json.loads(text)
-    if path.suffix not in (".yaml", ".yml"):
+    if path.suffix not in CONFIG_SUFFIXES:
         raise SpecError(f"Expected a .toml, .json or .yaml file, got {path}")
+    parse = {".toml": tomllib.loads, ".json": json.loads}.get(path.suffix, _parse_yaml)
     try:
-        import yaml
-    except ImportError as error:
-        raise SpecError(f"Reading {path} needs the package PyYAML") from error
-    return yaml.safe_load(text)
+        return parse(path.read_text(encoding="utf-8"))
+    except ValueError as error:
+        raise SpecError(f"Can't read {path}: {error}") from None
 
 
 def load_spec(path: str | Path) -> Spec:
@@ -117,6 +114,17 @@ def parse_spec(config: Mapping[str, Any]) -> Spec:
     return Spec({name: tables[name] for name in _dependency_order(tables)})
 
 
+def _parse_yaml(text: str) -> Any:
+    try:
+        import yaml
+    except ImportError:
+        raise ValueError("YAML needs the package PyYAML") from None
+    try:
+        return yaml.safe_load(text)
+    except yaml.YAMLError as error:
+        raise ValueError(error) from None
+
+
 def _table(declared: Any, layer: str) -> TableSpec:
     settings = _settings(declared, f"A {layer} table", {"name"}, _COMMON_SETTINGS | _LAYER_SETTINGS[layer])
     name = str(settings["name"])
@@ -196,6 +204,8 @@ def _properties(layer: str, settings: dict[str, Any]) -> dict[str, str]:
         properties[tags.WATERMARK] = settings["watermark"]
     for column, mask in settings.get("masks", {}).items():
         properties[tags.MASK_PREFIX + column] = _choice(mask, MASKS, "mask")
+    for group, condition in settings.get("row_filters", {}).items():
+        properties[tags.ROW_FILTER_PREFIX + group] = str(condition)
     return properties
 
 

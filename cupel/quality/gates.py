@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cupel.operators.expectations import Action, Rule, accepted, breaks_any, quarantined
 from cupel.operators.joins import matching
 from cupel.session import concurrently
+from cupel.storage.merge import upsert
 from cupel.storage.table import Table
 
 VERDICTS = "verdicts"
@@ -29,7 +30,8 @@ def gate_loads(rows: DataFrame, rules: Sequence[Rule], target: Table, load: str
         F.concat_ws(",", *fatal_names).alias("broken_rules"),
     )
     verdicts = target.side(VERDICTS)
-    verdicts.replace(judged.withColumn("outcome", F.when(F.col("violations") == 0, "committed").otherwise("aborted")))
+    outcome = F.when(F.col("violations") == 0, "committed").otherwise("aborted")
+    upsert(verdicts, judged.withColumn("outcome", outcome), [load])
 
     stored_loads = target.define(rows.schema).read().select(load).distinct()
     due = verdicts.read().where(F.col("violations") == 0).select(load).join(stored_loads, load, "left_anti")

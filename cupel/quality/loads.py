@@ -10,7 +10,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.functions.columns import all_present, quoted
 from cupel.functions.times import MICROS_PER_HOUR, day_of, micros_between, seconds_between, span
+from cupel.operators.expectations import Action, breaks_any
+from cupel.operators.flow import Flow
 from cupel.operators.joins import lookup
 from cupel.operators.ordered import with_next
 from cupel.sources.landing import file_name
@@ -29,6 +32,31 @@ def file_ledger(bronze: DataFrame) -> DataFrame:
     )
 
 
+def row_accounting(bronze: DataFrame, flow: Flow) -> DataFrame:
+    """Per load, what a flow with change capture makes of its rows. The four outcomes add up to ``row_count``.
+
+    A row is rejected, dropped by a rule, a new version, or redundant because its key and time were delivered before.
+    """
+    usable = all_present(flow.never_null)
+    checked = bronze.groupBy("ingestion_ts").agg(
+        F.count("*").alias("row_count"),
+        F.count_if(~usable).alias("rejected_rows"),
+        F.count_if(usable & breaks_any(flow.rules, Action.DROP, Action.FAIL)).alias("dropped_rows"),
+    )
+    first_deliveries = (
+        flow.accepted(bronze)
+        .groupBy(*map(quoted, (*flow.capture.keys, flow.capture.sequence_by)))
+        .agg(F.min("ingestion_ts").alias("ingestion_ts"))
+        .groupBy("ingestion_ts")
+        .agg(F.count("*").alias("new_versions"))
+    )
+    return (
+        checked.join(first_deliveries, "ingestion_ts", "left")
+        .fillna(0, subset="new_versions")
+        .withColumn("redundant_rows", F.expr("row_count - rejected_rows - dropped_rows - new_versions"))
+    )
+
+
 def daily_freshness(bronze: DataFrame, by: str, scheduled_at: timedelta = timedelta(hours=4)) -> DataFrame:
     """For each feed in ``by`` and each day from its first load to its last: was it loaded, and how far had it come?
 

@@ -112,6 +112,11 @@ def file_provenance_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_bronze_table(spark, data_dir, loads.file_ledger)
 
 
+def bronze_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every bronze order row of each load: rejected, dropped, a new version, or redundant."""
+    return loads.row_accounting(read_dataset(spark, data_dir, "raw_orders"), shop.ORDER_FLOW)
+
+
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, whether each bronze table was loaded and how far its high-water mark had come."""
     times = _per_bronze_table(spark, data_dir, lambda rows: rows.select("ingestion_ts", "updated_at"))

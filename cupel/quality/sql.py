@@ -64,7 +64,11 @@ REPEATED_SOURCE_KEYS = " UNION ALL ".join(
            count(*) AS row_count, count(DISTINCT t) AS distinct_rows
     FROM {table} t WHERE {key} IS NOT NULL GROUP BY {key} HAVING count(*) > 1
     """
-    for table, key in (("raw_customers", "customer_id"), ("products", "product_id"), ("warehouse_bookings", "booking_id"))
+    for table, key in (
+        ("raw_customers", "customer_id"),
+        ("products", "product_id"),
+        ("warehouse_bookings", "booking_id"),
+    )
 )
 
 MISSING_REQUIRED_VALUES = " UNION ALL ".join(
@@ -108,7 +112,8 @@ WAREHOUSE_RECONCILIATION = f"""
 
 SCHEMA_DRIFT_REPORT = f"""
     WITH order_fields AS (
-        SELECT *, unnest(json_keys(doc)) AS name FROM (SELECT *, {json_object("line_text")} AS doc FROM order_file_lines)
+        SELECT *, unnest(json_keys(doc)) AS name
+        FROM (SELECT *, {json_object("line_text")} AS doc FROM order_file_lines)
     ), carried AS (
         SELECT 'orders' AS feed, name, file_name, landed_at FROM order_fields
         WHERE json_extract_string(doc, name) IS NOT NULL AND name NOT IN (
@@ -130,6 +135,22 @@ FILE_PROVENANCE_LEDGER = f"""
     FROM {_BRONZE} GROUP BY ALL
 """
 
+BRONZE_ROW_ACCOUNTING = """
+    WITH fates AS (
+        SELECT ingestion_ts,
+               CASE WHEN order_id IS NULL OR updated_at IS NULL THEN 'rejected'
+                    WHEN (amount > 0) IS NOT TRUE THEN 'dropped'
+                    WHEN row_number() OVER (PARTITION BY order_id, updated_at, amount > 0 ORDER BY ingestion_ts) = 1
+                         THEN 'new'
+                    ELSE 'redundant' END AS fate
+        FROM raw_orders
+    )
+    SELECT ingestion_ts, count(*) AS row_count,
+           count(*) FILTER (fate = 'rejected') AS rejected_rows, count(*) FILTER (fate = 'dropped') AS dropped_rows,
+           count(*) FILTER (fate = 'new') AS new_versions, count(*) FILTER (fate = 'redundant') AS redundant_rows
+    FROM fates GROUP BY ALL
+"""
+
 SOURCE_FRESHNESS = f"""
     WITH loads AS (
         SELECT table_name, CAST(ingestion_ts AS DATE) AS loaded_on, count(*) AS size, max(updated_at) AS newest

@@ -18,6 +18,7 @@ from cupel.functions.times import timestamp
 COUNTRIES = ("US", "CA", "GB", "DE", "FR", "JP", "IN", "BR", "not_a_country")
 STATUSES = ("PENDING", "SHIPPED", "COMPLETED", "CANCELLED", "REFUNDED")
 CAMPAIGNS = ("cart_nudge", "friend_link", "thaw_days")
+CATEGORIES = ("GARDEN", "KITCHEN", "TOYS", None)
 FIRST_NAMES = ("Ansel", "Brisa", "Corin", "Dalia", "Eero", "Farah")
 LAST_NAMES = ("Quill", "Rook", "Sorrel", "Thorne", "Umber", "Vale")
 
@@ -46,7 +47,7 @@ class _Dice:
     def whole(self, purpose: str, low: int, high: int) -> Column:
         return (F.floor(self.fraction(purpose) * (high - low + 1)) + low).cast("int")
 
-    def pick(self, purpose: str, values: Sequence[str]) -> Column:
+    def pick(self, purpose: str, values: Sequence[str | None]) -> Column:
         return F.get(F.lit(list(values)), self.whole(purpose, 0, len(values) - 1))
 
     def key(self, prefix: str, digits: int) -> Column:
@@ -87,10 +88,27 @@ def invent_orders(spark: SparkSession, count: int, until: datetime, seed: int =
     )
 
 
+def invent_products(spark: SparkSession, until: datetime, seed: int = 0) -> DataFrame:
+    """Every product that invented orders can name. Some have no category."""
+    dice = _Dice(seed)
+    return spark.range(100, 1000, numPartitions=1).select(
+        F.format_string("PROD_%d", "id").alias("product_id"),
+        F.format_string("Product %d", "id").alias("product_name"),
+        dice.pick("category", CATEGORIES).alias("category"),
+        (dice.whole("price", 500, 250_000) / 100).cast("decimal(14,4)").alias("list_price"),
+        dice.key("SUPP", 2).alias("supplier_id"),
+        dice.time_in_day_before(until).alias("updated_at"),
+    )
+
+
 def land_invented_files(
     spark: SparkSession, landing_dir: str, customers: int, orders: int, until: datetime, seed: int = 0
 ) -> None:
-    """Add CSV files to ``customers`` and JSON-lines files to ``orders`` under a landing folder."""
+    """Add CSV files to ``customers`` and JSON-lines files to ``orders`` under a landing folder.
+
+    The first call also leaves a Parquet export of the products in ``products``.
+    """
+    invent_products(spark, until, seed).write.mode("ignore").parquet(f"{landing_dir}/products")
     customer_rows = invent_customers(spark, customers, until, seed)
     customer_rows.write.mode("append").options(**_ISO_LAYOUT).csv(f"{landing_dir}/customers", header=True)
     invent_orders(spark, orders, until, seed).write.mode("append").options(**_ISO_LAYOUT).json(f"{landing_dir}/orders")

@@ -16,6 +16,18 @@ class Folder:
         self._system = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._system.makeQualified(root).toString()
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._system.exists(self._resolve(name))
+
+    def total_size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._resolve(name)).getLength()
+
+    def names(self, pattern: str) -> list[str]:
+        """The base names of the matches of a glob pattern, in order."""
+        return [status.getPath().getName() for status in self._glob(pattern)]
+
     def sizes(self, pattern: str) -> dict[str, int]:
         """Map the base name of each match of a glob pattern to its size in bytes."""
         return {status.getPath().getName(): status.getLen() for status in self._glob(pattern)}

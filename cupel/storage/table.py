@@ -19,18 +19,19 @@ import uuid
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cupel.functions.columns import column, empty_frame
-from cupel.operators.joins import matching, not_matching
-from cupel.session import cached
+from cupel.functions.columns import column, empty_frame, quoted, row_hash
+from cupel.functions.times import month_of
 from cupel.storage.folder import Folder
 
 _COMMIT_LOCKS: dict[str, threading.Lock] = defaultdict(threading.Lock)
+_SOURCE_VERSION = "_source_version"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -54,9 +55,15 @@ class Version:
     paths: list[str] = field(default_factory=list)
     appended: list[str] = field(default_factory=list)
     cluster_by: list[str] = field(default_factory=list)
+    monthly_by: str | None = None
     properties: dict[str, str] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
+    def file_order(self) -> list[Column]:
+        """The order in which rows are spread over files: by month if the table asks for it, then by clustering keys."""
+        month = [month_of(column(self.monthly_by))] if self.monthly_by else []
+        return [*month, *map(column, self.cluster_by)]
+
 
 class Table:
     """A table stored under ``path``. The first ``define``, ``append`` or ``replace`` creates it."""
@@ -67,6 +74,7 @@ class Table:
         self.path = self.folder.path
         self.data_path = f"{self.path}/data"
         self.checkpoint_path = f"{self.path}/_checkpoint"
+        self._last_seen = Version()
 
     def side(self, name: str) -> Table:
         """A companion table, such as the rows rejected on the way in. It is stored next to this one."""
@@ -78,16 +86,24 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """Describe the table as of a version, by default the latest. A missing table is at version -1."""
-        name = self.folder.last_name("_versions/*.json") if number is None else f"{number:010d}.json"
-        if name is None:
-            return Version()
-        stored = json.loads(self.folder.read(f"_versions/{name}"))
-        return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        if number is not None:
+            stored = json.loads(self.folder.read(_version_file(number)))
+            return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        latest = self._last_seen
+        if self.folder.exists(_version_file(latest.number + 1)):
+            latest = self.version(int(self.folder.last_name("_versions/*.json").removesuffix(".json")))
+            self._last_seen = latest
+        return latest
 
     def has_taken(self, batch: Batch | None) -> bool:
         """Whether the effect of a micro-batch is already in the table."""
         return batch is not None and self.version().batches.get(batch.stream, -1) >= batch.number
 
+    def is_smaller_than(self, size: int) -> bool:
+        """Whether the live files add up to fewer bytes than ``size``. Listing stops as soon as they don't."""
+        sizes = (self.folder.total_size(f"data/{path}") for path in self.version().paths)
+        return all(total < size for total in accumulate(sizes))
+
     def files(self) -> dict[str, int]:
         """Map each live data file to its size in bytes."""
         paths = set(self.version().paths)
@@ -117,18 +133,31 @@ class Table:
         name = F.substring_index(file["file_path"], "/", -2)
         return self.read(paths).withColumns({"_data_file": name, "_data_file_bytes": file["file_size"]})
 
-    def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """Stream the appends committed so far. Call it anew for each run; the checkpoint skips what was read."""
-        version = self._existing()
-        reader = self.spark.readStream.schema(version.schema)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(f"{self.data_path}/{{{','.join(version.appended) or 'none'}}}")
+    def read_stream(self, consumer: Table, max_files_per_batch: int = 10_000) -> DataFrame:
+        """Stream the rows that the table held when ``consumer`` first asked for them, and all appended since.
+
+        Call it anew for each run; the consumer's checkpoint skips what was read. Rewrites are not streamed again.
+        """
+        latest = self._existing()
+        if not consumer.folder.exists(_SOURCE_VERSION):
+            consumer.folder.publish(_SOURCE_VERSION, str(latest.number).encode())
+        first = self.version(int(consumer.folder.read(_SOURCE_VERSION)))
+        paths = [*first.paths, *sorted(set(latest.appended) - set(first.appended))]
+        reader = self.spark.readStream.schema(latest.schema).option("maxFilesPerTrigger", max_files_per_batch)
+        return reader.parquet(f"{self.data_path}/{{{','.join(paths) or 'none'}}}")
 
     def define(
-        self, schema: StructType, *, cluster_by: Sequence[str] = (), properties: Mapping[str, str] | None = None
+        self,
+        schema: StructType,
+        *,
+        cluster_by: Sequence[str] = (),
+        monthly_by: str | None = None,
+        properties: Mapping[str, str] | None = None,
     ) -> Table:
-        """Create the table empty, or give an existing one these columns, clustering keys and properties."""
+        """Create the table empty, or give an existing one these columns, clustering keys and properties.
+
+        With ``monthly_by``, a date or time column, each month gets files of its own and is clustered within them.
+        """
         with _COMMIT_LOCKS[self.path]:
             current = self.version()
             schema = _widen(current.schema, schema)
@@ -138,6 +167,7 @@ class Table:
                 current,
                 schema=schema,
                 cluster_by=list(cluster_by or current.cluster_by),
+                monthly_by=monthly_by or current.monthly_by,
                 properties={**current.properties, **(properties or {})},
             )
             if wanted != current:
@@ -168,57 +198,38 @@ class Table:
             schema = _widen(StructType(), rows.schema)
             self._publish(replace(self.version(), schema=schema, paths=[write], appended=[]), batch)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None) -> None:
-        """Insert rows, or replace the stored rows that have their keys. ``rows`` holds each key once."""
-        if self.has_taken(batch):
-            return
-        if not self.version().paths:
-            self.replace(rows, batch)
-            return
-        with cached(rows):
-            if not rows.isEmpty():
-                self.match(rows.select(*map(column, keys)), keys).replace(rows, batch)
-
-    def match(self, scope: DataFrame, keys: Sequence[str], only: Column | None = None) -> Match:
-        """Find the stored rows whose keys occur in ``scope``, in order to replace them.
-
-        ``only`` narrows the match and may use further columns of ``scope``. The search reads just the columns it
-        compares, and only files with a match are read in full and rewritten.
-        """
-        files = _distinct_files(matching(self.read_located(), scope, keys, only))
-        stored = self.read(files)
-        return Match(self, files, matching(stored, scope, keys, only), not_matching(stored, scope, keys, only))
-
-    def delete(self, condition: Column) -> None:
-        """Take out the rows for which ``condition`` is true, rewriting only the files that hold any."""
-        files = _distinct_files(self.read_located().where(condition))
-        if files:
-            self.swap(files, self.stage(self.read(files).where(~condition | condition.isNull())))
+    def rewrite(self, paths: Collection[str], rows: DataFrame, batch: Batch | None = None) -> None:
+        """Store ``rows`` instead of those in some live ``paths``."""
+        if not self.has_taken(batch):
+            self.swap(paths, [self.stage(rows)], rows.schema, batch)
 
     def stage(self, rows: DataFrame, file_count: int | None = None) -> str:
         """Write rows in clustering order to a new folder, and return its name. Readers don't see them yet."""
-        keys = [column(key) for key in self.version().cluster_by]
-        if keys:
-            ranged = rows.repartitionByRange(file_count, *keys) if file_count else rows.repartitionByRange(*keys)
-            rows = ranged.sortWithinPartitions(*keys)
+        version = self.version()
+        if order := version.file_order():
+            # Ranges are cut between different values only, so a row hash lets one hot value spread over many files.
+            ranges = [*order, row_hash(rows.schema)]
+            rows = rows.repartitionByRange(file_count, *ranges) if file_count else rows.repartitionByRange(*ranges)
         elif file_count:
             rows = rows.repartition(file_count)
+        if version.cluster_by:
+            rows = rows.sortWithinPartitions(*map(quoted, version.cluster_by))
         write = uuid.uuid4().hex
         rows.write.parquet(f"{self.data_path}/{write}")
         return write
 
     def swap(
-        self, files: Collection[str], write: str, schema: StructType | None = None, batch: Batch | None = None
+        self, paths: Collection[str], writes: Sequence[str], schema: StructType, batch: Batch | None = None
     ) -> None:
-        """Put a staged write in the place of some live files."""
+        """Put staged ``writes`` that have the columns in ``schema`` in the place of some live ``paths``."""
         with _COMMIT_LOCKS[self.path]:
             current = self.version()
-            broken_up = {_write_id(file) for file in files} & set(current.paths)
+            broken_up = {_write_id(path) for path in paths}.intersection(current.paths).difference(paths)
             live = (set(current.paths) - broken_up) | set(self.files_of(broken_up))
-            if not live.issuperset(files):
+            if not live.issuperset(paths):
                 raise ConcurrentWriteError(f"Another job rewrote files of {self.path}; run this one again")
-            paths = [*sorted(live.difference(files)), write]
-            self._publish(replace(current, schema=_widen(current.schema, schema or StructType()), paths=paths), batch)
+            kept = sorted(live.difference(paths))
+            self._publish(replace(current, schema=_widen(current.schema, schema), paths=[*kept, *writes]), batch)
 
     def _existing(self) -> Version:
         version = self.version()
@@ -230,33 +241,18 @@ class Table:
         batches = {**version.batches, batch.stream: batch.number} if batch else version.batches
         version = replace(version, number=version.number + 1, committed_at=time.time(), batches=batches)
         content = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
-        self.folder.publish(f"_versions/{version.number:010d}.json", content.encode())
-
+        self.folder.publish(_version_file(version.number), content.encode())
+        self._last_seen = version
 
-@dataclass(frozen=True)
-class Match:
-    """Stored ``rows`` picked for replacement, and the ``others`` that share their ``files``."""
-
-    table: Table
-    files: list[str]
-    rows: DataFrame
-    others: DataFrame
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Store ``rows`` instead of the matched rows, in one step."""
-        if not self.table.has_taken(batch):
-            content = self.others.unionByName(rows, allowMissingColumns=True)
-            self.table.swap(self.files, self.table.stage(content), content.schema, batch)
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010d}.json"
 
 
 def _write_id(path: str) -> str:
     return path.partition("/")[0]
 
 
-def _distinct_files(located_rows: DataFrame) -> list[str]:
-    return [row[0] for row in located_rows.select("_data_file").distinct().collect()]
-
-
 def _widen(schema: StructType, incoming: StructType) -> StructType:
     fields = list(schema)
     for new in incoming:

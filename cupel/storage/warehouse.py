@@ -8,8 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from cupel.session import shared_folder
+from cupel.storage.folder import Folder
 from cupel.storage.table import Table
 
+_TABLE_NAME = re.compile(r"\w+\.\w+")
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -25,6 +28,13 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The table of that name, whether or not it exists yet."""
-        if not re.fullmatch(r"\w+\.\w+", name):
+        if not _TABLE_NAME.fullmatch(name):
             raise ValueError(f"A table name has the form layer.table, got {name!r}")
         return Table(self.spark, f"{self.root.rstrip('/')}/{name.replace('.', '/')}")
+
+    def tables(self) -> dict[str, Table]:
+        """Every stored table by name, side tables included."""
+        root = Folder(self.spark, self.root)
+        names = [f"{layer}.{name}" for layer in root.names("*") for name in root.names(f"{layer}/*")]
+        found = {name: self.table(name) for name in names if _TABLE_NAME.fullmatch(name)}
+        return {name: table for name, table in found.items() if table.exists()}

@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 from cupel.audit.event_log import counted_rule_results
 from cupel.functions.numbers import percentage_of_both
 from cupel.functions.times import interval
+from cupel.operators.joins import matching
 from cupel.session import cached
+from cupel.storage import merge
 from cupel.storage.table import Batch, Table
 from cupel.streaming.runner import drain
 
-_ALERT_KEY = ["window_start", "flow_name", "rule_name"]
+WINDOW_COUNTS = "window_counts"
+
+_KEY = ["window_start", "flow_name", "rule_name"]
+_COUNTS = ["passed_records", "failed_records"]
 
 
 @dataclass(frozen=True)
@@ -27,27 +32,32 @@ class AlertPolicy:
     min_records: int = 100
     max_failure_percent: int = 10
 
+    def alerts(self, counts: DataFrame) -> DataFrame:
+        """The rows of ``counts`` that are over the limit, with their ``failure_percentage``."""
+        passed, failed = F.col("passed_records"), F.col("failed_records").cast("decimal(20,0)")
+        records = failed + passed
+        over_limit = (records >= self.min_records) & (failed * 100 > records * self.max_failure_percent)
+        return counts.where(over_limit).withColumn("failure_percentage", percentage_of_both(failed, passed))
+
 
 def maintain_rule_alerts(events: DataFrame, alerts: Table, policy: AlertPolicy = AlertPolicy()) -> None:
     """Keep a table of the windows in which a rule is over the limit, withdrawing those that fall back under it.
 
-    There is no watermark, so a result counts however late it is logged. The state is two sums per window and rule.
+    A result counts however late it is logged, so no window can ever be forgotten. Their sums are therefore kept in
+    the side table ``window_counts`` and not as stream state, which would grow without end in the executors' memory.
     """
-    passed, failed = F.col("passed_records"), F.col("failed_records")
-    windows = (
-        counted_rule_results(events)
-        .groupBy(F.window("event_time", interval(policy.window), interval(policy.slide)), "flow_name", "rule_name")
-        .agg(F.sum(passed).alias("passed_records"), F.sum(failed).alias("failed_records"))
-        .withColumn("window_start", F.col("window.start"))
-        .select(*_ALERT_KEY, passed, failed, percentage_of_both(failed, passed).alias("failure_percentage"))
-    )
-    exact_failed = failed.cast("decimal(20,0)")
-    records = exact_failed + passed
-    over_limit = (records >= policy.min_records) & (exact_failed * 100 > records * policy.max_failure_percent)
-
-    def update(changed: DataFrame, batch: Batch) -> None:
-        with cached(changed):
-            if changed.count():
-                alerts.match(changed.select(_ALERT_KEY), _ALERT_KEY).replace(changed.where(over_limit), batch)
-
-    drain(windows, alerts.define(windows.schema, cluster_by=["window_start"]), update, mode="update")
+    window = F.window("event_time", interval(policy.window), interval(policy.slide))
+    results = counted_rule_results(events).withColumn("window_start", window["start"]).select(*_KEY, *_COUNTS)
+    counts = alerts.side(WINDOW_COUNTS).define(results.schema, cluster_by=["window_start"])
+
+    def update(arrived: DataFrame, batch: Batch) -> None:
+        with cached(_added_up(arrived)) as added:
+            merge.fold(counts, added, _KEY, _added_up, batch)
+            touched = added.select(_KEY)
+            merge.match(alerts, touched, _KEY).replace(policy.alerts(matching(counts.read(), touched, _KEY)), batch)
+
+    drain(results, alerts.define(policy.alerts(counts.read()).schema), update)
+
+
+def _added_up(results: DataFrame) -> DataFrame:
+    return results.groupBy(_KEY).agg(*(F.sum(name).alias(name) for name in _COUNTS))

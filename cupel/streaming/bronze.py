@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from cupel.functions.times import timestamp, utc_now
+from cupel.governance import tags
 from cupel.session import cached, concurrently
 from cupel.sources.landing import Evolution, LandingSource
 from cupel.sources.records import RESCUED_DATA, conform, new_columns
@@ -72,7 +73,9 @@ def _load_files(content: DataFrame, batch: Batch, source: LandingSource, target:
         target.append(rows.withColumn(INGESTION_TS, loaded_at), batch)
 
     def set_aside(records: DataFrame) -> None:
-        target.side(UNREADABLE).append(records.select("line", "file_path", loaded_at.alias(INGESTION_TS)), batch)
+        lines = records.select("line", "file_path", loaded_at.alias(INGESTION_TS))
+        pii = target.version().properties.get(tags.PII, "false")
+        target.side(UNREADABLE).define(lines.schema, properties={tags.PII: pii}).append(lines, batch)
 
     if columns and source.evolution == Evolution.RESCUE:
         append(record_format.records(content))

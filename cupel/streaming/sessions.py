@@ -11,6 +11,7 @@ from cupel.audit.egress import SUCCESS, sharing_requests
 from cupel.functions.times import epoch_micros, micros, span
 from cupel.operators.joins import lookup, matching
 from cupel.session import cached
+from cupel.storage import merge
 from cupel.storage.table import Batch, Table
 from cupel.streaming.runner import drain
 
@@ -45,10 +46,10 @@ def maintain_egress_sessions(audit: DataFrame, sessions: Table, gap: timedelta =
         )
         with cached(arrived):
             if not per_table.has_taken(batch):
-                reopened = per_table.match(reach, ["recipient"], within_reach)
+                reopened = merge.match(per_table, reach, ["recipient"], within_reach)
                 reopened.replace(_merge_pieces(reopened.rows.unionByName(arrived), gap), batch)
             merged = matching(per_table.read(), reach, ["recipient"], within_reach)
-            sessions.match(reach, ["recipient"], within_reach).replace(_summarize(merged), batch)
+            merge.match(sessions, reach, ["recipient"], within_reach).replace(_summarize(merged), batch)
 
     drain(pieces, sessions.define(_summarize(per_table.read()).schema, cluster_by=["session_start"]), update)
 

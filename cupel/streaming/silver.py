@@ -2,54 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
 
 from cupel.audit.event_log import EventLog
-from cupel.functions.columns import all_present, column, empty_frame
-from cupel.operators import expectations
+from cupel.functions.columns import quoted
 from cupel.operators.changes import END_AT, START_AT, ChangeCapture
-from cupel.operators.expectations import Rule, RuleViolation
+from cupel.operators.expectations import RuleViolation
+from cupel.operators.flow import Flow
 from cupel.session import cached, concurrently
+from cupel.storage import merge
 from cupel.storage.table import Batch, Table
 from cupel.streaming.runner import drain
 
 REJECTS = "rejects"
 
 
-@dataclass(frozen=True)
-class Flow:
-    """The way from a bronze table to a silver one.
-
-    Rows that lack a ``required`` column, or the key or sequence of ``capture``, are rejected. The ``rules`` check the
-    rest. What they accept is merged by ``capture``, or appended if there is none.
-    """
-
-    name: str
-    rules: tuple[Rule, ...] = ()
-    capture: ChangeCapture | None = None
-    required: tuple[str, ...] = ()
-
-    @property
-    def never_null(self) -> tuple[str, ...]:
-        """The columns without which a row is rejected."""
-        return (*self.required, *self.capture.keys, self.capture.sequence_by) if self.capture else self.required
-
-    def accepted(self, rows: DataFrame) -> DataFrame:
-        """The rows that are neither rejected nor dropped."""
-        return expectations.accepted(rows, self.rules, self.never_null)
-
-    def refused(self, rows: DataFrame) -> DataFrame:
-        """The rows that ``accepted`` leaves out."""
-        return expectations.refused(rows, self.rules, self.never_null)
-
-    def result(self, rows: DataFrame) -> DataFrame:
-        """What the silver table holds once all of ``rows`` have been streamed, computed as a batch."""
-        return self.capture.apply(self.accepted(rows)) if self.capture else self.accepted(rows)
-
-
 def refine(stream: DataFrame, flow: Flow, target: Table, log: EventLog) -> None:
     """Bring a silver table up to date with a bronze stream.
 
@@ -57,8 +26,8 @@ def refine(stream: DataFrame, flow: Flow, target: Table, log: EventLog) -> None:
     and stores no row. The counts go to the event log. Rejected rows go to the side table ``rejects``, which carries
     the target's tags and masks.
     """
+    _define(target, flow.capture, stream.schema)
     rejects = target.side(REJECTS).define(stream.schema, properties=target.version().properties)
-    target.define(flow.result(empty_frame(target.spark, stream.schema)).schema)
 
     def store(rows: DataFrame, batch: Batch) -> None:
         if flow.capture:
@@ -68,7 +37,7 @@ def refine(stream: DataFrame, flow: Flow, target: Table, log: EventLog) -> None:
 
     def update(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            verdict = expectations.check(rows, flow.rules, flow.never_null)
+            verdict = flow.check(rows)
             try:
                 verdict.raise_if_fatal()
             except RuleViolation as violation:
@@ -78,7 +47,7 @@ def refine(stream: DataFrame, flow: Flow, target: Table, log: EventLog) -> None:
             if verdict.accepted:
                 writes.append(lambda: store(rows, batch))
             if verdict.rejected:
-                writes.append(lambda: rejects.append(rows.where(~all_present(flow.never_null)), batch))
+                writes.append(lambda: rejects.append(flow.rejected(rows), batch))
             concurrently(target.spark, *writes)
         log.log_progress(flow.name, verdict, batch)
 
@@ -88,16 +57,23 @@ def refine(stream: DataFrame, flow: Flow, target: Table, log: EventLog) -> None:
 def merge_changes(target: Table, changes: DataFrame, capture: ChangeCapture, batch: Batch | None = None) -> None:
     """Fold changes into a stored table, so that it equals ``capture.apply`` over all changes ever merged.
 
-    Only the changed keys are recomputed. In a history, versions that ended before a key's earliest change are left
-    alone too, so a new change to a long history costs one version and a late one only those after it.
+    In a history, only the versions of a changed key that had not ended by its earliest change are worked out again.
+    A new change to a long history thus reopens one version, and a late one those from its own time on.
     """
-    if target.has_taken(batch):
+    if not capture.keep_history:
+        merge.fold(target, changes, capture.keys, capture.apply, batch)
+    elif not target.has_taken(batch):
+        scope = changes.groupBy(*map(quoted, capture.keys)).agg(F.min(quoted(capture.sequence_by)).alias("_earliest"))
+        still_open = F.col(END_AT).isNull() | (F.col(END_AT) > F.col("_earliest"))
+        reopened = merge.match(target, scope, capture.keys, still_open)
+        known = reopened.rows.drop(START_AT, END_AT).unionByName(changes, allowMissingColumns=True)
+        reopened.replace(capture.apply(known), batch)
+
+
+def _define(target: Table, capture: ChangeCapture | None, source: StructType) -> None:
+    """A history gets separate files for each month. Changes mostly reopen recent versions, so old files then rest."""
+    if capture is None:
+        target.define(source)
         return
-    scope = changes.groupBy(*map(column, capture.keys)).agg(F.min(column(capture.sequence_by)).alias("_earliest"))
-    if capture.keep_history:
-        match = target.match(scope, capture.keys, only=F.col(END_AT).isNull() | (F.col(END_AT) > F.col("_earliest")))
-        stored = match.rows.drop(START_AT, END_AT)
-    else:
-        match = target.match(scope, capture.keys)
-        stored = match.rows
-    match.replace(capture.apply(stored.unionByName(changes, allowMissingColumns=True)), batch)
+    is_timed = isinstance(source[capture.sequence_by].dataType, (DateType, TimestampNTZType, TimestampType))
+    target.define(capture.schema(source), monthly_by=capture.sequence_by if capture.keep_history and is_timed else None)

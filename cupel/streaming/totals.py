@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import column, union_all
+from cupel.functions.columns import quoted, union_all
 from cupel.operators.changes import latest_rows
 from cupel.session import cached
+from cupel.storage import merge
 from cupel.storage.table import Batch, Table
 from cupel.streaming.runner import drain
 
@@ -45,7 +46,7 @@ def maintain_totals(
         # The totals are stored first. After a stop in between, the latest rows are still those they were based on.
         if latest.has_taken(batch):
             return
-        match = latest.match(rows.select(*map(column, keys)).distinct(), keys)
+        match = merge.match(latest, rows.select(*map(quoted, keys)).distinct(), keys)
         with cached(latest_rows(match.rows.unionByName(rows), keys, sequence_by)) as current:
             parts = union_all([totals.read(), contribution(match.rows, -1), contribution(current, 1)])
             totals.replace(parts.groupBy(*by).agg(*added_up).where(F.col(count) > 0), batch)

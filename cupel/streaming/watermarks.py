@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import column, empty_frame
+from cupel.functions.columns import column, empty_frame, quoted
 from cupel.functions.times import epoch_micros, from_instant, interval, micros, span, to_instant
 from cupel.session import cached, concurrently
 from cupel.storage.table import Batch, Table
@@ -17,6 +17,10 @@ from cupel.streaming.runner import drain, drain_into
 UNTIMED = "untimed"
 RECENT_CHANGES = "recent_changes"
 
+# Spark's watermark starts in 1970, so it would drop a placeholder date as late even from the very first batch. Event
+# times are moved forward by at least this much while Spark works on them.
+_HEAD_START = datetime(1970, 1, 2) - datetime.min
+
 
 def append_closed_windows(
     stream: DataFrame,
@@ -32,12 +36,13 @@ def append_closed_windows(
 
     Open windows wait in the checkpoint. Rows without an event time, or for a window already closed, are ignored.
     """
+    shift = (_HEAD_START // length + 1) * length
     windows = (
-        _watermarked(stream, event_time, delay)
+        _watermarked(stream, event_time, delay, shift)
         .groupBy(F.window("_event_time", interval(length)), *by)
         .agg(F.struct(*measures).alias("_measures"))
     )
-    start, end = from_instant(F.col("window.start")), from_instant(F.col("window.end"))
+    start, end = (from_instant(F.col(bound)) - span(shift) for bound in ("window.start", "window.end"))
     drain_into(windows.select(start.alias("window_start"), end.alias("window_end"), *by, "_measures.*"), target)
 
 
@@ -54,12 +59,12 @@ def append_first_deliveries(
     """
     kept = [name for name in stream.columns if name not in ignore]
     first_deliveries = (
-        _watermarked(stream, event_time, delay)
+        _watermarked(stream, event_time, delay, _HEAD_START)
         .withColumn("_seen", F.current_timestamp())
-        .groupBy("_event_time", *map(column, kept))
+        .groupBy("_event_time", *map(quoted, kept))
         .agg(F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
         .where(F.col("_first_seen") == F.col("_last_seen"))
-        .select(*map(column, kept))
+        .select(*map(quoted, kept))
     )
     concurrently(
         target.spark,
@@ -118,6 +123,7 @@ def append_unanswered_waits(
     drain(periods, alerts.define(empty_frame(alerts.spark, periods.schema).select(alert).schema), advance)
 
 
-def _watermarked(stream: DataFrame, event_time: str, delay: timedelta) -> DataFrame:
-    timed = stream.where(column(event_time).isNotNull()).withColumn("_event_time", to_instant(column(event_time)))
+def _watermarked(stream: DataFrame, event_time: str, delay: timedelta, shift: timedelta) -> DataFrame:
+    at = column(event_time)
+    timed = stream.where(at.isNotNull()).withColumn("_event_time", to_instant(at + span(shift)))
     return timed.withWatermark("_event_time", interval(delay))
