@@ -39,10 +39,10 @@ def header_names(line: Column) -> Column:
 
 
 def csv_fields(line: Column, names: Column) -> Column:
-    """Map the non-empty fields of a line by ``names``. Fields without a name are called ``_c<position>``."""
+    """Map the fields of a line by ``names``; empty and missing ones are null. Unnamed ones are ``_c<position>``."""
 
-    def entry(value: Column, position: Column) -> Column:
-        name = F.coalesce(F.get(names, position), F.concat(F.lit("_c"), position.cast("string")))
-        return F.struct(name.alias("name"), value.alias("value"))
+    def entry(field: Column, position: Column) -> Column:
+        name = F.coalesce(field["name"], F.concat(F.lit("_c"), position.cast("string")))
+        return F.struct(name.alias("name"), F.when(field["value"] != "", field["value"]).alias("value"))
 
-    return F.map_from_entries(F.filter(F.transform(split_line(line), entry), lambda field: field["value"] != ""))
+    return F.map_from_entries(F.transform(F.arrays_zip(names.alias("name"), split_line(line).alias("value")), entry))

@@ -61,7 +61,7 @@ def update_bronze(spec: Spec, landing_dir: str, warehouse: Warehouse) -> None:
 
 
 def update_silver(spec: Spec, warehouse: Warehouse, log: EventLog) -> None:
-    """Update all silver tables, each after the table that it reads."""
+    """Update all silver tables, each after the table that it reads. Those whose columns are still unknown wait."""
 
     def update(table: TableSpec) -> None:
         source = warehouse.table(spec.tables[table.upstream].full_name)
@@ -69,12 +69,18 @@ def update_silver(spec: Spec, warehouse: Warehouse, log: EventLog) -> None:
 
     updated = spec.in_layer("bronze")
     while updated := [reader for table in updated for reader in spec.readers_of(table.name)]:
-        concurrently(warehouse.spark, *(partial(update, table) for table in updated))
+        ready = [table for table in updated if _has_columns(spec, table, warehouse)]
+        concurrently(warehouse.spark, *(partial(update, table) for table in ready))
 
 
 def load_bronze(table: TableSpec, landing_dir: str, warehouse: Warehouse) -> Table:
-    """Append what has arrived for one bronze table."""
-    target = define(table, initial_schema(table.source), warehouse)
+    """Append what has arrived for one bronze table. An inferred table is clustered from its second load on."""
+    stored = warehouse.table(table.full_name).version()
+    if stored.paths:
+        target = define(table, stored.schema, warehouse)
+    else:
+        first_load = table if table.source.schema else replace(table, cluster_by=())
+        target = define(first_load, initial_schema(table.source), warehouse)
     if isinstance(table.source, LandingSource):
         ingest_files(located(table.source, landing_dir), target)
     else:
@@ -119,10 +125,18 @@ def describe_tables(spec: Spec, warehouse: Warehouse) -> DataFrame:
     return union_all(_describe(spec, table, warehouse) for table in spec.in_layer("bronze", "silver"))
 
 
+def _has_columns(spec: Spec, table: TableSpec, warehouse: Warehouse) -> bool:
+    """Whether a table's columns are known: declared, or inferred from files that have landed."""
+    if table.upstream:
+        return _has_columns(spec, spec.tables[table.upstream], warehouse)
+    return bool(table.source.schema or warehouse.table(table.full_name).version().paths)
+
+
 def _describe(spec: Spec, table: TableSpec, warehouse: Warehouse) -> DataFrame:
-    rows = warehouse.table(table.full_name).read()
+    has_columns = _has_columns(spec, table, warehouse)
+    rows = warehouse.table(table.full_name).read() if has_columns else warehouse.spark.range(0)
     key_count, latest = F.lit(None), F.lit(None)
-    if capture := _nearest_capture(spec, table):
+    if has_columns and (capture := _nearest_capture(spec, table)):
         key_count = F.count_distinct(*map(column, capture.keys))
         latest = F.max(column(capture.sequence_by)).cast("string")
     return rows.agg(

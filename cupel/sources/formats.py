@@ -1,8 +1,8 @@
 """File formats, each reduced to the same kind of record.
 
 A record has the raw ``line``, its ``file_path``, and ``fields``, a map from field name to text that is null if the
-line can't be read. The stream's own schema thus never changes, whatever fields the files bring, and schema
-evolution, rescue and type inference are written once for all formats.
+line can't be read. A record that ``is_header`` only names fields and gives no row. The stream's own schema thus never
+changes, whatever fields the files bring, and evolution, rescue and type inference are written once for all formats.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from cupel.functions.csv_text import csv_fields, header_names
 from cupel.functions.json_text import field_as_written, json_fields, parse_object
 from cupel.functions.text import is_blank
 from cupel.functions.times import parse_iso_timestamp
+from cupel.operators.joins import lookup
 
 _WRITTEN_AS_TEXT = (T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -44,10 +45,12 @@ class JsonLines:
     """One JSON object per line."""
 
     def stream(self, spark: SparkSession, path: str, options: dict[str, str]) -> DataFrame:
-        return spark.readStream.options(**options).text(path).select(F.col("value").alias("line"), "_metadata.file_path")
+        lines = spark.readStream.options(**options).text(path)
+        return lines.select(F.col("value").alias("line"), "_metadata.file_path")
 
     def records(self, batch: DataFrame) -> DataFrame:
-        return batch.where(~is_blank(F.col("line"))).withColumn("fields", json_fields(F.col("line")))
+        line = F.col("line")
+        return batch.where(~is_blank(line)).withColumns({"fields": json_fields(line), "is_header": F.lit(False)})
 
     def values(self, records: DataFrame, schema: T.StructType) -> list[Column]:
         line, fields = F.col("line"), F.col("fields")
@@ -81,9 +84,10 @@ class CsvLines:
         if self.header:
             lines = self._under_headers(batch)
         else:
-            lines = batch.withColumn("names", F.lit(list(self.names)).cast("array<string>"))
-        fields = csv_fields(F.col("line"), F.col("names"))
-        return lines.where(~is_blank(F.col("line"))).select("line", "file_path", fields.alias("fields"))
+            names = F.lit(list(self.names)).cast("array<string>")
+            lines = batch.withColumns({"names": names, "is_header": F.lit(False)})
+        fields = csv_fields(F.when(F.col("is_header"), "").otherwise(F.col("line")), F.col("names"))
+        return lines.where(~is_blank(F.col("line"))).select("line", "file_path", fields.alias("fields"), "is_header")
 
     def values(self, records: DataFrame, schema: T.StructType) -> list[Column]:
         return [_from_text(F.col("fields")[field.name], field.dataType).alias(field.name) for field in schema]
@@ -93,7 +97,7 @@ class CsvLines:
 
     @staticmethod
     def _under_headers(batch: DataFrame) -> DataFrame:
-        """Join each file's first line to its other lines, so that a large file can still be read in many splits."""
+        """Join each file's first line to all of its lines, so that a large file can still be read in many splits."""
         lines = batch.withColumn("position", F.when(F.col("file_block_start") == 0, F.monotonically_increasing_id()))
         headers = (
             lines.where(F.col("position").isNotNull())
@@ -101,7 +105,8 @@ class CsvLines:
             .agg(F.min("position").alias("header_position"), F.min_by("line", "position").alias("header"))
             .select("file_path", "header_position", header_names(F.col("header")).alias("names"))
         )
-        return lines.join(headers, "file_path").where(~F.col("position").eqNullSafe(F.col("header_position")))
+        is_header = F.col("position").eqNullSafe(F.col("header_position"))
+        return lookup(lines, headers, ["file_path"], "inner").withColumn("is_header", is_header)
 
 
 @dataclass(frozen=True)
@@ -118,7 +123,7 @@ class TypedFiles:
     def records(self, batch: DataFrame) -> DataFrame:
         names = self.schema_of(batch).names
         fields = F.map_from_arrays(F.lit(names), F.array(*(F.col("row")[name].cast("string") for name in names)))
-        return batch.withColumns({"line": F.lit(None).cast("string"), "fields": fields})
+        return batch.withColumns({"line": F.lit(None).cast("string"), "fields": fields, "is_header": F.lit(False)})
 
     def values(self, records: DataFrame, schema: T.StructType) -> list[Column]:
         held = {name: F.col("row")[name] for name in self.schema_of(records).names}

@@ -42,7 +42,8 @@ def conform(records: DataFrame, record_format: RecordFormat, schema: T.StructTyp
 
     misfits = F.coalesce(F.map_filter("fields", is_misfit), F.create_map(F.lit(UNREADABLE_LINE), "line"))
     return (
-        records.withColumn("_values", F.struct(*record_format.values(records, schema)))
+        records.where(~F.col("is_header"))
+        .withColumn("_values", F.struct(*record_format.values(records, schema)))
         .withColumn("_misfits", misfits)
         .select("_values.*", F.when(F.size("_misfits") > 0, F.to_json("_misfits")).alias(RESCUED_DATA), "file_path")
     )

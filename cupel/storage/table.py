@@ -254,10 +254,13 @@ def _write_id(path: str) -> str:
 
 
 def _widen(schema: StructType, incoming: StructType) -> StructType:
-    fields = list(schema)
-    for new in incoming:
+    """Add the new columns of ``incoming``, each ahead of the stored columns that follow it there."""
+    fields, position = list(schema), len(schema)
+    for new in reversed(incoming.fields):
         if new.name not in schema.names:
-            fields.append(StructField(new.name, new.dataType))
-        elif schema[new.name].dataType.simpleString() != new.dataType.simpleString():
+            fields.insert(position, StructField(new.name, new.dataType))
+        elif schema[new.name].dataType.simpleString() == new.dataType.simpleString():
+            position = min(position, schema.names.index(new.name))
+        else:
             raise TypeError(f"Column {new.name} is stored as {schema[new.name].dataType}, not {new.dataType}")
     return StructType(fields)

@@ -1,16 +1,30 @@
-"""Helpers shared by the tests: building small inputs and comparing results."""
+"""Helpers shared by the tests: building small inputs, stopping jobs midway and comparing results."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
-from datetime import datetime
+import os
+import time
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow
+import pyarrow.parquet
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cupel.sources.datasets import SCHEMAS
+from cupel.storage.table import Table
+
+ORDER_SCHEMA = """
+    order_id string, customer_id string, product_id string, amount double, country_code string, order_status string,
+    updated_at timestamp_ntz"""
 
 _SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "INTEGER": "int"}
 
@@ -20,6 +34,111 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def minute(number: float) -> datetime:
+    """A timestamp that many minutes into a day on which the test session's clocks change."""
+    return datetime(2026, 3, 8) + timedelta(minutes=number)
+
+
+def order(
+    order_id: str | None,
+    updated_at: datetime | None,
+    status: str | None = "PENDING",
+    amount: float | None = 10.0,
+    country: str | None = "US",
+    customer: str | None = "C1",
+    product: str | None = "P1",
+) -> tuple:
+    """A row of ``ORDER_SCHEMA``."""
+    return order_id, customer, product, amount, country, status, updated_at
+
+
+def frame(spark: SparkSession, rows: Sequence[tuple | dict], schema: str) -> DataFrame:
+    """A small frame. Rows are tuples, or dicts that leave out their nulls."""
+    return spark.createDataFrame(_arrow_table(rows, schema), StructType.fromDDL(schema))
+
+
+def export(folder: Path, **datasets: Sequence[tuple | dict]) -> str:
+    """Write a folder of exported datasets. Those that are not given are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, schema in SCHEMAS.items():
+        pyarrow.parquet.write_table(_arrow_table(datasets.get(name, ()), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+class Feed:
+    """A stream in which each delivery is one micro-batch, in the order of delivery."""
+
+    def __init__(self, spark: SparkSession, folder: Path, schema: str) -> None:
+        folder.mkdir(parents=True)
+        self._spark, self._folder, self._schema = spark, folder, schema
+        self._clock = int(time.time())
+
+    def deliver(self, *rows: tuple | dict) -> None:
+        """Add one batch."""
+        self._clock += 1
+        path = self._folder / f"{self._clock}.parquet"
+        pyarrow.parquet.write_table(_arrow_table(rows, self._schema), path)
+        os.utime(path, (self._clock, self._clock))
+
+    def stream(self) -> DataFrame:
+        """The stream of all deliveries."""
+        return self._spark.readStream.schema(self._schema).option("maxFilesPerTrigger", 1).parquet(str(self._folder))
+
+
+class Stopped(Exception):
+    """Stands for the loss of the application in the middle of a job."""
+
+
+@contextmanager
+def stopped_before_commit(table: Table) -> Iterator[None]:
+    """Stop the job in the block after it has written data files for ``table`` and before it commits them."""
+    stage = Table.stage
+
+    def stage_then_stop(self: Table, *arguments, **options) -> str:
+        write = stage(self, *arguments, **options)
+        if self.path == table.path:
+            raise Stopped
+        return write
+
+    with patch.object(Table, "stage", stage_then_stop), pytest.raises(Stopped):
+        yield
+
+
+def forget_last_batch(table: Table) -> None:
+    """Put a stream's checkpoint back to just before its last batch was acknowledged, so that Spark replays it."""
+    commits = local_path(table.checkpoint_path) / "commits"
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def local_path(path: str) -> Path:
+    """A path of the local file system, without its scheme."""
+    return Path(path.removeprefix("file:"))
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that it ended up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_sql(sql: str, data_dir: str) -> list[tuple]:
     """Run DuckDB SQL over the datasets in a folder."""
     with duckdb.connect() as connection:
@@ -36,25 +155,32 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     for got_row, wanted_row in zip(got, wanted):
         same = len(got_row) == len(wanted_row) and all(map(_same_value, got_row, wanted_row))
         assert same, f"{got_row} != {wanted_row}, among {len(got)} and {len(wanted)} rows"
-    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}: {got[len(wanted) :] or wanted[len(got) :]}"
+    left_over = got[len(wanted) :] or wanted[len(got) :]
+    assert not left_over, f"{len(got)} rows instead of {len(wanted)}: {left_over[:5]}"
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Compare a result with that of DuckDB SQL: column names, types and rows."""
-    described = run_sql(f"DESCRIBE {sql}", data_dir)
-    assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
+    columns = [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in run_sql(f"DESCRIBE {sql}", data_dir)]
+    assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     assert_rows(result, run_sql(sql, data_dir))
 
 
+def _arrow_table(rows: Sequence[tuple | dict], schema: str) -> pyarrow.Table:
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named = [row if isinstance(row, dict) else dict(zip(columns.names, row, strict=True)) for row in rows]
+    return pyarrow.Table.from_pylist(named, columns)
+
+
 def _sorted_rows(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     listed = [tuple(row) for row in (rows.collect() if isinstance(rows, DataFrame) else rows)]
     inexact = {position for row in listed for position, value in enumerate(row) if isinstance(value, float)}
 
-    def order(row: tuple) -> tuple:
+    def sort_key(row: tuple) -> tuple:
         exact = [str(value) for position, value in enumerate(row) if position not in inexact]
         return exact, [-math.inf if row[position] is None else row[position] for position in sorted(inexact)]
 
-    return sorted(listed, key=order)
+    return sorted(listed, key=sort_key)
 
 
 def _same_value(got: object, wanted: object) -> bool:
