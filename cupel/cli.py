@@ -76,11 +76,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job and report that runs on a folder of exported datasets, by name."""
+    modules = [import_module(f"cupel.{package}.queries") for package in _QUERY_PACKAGES]
     return {
         name: function
-        for package in _QUERY_PACKAGES
-        for name, function in inspect.getmembers(import_module(f"cupel.{package}.queries"), inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 

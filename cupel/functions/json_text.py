@@ -34,5 +34,12 @@ def field_as_written(text: Column, fields: Column, name: str) -> Column:
 
     Only the rare rows whose value looks like a respelled number are read again, with their numbers in quotes.
     """
+    value = fields[name]
     numbers_quoted = F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), "map<string,string>")
-    return F.when(fields[name].rlike(_RESPELLED_NUMBER), numbers_quoted[name]).otherwise(fields[name])
+    # Letters sort after digits and signs, so the comparison spares most values the pattern.
+    return F.when((value < "A") & value.rlike(_RESPELLED_NUMBER), numbers_quoted[name]).otherwise(value)
+
+
+def is_surely_unquoted(text: Column, value: Column) -> Column:
+    """Whether one can tell, without parsing ``text`` again, that one of its ``json_fields`` was not a string there."""
+    return ~(text.contains("\\") | value.startswith('"') | text.contains(F.concat(F.lit('"'), value, F.lit('"'))))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from cupel.functions.numbers import balance
 from cupel.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, day_of, micros_between, timestamp
 from cupel.operators.changes import END_AT, START_AT, greatest_rows, latest_rows, turning_points
-from cupel.operators.ordered import summarize, with_next
+from cupel.operators.medians import summarize
+from cupel.operators.ordered import Timeline, along_timelines
 
 _ORDER_STATE = ("customer_id", "product_id", "amount", "country_code", "order_status")
 
@@ -38,10 +39,14 @@ def state_as_of(changes: DataFrame, as_of: datetime) -> DataFrame:
 
 def status_transitions(changes: DataFrame) -> DataFrame:
     """How often orders move from one status to another, and how many hours they stayed before the move."""
-    versions = greatest_rows(changes, ["order_id", "updated_at"]).select("order_id", "updated_at", "order_status")
-    stays = turning_points(versions.dropna(), ["order_id"], "updated_at", ["order_status"])
-    following = {"to_status": F.col("order_status"), "left_at": F.col("updated_at")}
-    moves = with_next(stays, ["order_id"], "updated_at", following, keep=F.col("left_at").isNotNull()).select(
+
+    def finished_stays(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        versions = greatest_rows(rows, ["order_id", "updated_at"]).select("order_id", "updated_at", "order_status")
+        stays = turning_points(versions.dropna(), timeline, ["order_status"])
+        following = {"to_status": F.col("order_status"), "left_at": F.col("updated_at")}
+        return timeline.with_next(stays, following, keep=F.col("left_at").isNotNull())
+
+    moves = along_timelines(changes, ["order_id"], "updated_at", finished_stays).select(
         F.col("order_status").alias("from_status"),
         "to_status",
         micros_between(F.col("updated_at"), F.col("left_at")).alias("micros"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cupel.functions.columns import column, comparable, holds_map, quoted
-from cupel.operators.ordered import with_next, with_previous, with_running_count
+from cupel.operators.ordered import Timeline, along_timelines
 
 START_AT = "start_at"
 END_AT = "end_at"
@@ -34,6 +34,19 @@ class ChangeCapture:
         fold = version_history if self.keep_history else latest_rows
         return fold(changes.drop(*self.except_columns), self.keys, self.sequence_by)
 
+    def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """What some ``stored`` rows of the table become once further changes are applied.
+
+        They must include the row of each changed key, or in a history all its versions that had not ended by its
+        earliest change. Any other stored rows pass through as they are, so they need not be sorted out by a join.
+        """
+        known = stored.unionByName(changes, allowMissingColumns=True)
+        if not self.keep_history:
+            return self.apply(known)
+        # A stored version's successor may not be among the rows, so its stored end holds unless a change comes sooner.
+        history = self.apply(known.withColumn("_stored_end", F.col(END_AT)).drop(START_AT, END_AT))
+        return history.withColumn(END_AT, F.least(END_AT, "_stored_end")).drop("_stored_end")
+
     def schema(self, changes: StructType) -> StructType:
         """The columns that ``apply`` gives for a feed with these columns."""
         kept = [field for field in changes if field.name not in self.except_columns]
@@ -68,9 +81,12 @@ def greatest_rows(rows: DataFrame, keys: Sequence[str], first: Sequence[str] = (
 
 def version_history(changes: DataFrame, keys: Sequence[str], sequence_by: str) -> DataFrame:
     """One version per key and sequence value, valid from ``start_at`` until ``end_at``, which is null for the last."""
-    versions = greatest_rows(changes, [*keys, sequence_by])
-    closed = with_next(versions, keys, sequence_by, {END_AT: column(sequence_by)})
-    return closed.select(*map(quoted, versions.columns), column(sequence_by).alias(START_AT), END_AT)
+
+    def close_versions(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        versions = greatest_rows(rows, [*keys, sequence_by]).withColumn(START_AT, column(sequence_by))
+        return timeline.with_next(versions, {END_AT: column(sequence_by)})
+
+    return along_timelines(changes, keys, sequence_by, close_versions)
 
 
 def open_versions(history: DataFrame) -> DataFrame:
@@ -78,18 +94,22 @@ def open_versions(history: DataFrame) -> DataFrame:
     return history.where(F.col(END_AT).isNull()).drop(START_AT, END_AT)
 
 
-def turning_points(versions: DataFrame, keys: Sequence[str], sequence_by: str, tracked: Sequence[str]) -> DataFrame:
+def turning_points(versions: DataFrame, timeline: Timeline, tracked: Sequence[str]) -> DataFrame:
     """Each key's first version, and those that differ from the one before in a ``tracked`` column."""
     state = F.struct(*map(quoted, tracked))
     differs = ~state.eqNullSafe(F.col("_before"))
-    return with_previous(versions, keys, sequence_by, {"_before": state}, keep=differs).drop("_before")
+    return timeline.with_previous(versions, {"_before": state}, keep=differs).drop("_before")
 
 
 def tracked_history(changes: DataFrame, keys: Sequence[str], sequence_by: str, tracked: Sequence[str]) -> DataFrame:
     """A history that opens a version only when a ``tracked`` column changes. ``version_no`` counts from 1."""
-    versions = greatest_rows(changes, [*keys, sequence_by]).select(*map(quoted, [*keys, *tracked, sequence_by]))
-    numbered = with_running_count(turning_points(versions, keys, sequence_by, tracked), keys, sequence_by, "version_no")
-    return with_next(numbered, keys, sequence_by, {END_AT: column(sequence_by)}).select(
+
+    def number_versions(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        versions = greatest_rows(rows, [*keys, sequence_by]).select(*map(quoted, [*keys, *tracked, sequence_by]))
+        numbered = timeline.with_running_count(turning_points(versions, timeline, tracked), "version_no")
+        return timeline.with_next(numbered, {END_AT: column(sequence_by)})
+
+    return along_timelines(changes, keys, sequence_by, number_versions).select(
         *map(quoted, keys),
         F.col("version_no").cast("int"),
         *map(quoted, tracked),

@@ -1,9 +1,8 @@
-"""Order-dependent work per key, without sorting all rows of a key in one task.
+"""Order-dependent work per key, without sorting all rows of a hot key in one task.
 
 A plain window sends every row of a key to one task, and a single order, customer or topic partition may hold a large
-share of a table. Here each key's rows are cut into short slices of the ordering column. Slices are worked on
-independently, and at most two rows per slice meet in one place to carry values across the cuts. Both groups stay
-small: a minute of one key's changes, and two rows for each minute in which it changed.
+share of a table. ``Timeline`` is the plain window, ``SlicedTimeline`` gives the same results for keys of any size at
+the price of more shuffles, and ``along_timelines`` sends each key the way that suits it.
 
 The ordering column must not be null.
 """
@@ -11,45 +10,138 @@ The ordering column must not be null.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cupel.functions.columns import all_present, column, quoted
 from cupel.functions.times import MICROS_PER_SECOND, epoch_micros
-from cupel.operators.joins import lookup
+from cupel.operators.skew import find_hot_keys
 
 _MICROS_PER_SLICE = 60 * MICROS_PER_SECOND
 _NUMBERS_PER_SLICE = 65_536
 _ISO_MINUTE_LENGTH = len("2000-01-01T00:00")
 
+_Function = Callable[[Column], Column]
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order_by: str, values: Mapping[str, Column], keep: Column | None = None
-) -> DataFrame:
-    """Add, under each name in ``values``, that value in the key's previous row; null in its first.
 
-    ``order_by`` is unique within a key. ``keep`` filters the result, and drops what it can before the second shuffle.
-    """
-    return _with_neighbour(rows, keys, order_by, values, keep, F.lag)
+@dataclass(frozen=True)
+class Timeline:
+    """Each key's rows in the order of a column. Any number of steps along it share one shuffle and one sort."""
 
+    keys: Sequence[str]
+    order_by: str
 
-def with_next(
-    rows: DataFrame, keys: Sequence[str], order_by: str, values: Mapping[str, Column], keep: Column | None = None
-) -> DataFrame:
-    """Like ``with_previous``, for the key's next row."""
-    return _with_neighbour(rows, keys, order_by, values, keep, F.lead)
+    def with_previous(self, rows: DataFrame, values: Mapping[str, Column], keep: Column | None = None) -> DataFrame:
+        """Add, under each name in ``values``, that value in the key's previous row; null in its first.
+
+        ``order_by`` is unique within a key. ``keep`` filters the result, as early as the plan allows.
+        """
+        return self._with_neighbour(rows, values, F.lit(True) if keep is None else keep, F.lag)
+
+    def with_next(self, rows: DataFrame, values: Mapping[str, Column], keep: Column | None = None) -> DataFrame:
+        """Like ``with_previous``, for the key's next row."""
+        return self._with_neighbour(rows, values, F.lit(True) if keep is None else keep, F.lead)
+
+    def with_running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the greatest ``value`` among the key's rows at or before each row. Keys must not be null."""
+        return self._with_running(rows, name, value, F.max, F.greatest)
+
+    def with_running_count(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of the key's rows at or before each row. Keys must not be null."""
+        return self._with_running(rows, name, F.lit(1), F.sum, lambda own, before: own + F.zeroifnull(before))
+
+    def _window(self, *within: str) -> WindowSpec:
+        return Window.partitionBy(*map(quoted, self.keys), *within).orderBy(column(self.order_by))
+
+    def _with_neighbour(
+        self, rows: DataFrame, values: Mapping[str, Column], keep: Column, shift: _Function
+    ) -> DataFrame:
+        return rows.withColumns({name: shift(value).over(self._window()) for name, value in values.items()}).where(keep)
+
+    def _with_running(
+        self, rows: DataFrame, name: str, value: Column, aggregate: _Function, combine: Callable[..., Column]
+    ) -> DataFrame:
+        return rows.withColumn(name, aggregate(value).over(self._window()))
+
+
+class SlicedTimeline(Timeline):
+    """A timeline that cuts each key's rows into short slices of the ordering column.
 
+    Slices are worked on independently, and at most two rows per slice meet in one place to carry values across the
+    cuts. Both groups stay small: a minute of one key's changes, and two rows for each minute in which it changed.
+    """
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Label the ``_slice`` of each row. Rows with the same label are adjacent in the order."""
+        position = column(self.order_by)
+        match rows.schema[self.order_by].dataType:
+            case T.TimestampNTZType():
+                label = F.floor(epoch_micros(position) / _MICROS_PER_SLICE)
+            case T.TimestampType():
+                label = F.floor(F.unix_micros(position) / _MICROS_PER_SLICE)
+            case T.NumericType():
+                label = F.floor(position / _NUMBERS_PER_SLICE)
+            case T.StringType():
+                label = F.left(position, F.lit(_ISO_MINUTE_LENGTH))
+            case _:
+                label = position
+        return rows.withColumn("_slice", label)
+
+    def _with_neighbour(
+        self, rows: DataFrame, values: Mapping[str, Column], keep: Column, shift: _Function
+    ) -> DataFrame:
+        position, in_slice = column(self.order_by), self._window("_slice")
+        is_inner = F.lag(position).over(in_slice).isNotNull() & F.lead(position).over(in_slice).isNotNull()
+        within_slices = {
+            **{name: shift(value).over(in_slice) for name, value in values.items()},
+            "_settled": shift(position).over(in_slice).isNotNull(),
+            "_lane": F.when(is_inner, F.col("_slice")),
+        }
+        # The first and last rows of all of a key's slices share the null lane, where they meet their neighbours.
+        across_slices = {
+            name: F.when(F.col("_settled"), column(name)).otherwise(shift(value).over(self._window("_lane")))
+            for name, value in values.items()
+        }
+        return (
+            self._sliced(rows)
+            .withColumns(within_slices)
+            .where(F.col("_lane").isNull() | keep)
+            .withColumns(across_slices)
+            .drop("_slice", "_settled", "_lane")
+            .where(keep)
+        )
 
-def with_running_max(rows: DataFrame, keys: Sequence[str], order_by: str, name: str, value: Column) -> DataFrame:
-    """Add the greatest ``value`` among the key's rows at or before each row. Keys must not be null."""
-    return _with_running(rows, keys, order_by, name, value, F.max, F.greatest)
+    def _with_running(
+        self, rows: DataFrame, name: str, value: Column, aggregate: _Function, combine: Callable[..., Column]
+    ) -> DataFrame:
+        sliced = self._sliced(rows)
+        earlier_slices = self._window().orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        carried = (
+            sliced.groupBy(*map(quoted, self.keys), "_slice")
+            .agg(aggregate(value).alias("_carried"))
+            .withColumn("_carried", aggregate(F.col("_carried")).over(earlier_slices))
+            .where(F.col("_carried").isNotNull())
+        )
+        so_far = combine(aggregate(value).over(self._window("_slice")), F.col("_carried"))
+        joined = sliced.join(carried, [*self.keys, "_slice"], "left")
+        return joined.select(*map(quoted, rows.columns), so_far.alias(name))
 
 
-def with_running_count(rows: DataFrame, keys: Sequence[str], order_by: str, name: str) -> DataFrame:
-    """Add the number of the key's rows at or before each row. Keys must not be null."""
-    return _with_running(rows, keys, order_by, name, F.lit(1), F.sum, lambda own, before: own + F.zeroifnull(before))
+def along_timelines(
+    rows: DataFrame, keys: Sequence[str], order_by: str, work: Callable[[DataFrame, Timeline], DataFrame]
+) -> DataFrame:
+    """Apply ``work``, which treats each key on its own, to the ordinary keys and the hot ones, and unite the results.
+
+    The rows of ordinary keys are shuffled once, whatever ``work`` then groups or orders within a key. Finding the hot
+    keys runs a job at once, so ``rows`` should be cheap to read.
+    """
+    is_hot = find_hot_keys(rows, keys)
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
+    result = work(ordinary.repartition(*map(quoted, keys)), Timeline(keys, order_by))
+    return result if is_hot is None else result.unionByName(work(rows.where(is_hot), SlicedTimeline(keys, order_by)))
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, since: str) -> DataFrame:
@@ -67,124 +159,13 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: st
         .groupBy(*key_columns, column(since).alias("_at"))
         .agg(F.max(F.struct(*map(quoted, carried))).alias("_version"))
     )
-    timeline = questions.unionByName(answers, allowMissingColumns=True)
+    merged = questions.unionByName(answers, allowMissingColumns=True)
     return (
-        with_running_max(timeline, keys, "_at", "_match", F.col("_version"))
+        SlicedTimeline(keys, "_at")
+        .with_running_max(merged, "_match", F.col("_version"))
         .where(F.col("_row").isNotNull())
         .select(
             *(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns),
             *(f"_match.{quoted(name)}" for name in carried),
         )
     )
-
-
-def summarize(rows: DataFrame, keys: Sequence[str], value: str, slice_width: int) -> DataFrame:
-    """Per group, the ``count``, ``mean``, exact ``median`` and ``max`` of a whole number. Nothing may be null.
-
-    A histogram with bars of ``slice_width`` tells which bars hold the middle ranks; only their values are sorted.
-    """
-    tally = (
-        rows.groupBy(*keys, column(value).alias("_value"))
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_slice", F.call_function("div", F.col("_value"), F.lit(slice_width)))
-    )
-    bars = tally.groupBy(*keys, "_slice").agg(
-        F.sum("_rows").alias("_rows"),
-        F.sum(F.col("_value").cast("double") * F.col("_rows")).alias("_sum"),
-        F.max("_value").alias("_max"),
-    )
-    group = Window.partitionBy(*keys)
-    middle_bars = bars.select(
-        *keys,
-        "_slice",
-        "_rows",
-        F.sum("_rows").over(group.orderBy("_slice")).alias("_last_rank"),
-        F.sum("_rows").over(group).alias("count"),
-        (F.sum("_sum").over(group) / F.sum("_rows").over(group)).alias("mean"),
-        F.max("_max").over(group).alias("max"),
-    ).where(_holds_middle_rank())
-    middle_bars = middle_bars.withColumn("_ranks_below", F.col("_last_rank") - F.col("_rows"))
-    within_bar = Window.partitionBy(*keys, "_slice").orderBy("_value")
-    return (
-        lookup(tally, middle_bars.drop("_rows", "_last_rank"), [*keys, "_slice"], "inner")
-        .withColumn("_last_rank", F.col("_ranks_below") + F.sum("_rows").over(within_bar))
-        .where(_holds_middle_rank())
-        .groupBy(*keys, "count", "mean", "max")
-        .agg(F.avg("_value").alias("median"))
-    )
-
-
-def _holds_middle_rank() -> Column:
-    ranks_below = F.col("_last_rank") - F.col("_rows")
-    return (2 * ranks_below <= F.col("count")) & (2 * F.col("_last_rank") >= F.col("count"))
-
-
-def _slice_of(rows: DataFrame, order_by: str) -> Column:
-    """Label the slice of each row. Rows with the same label are adjacent in the order."""
-    position = column(order_by)
-    match rows.schema[order_by].dataType:
-        case T.TimestampNTZType():
-            return F.floor(epoch_micros(position) / _MICROS_PER_SLICE)
-        case T.TimestampType():
-            return F.floor(F.unix_micros(position) / _MICROS_PER_SLICE)
-        case T.NumericType():
-            return F.floor(position / _NUMBERS_PER_SLICE)
-        case T.StringType():
-            return F.left(position, F.lit(_ISO_MINUTE_LENGTH))
-        case _:
-            return position
-
-
-def _with_neighbour(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: str,
-    values: Mapping[str, Column],
-    keep: Column | None,
-    shift: Callable[[Column], Column],
-) -> DataFrame:
-    key_columns, position = [quoted(key) for key in keys], column(order_by)
-    in_slice = Window.partitionBy(*key_columns, "_slice").orderBy(position)
-    is_inner = F.lag(position).over(in_slice).isNotNull() & F.lead(position).over(in_slice).isNotNull()
-    sliced = rows.withColumn("_slice", _slice_of(rows, order_by)).withColumns(
-        {
-            **{name: shift(value).over(in_slice) for name, value in values.items()},
-            "_settled": shift(position).over(in_slice).isNotNull(),
-            "_lane": F.when(is_inner, F.col("_slice")),
-        }
-    )
-    if keep is not None:
-        sliced = sliced.where(F.col("_lane").isNull() | keep)
-    # The first and last rows of all of a key's slices share the null lane, where they meet their neighbours.
-    in_lane = Window.partitionBy(*key_columns, "_lane").orderBy(position)
-    stitched = sliced.withColumns(
-        {
-            name: F.when(F.col("_settled"), column(name)).otherwise(shift(value).over(in_lane))
-            for name, value in values.items()
-        }
-    ).drop("_slice", "_settled", "_lane")
-    return stitched if keep is None else stitched.where(keep)
-
-
-def _with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: str,
-    name: str,
-    value: Column,
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    key_columns = [quoted(key) for key in keys]
-    sliced = rows.withColumn("_slice", _slice_of(rows, order_by))
-    earlier_slices = Window.partitionBy(*key_columns).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*key_columns, "_slice")
-        .agg(aggregate(value).alias("_carried"))
-        .withColumn("_carried", aggregate(F.col("_carried")).over(earlier_slices))
-        .where(F.col("_carried").isNotNull())
-    )
-    so_far = Window.partitionBy(*key_columns, "_slice").orderBy(column(order_by))
-    return sliced.join(carried, [*keys, "_slice"], "left").select(
-        *map(quoted, rows.columns), combine(aggregate(value).over(so_far), F.col("_carried")).alias(name)
-    )

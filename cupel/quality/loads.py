@@ -15,7 +15,7 @@ from cupel.functions.times import MICROS_PER_HOUR, day_of, micros_between, secon
 from cupel.operators.expectations import Action, breaks_any
 from cupel.operators.flow import Flow
 from cupel.operators.joins import lookup
-from cupel.operators.ordered import with_next
+from cupel.operators.ordered import SlicedTimeline
 from cupel.sources.landing import file_name
 
 
@@ -120,10 +120,8 @@ def late_arrivals(bronze: DataFrame, key: str, delay: timedelta) -> DataFrame:
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between the messages of each topic partition."""
     offset = F.col("message_offset")
-    neighbours = with_next(
+    neighbours = SlicedTimeline(["partition_no"], "message_offset").with_next(
         messages.select("partition_no", "message_offset", "appended_at"),
-        keys=["partition_no"],
-        order_by="message_offset",
         values={"next_offset": offset, "after_at": F.col("appended_at")},
         keep=F.col("next_offset") - offset > 1,
     )

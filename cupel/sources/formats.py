@@ -17,12 +17,12 @@ from pyspark.sql import types as T
 
 from cupel.functions.columns import column
 from cupel.functions.csv_text import csv_fields, header_names
-from cupel.functions.json_text import field_as_written, json_fields, parse_object
+from cupel.functions.json_text import field_as_written, is_surely_unquoted, json_fields, parse_object
 from cupel.functions.text import is_blank
 from cupel.functions.times import parse_iso_timestamp
 from cupel.operators.joins import lookup
 
-_WRITTEN_AS_TEXT = (T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
+_TIMES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 class RecordFormat(Protocol):
@@ -37,7 +37,7 @@ class RecordFormat(Protocol):
     def values(self, records: DataFrame, schema: T.StructType) -> list[Column]:
         """Each column of ``schema`` as read from a record; null where it is absent or doesn't fit the type."""
 
-    def is_marked_as_text(self, name: Column) -> Column:
+    def is_marked_as_text(self, name: Column, text: Column) -> Column:
         """Whether the format itself says that a field is text, however much it looks like a number."""
 
 
@@ -54,19 +54,23 @@ class JsonLines:
 
     def values(self, records: DataFrame, schema: T.StructType) -> list[Column]:
         line, fields = F.col("line"), F.col("fields")
-        native = T.StructType([field for field in schema if not isinstance(field.dataType, _WRITTEN_AS_TEXT)])
 
         def value(field: T.StructField) -> Column:
-            if field.name in native.names:
-                return F.when(fields.isNotNull(), parse_object(line, native)[field.name])
+            text = fields[field.name]
             if isinstance(field.dataType, T.StringType):
                 return field_as_written(line, fields, field.name)
-            return _from_text(fields[field.name], field.dataType)
+            if isinstance(field.dataType, _TIMES):
+                return _from_text(text, field.dataType)
+            parsed_again = F.when(text.isNotNull(), parse_object(line, T.StructType([field]))[field.name])
+            if isinstance(field.dataType, (T.IntegralType, T.DoubleType)):
+                return F.when(is_surely_unquoted(line, text), text.try_cast(field.dataType)).otherwise(parsed_again)
+            return parsed_again
 
         return [value(field).alias(field.name) for field in schema]
 
-    def is_marked_as_text(self, name: Column) -> Column:
-        return F.schema_of_variant(F.try_parse_json("line").try_cast("map<string,variant>")[name]) == "STRING"
+    def is_marked_as_text(self, name: Column, text: Column) -> Column:
+        kind = F.schema_of_variant(F.try_parse_json("line").try_cast("map<string,variant>")[name])
+        return F.when(is_surely_unquoted(F.col("line"), text), False).otherwise(kind == "STRING")
 
 
 @dataclass(frozen=True)
@@ -92,7 +96,7 @@ class CsvLines:
     def values(self, records: DataFrame, schema: T.StructType) -> list[Column]:
         return [_from_text(F.col("fields")[field.name], field.dataType).alias(field.name) for field in schema]
 
-    def is_marked_as_text(self, name: Column) -> Column:
+    def is_marked_as_text(self, name: Column, text: Column) -> Column:
         return F.lit(False)
 
     @staticmethod
@@ -129,7 +133,7 @@ class TypedFiles:
         held = {name: F.col("row")[name] for name in self.schema_of(records).names}
         return [held.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name) for field in schema]
 
-    def is_marked_as_text(self, name: Column) -> Column:
+    def is_marked_as_text(self, name: Column, text: Column) -> Column:
         return F.lit(True)
 
     @staticmethod

@@ -26,6 +26,7 @@ MIN_FITTING_SHARE = 0.95
 _WHOLE_NUMBER = r"\A-?(?:0|[1-9]\d{0,17})\z"
 _FRACTIONAL_NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)\z"
 _ISO_DATE = r"\A\d{4}-\d{2}-\d{2}\z"
+_KINDS = ("boolean", "whole", "fractional", "timestamp", "date")
 
 
 def conform(records: DataFrame, record_format: RecordFormat, schema: T.StructType) -> DataFrame:
@@ -40,7 +41,11 @@ def conform(records: DataFrame, record_format: RecordFormat, schema: T.StructTyp
         unreadable = any_of((name == typed_name) & F.col("_values")[typed_name].isNull() for typed_name in typed)
         return text.isNotNull() & (~name.isin(schema.names) | unreadable)
 
-    misfits = F.coalesce(F.map_filter("fields", is_misfit), F.create_map(F.lit(UNREADABLE_LINE), "line"))
+    # Most records have as many values as fields, and are spared the search for misfits.
+    values_read = F.size(F.array_remove(F.array(*(F.col("_values")[name].isNull() for name in schema.names)), True))
+    misfits = F.when(F.col("fields").isNull(), F.create_map(F.lit(UNREADABLE_LINE), "line")).when(
+        F.size("fields") > (values_read if schema.names else 0), F.map_filter("fields", is_misfit)
+    )
     return (
         records.where(~F.col("is_header"))
         .withColumn("_values", F.struct(*record_format.values(records, schema)))
@@ -73,9 +78,10 @@ def new_columns(
     fields = records.select("line", F.posexplode(unknown).alias("position", "name", "text")).where(name != "")
     if not positional:
         fields = fields.where(~name.rlike(POSITIONAL_NAME))
-    fitting = _fitting_counts(record_format) if infer_types else []
+    fitting = [F.count_if(F.col("kind") == kind).alias(kind) for kind in _KINDS] if infer_types else []
     found = (
-        fields.groupBy("name")
+        fields.withColumn("kind", _kind_of_value(record_format))
+        .groupBy("name")
         .agg(F.count("text").alias("values"), F.avg("position").alias("position"), *fitting)
         .orderBy(F.desc("values"), "name")
         .limit(max(MAX_COLUMNS - len(taken), 0))
@@ -92,17 +98,18 @@ def new_columns(
     return [T.StructField(field["name"], data_type(field)) for field in in_order]
 
 
-def _fitting_counts(record_format: RecordFormat) -> list[Column]:
+def _kind_of_value(record_format: RecordFormat) -> Column:
+    """Which of ``_KINDS`` a field's ``text`` is; null if it is just text."""
     text = F.col("text")
-    bare = ~record_format.is_marked_as_text(F.col("name"))
-    kinds = {
-        "whole": text.rlike(_WHOLE_NUMBER) & bare,
-        "fractional": text.rlike(_FRACTIONAL_NUMBER) & bare,
-        "boolean": text.isin("true", "false") & bare,
-        "timestamp": parse_iso_timestamp(text).isNotNull(),
-        "date": text.rlike(_ISO_DATE) & text.try_cast("date").isNotNull(),
-    }
-    return [F.count_if(fits).alias(kind) for kind, fits in kinds.items()]
+    bare = ~record_format.is_marked_as_text(F.col("name"), text)
+    return (
+        F.when(text.isin("true", "false"), F.when(bare, "boolean"))
+        .when(text >= "A", None)
+        .when(text.rlike(_WHOLE_NUMBER), F.when(bare, "whole"))
+        .when(text.rlike(_FRACTIONAL_NUMBER), F.when(bare, "fractional"))
+        .when(parse_iso_timestamp(text).isNotNull(), "timestamp")
+        .when(text.rlike(_ISO_DATE) & text.try_cast("date").isNotNull(), "date")
+    )
 
 
 def _narrowest_type(counts: T.Row) -> T.DataType:

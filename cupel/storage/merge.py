@@ -33,12 +33,19 @@ class Match:
         self.table.rewrite(self.paths, self.others.unionByName(rows, allowMissingColumns=True), batch)
 
 
-def match(table: Table, scope: DataFrame, keys: Sequence[str], only: Column | None = None) -> Match:
-    """Find the stored rows whose keys occur in ``scope``, which holds each key once.
+def paths_with(table: Table, scope: DataFrame, keys: Sequence[str], only: Column | None = None) -> list[str]:
+    """Live paths that hold, among others, all stored rows whose keys occur in ``scope``, which holds each key once.
 
-    ``only`` narrows the match and may use further columns of ``scope``.
+    ``only`` narrows the search and may use further columns of ``scope``.
     """
-    paths = _paths_with(table, scope, keys, only)
+    if table.is_smaller_than(SEARCH_FROM_BYTES):
+        return table.version().paths
+    return _files_of(matching(table.read_located(), scope, keys, only))
+
+
+def match(table: Table, scope: DataFrame, keys: Sequence[str], only: Column | None = None) -> Match:
+    """Split the rows in ``paths_with`` into those that were searched for and the others."""
+    paths = paths_with(table, scope, keys, only)
     stored = table.read(paths)
     if not paths:
         return Match(table, paths, stored, stored)
@@ -69,7 +76,7 @@ def fold(
     ``combine`` reduces stored and new rows to one per key, and must leave a key's only row as it is.
     """
     if not table.has_taken(batch):
-        paths = _paths_with(table, rows.select(*map(quoted, keys)).distinct(), keys)
+        paths = paths_with(table, rows.select(*map(quoted, keys)).distinct(), keys)
         table.rewrite(paths, combine(table.read(paths).unionByName(rows, allowMissingColumns=True)), batch)
 
 
@@ -79,11 +86,5 @@ def delete_rows(table: Table, condition: Column) -> None:
         table.rewrite(files, table.read(files).where(~condition | condition.isNull()))
 
 
-def _paths_with(table: Table, scope: DataFrame, keys: Sequence[str], only: Column | None = None) -> list[str]:
-    if table.is_smaller_than(SEARCH_FROM_BYTES):
-        return table.version().paths
-    return _files_of(matching(table.read_located(), scope, keys, only))
-
-
 def _files_of(located_rows: DataFrame) -> list[str]:
     return [row[0] for row in located_rows.select("_data_file").distinct().collect()]

@@ -8,10 +8,10 @@ from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampT
 
 from cupel.audit.event_log import EventLog
 from cupel.functions.columns import quoted
-from cupel.operators.changes import END_AT, START_AT, ChangeCapture
+from cupel.operators.changes import END_AT, ChangeCapture
 from cupel.operators.expectations import RuleViolation
 from cupel.operators.flow import Flow
-from cupel.session import cached, concurrently
+from cupel.session import concurrently
 from cupel.storage import merge
 from cupel.storage.table import Batch, Table
 from cupel.streaming.runner import drain
@@ -24,7 +24,7 @@ def refine(stream: DataFrame, flow: Flow, target: Table, log: EventLog) -> None:
 
     Each micro-batch is counted before anything is written, so one that breaks a FAIL rule raises ``RuleViolation``
     and stores no row. The counts go to the event log. Rejected rows go to the side table ``rejects``, which carries
-    the target's tags and masks.
+    the target's tags and masks. A batch is read anew for each step, since scanning Parquet costs less than caching it.
     """
     _define(target, flow.capture, stream.schema)
     rejects = target.side(REJECTS).define(stream.schema, properties=target.version().properties)
@@ -36,19 +36,18 @@ def refine(stream: DataFrame, flow: Flow, target: Table, log: EventLog) -> None:
             target.append(flow.accepted(rows), batch)
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            verdict = flow.check(rows)
-            try:
-                verdict.raise_if_fatal()
-            except RuleViolation as violation:
-                log.log_abort(flow.name, verdict, str(violation))
-                raise
-            writes = []
-            if verdict.accepted:
-                writes.append(lambda: store(rows, batch))
-            if verdict.rejected:
-                writes.append(lambda: rejects.append(flow.rejected(rows), batch))
-            concurrently(target.spark, *writes)
+        verdict = flow.check(rows)
+        try:
+            verdict.raise_if_fatal()
+        except RuleViolation as violation:
+            log.log_abort(flow.name, verdict, str(violation))
+            raise
+        writes = []
+        if verdict.accepted:
+            writes.append(lambda: store(rows, batch))
+        if verdict.rejected:
+            writes.append(lambda: rejects.append(flow.rejected(rows), batch))
+        concurrently(target.spark, *writes)
         log.log_progress(flow.name, verdict, batch)
 
     drain(stream, target, update)
@@ -57,17 +56,15 @@ def refine(stream: DataFrame, flow: Flow, target: Table, log: EventLog) -> None:
 def merge_changes(target: Table, changes: DataFrame, capture: ChangeCapture, batch: Batch | None = None) -> None:
     """Fold changes into a stored table, so that it equals ``capture.apply`` over all changes ever merged.
 
-    In a history, only the versions of a changed key that had not ended by its earliest change are worked out again.
-    A new change to a long history thus reopens one version, and a late one those from its own time on.
+    Only the files that hold a changed key are rewritten, and in a history only those with a version of it that had not
+    ended by its earliest change. A new change to a long history thus touches one file.
     """
-    if not capture.keep_history:
-        merge.fold(target, changes, capture.keys, capture.apply, batch)
-    elif not target.has_taken(batch):
-        scope = changes.groupBy(*map(quoted, capture.keys)).agg(F.min(quoted(capture.sequence_by)).alias("_earliest"))
-        still_open = F.col(END_AT).isNull() | (F.col(END_AT) > F.col("_earliest"))
-        reopened = merge.match(target, scope, capture.keys, still_open)
-        known = reopened.rows.drop(START_AT, END_AT).unionByName(changes, allowMissingColumns=True)
-        reopened.replace(capture.apply(known), batch)
+    if target.has_taken(batch):
+        return
+    scope = changes.groupBy(*map(quoted, capture.keys)).agg(F.min(quoted(capture.sequence_by)).alias("_earliest"))
+    still_open = F.col(END_AT).isNull() | (F.col(END_AT) > F.col("_earliest"))
+    paths = merge.paths_with(target, scope, capture.keys, still_open if capture.keep_history else None)
+    target.rewrite(paths, capture.merge(target.read(paths), changes), batch)
 
 
 def _define(target: Table, capture: ChangeCapture | None, source: StructType) -> None:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import quoted, union_all
 from cupel.operators.changes import latest_rows
-from cupel.session import cached
 from cupel.storage import merge
 from cupel.storage.table import Batch, Table
 from cupel.streaming.runner import drain
@@ -29,9 +28,9 @@ def maintain_totals(
 ) -> None:
     """Keep, per group of ``by``, the ``count`` of keys and some ``sums`` over each key's latest change in a stream.
 
-    A batch takes back what its keys contributed before and adds what they contribute now, so its cost follows the
-    batch and not the table. The latest rows wait in the side table ``latest_rows``. Sums should be decimal or whole,
-    so that taking back is exact.
+    The latest rows wait in the side table ``latest_rows``. A batch rewrites the files that hold its keys, takes back
+    what the old files contributed and adds what the new ones do, so the rest of the table is never summed again. Sums
+    should be decimal or whole, so that taking back is exact.
     """
     latest = totals.side(LATEST_ROWS).define(changes.schema, cluster_by=keys)
 
@@ -46,10 +45,11 @@ def maintain_totals(
         # The totals are stored first. After a stop in between, the latest rows are still those they were based on.
         if latest.has_taken(batch):
             return
-        match = merge.match(latest, rows.select(*map(quoted, keys)).distinct(), keys)
-        with cached(latest_rows(match.rows.unionByName(rows), keys, sequence_by)) as current:
-            parts = union_all([totals.read(), contribution(match.rows, -1), contribution(current, 1)])
-            totals.replace(parts.groupBy(*by).agg(*added_up).where(F.col(count) > 0), batch)
-            match.replace(current, batch)
+        paths = merge.paths_with(latest, rows.select(*map(quoted, keys)).distinct(), keys)
+        before = latest.read(paths)
+        write = latest.stage(latest_rows(before.unionByName(rows), keys, sequence_by))
+        parts = union_all([totals.read(), contribution(before, -1), contribution(latest.read([write]), 1)])
+        totals.replace(parts.groupBy(*by).agg(*added_up).where(F.col(count) > 0), batch)
+        latest.swap(paths, [write], rows.schema, batch)
 
     drain(changes, totals.define(schema), update)

@@ -9,9 +9,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from cupel.operators import skew
 from cupel.session import build_session
 from cupel.storage import merge
 from cupel.storage.warehouse import Warehouse
+from tests.odd_rows import odd_datasets
+from tests.support import export
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +46,24 @@ def large_data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
+@pytest.fixture(scope="session")
+def odd_data_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """An export of small datasets that are full of nulls, repeats and boundary values."""
+    return export(tmp_path_factory.mktemp("odd"), **odd_datasets())
+
+
+@pytest.fixture(scope="session")
+def empty_data_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """An export in which no dataset has rows."""
+    return export(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["data_dir", "odd_data_dir", "empty_data_dir"], ids=["sample", "odd", "empty"])
+def any_data_dir(request: pytest.FixtureRequest) -> str:
+    """Run a test on the small export, the odd one and the empty one."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse."""
@@ -53,3 +74,10 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 def search_files(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make merges search for the affected files, as they do in a large table."""
     monkeypatch.setattr(merge, "SEARCH_FROM_BYTES", 0)
+
+
+@pytest.fixture(params=["ordinary", "hot"])
+def either_route(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Run a test twice: with all keys too small to be hot, and with their share alone deciding."""
+    if request.param == "hot":
+        monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)

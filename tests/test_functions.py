@@ -44,7 +44,8 @@ def test_csv_fields_without_a_usable_name_go_by_position(spark):
     names = csv_text.header_names(F.lit("id,,id,name"))
     cases = {
         "1,2,3,4,5": {"id": "1", "_c1": "2", "_c2": "3", "name": "4", "_c4": "5"},
-        '1,,"", x': {"id": "1", "name": " x"},
+        '1,,"", x': {"id": "1", "_c1": None, "_c2": None, "name": " x"},
+        "1": {"id": "1", "_c1": None, "_c2": None, "name": None},
     }
     assert_maps(spark, lambda line: csv_text.csv_fields(line, names), cases)
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cupel.operators import changes, data_tests, expectations, graph, ordered
+from cupel.operators import changes, data_tests, expectations, graph, medians, ordered, skew
 from cupel.operators.expectations import Action, Rule, RuleViolation
 from cupel.operators.joins import lookup, matching, not_matching
 from tests.support import assert_rows, frame, minute
@@ -46,13 +46,22 @@ def with_ends(versions):
     return zip(versions, [*(row[1] for row in versions[1:]), None])
 
 
+def test_only_keys_with_a_large_share_are_hot(spark):
+    even = spark.range(30_000).selectExpr("id DIV 3 AS key")
+    assert skew.find_hot_keys(even, ["key"]) is None
+    skewed = even.union(spark.range(15_000).selectExpr("-1 AS key"))
+    hot = skewed.where(skew.find_hot_keys(skewed, ["key"]))
+    assert hot.where("key = -1").count() == 15_000
+    assert hot.count() < 15_500
+
+
 def test_latest_rows(spark):
     rows = random_changes(1)
     latest = changes.latest_rows(frame(spark, rows, CHANGES), ["key"], "at")
     assert_rows(latest, [versions[-1] for versions in versions_by_key(rows).values()])
 
 
-def test_version_history(spark):
+def test_version_history(spark, either_route):
     rows, capture = random_changes(2), changes.ChangeCapture(("key",), "at", keep_history=True)
     feed = frame(spark, rows, CHANGES)
     expected = [(*row, row[1], end) for versions in versions_by_key(rows).values() for row, end in with_ends(versions)]
@@ -60,7 +69,18 @@ def test_version_history(spark):
     assert capture.schema(feed.schema).simpleString() == capture.apply(feed).schema.simpleString()
 
 
-def test_tracked_history_opens_versions_only_on_real_changes(spark):
+def test_a_merge_keeps_the_ends_of_versions_whose_successors_it_does_not_see(spark, either_route):
+    capture = changes.ChangeCapture(("key",), "at", keep_history=True)
+    stored = [("a", 1, "x", 1, 2), ("a", 5, "x", 5, 9), ("a", 9, "x", 9, None), ("b", 1, "x", 1, 4)]
+    merged = capture.merge(
+        frame(spark, stored, "key string, at int, colour string, start_at int, end_at int"),
+        frame(spark, [("a", 7, "x"), ("a", 9, "y")], "key string, at int, colour string"),
+    )
+    changed = [("a", 5, "x", 5, 7), ("a", 7, "x", 7, 9), ("a", 9, "y", 9, None)]
+    assert_rows(merged, [stored[0], stored[3], *changed])
+
+
+def test_tracked_history_opens_versions_only_on_real_changes(spark, either_route):
     rows, expected = random_changes(3), []
     for key, versions in versions_by_key(rows).items():
         opening = [row for before, row in zip([None, *versions], versions) if before is None or before[2] != row[2]]
@@ -76,13 +96,13 @@ def test_tracked_history_opens_versions_only_on_real_changes(spark):
         ("date", [minute(days * 1440).date() for days in range(4)]),
     ],
 )
-def test_histories_can_be_ordered_by_other_types(spark, data_type, positions):
+def test_histories_can_be_ordered_by_other_types(spark, either_route, data_type, positions):
     feed = frame(spark, [("k", position) for position in positions], f"key string, at {data_type}")
     history = changes.version_history(feed, ["key"], "at").select("start_at", "end_at")
     assert_rows(history, zip(positions, [*positions[1:], None]))
 
 
-def test_change_capture_takes_composite_keys_odd_names_and_maps(spark):
+def test_change_capture_takes_composite_keys_odd_names_and_maps(spark, either_route):
     schema = "`shop.id` int, `item id` int, `seen at` int, `a.b` map<string,int>"
     feed = frame(spark, [(1, 1, 1, {"x": 9}), (1, 1, 2, {"x": 1}), (1, 1, 2, {"x": 2}), (1, 2, 1, None)], schema)
     history = changes.version_history(feed, ["shop.id", "item id"], "seen at")
@@ -113,7 +133,7 @@ def test_medians_are_exact(spark):
     draw = random.Random(6)
     groups = {size: [draw.choice([7, draw.randrange(-40, 400)]) for _ in range(size)] for size in range(1, 40)}
     rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key int, value bigint")
-    summary = ordered.summarize(rows, ["key"], "value", slice_width=16).select("key", "count", "mean", "median", "max")
+    summary = medians.summarize(rows, ["key"], "value", slice_width=16).select("key", "count", "mean", "median", "max")
     expected = [
         (key, len(values), statistics.fmean(values), float(statistics.median(values)), max(values))
         for key, values in groups.items()

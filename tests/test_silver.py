@@ -57,7 +57,7 @@ def test_late_changes_and_rivals_fit_between_stored_versions(feed, silver, log):
 
 
 @pytest.mark.parametrize("flow", [HISTORY, LATEST], ids=lambda flow: flow.name)
-def test_any_batches_amount_to_one_pass_over_all_changes(spark, feed, silver, log, search_files, flow):
+def test_any_batches_amount_to_one_pass_over_all_changes(spark, feed, silver, log, search_files, either_route, flow):
     draw = random.Random(1)
     keys, times = [None, *"AAAAAAABCDEFGHIJKLMN"], [None, *(minute(step / 4) for step in range(24))]
     rows = [
