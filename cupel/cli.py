@@ -17,20 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.functions.columns import labelled
 from cupel.functions.times import parse_duration, utc_now
-from cupel.gold.tables import MODELS
+from cupel.gold.tables import MODELS, STAR
 from cupel.governance.access import open_for_sql
 from cupel.governance.masks import Masking
 from cupel.governance.retention import enforce_retention, tables_with_retention
 from cupel.governance.sharing import publish_share
-from cupel.maintenance.compaction import RETAIN, maintain_gold
+from cupel.maintenance.compaction import RETAIN, maintain_all
 from cupel.maintenance.iceberg import publish_iceberg_metadata
 from cupel.maintenance.layout import gold_layout
 from cupel.operators.expectations import RuleViolation
 from cupel.plans import shop
+from cupel.plans.models import run_declared_tests
 from cupel.plans.nightly import run_nightly
 from cupel.plans.run import describe_tables, run_spec
 from cupel.plans.spec import CONFIG_SUFFIXES, Spec, SpecError, load_config, load_spec
-from cupel.session import build_session
+from cupel.session import build_session, cached
 from cupel.sources.external import ExternalSource
 from cupel.sources.synthetic import land_invented_files
 from cupel.storage.table import Table
@@ -40,6 +41,7 @@ from cupel.streaming.bronze import SchemaDriftError
 # Exit codes, next to 0 for success and argparse's 2 for wrong arguments.
 REFUSED = 1
 NOTHING_LANDED = 3
+TESTS_FAILED = 4
 
 _QUERY_PACKAGES = ("streaming", "gold", "quality", "governance", "audit", "maintenance")
 
@@ -69,7 +71,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return options.command(options) or 0
-    except (SpecError, RuleViolation, SchemaDriftError, FileNotFoundError) as error:
+    except (SpecError, RuleViolation, SchemaDriftError, FileNotFoundError, PermissionError) as error:
         print(f"cupel: {error}", file=sys.stderr)
         return REFUSED
 
@@ -93,7 +95,7 @@ def _check(options: Namespace) -> None:
 
 
 def _run(options: Namespace) -> None:
-    """Bring the bronze and silver tables of a spec up to date."""
+    """Bring the bronze and silver tables and the SQL models of a spec up to date."""
     spec = _spec(options)
     _emit(describe_tables(spec, run_spec(build_session(), spec, options.landing, options.warehouse)), options)
 
@@ -111,14 +113,24 @@ def _nightly(options: Namespace) -> int:
     return NOTHING_LANDED
 
 
+def _test(options: Namespace) -> int:
+    """Run the data tests that a spec declares, by default those of the star schema."""
+    tables = (load_spec(options.spec) if options.spec else STAR).tables.values()
+    if not any(table.tests for table in tables):
+        raise SpecError("The spec declares no tests")
+    with cached(run_declared_tests(tables, _warehouse(options))) as outcomes:
+        _emit(outcomes, options)
+        return 0 if outcomes.where("NOT passed").isEmpty() else TESTS_FAILED
+
+
 def _layout(options: Namespace) -> None:
     """Report how well the gold tables are clustered."""
     _emit(gold_layout(_warehouse(options)), options)
 
 
 def _maintain(options: Namespace) -> None:
-    """Compact and recluster the gold tables, and list their expired files."""
-    _emit(maintain_gold(_warehouse(options), retain=options.retain), options)
+    """Compact and recluster all tables, and list their expired files."""
+    _emit(maintain_all(_warehouse(options), retain=options.retain), options)
 
 
 def _retention(options: Namespace) -> None:
@@ -174,6 +186,7 @@ _COMMANDS = {
     "check": (_check, "--spec"),
     "run": (_run, "--landing", "--warehouse", "--spec", "--output"),
     "nightly": (_nightly, "--landing", "--warehouse", "--products", "--spec", "--lookback"),
+    "test": (_test, "--warehouse", "--spec", "--output"),
     "layout": (_layout, "--warehouse", "--output"),
     "maintain": (_maintain, "--warehouse", "--retain", "--output"),
     "retention": (_retention, "--warehouse", "--output"),

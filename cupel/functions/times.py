@@ -7,10 +7,13 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 
+TIME_TYPES = (DateType, TimestampNTZType, TimestampType)
+
 _EPOCH = datetime(1970, 1, 1)
 _ONE_MICROSECOND = "INTERVAL '0.000001' SECOND"
 _ISO_DATE_TIME = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?\z"

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.times import epoch_micros, from_epoch_micros, seconds_between, timestamp
+from cupel.functions.times import epoch_micros, from_epoch_micros, seconds_between
 from cupel.gold.models import with_customer_email
 from cupel.gold.tables import DIM_CUSTOMERS, FCT_ORDERS, fact_rows
 from cupel.operators.changes import latest_rows
@@ -22,22 +22,15 @@ from cupel.storage.warehouse import Warehouse
 def load_increment(warehouse: Warehouse, orders: DataFrame, lookback: timedelta = timedelta(0)) -> Table:
     """Merge the orders that changed after the fact table's high-water mark, less ``lookback``.
 
-    ``orders`` are valid order rows, one or many per order. A table without a mark takes everything. The mark
-    reaches the scan as a literal, so older files are skipped.
+    ``orders`` are valid order rows, one or many per order. Files that hold only older ones are skipped.
     """
-    if mark := high_water_mark(FCT_ORDERS.table(warehouse)):
-        orders = orders.where(F.col("updated_at") > timestamp(mark - lookback))
-    increment = fact_rows(warehouse, latest_rows(orders, ["order_id"], "updated_at"))
+    is_new = merge.past_mark(FCT_ORDERS.table(warehouse), "order_date", F.col("updated_at"), lookback)
+    increment = fact_rows(warehouse, latest_rows(orders.where(is_new), ["order_id"], "updated_at"))
     facts = FCT_ORDERS.define(warehouse, increment.schema)
     merge.upsert(facts, increment, [FCT_ORDERS.key])
     return facts
 
 
-def high_water_mark(facts: Table) -> datetime | None:
-    """The greatest stored ``order_date``; none for a missing or empty table."""
-    return facts.read().agg(F.max("order_date")).collect()[0][0] if facts.version().paths else None
-
-
 def missed_by_mark(changes: DataFrame) -> DataFrame:
     """The orders that loads without a lookback, one after each bronze load, would leave missing or stale.
 

@@ -19,7 +19,9 @@ from cupel.governance.sharing import apply_change_feed, publish_change_feed
 from cupel.operators.changes import END_AT, tracked_history
 from cupel.operators.ordered import as_of_join
 from cupel.plans import shop
+from cupel.plans.models import run_declared_tests, update_models
 from cupel.plans.run import import_rows
+from cupel.plans.spec import packaged_spec
 from cupel.session import concurrently
 from cupel.sources.datasets import dataset_path, read_dataset
 from cupel.sources.external import ExternalSource
@@ -64,7 +66,7 @@ def fct_orders_incremental(
     spark: SparkSession, data_dir: str, earlier_runs: Sequence[datetime] = (datetime(2025, 10, 1), datetime(2026, 1, 1))
 ) -> DataFrame:
     """The fact table as strict high-water-mark loads leave it, run at some earlier times and once more now."""
-    return _replay_loads(spark, data_dir, earlier_runs, timedelta(0))
+    return _replay_loads(Warehouse.scratch(spark), data_dir, earlier_runs, timedelta(0))
 
 
 def fct_orders_lookback_merge(
@@ -73,8 +75,11 @@ def fct_orders_lookback_merge(
     earlier_runs: Sequence[datetime] = (datetime(2026, 1, 15), datetime(2026, 2, 15)),
     lookback: timedelta = timedelta(days=3),
 ) -> DataFrame:
-    """The fact table as incremental loads leave it that look back behind the mark for late changes."""
-    return _replay_loads(spark, data_dir, earlier_runs, lookback)
+    """A fact table that was created empty, as loads leave it that look back behind the mark for late changes."""
+    warehouse, orders = Warehouse.scratch(spark), read_dataset(spark, data_dir, "raw_orders")
+    facts = order_facts(orders, _customers(spark, data_dir), _products(spark, data_dir))
+    tables.FCT_ORDERS.define(warehouse, facts.schema)
+    return _replay_loads(warehouse, data_dir, earlier_runs, lookback)
 
 
 def high_water_mark_misses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +116,15 @@ def gold_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the gold tables and report the outcome of each declared key and relationship test."""
     warehouse = Warehouse.scratch(spark)
     build_gold(warehouse, data_dir)
-    return tables.run_tests(warehouse)
+    return run_declared_tests(tables.STAR.tables.values(), warehouse)
+
+
+def supplier_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, refunds and sales below list price per supplier and month, from the SQL mart in ``marts.toml``."""
+    warehouse = Warehouse.scratch(spark)
+    build_gold(warehouse, data_dir)
+    update_models(packaged_spec(__package__, "marts.toml"), warehouse)
+    return warehouse.table("gold.supplier_revenue").read()
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,8 +212,8 @@ def _bronze(spark: SparkSession, data_dir: str, name: str, loaded_before: dateti
     return rows.where(F.col("ingestion_ts") < timestamp(loaded_before)) if loaded_before else rows
 
 
-def _replay_loads(spark: SparkSession, data_dir: str, earlier: Sequence[datetime], lookback: timedelta) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
+def _replay_loads(warehouse: Warehouse, data_dir: str, earlier: Sequence[datetime], lookback: timedelta) -> DataFrame:
+    spark = warehouse.spark
     tables.DIM_PRODUCTS.refresh(warehouse, _products(spark, data_dir))
     for run_at in (*earlier, None):
         tables.DIM_CUSTOMERS.refresh(warehouse, _customers(spark, data_dir, run_at))

@@ -127,6 +127,18 @@ GOLD_DATA_TESTS = f"""
     ) tests (model_name, test_name, column_name, failures)
 """
 
+SUPPLIER_REVENUE = f"""
+    SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, supplier_id,
+           count(*) FILTER (order_status = 'COMPLETED') AS completed_orders,
+           count(*) FILTER (order_status = 'REFUNDED') AS refunded_orders,
+           CAST(sum(net_revenue) FILTER (order_status = 'COMPLETED') AS DECIMAL(20, 2)) AS net_revenue,
+           CAST(sum(baseline_price - paid) FILTER (order_status = 'COMPLETED' AND paid < baseline_price)
+                AS DECIMAL(21, 2)) AS below_list_price
+    FROM (SELECT *, TRY_CAST(gross_amount AS DECIMAL(10, 2)) AS paid FROM ({FCT_ORDERS}))
+    JOIN products USING (product_id)
+    WHERE order_status IN ('COMPLETED', 'REFUNDED') GROUP BY ALL
+"""
+
 REVENUE_ROLLUP = f"""
     SELECT CAST(3 - grouping(order_status) - grouping(order_month) - grouping(category) AS INTEGER) AS group_level,
            order_status, order_month, category, count(*) AS order_count, sum(amount) AS gross_amount,

@@ -1,47 +1,41 @@
-"""The stored gold tables: their declarations, their full refresh and their data tests."""
+"""The stored tables of the star schema, and their full refresh."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cupel.functions.times import timestamp, utc_now
 from cupel.gold.models import customer_dimension, order_facts, product_dimension
-from cupel.governance import tags
-from cupel.operators.data_tests import NotNull, Relationship, Unique, run_data_tests
 from cupel.plans import shop
+from cupel.plans.spec import packaged_spec
 from cupel.session import concurrently
 from cupel.storage.table import Table
 from cupel.storage.warehouse import Warehouse
 
+STAR = packaged_spec(__package__, "star.toml")
 PROCESSED_AT = "processed_at"
 
 
 @dataclass(frozen=True)
 class Model:
-    """A gold table. It is stored unmasked; ``masks`` bind a mask to each column that copies personal data."""
+    """A table of the star schema, stored as ``star.toml`` declares it."""
 
     name: str
     key: str
-    cluster_by: tuple[str, ...]
-    comment: str
-    masks: Mapping[str, str] = field(default_factory=dict)
 
     def table(self, warehouse: Warehouse) -> Table:
         """The model's table in a warehouse."""
-        return warehouse.table(f"gold.{self.name}")
+        return warehouse.table(STAR.tables[self.name].full_name)
 
     def define(self, warehouse: Warehouse, schema: StructType) -> Table:
         """Create the model's table if it is missing."""
-        table = self.table(warehouse)
+        table, declared = self.table(warehouse), STAR.tables[self.name]
         if table.exists():
             return table
-        masks = {tags.MASK_PREFIX + column: mask for column, mask in self.masks.items()}
-        properties = {tags.QUALITY: "gold", tags.COMMENT: self.comment, **masks}
-        return table.define(schema, cluster_by=self.cluster_by, properties=properties)
+        return table.define(schema, cluster_by=declared.cluster_by, properties=declared.properties)
 
     def refresh(self, warehouse: Warehouse, rows: DataFrame) -> Table:
         """Replace the whole table. Readers see the previous rows until the new ones are complete."""
@@ -50,34 +44,11 @@ class Model:
         return table
 
 
-DIM_CUSTOMERS = Model(
-    name="dim_customers",
-    key="customer_id",
-    cluster_by=("customer_id",),
-    comment="One cleaned row per customer",
-    masks={"email_address": "email"},
-)
-DIM_PRODUCTS = Model(
-    name="dim_products",
-    key="product_id",
-    cluster_by=("product_id",),
-    comment="The product table of the operational database, cleaned",
-)
-FCT_ORDERS = Model(
-    name="fct_orders",
-    key="order_id",
-    cluster_by=("order_date", "customer_id"),
-    comment="The current version of every order, with tax, net revenue, customer email and list price",
-    masks={"customer_email": "email"},
-)
+DIM_CUSTOMERS = Model("dim_customers", key="customer_id")
+DIM_PRODUCTS = Model("dim_products", key="product_id")
+FCT_ORDERS = Model("fct_orders", key="order_id")
 MODELS = (DIM_CUSTOMERS, DIM_PRODUCTS, FCT_ORDERS)
 
-TESTS = (
-    *(test(model.name, model.key) for model in MODELS for test in (Unique, NotNull)),
-    Relationship(FCT_ORDERS.name, "customer_id", to=DIM_CUSTOMERS.name, field="customer_id"),
-    Relationship(FCT_ORDERS.name, "product_id", to=DIM_PRODUCTS.name, field="product_id"),
-)
-
 
 def refresh_dimensions(warehouse: Warehouse, customers: DataFrame, products: DataFrame) -> None:
     """Rebuild both dimensions from valid customer rows and the outside product table."""
@@ -105,8 +76,3 @@ def rebuild_from_bronze(
     """Rebuild all of gold straight from bronze rows, under the silver rules, and return the fact table."""
     refresh_dimensions(warehouse, shop.customer_changes(raw_customers), products)
     return refresh_facts(warehouse, shop.current_orders(raw_orders))
-
-
-def run_tests(warehouse: Warehouse) -> DataFrame:
-    """The outcome of each declared test on the stored gold tables."""
-    return run_data_tests(TESTS, {model.name: model.table(warehouse).read() for model in MODELS})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import any_of
 from cupel.governance.masks import Masking
-from cupel.governance.tags import masks_of, row_policy_of
+from cupel.governance.tags import masks_of, may_read, row_policy_of
 from cupel.operators.graph import reachable
 from cupel.storage.table import Table
 from cupel.storage.warehouse import Warehouse
@@ -24,9 +24,11 @@ def read_as(
 ) -> DataFrame:
     """A table as a reader in ``groups`` sees it, under the masks and row filters stored with it at this moment.
 
-    A ``row_policy`` narrows the rows further.
+    A ``row_policy`` narrows the rows further. Raises ``PermissionError`` if the table is not granted to the reader.
     """
     rows, properties = table.read(), table.version().properties
+    if not may_read(properties, groups):
+        raise PermissionError(f"None of the groups {sorted(groups)} may read {table.path}")
     for policy in (row_policy_of(properties), row_policy):
         if policy is not None:
             rows = visible_rows(rows, policy, groups)
@@ -36,11 +38,16 @@ def read_as(
 def open_for_sql(warehouse: Warehouse, groups: Collection[str], masking: Masking) -> None:
     """Set up the session for one reader's SQL: the mask functions, and a view of each table as ``read_as`` gives it.
 
-    The view of ``gold.fct_orders`` is called ``gold_fct_orders``. Call it again to see later versions.
+    The view of ``gold.fct_orders`` is called ``gold_fct_orders``. Tables that the reader has not been granted get none.
+    Call it again to see later versions.
     """
     masking.register_functions(warehouse.spark, groups)
     for name, table in warehouse.tables().items():
-        read_as(table, groups, masking).createOrReplaceTempView(name.replace(".", "_"))
+        view = name.replace(".", "_")
+        if may_read(table.version().properties, groups):
+            read_as(table, groups, masking).createOrReplaceTempView(view)
+        else:
+            warehouse.spark.catalog.dropTempView(view)
 
 
 def visible_rows(rows: DataFrame, policy: Mapping[str, str], groups: Collection[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Collection, Mapping
 from datetime import timedelta
 
@@ -13,6 +14,8 @@ WATERMARK = "watermark"
 PII = "pii"
 RETENTION = "retention"
 CLASS = "classification"
+# The groups that may read the table at all, as a JSON list. Without it, everyone may.
+READERS = "readers"
 # ``mask.<column>`` names the mask that is bound to a column.
 MASK_PREFIX = "mask."
 # ``row_filter.<group>`` is the SQL condition for the rows that a group may see.
@@ -32,6 +35,11 @@ def retention_of(properties: Mapping[str, str]) -> timedelta | None:
     return None if retention.lower() == "forever" else parse_duration(retention)
 
 
+def may_read(properties: Mapping[str, str], groups: Collection[str]) -> bool:
+    """Whether a reader in ``groups`` has been granted the table."""
+    return READERS not in properties or not set(groups).isdisjoint(json.loads(properties[READERS]))
+
+
 def masks_of(properties: Mapping[str, str], columns: Collection[str]) -> dict[str, str]:
     """The mask of each protected column: those bound by name, and the defaults if the table is tagged as personal."""
     defaults = {column: DEFAULT_MASKS[column.lower()] for column in columns if column.lower() in DEFAULT_MASKS}

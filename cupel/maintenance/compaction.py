@@ -81,6 +81,18 @@ def maintain(table: Table, target_file_bytes: int = TARGET_FILE_BYTES, retain: t
     return Upkeep(files_before, len(table.files()), expired)
 
 
+def maintain_all(
+    warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES, retain: timedelta = RETAIN
+) -> DataFrame:
+    """Maintain every table of a warehouse, the logs and rejects too, and count the files of each."""
+    tables = {name: table for name, table in warehouse.tables().items() if not name.endswith(EXPIRED_FILES)}
+    done = {name: maintain(table, target_file_bytes, retain) for name, table in tables.items()}
+    return warehouse.spark.createDataFrame(
+        [(name, upkeep.files_before, upkeep.files_after, len(upkeep.expired)) for name, upkeep in done.items()],
+        "table_name string, files_before bigint, files_after bigint, expired_files bigint",
+    )
+
+
 def maintain_gold(
     warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES, retain: timedelta = RETAIN
 ) -> DataFrame:

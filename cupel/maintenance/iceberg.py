@@ -9,7 +9,8 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from cupel.functions.columns import column
 from cupel.functions.times import epoch_micros
 from cupel.storage.table import Table, Version
 
+# A manifest is put together in memory, so a large table gets many.
+FILES_PER_MANIFEST = 10_000
+
 # Iceberg's names for Spark's types. Decimals have the same name in both.
 _TYPES = {
     "boolean": "boolean",
@@ -89,7 +93,7 @@ def publish_iceberg_metadata(table: Table) -> str:
     """
     version = table.version()
     name = f"metadata/v{version.number + 1}.metadata.json"
-    if table.folder.last_name(name) is None:
+    if not table.folder.exists(name):
         schema, files = _schema(version.schema), _file_statistics(table, version)
         snapshot = _write_snapshot(table, version, schema, files)
         table.folder.publish(name, json.dumps(_table_metadata(table, schema, snapshot), indent=1).encode())
@@ -106,7 +110,7 @@ def _schema(schema: T.StructType) -> dict:
     return {"type": "struct", "schema-id": 0, "fields": fields}
 
 
-def _file_statistics(table: Table, version: Version) -> list[Row]:
+def _file_statistics(table: Table, version: Version) -> Iterator[Row]:
     """One row per data file, with its size, its row count and the bounds of its clustering keys by field id."""
 
     def bounds(extreme: Callable[[Column], Column]) -> Column:
@@ -116,8 +120,12 @@ def _file_statistics(table: Table, version: Version) -> list[Row]:
         ]
         return F.create_map(*(part for entry in entries for part in entry))
 
-    per_file = table.read_located().groupBy("_data_file", "_data_file_bytes")
-    return per_file.agg(F.count("*").alias("rows"), bounds(F.min).alias("low"), bounds(F.max).alias("high")).collect()
+    return (
+        table.read_located()
+        .groupBy("_data_file", "_data_file_bytes")
+        .agg(F.count("*").alias("rows"), bounds(F.min).alias("low"), bounds(F.max).alias("high"))
+        .toLocalIterator()
+    )
 
 
 def _as_bound(value: Column, data_type: T.DataType) -> Column:
@@ -130,24 +138,14 @@ def _as_bound(value: Column, data_type: T.DataType) -> Column:
     return F.lit(None).cast("binary")
 
 
-def _write_snapshot(table: Table, version: Version, schema: dict, files: Sequence[Row]) -> dict:
+def _write_snapshot(table: Table, version: Version, schema: dict, files: Iterator[Row]) -> dict:
     sequence, snapshot_id = version.number + 1, uuid.uuid4().int >> 66
-    rows = sum(file["rows"] for file in files)
-    header = {"schema": json.dumps(schema), "schema-id": "0", "partition-spec": "[]", "partition-spec-id": "0"}
-    entries = [_manifest_entry(table, file) for file in files]
-    manifest = _avro_file(table.spark, _MANIFEST_ENTRY, entries, {**header, "format-version": "2", "content": "data"})
-    table.folder.publish(f"metadata/{snapshot_id}-m0.avro", manifest)
-
-    listed = {field["name"]: 0 for field in _MANIFEST_FILE["fields"]} | {
-        "manifest_path": f"{table.path}/metadata/{snapshot_id}-m0.avro",
-        "manifest_length": len(manifest),
-        "sequence_number": sequence,
-        "min_sequence_number": sequence,
-        "added_snapshot_id": snapshot_id,
-        "added_files_count": len(files),
-        "added_rows_count": rows,
-    }
-    manifest_list = _avro_file(table.spark, _MANIFEST_FILE, [listed], {"format-version": "2"})
+    added_now = {"sequence_number": sequence, "min_sequence_number": sequence, "added_snapshot_id": snapshot_id}
+    manifests = []
+    while some_files := list(islice(files, FILES_PER_MANIFEST)):
+        name = f"metadata/{snapshot_id}-m{len(manifests)}.avro"
+        manifests.append(_write_manifest(table, name, schema, some_files) | added_now)
+    manifest_list = _avro_file(table.spark, _MANIFEST_FILE, manifests, {"format-version": "2"})
     table.folder.publish(f"metadata/snap-{snapshot_id}.avro", manifest_list)
     return {
         "snapshot-id": snapshot_id,
@@ -157,13 +155,26 @@ def _write_snapshot(table: Table, version: Version, schema: dict, files: Sequenc
         "manifest-list": f"{table.path}/metadata/snap-{snapshot_id}.avro",
         "summary": {
             "operation": "append",
-            "total-data-files": str(len(files)),
-            "total-records": str(rows),
-            "total-files-size": str(sum(file["_data_file_bytes"] for file in files)),
+            "total-data-files": str(sum(manifest["added_files_count"] for manifest in manifests)),
+            "total-records": str(sum(manifest["added_rows_count"] for manifest in manifests)),
         },
     }
 
 
+def _write_manifest(table: Table, name: str, schema: dict, files: Sequence[Row]) -> dict:
+    """List some data files in a manifest, and return its entry for the manifest list."""
+    header = {"schema": json.dumps(schema), "schema-id": "0", "partition-spec": "[]", "partition-spec-id": "0"}
+    entries = [_manifest_entry(table, file) for file in files]
+    manifest = _avro_file(table.spark, _MANIFEST_ENTRY, entries, {**header, "format-version": "2", "content": "data"})
+    table.folder.publish(name, manifest)
+    return {field["name"]: 0 for field in _MANIFEST_FILE["fields"]} | {
+        "manifest_path": f"{table.path}/{name}",
+        "manifest_length": len(manifest),
+        "added_files_count": len(files),
+        "added_rows_count": sum(file["rows"] for file in files),
+    }
+
+
 def _manifest_entry(table: Table, file: Row) -> dict:
     def bounds(values: Mapping[int, bytes | None]) -> dict:
         known = {field_id: value for field_id, value in values.items() if value is not None}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -51,51 +52,59 @@ def orphaned_values(rows: DataFrame, key: str, parents: DataFrame, parent_key: s
 
 
 @dataclass(frozen=True)
-class Unique:
-    """Fails once for each non-null value that occurs in several rows."""
+class DataTest(ABC):
+    """A test of one ``column`` of the table called ``model``."""
 
-    name: ClassVar[str] = "unique"
+    name: ClassVar[str]
     model: str
     column: str
 
+    @property
+    def models(self) -> tuple[str, ...]:
+        """The names of the tables that the test reads."""
+        return (self.model,)
+
+    @abstractmethod
     def failures(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         """One row, holding the number of ``failures``."""
+
+
+class Unique(DataTest):
+    """Fails once for each non-null value that occurs in several rows."""
+
+    name = "unique"
+
+    def failures(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         values = tables[self.model].select(column(self.column).alias("value")).where(F.col("value").isNotNull())
         return values.groupBy("value").count().agg(F.count_if(F.col("count") > 1).alias("failures"))
 
 
-@dataclass(frozen=True)
-class NotNull:
+class NotNull(DataTest):
     """Fails once for each row that holds null."""
 
-    name: ClassVar[str] = "not_null"
-    model: str
-    column: str
+    name = "not_null"
 
     def failures(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """One row, holding the number of ``failures``."""
         return tables[self.model].where(column(self.column).isNull()).agg(F.count("*").alias("failures"))
 
 
 @dataclass(frozen=True)
-class Relationship:
+class Relationship(DataTest):
     """Fails once for each row whose non-null value is not in column ``field`` of model ``to``."""
 
-    name: ClassVar[str] = "relationships"
-    model: str
-    column: str
+    name = "relationships"
     to: str
     field: str
 
+    @property
+    def models(self) -> tuple[str, ...]:
+        return self.model, self.to
+
     def failures(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """One row, holding the number of ``failures``."""
         orphans = orphaned_values(tables[self.model], self.column, tables[self.to], self.field)
         return orphans.agg(F.zeroifnull(F.sum("row_count")).alias("failures"))
 
 
-DataTest = Unique | NotNull | Relationship
-
-
 def run_data_tests(tests: Sequence[DataTest], tables: Mapping[str, DataFrame]) -> DataFrame:
     """The outcome of every test, one row each. A failing test is reported and stops nothing."""
     return union_all(

@@ -10,8 +10,9 @@ from cupel.gold import tables as gold
 from cupel.gold.incremental import load_increment
 from cupel.operators.changes import open_versions
 from cupel.plans import shop
+from cupel.plans.models import run_declared_tests, update_models
 from cupel.plans.run import check_columns, located, update_bronze, update_silver
-from cupel.plans.spec import Spec, SpecError
+from cupel.plans.spec import Spec, SpecError, TableSpec
 from cupel.sources.external import ExternalSource
 from cupel.storage.warehouse import Warehouse
 
@@ -42,19 +43,24 @@ def run_nightly(
     with logged_run(warehouse, "nightly") as log:
         update_bronze(spec, landing_dir, warehouse)
         update_silver(spec, warehouse, log)
-        _update_gold(spec, warehouse, products, lookback)
-        log.file_report(gold.run_tests(warehouse), warehouse.table(TEST_RESULTS_TABLE))
+        _update_star(spec, warehouse, products, lookback)
+        update_models(spec, warehouse)
+        outcomes = run_declared_tests([*gold.STAR.tables.values(), *spec.tables.values()], warehouse)
+        log.file_report(outcomes, warehouse.table(TEST_RESULTS_TABLE))
         log.file_report(rule_audit(log.events()), warehouse.table(RULE_AUDIT_TABLE))
     return True
 
 
 def _check_gold_names(spec: Spec) -> None:
-    known = [model.name for model in gold.MODELS]
-    if unknown := [table.name for table in spec.in_layer("gold") if table.name not in known]:
-        raise SpecError(f"Unknown gold tables {unknown}; choose from {', '.join(known)}")
+    if unknown := [table.name for table in _star_tables(spec) if table.name not in gold.STAR.tables]:
+        raise SpecError(f"Gold tables {unknown} have no sql and are none of {', '.join(gold.STAR.tables)}")
 
 
-def _update_gold(spec: Spec, warehouse: Warehouse, products: ExternalSource, lookback: timedelta | None) -> None:
+def _star_tables(spec: Spec) -> list[TableSpec]:
+    return [table for table in spec.in_layer("gold") if not table.model]
+
+
+def _update_star(spec: Spec, warehouse: Warehouse, products: ExternalSource, lookback: timedelta | None) -> None:
     customers = warehouse.table(shop.CLEAN_CUSTOMERS.full_name).read()
     orders = open_versions(warehouse.table(shop.CLEAN_ORDERS.full_name).read())
     gold.refresh_dimensions(warehouse, customers, products.read(warehouse.spark))
@@ -62,6 +68,6 @@ def _update_gold(spec: Spec, warehouse: Warehouse, products: ExternalSource, loo
         gold.refresh_facts(warehouse, orders)
     else:
         load_increment(warehouse, orders, lookback)
-    for declared in spec.in_layer("gold"):
+    for declared in _star_tables(spec):
         table = warehouse.table(declared.full_name)
         table.define(table.version().schema, cluster_by=declared.cluster_by, properties=declared.properties)

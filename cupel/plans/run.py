@@ -1,8 +1,7 @@
-"""Running a spec: from landing files and topics to bronze, and on to silver."""
+"""Running a spec: from landing files and topics to bronze, and on to silver and its SQL models."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import replace
 from functools import partial
 from urllib.parse import urlparse
@@ -15,6 +14,7 @@ from pyspark.sql.types import StructType
 from cupel.audit.event_log import EventLog, logged_run
 from cupel.functions.columns import column, empty_frame, union_all
 from cupel.operators.changes import END_AT, START_AT, ChangeCapture
+from cupel.plans.models import update_models
 from cupel.plans.spec import Spec, SpecError, TableSpec
 from cupel.session import concurrently
 from cupel.sources.landing import LandingSource
@@ -25,15 +25,16 @@ from cupel.streaming.silver import refine
 
 
 def run_spec(spark: SparkSession, spec: Spec, landing_dir: str, output_dir: str) -> Warehouse:
-    """Bring every bronze and silver table of a spec up to date, and return the warehouse in ``output_dir``.
+    """Bring the bronze and silver tables and SQL models of a spec up to date; return the warehouse in ``output_dir``.
 
-    Each table resumes from its own checkpoint, so the call can be repeated after a failure or on a schedule.
+    Each stream resumes from its own checkpoint, so the call can be repeated after a failure or on a schedule.
     """
     warehouse = Warehouse(spark, output_dir)
     check_columns(spec, warehouse)
     with logged_run(warehouse, "spec") as log:
         update_bronze(spec, landing_dir, warehouse)
         update_silver(spec, warehouse, log)
+        update_models(spec, warehouse)
     return warehouse
 
 
@@ -68,7 +69,7 @@ def update_silver(spec: Spec, warehouse: Warehouse, log: EventLog) -> None:
         load_silver(table, source.read_stream(warehouse.table(table.full_name)), warehouse, log)
 
     updated = spec.in_layer("bronze")
-    while updated := [reader for table in updated for reader in spec.readers_of(table.name)]:
+    while updated := [reader for table in updated for reader in spec.streamed_from(table.name)]:
         ready = [table for table in updated if _has_columns(spec, table, warehouse)]
         concurrently(warehouse.spark, *(partial(update, table) for table in ready))
 
@@ -151,27 +152,22 @@ def _describe(spec: Spec, table: TableSpec, warehouse: Warehouse) -> DataFrame:
 def _nearest_capture(spec: Spec, table: TableSpec) -> ChangeCapture | None:
     if table.flow and table.flow.capture:
         return table.flow.capture
-    return next(filter(None, (_nearest_capture(spec, reader) for reader in spec.readers_of(table.name))), None)
+    return next(filter(None, (_nearest_capture(spec, reader) for reader in spec.streamed_from(table.name))), None)
 
 
 def _checked_schema(spark: SparkSession, table: TableSpec, source: StructType) -> StructType:
     """The schema of a declared table, after resolving every column that its declaration names."""
     schema = source
     if flow := table.flow:
-        _require_columns(table, "columns", flow.never_null, source)
+        table.require_columns("columns", flow.never_null, source)
         try:
             empty_frame(spark, source).select(*(rule.broken() for rule in flow.rules))
         except AnalysisException as error:
             raise SpecError(f"Table {table.name}: {error.getMessage()}") from None
         if flow.capture:
-            _require_columns(table, "columns", flow.capture.except_columns, source)
+            table.require_columns("columns", flow.capture.except_columns, source)
             schema = flow.capture.schema(source)
             if len(set(schema.names)) < len(schema):
                 raise SpecError(f"Table {table.name}: A history needs the column names {START_AT} and {END_AT} itself")
-    _require_columns(table, "clustering keys", table.cluster_by, schema)
+    table.require_columns("clustering keys", table.cluster_by, schema)
     return schema
-
-
-def _require_columns(table: TableSpec, what: str, names: Iterable[str], schema: StructType) -> None:
-    if unknown := [name for name in names if name not in schema.names]:
-        raise SpecError(f"Table {table.name}: Unknown {what} {unknown}")

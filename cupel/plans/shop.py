@@ -5,15 +5,12 @@ Batch reports use these functions and the streams use the same flows, so both fo
 
 from __future__ import annotations
 
-import tomllib
-from importlib import resources
-
 from pyspark.sql import DataFrame
 
 from cupel.operators.changes import latest_rows, version_history
-from cupel.plans.spec import parse_spec
+from cupel.plans.spec import packaged_spec
 
-SPEC = parse_spec(tomllib.loads(resources.files(__package__).joinpath("shop.toml").read_text(encoding="utf-8")))
+SPEC = packaged_spec(__package__, "shop.toml")
 
 RAW_ORDERS = SPEC.tables["raw_orders"]
 RAW_CUSTOMERS = SPEC.tables["raw_customers"]

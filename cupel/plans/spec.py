@@ -1,4 +1,4 @@
-"""The spec: a declaration of bronze and silver tables, checked as a whole before anything is loaded.
+"""The spec: a declaration of bronze, silver and gold tables, checked as a whole before anything is loaded.
 
 ``shop.toml`` beside this module is a complete example, and the README lists all settings.
 """
@@ -12,29 +12,35 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 from graphlib import CycleError, TopologicalSorter
+from importlib import resources
 from pathlib import Path
 from typing import Any, TypeVar
 
+from pyspark.sql.types import StructType
+
 from cupel.functions.times import parse_duration
 from cupel.governance import tags
 from cupel.governance.masks import MASKS
 from cupel.operators.changes import ChangeCapture
+from cupel.operators.data_tests import DataTest, NotNull, Relationship, Unique
 from cupel.operators.expectations import Action, Rule
 from cupel.operators.flow import Flow
+from cupel.operators.sql_model import Increment, SqlModel
+from cupel.sources.external import ExternalSource
 from cupel.sources.landing import Evolution, LandingSource
 from cupel.sources.topic import TopicSource
 
 CONFIG_SUFFIXES = (".toml", ".json", ".yaml", ".yml")
 
 _FILE_FORMATS = ("json", "csv", "parquet", "orc", "avro")
-_COMMON_SETTINGS = {"name", "comment", "clustering_keys", "watermark", "tags", "masks", "row_filters"}
+_COMMON_SETTINGS = {"comment", "clustering_keys", "watermark", "tags", "masks", "row_filters", "readers", "tests"}
 _LAYER_SETTINGS = {
     "bronze": {
         *("source_path", "format", "file_format", "cloud_files_format", "csv_header"),
         *("schema", "schema_evolution_mode", "max_files_per_batch", "topic"),
     },
     "silver": {"source_table", "expectations", "required_columns", "cdc"},
-    "gold": set(),
+    "gold": {"sql", "incremental"},
 }
 # A spec may also write the provenance columns with a leading underscore.
 _COLUMN_ALIASES = {"_file_path": "file_path", "_ingestion_ts": "ingestion_ts"}
@@ -50,7 +56,7 @@ class SpecError(ValueError):
 class TableSpec:
     """One declared table. Bronze has a ``source``; silver has the name of its ``upstream`` table and a ``flow``.
 
-    Gold tables are built by ``cupel.gold``. A spec only adds to their comment, tags, masks and row filters.
+    A gold table has a SQL ``model``, unless it is one of the star schema, which ``cupel.gold`` builds.
     """
 
     name: str
@@ -58,6 +64,8 @@ class TableSpec:
     source: LandingSource | TopicSource | None = None
     upstream: str | None = None
     flow: Flow | None = None
+    model: SqlModel | None = None
+    tests: tuple[DataTest, ...] = ()
     cluster_by: tuple[str, ...] = ()
     watermark: timedelta | None = None
     properties: Mapping[str, str] = field(default_factory=dict)
@@ -67,19 +75,32 @@ class TableSpec:
         """The table's name in a warehouse."""
         return f"{self.layer}.{self.name}"
 
+    @property
+    def inputs(self) -> list[str]:
+        """The names of the tables and outside sources that this table is made from."""
+        if self.model:
+            return self.model.inputs
+        return [self.upstream] if self.upstream else []
+
+    def require_columns(self, what: str, names: Iterable[str], schema: StructType) -> None:
+        """Refuse the declaration if it names columns that ``schema`` lacks."""
+        if unknown := [name for name in names if name not in schema.names]:
+            raise SpecError(f"Table {self.name}: Unknown {what} {unknown}")
+
 
 @dataclass(frozen=True)
 class Spec:
-    """The declared tables by name, each after the one that it reads."""
+    """The declared tables by name, each after those that it reads, and the outside ``sources`` of SQL models."""
 
     tables: Mapping[str, TableSpec]
+    sources: Mapping[str, ExternalSource] = field(default_factory=dict)
 
     def in_layer(self, *layers: str) -> list[TableSpec]:
         """The tables of some layers."""
         return [table for table in self.tables.values() if table.layer in layers]
 
-    def readers_of(self, name: str) -> list[TableSpec]:
-        """The tables that read a table directly."""
+    def streamed_from(self, name: str) -> list[TableSpec]:
+        """The silver tables that read a table directly."""
         return [table for table in self.tables.values() if table.upstream == name]
 
 
@@ -100,18 +121,26 @@ def load_spec(path: str | Path) -> Spec:
     return parse_spec(load_config(path))
 
 
+def packaged_spec(package: str, name: str) -> Spec:
+    """Read a TOML spec that ships inside a package, which may be zipped."""
+    return parse_spec(tomllib.loads(resources.files(package).joinpath(name).read_text(encoding="utf-8")))
+
+
 def parse_spec(config: Mapping[str, Any]) -> Spec:
     """Check a spec that is given as nested mappings. Layers, actions and change types may be in any case."""
     tables: dict[str, TableSpec] = {}
-    for pipeline in _settings(config, "The spec", required={"pipelines"})["pipelines"]:
+    settings = _settings(config, "The spec", required={"pipelines"}, optional={"sources"})
+    sources = {name: ExternalSource.from_config(source) for name, source in settings.get("sources", {}).items()}
+    for pipeline in settings["pipelines"]:
         pipeline = _settings(pipeline, "A pipeline", required={"layer", "tables"}, optional={"name"})
         layer = _choice(pipeline["layer"], _LAYER_SETTINGS, "layer")
         for declared in pipeline["tables"]:
             table = _table(declared, layer)
-            if table.name in tables:
+            if table.name in tables or table.name in sources:
                 raise SpecError(f"Table {table.name} is declared twice")
             tables[table.name] = table
-    return Spec({name: tables[name] for name in _dependency_order(tables)})
+    _check_references(tables, sources)
+    return Spec({name: tables[name] for name in _dependency_order(tables)}, sources)
 
 
 def _parse_yaml(text: str) -> Any:
@@ -139,6 +168,8 @@ def _table(declared: Any, layer: str) -> TableSpec:
             source=_source(settings) if layer == "bronze" else None,
             upstream=settings.get("source_table"),
             flow=_flow(name, settings) if layer == "silver" else None,
+            model=_model(settings),
+            tests=_tests(name, settings.get("tests", {})),
             cluster_by=_columns(settings.get("clustering_keys", ())),
             watermark=parse_duration(settings["watermark"]) if "watermark" in settings else None,
             properties=_properties(layer, settings),
@@ -191,6 +222,34 @@ def _capture(declared: Any) -> ChangeCapture | None:
     return ChangeCapture(keys, sequence_by, keep_history, except_columns)
 
 
+def _model(settings: dict[str, Any]) -> SqlModel | None:
+    if "sql" not in settings:
+        if "incremental" in settings:
+            raise SpecError("Only a table with sql can be declared incremental")
+        return None
+    model = SqlModel(settings["sql"], _increment(settings["incremental"]) if "incremental" in settings else None)
+    if not model.inputs:
+        raise SpecError("The sql names no table in braces")
+    return model
+
+
+def _increment(declared: Any) -> Increment:
+    settings = _settings(declared, "An incremental table", {"unique_key", "sequence_by"}, optional={"lookback"})
+    lookback = parse_duration(settings.get("lookback", "0s"))
+    return Increment(_columns(settings["unique_key"]), settings["sequence_by"], lookback)
+
+
+def _tests(name: str, declared: Any) -> tuple[DataTest, ...]:
+    settings = _settings(declared, "The tests", optional={Unique.name, NotNull.name, Relationship.name})
+    tests = [kind(name, column) for kind in (Unique, NotNull) for column in _columns(settings.get(kind.name, ()))]
+    for column, target in settings.get(Relationship.name, {}).items():
+        parent, _, parent_column = str(target).partition(".")
+        if not parent_column:
+            raise SpecError(f"A relationship points at table.column, got {target!r}")
+        tests.append(Relationship(name, column, parent, parent_column))
+    return tuple(tests)
+
+
 def _properties(layer: str, settings: dict[str, Any]) -> dict[str, str]:
     declared_tags = _settings(settings.get("tags", {}), "The tags", optional={tags.PII, tags.RETENTION, tags.CLASS})
     properties = {tags.QUALITY: layer, **{name: str(value) for name, value in declared_tags.items()}}
@@ -202,6 +261,8 @@ def _properties(layer: str, settings: dict[str, Any]) -> dict[str, str]:
         properties[tags.COMMENT] = settings.get("comment", f"Loaded from {origin}")
     if "watermark" in settings:
         properties[tags.WATERMARK] = settings["watermark"]
+    if "readers" in settings:
+        properties[tags.READERS] = json.dumps(sorted(_names(settings["readers"])))
     for column, mask in settings.get("masks", {}).items():
         properties[tags.MASK_PREFIX + column] = _choice(mask, MASKS, "mask")
     for group, condition in settings.get("row_filters", {}).items():
@@ -209,16 +270,21 @@ def _properties(layer: str, settings: dict[str, Any]) -> dict[str, str]:
     return properties
 
 
-def _dependency_order(tables: Mapping[str, TableSpec]) -> list[str]:
+def _check_references(tables: Mapping[str, TableSpec], sources: Mapping[str, ExternalSource]) -> None:
     for table in tables.values():
+        parents = [test.to for test in table.tests if isinstance(test, Relationship)]
+        stored_inputs = [name for name in table.inputs if not (table.model and name in sources)]
+        if unknown := [name for name in (*stored_inputs, *parents) if name not in tables]:
+            raise SpecError(f"Table {table.name}: Unknown source table {unknown[0]!r}")
         upstream = tables.get(table.upstream)
-        if table.upstream and not upstream:
-            raise SpecError(f"Table {table.name}: Unknown source table {table.upstream!r}")
         if upstream and (upstream.layer == "gold" or (upstream.flow and upstream.flow.capture)):
             raise SpecError(f"Table {table.name}: Only append-only tables can be streamed, and {upstream.name} is none")
-    reads = {name: [table.upstream] if table.upstream else [] for name, table in tables.items()}
+
+
+def _dependency_order(tables: Mapping[str, TableSpec]) -> list[str]:
+    inputs = {name: table.inputs for name, table in tables.items()}
     try:
-        return list(TopologicalSorter(reads).static_order())
+        return [name for name in TopologicalSorter(inputs).static_order() if name in tables]
     except CycleError as error:
         raise SpecError(f"Tables read each other in a circle: {error.args[1]}") from None
 
@@ -245,6 +311,9 @@ def _flag(value: Any, what: str) -> bool:
     return _choice(value, ("true", "false"), f"value of {what}") == "true"
 
 
+def _names(value: str | Iterable[str]) -> list[str]:
+    return [value] if isinstance(value, str) else list(value)
+
+
 def _columns(value: str | Iterable[str]) -> tuple[str, ...]:
-    names = [value] if isinstance(value, str) else value
-    return tuple(_COLUMN_ALIASES.get(name, name) for name in names)
+    return tuple(_COLUMN_ALIASES.get(name, name) for name in _names(value))

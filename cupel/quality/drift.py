@@ -11,6 +11,7 @@ from cupel.functions.csv_text import POSITIONAL_NAME, csv_fields, header_names
 from cupel.functions.json_text import json_fields
 from cupel.functions.text import is_blank
 from cupel.operators.joins import lookup
+from cupel.session import materialize
 
 
 def json_drift(lines: DataFrame, declared: Collection[str]) -> DataFrame:
@@ -21,11 +22,8 @@ def json_drift(lines: DataFrame, declared: Collection[str]) -> DataFrame:
 def csv_drift(lines: DataFrame, declared: Collection[str]) -> DataFrame:
     """The same for CSV files. Only the files whose header has an undeclared name are split into fields."""
     line = F.col("line_text")
-    drifted = (
-        lines.where(F.col("line_no") == 1)
-        .select("file_name", header_names(line).alias("names"))
-        .where(F.exists("names", lambda name: ~name.isin(list(declared))))
-    )
+    headers = lines.where(F.col("line_no") == 1).select("file_name", header_names(line).alias("names"))
+    drifted = materialize(headers.where(F.exists("names", lambda name: ~name.isin(list(declared)))), "headers")
     records = lookup(lines.where((F.col("line_no") > 1) & ~is_blank(line)), drifted, ["file_name"], "inner")
     fields = records.select("*", F.explode(csv_fields(line, F.col("names"))))
     return _tally(fields.where(~F.col("key").rlike(POSITIONAL_NAME)), declared)

@@ -16,6 +16,7 @@ from cupel.operators.expectations import Action, breaks_any
 from cupel.operators.flow import Flow
 from cupel.operators.joins import lookup
 from cupel.operators.ordered import SlicedTimeline
+from cupel.session import materialize
 from cupel.sources.landing import file_name
 
 
@@ -82,39 +83,43 @@ def daily_freshness(bronze: DataFrame, by: str, scheduled_at: timedelta = timede
 
 
 def marks_before_loads(bronze: DataFrame) -> DataFrame:
-    """For each ``ingestion_ts``, the greatest ``updated_at`` of all earlier loads, as ``mark_at``.
+    """For each ``ingestion_ts``, its ``row_count`` and the greatest ``updated_at`` of all earlier loads, ``mark_at``.
 
-    The window runs over one row per load, however large the loads are.
+    The window runs over one row per load, however large the loads are. The result is written out, so that a join with
+    it is planned on its real size and leaves the bronze rows where they are.
     """
-    per_load = bronze.groupBy("ingestion_ts").agg(F.max("updated_at").alias("newest"))
-    earlier_loads = Window.orderBy("ingestion_ts").rowsBetween(Window.unboundedPreceding, -1)
-    return per_load.select("ingestion_ts", F.max("newest").over(earlier_loads).alias("mark_at"))
+    per_load = bronze.groupBy("ingestion_ts").agg(F.count("*").alias("row_count"), F.max("updated_at").alias("newest"))
+    mark = F.max("newest").over(Window.orderBy("ingestion_ts").rowsBetween(Window.unboundedPreceding, -1))
+    return materialize(per_load.select("ingestion_ts", "row_count", mark.alias("mark_at")), "marks")
 
 
 def late_arrivals(bronze: DataFrame, key: str, delay: timedelta) -> DataFrame:
-    """Per load, the rows behind a watermark of ``delay``, and those older than an earlier load's row of their key."""
+    """Per load, the rows behind a watermark of ``delay``, and those older than an earlier load's row of their key.
+
+    Both kinds are older than their load's mark, so only such rows are joined with the history of their key.
+    """
     updated_at = F.col("updated_at")
-    watermarks = marks_before_loads(bronze).withColumn("watermark_at", F.col("mark_at") - span(delay))
+    marks = marks_before_loads(bronze).withColumn("watermark_at", F.col("mark_at") - span(delay))
+    behind = lookup(bronze, marks, ["ingestion_ts"], "inner").where(updated_at < F.col("mark_at"))
     earlier_loads = Window.partitionBy(key).orderBy("ingestion_ts").rowsBetween(Window.unboundedPreceding, -1)
     overtaken = (
-        bronze.dropna(subset=[key, "updated_at"])
+        bronze.where(all_present([key, "updated_at"]))
         .groupBy(key, "ingestion_ts")
         .agg(F.min(updated_at).alias("oldest"), F.max(updated_at).alias("newest"))
         .withColumn("seen_before", F.max("newest").over(earlier_loads))
         .where(F.col("oldest") < F.col("seen_before"))
     )
     is_late = updated_at < F.col("watermark_at")
-    return (
-        lookup(lookup(bronze, watermarks, ["ingestion_ts"]), overtaken, [key, "ingestion_ts"])
+    findings = (
+        lookup(behind, overtaken, [key, "ingestion_ts"])
         .groupBy("ingestion_ts")
         .agg(
-            F.count("*").alias("row_count"),
-            F.max("watermark_at").alias("watermark_at"),
             F.count_if(is_late).alias("late_rows"),
             F.max(F.when(is_late, seconds_between(updated_at, F.col("watermark_at")))).alias("max_late_seconds"),
             F.count_if(updated_at < F.col("seen_before")).alias("out_of_sequence_rows"),
         )
     )
+    return marks.drop("mark_at").join(findings, "ingestion_ts", "left").fillna(0, ["late_rows", "out_of_sequence_rows"])
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:

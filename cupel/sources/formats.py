@@ -19,10 +19,9 @@ from cupel.functions.columns import column
 from cupel.functions.csv_text import csv_fields, header_names
 from cupel.functions.json_text import field_as_written, is_surely_unquoted, json_fields, parse_object
 from cupel.functions.text import is_blank
-from cupel.functions.times import parse_iso_timestamp
+from cupel.functions.times import TIME_TYPES, parse_iso_timestamp
 from cupel.operators.joins import lookup
-
-_TIMES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+from cupel.session import materialize
 
 
 class RecordFormat(Protocol):
@@ -59,7 +58,7 @@ class JsonLines:
             text = fields[field.name]
             if isinstance(field.dataType, T.StringType):
                 return field_as_written(line, fields, field.name)
-            if isinstance(field.dataType, _TIMES):
+            if isinstance(field.dataType, TIME_TYPES):
                 return _from_text(text, field.dataType)
             parsed_again = F.when(text.isNotNull(), parse_object(line, T.StructType([field]))[field.name])
             if isinstance(field.dataType, (T.IntegralType, T.DoubleType)):
@@ -101,7 +100,10 @@ class CsvLines:
 
     @staticmethod
     def _under_headers(batch: DataFrame) -> DataFrame:
-        """Join each file's first line to all of its lines, so that a large file can still be read in many splits."""
+        """Join each file's first line to all of its lines, so that a large file can still be read in many splits.
+
+        The headers are written out first. Spark then knows how small they are, and need not shuffle the lines.
+        """
         lines = batch.withColumn("position", F.when(F.col("file_block_start") == 0, F.monotonically_increasing_id()))
         headers = (
             lines.where(F.col("position").isNotNull())
@@ -110,7 +112,7 @@ class CsvLines:
             .select("file_path", "header_position", header_names(F.col("header")).alias("names"))
         )
         is_header = F.col("position").eqNullSafe(F.col("header_position"))
-        return lookup(lines, headers, ["file_path"], "inner").withColumn("is_header", is_header)
+        return lookup(lines, materialize(headers, "headers"), ["file_path"], "inner").withColumn("is_header", is_header)
 
 
 @dataclass(frozen=True)

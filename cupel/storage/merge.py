@@ -8,10 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from cupel.functions.columns import quoted
+from cupel.functions.columns import column, quoted
+from cupel.functions.times import epoch_micros, from_epoch_micros, micros
 from cupel.operators.joins import matching, not_matching
 from cupel.storage.table import Batch, Table
 
@@ -64,6 +68,22 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     table.swap(replaced.paths, writes, rows.schema)
 
 
+def past_mark(table: Table, mark_column: str, at: Column, lookback: timedelta = timedelta(0)) -> Column:
+    """True where ``at`` is after the table's high-water mark, the greatest time in a column, less ``lookback``.
+
+    A missing or empty table has no mark and takes everything. The mark is a literal, so the filter reaches the scan.
+    """
+    version, times = table.version(), column(mark_column)
+    if not version.paths:
+        return F.lit(True)
+    if isinstance(version.schema[mark_column].dataType, TimestampType):
+        counted, as_time = F.unix_micros(F.max(times)), F.timestamp_micros
+    else:
+        counted, as_time = epoch_micros(F.max(times).cast("timestamp_ntz")), from_epoch_micros
+    mark = table.read().agg(counted).collect()[0][0]
+    return F.lit(True) if mark is None else at > as_time(F.lit(mark - micros(lookback)))
+
+
 def fold(
     table: Table,
     rows: DataFrame,

@@ -40,11 +40,11 @@ def maintain_egress_sessions(audit: DataFrame, sessions: Table, gap: timedelta =
     per_table = sessions.side(PER_TABLE).define(pieces.schema, cluster_by=["session_start", "shared_table"])
     within_reach = (F.col("session_end") >= F.col("_from")) & (F.col("session_start") <= F.col("_until"))
 
-    def update(arrived: DataFrame, batch: Batch) -> None:
-        reach = arrived.groupBy("recipient").agg(
-            (F.min("session_start") - span(gap)).alias("_from"), (F.max("session_end") + span(gap)).alias("_until")
-        )
-        with cached(arrived):
+    def update(rows: DataFrame, batch: Batch) -> None:
+        with cached(_per_period(rows, gap).drop("period")) as arrived:
+            reach = arrived.groupBy("recipient").agg(
+                (F.min("session_start") - span(gap)).alias("_from"), (F.max("session_end") + span(gap)).alias("_until")
+            )
             if not per_table.has_taken(batch):
                 reopened = merge.match(per_table, reach, ["recipient"], within_reach)
                 reopened.replace(_merge_pieces(reopened.rows.unionByName(arrived), gap), batch)
@@ -54,13 +54,23 @@ def maintain_egress_sessions(audit: DataFrame, sessions: Table, gap: timedelta =
     drain(pieces, sessions.define(_summarize(per_table.read()).schema, cluster_by=["session_start"]), update)
 
 
+def _per_period(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """Merge the pieces of a recipient and table that start in the same ``period``, a stretch of length ``gap``."""
+    period = F.floor(epoch_micros(F.col("session_start")) / micros(gap))
+    return pieces.groupBy("recipient", "shared_table", period.alias("period")).agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        *(F.sum(name).alias(name) for name in _COUNTS),
+    )
+
+
 def _merge_pieces(pieces: DataFrame, gap: timedelta) -> DataFrame:
     """Merge pieces of sessions that lie within ``gap`` of each other.
 
-    Pieces that start in the same period of length ``gap`` always belong together. The window therefore runs over one
-    row per period, whose number the calendar bounds however busy a recipient is.
+    Pieces that start in the same period always belong together, and are added up before the shuffle. The window then
+    runs over one row per period, whose number the calendar bounds however busy a recipient is.
     """
-    placed = pieces.withColumn("period", F.floor(epoch_micros(F.col("session_start")) / micros(gap)))
+    placed = _per_period(pieces, gap)
     spans = placed.groupBy("recipient", "period").agg(
         F.min("session_start").alias("first"), F.max("session_end").alias("last")
     )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import StructType
 
 from cupel.audit.event_log import EventLog
 from cupel.functions.columns import quoted
+from cupel.functions.times import TIME_TYPES
 from cupel.operators.changes import END_AT, ChangeCapture
 from cupel.operators.expectations import RuleViolation
 from cupel.operators.flow import Flow
@@ -72,5 +73,5 @@ def _define(target: Table, capture: ChangeCapture | None, source: StructType) ->
     if capture is None:
         target.define(source)
         return
-    is_timed = isinstance(source[capture.sequence_by].dataType, (DateType, TimestampNTZType, TimestampType))
+    is_timed = isinstance(source[capture.sequence_by].dataType, TIME_TYPES)
     target.define(capture.schema(source), monthly_by=capture.sequence_by if capture.keep_history and is_timed else None)

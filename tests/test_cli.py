@@ -29,8 +29,13 @@ def test_a_night_of_commands(spark, run, tmp_path, warehouse):
     run("generate", *landing, "--orders", 500, "--customers", 20_000)
     run(*nightly)
     assert "silver.clean_orders" in run("run", *landing, *tables)
+    assert "relationships" in run("test", *tables, exit_code=cli.TESTS_FAILED)
     assert "needs_rewrite" in run("layout", *tables)
     assert "files_after" in run("maintain", *tables)
+    assert len(warehouse.table("audit.flow_event_log").files()) == 1
+    silver = warehouse.table("silver.clean_orders").version()
+    run("run", *landing, *tables)
+    assert warehouse.table("silver.clean_orders").version() == silver
     assert "bronze.raw_orders" in run("retention", *tables)
     assert [local_path(path).exists() for path in run("publish", *tables).splitlines()] == [True] * 3
 

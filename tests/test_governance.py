@@ -42,6 +42,16 @@ def test_a_readers_sql_sees_only_masked_values(spark, warehouse, people):
     assert_rows(spark.sql("SELECT mask_phone('555-0100'), mask_phone(NULL)"), [("XXX-XXX-0100", None)])
 
 
+def test_a_table_with_readers_is_closed_to_other_groups(spark, warehouse, people):
+    people.set_properties({"readers": '["analysts"]'})
+    open_for_sql(warehouse, ["analysts"], MASKING)
+    assert_rows(spark.table("silver_people"), MASKED)
+    open_for_sql(warehouse, ["admins"], MASKING)
+    assert not spark.catalog.tableExists("silver_people")
+    with pytest.raises(PermissionError):
+        sharing.publish_share(people, warehouse.table("shares.people"), MASKING)
+
+
 def test_the_salt_is_required_and_never_printed():
     assert MASKING.salt not in repr(MASKING)
     with pytest.raises(ValueError, match="salt"):

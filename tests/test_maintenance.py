@@ -8,11 +8,13 @@ from datetime import timedelta
 import duckdb
 import pytest
 
-from cupel.maintenance import compaction
+from cupel.gold import sql
+from cupel.maintenance import compaction, iceberg
 from cupel.maintenance.iceberg import publish_iceberg_metadata
 from cupel.maintenance.layout import file_layout, layout_summary
+from cupel.maintenance.queries import gold_open_format_publish
 from cupel.storage.table import Table
-from tests.support import assert_rows, at, frame, local_path, stopped_before_commit
+from tests.support import assert_rows, at, frame, local_path, run_sql, stopped_before_commit
 
 
 @pytest.fixture
@@ -112,3 +114,22 @@ def test_another_engine_finds_exactly_the_live_rows_through_the_iceberg_metadata
     lowest = {bound["key"]: bound["value"].encode("latin-1") for bound in file["lower_bounds"]}
     assert lowest == {1: b"a", 2: struct.pack("<q", -1_000_000)}
     assert_rows(duckdb.read_parquet(str(path)).fetchall(), rows)
+
+
+def test_a_table_of_many_files_gets_several_manifests(spark, stored, monkeypatch):
+    monkeypatch.setattr(iceberg, "FILES_PER_MANIFEST", 2)
+    table = stored((0, 0), (1, 2), (3, 5))
+    (snapshot,) = json.loads(table.folder.read(publish_iceberg_metadata(table)))["snapshots"]
+    manifests = [avro_records(spark, entry["manifest_path"]) for entry in avro_records(spark, snapshot["manifest-list"])]
+    assert [len(entries) for entries in manifests] == [2, 1]
+    listed = {entry["data_file"]["file_path"] for entries in manifests for entry in entries}
+    assert listed == {f"{table.data_path}/{file}" for file in table.files()}
+    assert snapshot["summary"]["total-records"] == "6"
+
+
+def test_every_gold_row_is_published(spark, odd_data_dir):
+    counts = {
+        name: run_sql(f"SELECT count(*) FROM ({getattr(sql, name.upper())})", odd_data_dir)[0][0]
+        for name in ("dim_customers", "dim_products", "fct_orders")
+    }
+    assert_rows(gold_open_format_publish(spark, odd_data_dir).select("table_name", "published_rows"), counts.items())

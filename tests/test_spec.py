@@ -24,6 +24,18 @@ def config(bronze=None, silver=None, layer="silver"):
     }
 
 
+def with_gold(**table):
+    return {"pipelines": [{"layer": "gold", "tables": [{"name": "mart", **table}]}, *config()["pipelines"]]}
+
+
+def test_a_sql_model_comes_after_the_tables_that_it_names():
+    sql = "SELECT * FROM {clean} JOIN {prices} USING (id) WHERE code RLIKE '[A-Z]{{2}}'"
+    spec = parse_spec({**with_gold(sql=sql, readers="analysts"), "sources": {"prices": {"path": "/prices"}}})
+    assert list(spec.tables) == ["raw", "clean", "mart"]
+    assert spec.tables["mart"].inputs == ["clean", "prices"]
+    assert spec.tables["mart"].properties == {"quality": "gold", "readers": '["analysts"]'}
+
+
 def test_defaults_and_dependency_order():
     spec = parse_spec(config())
     assert [table.full_name for table in spec.tables.values()] == ["bronze.raw", "silver.clean"]
@@ -63,6 +75,14 @@ def test_change_capture_settings(cdc, capture):
         (config(bronze={"file_format": "xls"}), "Unknown file format"),
         (config(bronze={"tags": {"retention": "a while"}}), "Expected a duration"),
         (config(bronze={"topic": {"subscribe": "things"}}), "either a source_path or a topic"),
+        (config(silver={"tests": {"sorted": "id"}}), "unknown settings"),
+        (config(silver={"tests": {"relationships": {"id": "raw"}}}), "points at table.column"),
+        (config(silver={"tests": {"relationships": {"id": "elsewhere.id"}}}), "Unknown source table"),
+        (with_gold(sql="SELECT * FROM clean"), "names no table"),
+        (with_gold(sql="SELECT * FROM {elsewhere}"), "Unknown source table"),
+        (with_gold(sql="SELECT * FROM {mart}"), "in a circle"),
+        (with_gold(sql="SELECT * FROM {clean}", incremental={"unique_key": "id"}), "lacks the settings"),
+        (with_gold(incremental={"unique_key": "id", "sequence_by": "at"}), "Only a table with sql"),
     ],
 )
 def test_broken_specs_are_refused(broken, complaint):
