@@ -68,7 +68,8 @@ def query_duration_model(
 
 def expectation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule result in the event log with its failure percentage, newest first."""
-    return runs.rule_audit(read_dataset(spark, data_dir, "flow_event_log")).orderBy(F.desc("event_time"))
+    # A sort reads its input twice, so the events are sorted before their details are parsed.
+    return runs.rule_audit(read_dataset(spark, data_dir, "flow_event_log").orderBy(F.desc("event_time"), "event_id"))
 
 
 def rule_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +84,4 @@ def run_sla_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def egress_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request by an outside recipient for shared data, newest first."""
-    return sharing_requests(read_dataset(spark, data_dir, "access_audit")).orderBy(F.desc("event_time"))
+    return sharing_requests(read_dataset(spark, data_dir, "access_audit")).orderBy(F.desc("event_time"), "audit_id")

@@ -15,6 +15,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.audit.event_log import EVENT_LOG_TABLE
+from cupel.audit.runs import run_outcomes
 from cupel.functions.columns import labelled
 from cupel.functions.times import parse_duration, utc_now
 from cupel.gold.tables import MODELS, STAR
@@ -27,6 +29,7 @@ from cupel.maintenance.iceberg import publish_iceberg_metadata
 from cupel.maintenance.layout import gold_layout
 from cupel.operators.expectations import RuleViolation
 from cupel.plans import shop
+from cupel.plans.live import update_live_tables
 from cupel.plans.models import run_declared_tests
 from cupel.plans.nightly import run_nightly
 from cupel.plans.run import describe_tables, run_spec
@@ -113,6 +116,17 @@ def _nightly(options: Namespace) -> int:
     return NOTHING_LANDED
 
 
+def _live(options: Namespace) -> None:
+    """Let the live totals, hourly counts and alerts catch up with bronze and the event log."""
+    update_live_tables(_warehouse(options))
+
+
+def _runs(options: Namespace) -> None:
+    """List the runs on a warehouse, newest first, with duration, final state and rows written."""
+    events = _warehouse(options).table(EVENT_LOG_TABLE).read()
+    _emit(run_outcomes(events).orderBy("started_at", ascending=False), options)
+
+
 def _test(options: Namespace) -> int:
     """Run the data tests that a spec declares, by default those of the star schema."""
     tables = (load_spec(options.spec) if options.spec else STAR).tables.values()
@@ -186,6 +200,8 @@ _COMMANDS = {
     "check": (_check, "--spec"),
     "run": (_run, "--landing", "--warehouse", "--spec", "--output"),
     "nightly": (_nightly, "--landing", "--warehouse", "--products", "--spec", "--lookback"),
+    "live": (_live, "--warehouse"),
+    "runs": (_runs, "--warehouse", "--output"),
     "test": (_test, "--warehouse", "--spec", "--output"),
     "layout": (_layout, "--warehouse", "--output"),
     "maintain": (_maintain, "--warehouse", "--retain", "--output"),

@@ -22,7 +22,7 @@ from cupel.plans import shop
 from cupel.plans.models import run_declared_tests, update_models
 from cupel.plans.run import import_rows
 from cupel.plans.spec import packaged_spec
-from cupel.session import concurrently
+from cupel.session import concurrently, materialize
 from cupel.sources.datasets import dataset_path, read_dataset
 from cupel.sources.external import ExternalSource
 from cupel.storage.table import Table
@@ -155,7 +155,7 @@ def orders_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = shop.current_orders(read_dataset(spark, data_dir, "raw_orders"), up_to="customer_id")
     versions = shop.customer_changes(read_dataset(spark, data_dir, "raw_customers"))
     return as_of_join(
-        orders.withColumnRenamed("updated_at", "order_date"),
+        materialize(orders.withColumnRenamed("updated_at", "order_date"), "current-orders"),
         versions.withColumnRenamed("updated_at", "customer_start_at"),
         keys=["customer_id"],
         at="order_date",

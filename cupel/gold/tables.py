@@ -31,11 +31,14 @@ class Model:
         return warehouse.table(STAR.tables[self.name].full_name)
 
     def define(self, warehouse: Warehouse, schema: StructType) -> Table:
-        """Create the model's table if it is missing."""
+        """Create the model's table if it is missing, and give it the declared settings that it has no others for."""
         table, declared = self.table(warehouse), STAR.tables[self.name]
-        if table.exists():
-            return table
-        return table.define(schema, cluster_by=declared.cluster_by, properties=declared.properties)
+        stored = table.version()
+        return table.define(
+            stored.schema if stored.paths else schema,
+            cluster_by=stored.cluster_by or declared.cluster_by,
+            properties={**declared.properties, **stored.properties},
+        )
 
     def refresh(self, warehouse: Warehouse, rows: DataFrame) -> Table:
         """Replace the whole table. Readers see the previous rows until the new ones are complete."""

@@ -18,8 +18,8 @@ CLASS = "classification"
 READERS = "readers"
 # ``mask.<column>`` names the mask that is bound to a column.
 MASK_PREFIX = "mask."
-# ``row_filter.<group>`` is the SQL condition for the rows that a group may see.
-ROW_FILTER_PREFIX = "row_filter."
+# The SQL condition for the rows that each group may see, as one JSON object, so that a new policy revokes the old.
+ROW_FILTERS = "row_filters"
 
 # The masks that the pii tag switches on, by column name. Raw input may hold anything, so all of it is hidden.
 DEFAULT_MASKS = {
@@ -35,6 +35,11 @@ def retention_of(properties: Mapping[str, str]) -> timedelta | None:
     return None if retention.lower() == "forever" else parse_duration(retention)
 
 
+def watermark_of(properties: Mapping[str, str]) -> timedelta:
+    """How far behind the newest change a change may arrive and still count in event-time jobs."""
+    return parse_duration(properties.get(WATERMARK, "0s"))
+
+
 def may_read(properties: Mapping[str, str], groups: Collection[str]) -> bool:
     """Whether a reader in ``groups`` has been granted the table."""
     return READERS not in properties or not set(groups).isdisjoint(json.loads(properties[READERS]))
@@ -43,13 +48,10 @@ def may_read(properties: Mapping[str, str], groups: Collection[str]) -> bool:
 def masks_of(properties: Mapping[str, str], columns: Collection[str]) -> dict[str, str]:
     """The mask of each protected column: those bound by name, and the defaults if the table is tagged as personal."""
     defaults = {column: DEFAULT_MASKS[column.lower()] for column in columns if column.lower() in DEFAULT_MASKS}
-    return {**(defaults if properties.get(PII) == "true" else {}), **_under(MASK_PREFIX, properties)}
+    bound = {key.removeprefix(MASK_PREFIX): mask for key, mask in properties.items() if key.startswith(MASK_PREFIX)}
+    return {**defaults, **bound} if properties.get(PII) == "true" else bound
 
 
 def row_policy_of(properties: Mapping[str, str]) -> dict[str, str] | None:
     """The condition of each group that may see rows; none if the table shows all rows to everyone."""
-    return _under(ROW_FILTER_PREFIX, properties) or None
-
-
-def _under(prefix: str, properties: Mapping[str, str]) -> dict[str, str]:
-    return {key.removeprefix(prefix): value for key, value in properties.items() if key.startswith(prefix)}
+    return json.loads(properties[ROW_FILTERS]) if ROW_FILTERS in properties else None

@@ -40,7 +40,7 @@ class ChangeCapture:
         They must include the row of each changed key, or in a history all its versions that had not ended by its
         earliest change. Any other stored rows pass through as they are, so they need not be sorted out by a join.
         """
-        known = stored.unionByName(changes, allowMissingColumns=True)
+        known = stored.unionByName(changes.drop(*self.except_columns), allowMissingColumns=True)
         if not self.keep_history:
             return self.apply(known)
         # A stored version's successor may not be among the rows, so its stored end holds unless a change comes sooner.

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from cupel.functions.columns import all_present, column, quoted
 from cupel.functions.times import MICROS_PER_SECOND, epoch_micros
+from cupel.operators.joins import lookup
 from cupel.operators.skew import find_hot_keys
 
 _MICROS_PER_SLICE = 60 * MICROS_PER_SECOND
@@ -50,7 +51,7 @@ class Timeline:
         return self._with_running(rows, name, value, F.max, F.greatest)
 
     def with_running_count(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of the key's rows at or before each row. Keys must not be null."""
+        """Number each key's rows from 1. Keys must not be null, and ``order_by`` is unique within a key."""
         return self._with_running(rows, name, F.lit(1), F.sum, lambda own, before: own + F.zeroifnull(before))
 
     def _window(self, *within: str) -> WindowSpec:
@@ -74,6 +75,12 @@ class SlicedTimeline(Timeline):
     cuts. Both groups stay small: a minute of one key's changes, and two rows for each minute in which it changed.
     """
 
+    def with_running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """No slice can part the rows at one position, so they are reduced to one and get the result by a join."""
+        place = [*self.keys, self.order_by]
+        places = rows.groupBy(*map(quoted, place)).agg(F.max(value).alias("_own"))
+        return lookup(rows, super().with_running_max(places, name, F.col("_own")).drop("_own"), place)
+
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Label the ``_slice`` of each row. Rows with the same label are adjacent in the order."""
         position = column(self.order_by)
@@ -148,24 +155,21 @@ def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: st
     """Give each row the other columns of its key's latest version whose ``since`` is at or before the row's ``at``.
 
     Rows without such a version get nulls. Both sides are merged into one timeline per key along which the latest
-    version is carried forward, so the work grows with rows plus versions and not with their product.
+    version is carried forward, so the work grows with rows plus versions and not with their product. Both
+    sides are read more than once.
     """
     key_columns = [quoted(key) for key in keys]
     carried = [since, *(name for name in versions.columns if name not in (*keys, since))]
     own = [name for name in rows.columns if name not in keys]
     questions = rows.select(*key_columns, column(at).alias("_at"), F.struct(*map(quoted, own)).alias("_row"))
-    answers = (
-        versions.where(all_present([*keys, since]))
-        .groupBy(*key_columns, column(since).alias("_at"))
-        .agg(F.max(F.struct(*map(quoted, carried))).alias("_version"))
+    answers = versions.where(all_present([*keys, since])).select(
+        *key_columns, column(since).alias("_at"), F.struct(*map(quoted, carried)).alias("_version")
     )
-    merged = questions.unionByName(answers, allowMissingColumns=True)
-    return (
-        SlicedTimeline(keys, "_at")
-        .with_running_max(merged, "_match", F.col("_version"))
-        .where(F.col("_row").isNotNull())
-        .select(
-            *(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns),
-            *(f"_match.{quoted(name)}" for name in carried),
-        )
+
+    def carry_forward(merged: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_running_max(merged, "_match", F.col("_version")).where(F.col("_row").isNotNull())
+
+    return along_timelines(questions.unionByName(answers, allowMissingColumns=True), keys, "_at", carry_forward).select(
+        *(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns),
+        *(f"_match.{quoted(name)}" for name in carried),
     )

@@ -14,6 +14,7 @@ MIN_HOT_ROWS = 1000
 
 _BUCKETS_PER_PARTITION = 32
 _MAX_BUCKET_BITS = 16
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -23,7 +24,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     65,536 counts and no more are collected, however many keys there are. The few ordinary keys that share a bucket
     with a hot one count as hot too.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = rows.sparkSession.conf
+    partitions = int(conf.get(_INITIAL_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions"))
     bits = min((partitions * _BUCKETS_PER_PARTITION).bit_length(), _MAX_BUCKET_BITS)
     bucket = F.shiftrightunsigned(F.xxhash64(*map(column, keys)), 64 - bits)
     counts = dict(rows.groupBy(bucket).count().collect())

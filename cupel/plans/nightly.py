@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark.sql.types import StructType
+
 from cupel.audit.event_log import logged_run
 from cupel.audit.runs import rule_audit
 from cupel.gold import tables as gold
@@ -61,6 +63,9 @@ def _star_tables(spec: Spec) -> list[TableSpec]:
 
 
 def _update_star(spec: Spec, warehouse: Warehouse, products: ExternalSource, lookback: timedelta | None) -> None:
+    """Build the star schema. A spec's grants and masks hold before the first row, its clustering from the next run."""
+    for declared in _star_tables(spec):
+        warehouse.table(declared.full_name).define(StructType(), properties=declared.properties)
     customers = warehouse.table(shop.CLEAN_CUSTOMERS.full_name).read()
     orders = open_versions(warehouse.table(shop.CLEAN_ORDERS.full_name).read())
     gold.refresh_dimensions(warehouse, customers, products.read(warehouse.spark))
@@ -69,5 +74,4 @@ def _update_star(spec: Spec, warehouse: Warehouse, products: ExternalSource, loo
     else:
         load_increment(warehouse, orders, lookback)
     for declared in _star_tables(spec):
-        table = warehouse.table(declared.full_name)
-        table.define(table.version().schema, cluster_by=declared.cluster_by, properties=declared.properties)
+        warehouse.table(declared.full_name).define(StructType(), cluster_by=declared.cluster_by)

@@ -265,8 +265,8 @@ def _properties(layer: str, settings: dict[str, Any]) -> dict[str, str]:
         properties[tags.READERS] = json.dumps(sorted(_names(settings["readers"])))
     for column, mask in settings.get("masks", {}).items():
         properties[tags.MASK_PREFIX + column] = _choice(mask, MASKS, "mask")
-    for group, condition in settings.get("row_filters", {}).items():
-        properties[tags.ROW_FILTER_PREFIX + group] = str(condition)
+    if "row_filters" in settings:
+        properties[tags.ROW_FILTERS] = json.dumps({group: str(rows) for group, rows in settings["row_filters"].items()})
     return properties
 
 

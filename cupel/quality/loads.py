@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import all_present, quoted
+from cupel.functions.columns import all_present, checksum, quoted
 from cupel.functions.times import MICROS_PER_HOUR, day_of, micros_between, seconds_between, span
 from cupel.operators.expectations import Action, breaks_any
 from cupel.operators.flow import Flow
@@ -33,6 +33,24 @@ def file_ledger(bronze: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(lines: DataFrame) -> DataFrame:
+    """The archived files, given as one row per line, whose content had landed before under the ``original_name``.
+
+    A load recognises files by path, so it takes such a copy in again. Each file is reduced to a 64-bit checksum of its
+    numbered lines, and copies are matched with the first of their kind and not with each other.
+    """
+    content = ["line_count", "_checksum"]
+    files = lines.groupBy("file_name", "landed_at").agg(
+        F.count("*").alias("line_count"), checksum(lines.select("line_no", "line_text").schema).alias("_checksum")
+    )
+    originals = files.groupBy(content).agg(F.min(F.struct("landed_at", "file_name")).alias("_first"))
+    return (
+        lookup(files, originals, content)
+        .select("file_name", "landed_at", "line_count", F.col("_first.file_name").alias("original_name"))
+        .where(~F.col("file_name").eqNullSafe(F.col("original_name")))
+    )
+
+
 def row_accounting(bronze: DataFrame, flow: Flow) -> DataFrame:
     """Per load, what a flow with change capture makes of its rows. The four outcomes add up to ``row_count``.
 

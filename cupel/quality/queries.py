@@ -11,9 +11,10 @@ from cupel.audit.event_log import EventLog
 from cupel.functions.columns import labelled
 from cupel.functions.times import month_of
 from cupel.operators.data_tests import null_counts, orphaned_values, repeated_values
-from cupel.operators.expectations import rule_counts
+from cupel.operators.expectations import Action, rule_counts
 from cupel.plans import shop
 from cupel.quality import drift, gates, loads, profiling
+from cupel.quality.impact import impact_of_dropping
 from cupel.quality.reconciliation import ledger_disagreements
 from cupel.session import materialize
 from cupel.sources.datasets import dataset_path, read_dataset
@@ -53,6 +54,13 @@ def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_back.read()
 
 
+def warn_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that would vanish or fall back to an older state if a rule that only warns were made to drop."""
+    orders, flow = read_dataset(spark, data_dir, "raw_orders"), shop.ORDER_FLOW
+    warnings = [rule for rule in flow.rules if rule.action == Action.WARN]
+    return labelled("rule_name", {rule.name: impact_of_dropping(orders, flow, rule) for rule in warnings})
+
+
 def repeated_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value that breaks the uniqueness of a source's key, and whether its rows are mere copies."""
 
@@ -112,6 +120,13 @@ def file_provenance_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_bronze_table(spark, data_dir, loads.file_ledger)
 
 
+def resent_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing files that repeat an earlier file under a new name, and so would be loaded twice."""
+    feeds = {"orders": "order_file_lines", "customers": "customer_file_lines"}
+    resent = {feed: loads.resent_files(read_dataset(spark, data_dir, name)) for feed, name in feeds.items()}
+    return labelled("feed", resent)
+
+
 def bronze_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every bronze order row of each load: rejected, dropped, a new version, or redundant."""
     return loads.row_accounting(read_dataset(spark, data_dir, "raw_orders"), shop.ORDER_FLOW)

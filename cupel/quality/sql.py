@@ -1,6 +1,6 @@
 """The quality checks and load reports in DuckDB SQL, for the tests to compare with."""
 
-from cupel.plans.sql import current_customers, current_orders, json_object, seconds
+from cupel.plans.sql import current_customers, current_orders, json_object, seconds, valid_orders
 
 _BRONZE = """(
     SELECT 'raw_orders' AS table_name, file_path, ingestion_ts, updated_at FROM raw_orders
@@ -58,6 +58,16 @@ QUARANTINE_ORDERS = """
     FROM raw_orders WHERE order_id IS NULL OR (amount > 0) IS NOT TRUE
 """
 
+WARN_RULE_IMPACT = f"""
+    WITH today AS (SELECT order_id, max(updated_at) AS latest_at FROM {valid_orders()} GROUP BY ALL),
+         stricter AS (
+             SELECT order_id, max(updated_at) AS surviving_at FROM {valid_orders()}
+             WHERE regexp_full_match(country_code, '[A-Z][A-Z]') GROUP BY ALL
+         )
+    SELECT 'valid_country' AS rule_name, *, if(surviving_at IS NULL, 'vanishes', 'falls_back') AS effect
+    FROM today LEFT JOIN stricter USING (order_id) WHERE surviving_at IS DISTINCT FROM latest_at
+"""
+
 REPEATED_SOURCE_KEYS = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{key}' AS column_name, CAST({key} AS VARCHAR) AS key_value,
@@ -135,6 +145,17 @@ FILE_PROVENANCE_LEDGER = f"""
     FROM {_BRONZE} GROUP BY ALL
 """
 
+RESENT_LANDING_FILES = """
+    WITH files AS (
+        SELECT feed, file_name, landed_at, list(line_text ORDER BY line_no) AS content
+        FROM (SELECT 'orders' AS feed, * FROM order_file_lines UNION ALL SELECT 'customers', * FROM customer_file_lines)
+        GROUP BY ALL
+    )
+    SELECT feed, file_name, landed_at, len(content) AS line_count,
+           first(file_name) OVER (PARTITION BY feed, content ORDER BY landed_at, file_name) AS original_name
+    FROM files QUALIFY file_name <> original_name
+"""
+
 BRONZE_ROW_ACCOUNTING = """
     WITH fates AS (
         SELECT ingestion_ts,

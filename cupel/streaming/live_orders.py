@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,11 @@ from cupel.storage.table import Batch, Table
 from cupel.streaming.runner import drain
 from cupel.streaming.silver import merge_changes
 from cupel.streaming.totals import maintain_totals
+from cupel.streaming.watermarks import append_closed_windows, append_unanswered_waits
 
 UNUSABLE = "unusable"
+# How long an order may stay pending without any further change.
+PATIENCE = timedelta(hours=72)
 
 _LATEST_PER_ORDER = ChangeCapture(keys=("order_id",), sequence_by="updated_at")
 _ENRICHED = ["partition_no", "message_offset", "order_id", "customer_id", "product_id", "amount", "updated_at"]
@@ -84,6 +88,32 @@ def maintain_revenue(raw_orders: DataFrame, totals: Table) -> None:
     )
 
 
+def count_hourly_changes(raw_orders: DataFrame, counts: Table, delay: timedelta) -> None:
+    """Append the changes and their amounts per hour and status, once a watermark of ``delay`` has closed the hour."""
+    append_closed_windows(
+        raw_orders,
+        counts,
+        event_time="updated_at",
+        delay=delay,
+        length=timedelta(hours=1),
+        by=["order_status"],
+        measures=[F.count("*").alias("change_count"), F.sum("amount").alias("total_amount")],
+    )
+
+
+def flag_stalled_orders(raw_orders: DataFrame, alerts: Table, delay: timedelta, patience: timedelta = PATIENCE) -> None:
+    """Append an alert for each pending order that saw no further change within ``patience``."""
+    append_unanswered_waits(
+        shop.order_changes(raw_orders),
+        alerts,
+        key="order_id",
+        event_time="updated_at",
+        starts_wait=F.col("order_status") == "PENDING",
+        patience=patience,
+        delay=delay,
+    )
+
+
 def _drain_valid_changes(
     changes: DataFrame, target: Table, store: Callable[[DataFrame, Batch], None], kept_if_unusable: list[str]
 ) -> None:

@@ -45,15 +45,7 @@ def silver_orders_checked(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order changes and their amounts per hour and status, for the hours that the watermark has closed."""
     target = Warehouse.scratch(spark).table("silver.hourly_order_changes")
-    watermarks.append_closed_windows(
-        stream_dataset(spark, data_dir, "raw_orders"),
-        target,
-        event_time="updated_at",
-        delay=shop.RAW_ORDERS.watermark,
-        length=timedelta(hours=1),
-        by=["order_status"],
-        measures=[F.count("*").alias("change_count"), F.sum("amount").alias("total_amount")],
-    )
+    live_orders.count_hourly_changes(stream_dataset(spark, data_dir, "raw_orders"), target, shop.RAW_ORDERS.watermark)
     return target.read()
 
 
@@ -70,18 +62,11 @@ def watermark_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
-def stream_stalled_orders(spark: SparkSession, data_dir: str, patience: timedelta = timedelta(hours=72)) -> DataFrame:
+def stream_stalled_orders(spark: SparkSession, data_dir: str, patience: timedelta = live_orders.PATIENCE) -> DataFrame:
     """An alert for each pending order that saw no further change in time."""
     alerts = Warehouse.scratch(spark).table("silver.stalled_orders")
-    watermarks.append_unanswered_waits(
-        shop.order_changes(stream_dataset(spark, data_dir, "raw_orders")),
-        alerts,
-        key="order_id",
-        event_time="updated_at",
-        starts_wait=F.col("order_status") == "PENDING",
-        patience=patience,
-        delay=shop.RAW_ORDERS.watermark,
-    )
+    orders = stream_dataset(spark, data_dir, "raw_orders")
+    live_orders.flag_stalled_orders(orders, alerts, shop.RAW_ORDERS.watermark, patience)
     return alerts.read()
 
 

@@ -19,7 +19,7 @@ from tests.support import export
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a time zone with daylight saving, on which no result may depend."""
+    """A session in a time zone with daylight saving, on which no result may depend. Tasks get a second try."""
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -28,7 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -16,7 +16,7 @@ from decimal import Decimal
 _BOUNDARIES = [datetime(2025, 10, 1), datetime(2026, 1, 1), datetime(2026, 1, 15), datetime(2026, 2, 1)]
 _STEPS = [timedelta(microseconds=-1), timedelta(0), timedelta(minutes=10), timedelta(hours=72), timedelta(days=16)]
 _TIMES = [None, *(boundary + step for boundary in _BOUNDARIES for step in _STEPS)]
-_LOADS = [datetime(2025, 3, 31, 23, 59), datetime(2025, 4, 1), *_BOUNDARIES, datetime(2026, 2, 15), datetime(2026, 3, 1)]
+_LOADS = [datetime(2025, 3, 31, 23), datetime(2025, 4, 1), *_BOUNDARIES, datetime(2026, 2, 15), datetime(2026, 3, 1)]
 
 _CUSTOMER_IDS = [None, "", "c1", "C1 ", *["guest"] * 12, *(f"C{number}" for number in range(30))]
 _ORDER_IDS = [None, "", "o1", "Ö\U0001f600", "Ö\uffff", *["hot"] * 40, *(f"O{number}" for number in range(90))]
@@ -103,6 +103,9 @@ def _bronze(draw: _Draw, count: int, choices: dict) -> list[dict]:
 
 
 def _files(contents: list[list[str]], suffix: str) -> list[dict]:
+    """The last but one file is sent twice more: once as it was, and once with two lines swapped."""
+    first, second, third, *rest = contents[-2]
+    contents = [*contents, contents[-2], [first, third, second, *rest]]
     landings = _every(timedelta(days=1), datetime(2026, 3, 10), len(contents))
     return [
         {"file_name": f"_día {landed_at.day}%.{suffix}", "line_no": number, "landed_at": landed_at, "line_text": line}

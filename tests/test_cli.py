@@ -29,6 +29,11 @@ def test_a_night_of_commands(spark, run, tmp_path, warehouse):
     run("generate", *landing, "--orders", 500, "--customers", 20_000)
     run(*nightly)
     assert "silver.clean_orders" in run("run", *landing, *tables)
+    run("live", *tables)
+    live_orders = sum(row["order_count"] for row in warehouse.table("gold.live_revenue").read().collect())
+    assert live_orders == warehouse.table("gold.fct_orders").read().count()
+    assert not warehouse.table("silver.hourly_order_changes").read().isEmpty()
+    assert run("runs", *tables).count("COMPLETED") == 2
     assert "relationships" in run("test", *tables, exit_code=cli.TESTS_FAILED)
     assert "needs_rewrite" in run("layout", *tables)
     assert "files_after" in run("maintain", *tables)

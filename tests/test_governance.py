@@ -1,6 +1,7 @@
 """Masks, row filters, shares and retention. The salt, addresses and phone numbers are made up for the tests."""
 
 import hashlib
+import json
 from datetime import timedelta
 
 import pytest
@@ -62,7 +63,7 @@ def test_the_salt_is_required_and_never_printed():
 def test_a_reader_sees_each_row_that_any_of_their_groups_may(people, groups, ids):
     policy = {"low": "id < 2", "all": "true"}
     assert_rows(read_as(people, groups, MASKING, policy).select("id"), zip(ids))
-    people.set_properties({f"row_filter.{group}": condition for group, condition in policy.items()})
+    people.set_properties({"row_filters": json.dumps(policy)})
     assert_rows(read_as(people, groups, MASKING).select("id"), zip(ids))
 
 

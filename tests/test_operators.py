@@ -5,6 +5,7 @@ import statistics
 from collections import defaultdict
 
 import pytest
+from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
 from cupel.operators import changes, data_tests, expectations, graph, medians, ordered, skew
@@ -46,6 +47,10 @@ def with_ends(versions):
     return zip(versions, [*(row[1] for row in versions[1:]), None])
 
 
+def history_of(rows):
+    return [(*row, row[1], end) for versions in versions_by_key(rows).values() for row, end in with_ends(versions)]
+
+
 def test_only_keys_with_a_large_share_are_hot(spark):
     even = spark.range(30_000).selectExpr("id DIV 3 AS key")
     assert skew.find_hot_keys(even, ["key"]) is None
@@ -64,11 +69,29 @@ def test_latest_rows(spark):
 def test_version_history(spark, either_route):
     rows, capture = random_changes(2), changes.ChangeCapture(("key",), "at", keep_history=True)
     feed = frame(spark, rows, CHANGES)
-    expected = [(*row, row[1], end) for versions in versions_by_key(rows).values() for row, end in with_ends(versions)]
-    assert_rows(capture.apply(feed), expected)
+    assert_rows(capture.apply(feed), history_of(rows))
     assert capture.schema(feed.schema).simpleString() == capture.apply(feed).schema.simpleString()
 
 
+SMALL_FEEDS = strategies.lists(
+    strategies.tuples(
+        strategies.sampled_from("ab"),
+        strategies.integers(0, 4).map(minute),
+        strategies.none() | strategies.text(max_size=1),
+        strategies.none(),
+    ),
+    max_size=12,
+)
+
+
+@settings(max_examples=10, deadline=None, derandomize=True)
+@given(first=SMALL_FEEDS, second=SMALL_FEEDS)
+def test_any_two_batches_merge_to_the_history_of_both(spark, first, second):
+    capture = changes.ChangeCapture(("key",), "at", keep_history=True)
+    stored = frame(spark, history_of(first), f"{CHANGES}, start_at timestamp_ntz, end_at timestamp_ntz")
+    assert_rows(capture.merge(stored, frame(spark, second, CHANGES)), history_of(first + second))
+
+
 def test_a_merge_keeps_the_ends_of_versions_whose_successors_it_does_not_see(spark, either_route):
     capture = changes.ChangeCapture(("key",), "at", keep_history=True)
     stored = [("a", 1, "x", 1, 2), ("a", 5, "x", 5, 9), ("a", 9, "x", 9, None), ("b", 1, "x", 1, 4)]
@@ -116,7 +139,7 @@ def test_row_changes(spark):
     assert_rows(changes.row_changes(old, new, ["key"]), expected)
 
 
-def test_as_of_join(spark):
+def test_as_of_join(spark, either_route):
     versions = random_changes(4)
     questions = [row[:2] for row in random_changes(5)] + [(None, minute(9)), ("unknown", minute(9))]
     known = versions_by_key(versions)

@@ -9,6 +9,7 @@ from cupel.audit import queries as audit
 from cupel.gold import queries as gold
 from cupel.gold.models import with_customer_email
 from cupel.operators import changes
+from cupel.operators.ordered import as_of_join
 from cupel.sources.datasets import read_dataset
 from cupel.sources.formats import CsvLines
 from cupel.storage import merge
@@ -80,6 +81,15 @@ def test_the_history_of_a_hot_key_is_spread_over_many_tasks(spark):
         assert largest_share_of_a_task(history.where("end_at IS NOT NULL")) < 0.08
 
 
+def test_an_as_of_join_splits_a_hot_key_whose_rows_share_one_instant(spark):
+    versions = feed(spark, hot_share=0.01).toDF("customer_id", "since", "name")
+    one_instant = F.expr("if(customer_id = 'hot', TIMESTAMP_NTZ '2026-01-01 04:00:00', updated_at)")
+    rows = feed(spark, hot_share=1 / 3).withColumn("updated_at", one_instant)
+    with settings(spark, AS_IF_LARGE):
+        joined = as_of_join(rows, versions, ["customer_id"], "updated_at", "since")
+        assert largest_share_of_a_task(joined.where("NOT name <=> reverse(note)")) < 0.1
+
+
 def test_a_lookup_splits_a_hot_key_even_if_its_table_was_just_aggregated(spark):
     with settings(spark, AS_IF_LARGE):
         customers = feed(spark, hot_share=0.01).groupBy("customer_id").agg(F.max("note").alias("email_address"))

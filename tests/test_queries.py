@@ -5,7 +5,7 @@ from importlib import import_module
 import pytest
 
 from cupel.cli import named_queries
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, run_sql, settings
 
 QUERIES = named_queries()
 # SQL can't state these results. The tests of estimates and of maintenance judge them by other means.
@@ -38,5 +38,12 @@ def test_a_query_without_sql_takes_odd_and_empty_datasets(spark, odd_data_dir, e
     assert len(odd.collect()) >= max(len(empty.collect()), 1)
 
 
+@pytest.mark.parametrize("name", ["expectation_audit", "egress_audit"])
+def test_an_audit_lists_the_newest_events_first(spark, data_dir, name):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        times = [row["event_time"] for row in QUERIES[name](spark, data_dir).collect()]
+    assert times == sorted(times, reverse=True)
+
+
 def test_the_odd_datasets_give_every_query_something_to_return(odd_data_dir):
     assert [name for name in QUERIES if name not in WITHOUT_SQL and not run_sql(sql_of(name), odd_data_dir)] == []

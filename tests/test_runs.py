@@ -8,9 +8,12 @@ import pytest
 
 from cupel.audit.event_log import EVENT_LOG_TABLE
 from cupel.audit.runs import run_outcomes
+from cupel.governance.access import read_as
+from cupel.governance.masks import Masking
+from cupel.plans import shop
 from cupel.plans.nightly import RULE_AUDIT_TABLE, TEST_RESULTS_TABLE, run_nightly
 from cupel.plans.run import describe_tables, run_spec
-from cupel.plans.spec import SpecError, parse_spec
+from cupel.plans.spec import Spec, SpecError, parse_spec
 from cupel.sources.datasets import dataset_path
 from cupel.sources.external import ExternalSource
 from tests.support import assert_rows, export, minute, stopped_before_commit
@@ -70,6 +73,19 @@ def test_unknown_columns_are_refused_before_anything_is_loaded(spark, tmp_path,
     assert not warehouse.tables()
 
 
+def test_a_group_that_is_taken_out_of_the_row_filters_loses_its_rows(spark, tmp_path, warehouse):
+    land_json(tmp_path / "things", "1.json", {"id": 1})
+
+    def rows_of_former_staff(**row_filters):
+        table = {"name": "raw", "source_path": "things", "row_filters": row_filters}
+        spec = parse_spec({"pipelines": [{"layer": "bronze", "tables": [table]}]})
+        run_spec(spark, spec, str(tmp_path), warehouse.root)
+        return read_as(warehouse.table("bronze.raw"), ["former"], Masking(salt="made up")).count()
+
+    assert rows_of_former_staff(former=True, current=True) == 1
+    assert rows_of_former_staff(current=True) == 0
+
+
 def test_the_nightly_run_waits_for_order_files(tmp_path, warehouse):
     land_json(tmp_path / "orders", "_SUCCESS")
     assert not run_nightly(warehouse, str(tmp_path), ExternalSource.file("never read"))
@@ -112,3 +128,18 @@ def test_a_failed_night_is_resumed_and_the_next_one_adds_to_it(tmp_path, warehou
     assert_rows(failed_tests.select("test_name", "column_name"), [("relationships", "customer_id")])
     runs = run_outcomes(warehouse.table(EVENT_LOG_TABLE).read())
     assert_rows(runs.select("final_state", "output_rows"), [("COMPLETED", 2), ("COMPLETED", 2)])
+
+
+def test_a_spec_adds_grants_marts_and_tests_to_the_nightly_run(tmp_path, warehouse):
+    facts = {"name": "fct_orders", "readers": "finance", "clustering_keys": "order_id"}
+    mart = {"name": "takings", "sql": "SELECT sum(gross_amount) AS total FROM {fct_orders}"}
+    gold = parse_spec({"pipelines": [{"layer": "gold", "tables": [facts, {**mart, "tests": {"not_null": "total"}}]}]})
+    products = ExternalSource.file(dataset_path(export(tmp_path / "export"), "products"))
+    land_json(tmp_path / "orders", "1.json", {"order_id": "A", "amount": 2, "updated_at": minute(1)})
+
+    assert run_nightly(warehouse, str(tmp_path), products, Spec({**shop.SPEC.tables, **gold.tables}))
+    assert_rows(warehouse.table("gold.takings").read(), [(2.0,)])
+    assert warehouse.table(TEST_RESULTS_TABLE).read().where("passed").count() == 9
+    stored = warehouse.table("gold.fct_orders").version()
+    assert stored.cluster_by == ["order_id"]
+    assert stored.properties.items() >= {"readers": '["finance"]', "mask.customer_email": "email"}.items()

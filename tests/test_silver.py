@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from cupel.audit.event_log import FLOW_ABORTED, EventLog, rule_results
@@ -99,6 +100,19 @@ def test_rows_rejects_and_counts_are_stored_once_whatever_stops_the_job(feed, si
     assert_rows(counts, [("pk_not_null", 4, 0), ("positive_amount", 3, 1), ("valid_country", 2, 2)])
 
 
+def test_tasks_that_are_lost_midway_repeat_no_row_and_no_count(feed, silver, log):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("This stands for the loss of an executor")
+
+    feed.deliver(order("A", minute(1)), order("A", minute(2)), order("B", minute(1), amount=0.0), order(None, None))
+    refine(feed.stream().mapInArrow(lose_first_attempt, ORDER_SCHEMA), HISTORY, silver, log)
+    assert_rows(silver.read().select("start_at", "end_at"), [(minute(1), minute(2)), (minute(2), None)])
+    assert silver.side(REJECTS).read().count() == 1
+    assert_rows(rule_results(log.events()).select("passed_records", "failed_records"), [(3, 0), (2, 1), (3, 0)])
+
+
 def test_a_broken_fail_rule_commits_nothing_of_its_batch(feed, silver, log):
     feed.deliver(order("A", minute(1)))
     feed.deliver(order("B", minute(2)), order(None, minute(2), amount=-1.0))
