@@ -4,8 +4,8 @@ from cupel.plans.sql import json_object, seconds
 
 RULE_RESULTS = f"""(
     SELECT event_time, flow_name, json_extract_string(item, '$.name') AS rule_name,
-           CAST(json_extract_string(item, '$.passed_records') AS BIGINT) AS passed_records,
-           CAST(json_extract_string(item, '$.failed_records') AS BIGINT) AS failed_records
+           TRY_CAST(json_extract_string(item, '$.passed_records') AS BIGINT) AS passed_records,
+           TRY_CAST(json_extract_string(item, '$.failed_records') AS BIGINT) AS failed_records
     FROM (
         SELECT event_time, json_extract_string(doc, '$.flow_definition.flow_name') AS flow_name,
                unnest(json_extract(doc, '$.flow_progress.metrics.expectations[*]')) AS item

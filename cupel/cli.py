@@ -149,8 +149,8 @@ def _maintain(options: Namespace) -> None:
 
 def _retention(options: Namespace) -> None:
     """Take expired rows out of the tables that have a retention tag."""
-    now = utc_now()
-    reports = {name: enforce_retention(table, now) for name, table in tables_with_retention(_warehouse(options)).items()}
+    now, tables = utc_now(), tables_with_retention(_warehouse(options))
+    reports = {name: enforce_retention(table, now) for name, table in tables.items()}
     if reports:
         _emit(labelled("table_name", reports), options)
 

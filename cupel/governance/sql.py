@@ -23,7 +23,7 @@ MASK_PHONE = f"""
 """
 
 TAG_DRIVEN_MASKS = f"""
-    SELECT * REPLACE ({_hashed("email")} AS email, CASE WHEN rescued_data IS NOT NULL THEN 'REDACTED' END AS rescued_data)
+    SELECT * REPLACE ({_hashed("email")} AS email, if(rescued_data IS NULL, NULL, 'REDACTED') AS rescued_data)
     FROM raw_customers
 """
 

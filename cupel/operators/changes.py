@@ -22,17 +22,23 @@ END_AT = "end_at"
 
 @dataclass(frozen=True)
 class ChangeCapture:
-    """How a feed is merged: the latest row per key (SCD type 1), or with ``keep_history`` every version (type 2)."""
+    """How a feed is merged: the latest row per key (SCD type 1), or with ``keep_history`` every version (type 2).
+
+    ``validity`` names the two columns that a history adds for the start and end of each version.
+    """
 
     keys: tuple[str, ...]
     sequence_by: str
     keep_history: bool = False
     except_columns: tuple[str, ...] = ()
+    validity: tuple[str, str] = (START_AT, END_AT)
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """The table that a whole feed amounts to. Keys and sequence values must not be null."""
-        fold = version_history if self.keep_history else latest_rows
-        return fold(changes.drop(*self.except_columns), self.keys, self.sequence_by)
+        changes = changes.drop(*self.except_columns)
+        if self.keep_history:
+            return version_history(changes, self.keys, self.sequence_by, self.validity)
+        return latest_rows(changes, self.keys, self.sequence_by)
 
     def merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         """What some ``stored`` rows of the table become once further changes are applied.
@@ -44,13 +50,14 @@ class ChangeCapture:
         if not self.keep_history:
             return self.apply(known)
         # A stored version's successor may not be among the rows, so its stored end holds unless a change comes sooner.
-        history = self.apply(known.withColumn("_stored_end", F.col(END_AT)).drop(START_AT, END_AT))
-        return history.withColumn(END_AT, F.least(END_AT, "_stored_end")).drop("_stored_end")
+        start, end = self.validity
+        history = self.apply(known.withColumn("_stored_end", column(end)).drop(start, end))
+        return history.withColumn(end, F.least(column(end), "_stored_end")).drop("_stored_end")
 
     def schema(self, changes: StructType) -> StructType:
         """The columns that ``apply`` gives for a feed with these columns."""
         kept = [field for field in changes if field.name not in self.except_columns]
-        bounds = [START_AT, END_AT] if self.keep_history else []
+        bounds = self.validity if self.keep_history else ()
         return StructType([*kept, *(StructField(name, changes[self.sequence_by].dataType) for name in bounds)])
 
 
@@ -79,12 +86,15 @@ def greatest_rows(rows: DataFrame, keys: Sequence[str], first: Sequence[str] = (
     )
 
 
-def version_history(changes: DataFrame, keys: Sequence[str], sequence_by: str) -> DataFrame:
-    """One version per key and sequence value, valid from ``start_at`` until ``end_at``, which is null for the last."""
+def version_history(
+    changes: DataFrame, keys: Sequence[str], sequence_by: str, validity: tuple[str, str] = (START_AT, END_AT)
+) -> DataFrame:
+    """One version per key and sequence value, with the start and end of its ``validity``. The last has no end."""
+    start, end = validity
 
     def close_versions(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        versions = greatest_rows(rows, [*keys, sequence_by]).withColumn(START_AT, column(sequence_by))
-        return timeline.with_next(versions, {END_AT: column(sequence_by)})
+        versions = greatest_rows(rows, [*keys, sequence_by]).withColumn(start, column(sequence_by))
+        return timeline.with_next(versions, {end: column(sequence_by)})
 
     return along_timelines(changes, keys, sequence_by, close_versions)
 

@@ -9,22 +9,19 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import column
 from cupel.operators.joins import lookup
+from cupel.session import materialize
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], value: str, slice_width: int) -> DataFrame:
     """Per group, the ``count``, ``mean``, exact ``median`` and ``max`` of a whole number. Nothing may be null.
 
-    A histogram with bars of ``slice_width`` tells which bars hold the middle ranks; only their values are sorted.
+    A histogram with bars of ``slice_width`` tells which bars hold the middle ranks; only their values are shuffled and
+    sorted. The values are read twice, so they are written out first.
     """
-    tally = (
-        rows.groupBy(*keys, column(value).alias("_value"))
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_slice", F.call_function("div", F.col("_value"), F.lit(slice_width)))
-    )
-    bars = tally.groupBy(*keys, "_slice").agg(
-        F.sum("_rows").alias("_rows"),
-        F.sum(F.col("_value").cast("double") * F.col("_rows")).alias("_sum"),
-        F.max("_value").alias("_max"),
+    values = materialize(rows.select(*keys, column(value).alias("_value")), "values")
+    values = values.withColumn("_slice", F.call_function("div", F.col("_value"), F.lit(slice_width)))
+    bars = values.groupBy(*keys, "_slice").agg(
+        F.count("*").alias("_rows"), F.sum(F.col("_value").cast("double")).alias("_sum"), F.max("_value").alias("_max")
     )
     group = Window.partitionBy(*keys)
     middle_bars = bars.select(
@@ -39,7 +36,9 @@ def summarize(rows: DataFrame, keys: Sequence[str], value: str, slice_width: int
     middle_bars = middle_bars.withColumn("_ranks_below", F.col("_last_rank") - F.col("_rows"))
     within_bar = Window.partitionBy(*keys, "_slice").orderBy("_value")
     return (
-        lookup(tally, middle_bars.drop("_rows", "_last_rank"), [*keys, "_slice"], "inner")
+        lookup(values, materialize(middle_bars.drop("_rows", "_last_rank"), "bars"), [*keys, "_slice"], "inner")
+        .groupBy(*keys, "count", "mean", "max", "_slice", "_ranks_below", "_value")
+        .agg(F.count("*").alias("_rows"))
         .withColumn("_last_rank", F.col("_ranks_below") + F.sum("_rows").over(within_bar))
         .where(_holds_middle_rank())
         .groupBy(*keys, "count", "mean", "max")

@@ -14,7 +14,7 @@ from cupel.operators.changes import open_versions
 from cupel.plans import shop
 from cupel.plans.models import run_declared_tests, update_models
 from cupel.plans.run import check_columns, located, update_bronze, update_silver
-from cupel.plans.spec import Spec, SpecError, TableSpec
+from cupel.plans.spec import Spec
 from cupel.sources.external import ExternalSource
 from cupel.storage.warehouse import Warehouse
 
@@ -40,7 +40,6 @@ def run_nightly(
     """
     if not located(spec.tables[shop.RAW_ORDERS.name].source, landing_dir).has_files(warehouse.spark):
         return False
-    _check_gold_names(spec)
     check_columns(spec, warehouse)
     with logged_run(warehouse, "nightly") as log:
         update_bronze(spec, landing_dir, warehouse)
@@ -53,18 +52,10 @@ def run_nightly(
     return True
 
 
-def _check_gold_names(spec: Spec) -> None:
-    if unknown := [table.name for table in _star_tables(spec) if table.name not in gold.STAR.tables]:
-        raise SpecError(f"Gold tables {unknown} have no sql and are none of {', '.join(gold.STAR.tables)}")
-
-
-def _star_tables(spec: Spec) -> list[TableSpec]:
-    return [table for table in spec.in_layer("gold") if not table.model]
-
-
 def _update_star(spec: Spec, warehouse: Warehouse, products: ExternalSource, lookback: timedelta | None) -> None:
     """Build the star schema. A spec's grants and masks hold before the first row, its clustering from the next run."""
-    for declared in _star_tables(spec):
+    declared_star = [table for table in spec.in_layer("gold") if not table.model]
+    for declared in declared_star:
         warehouse.table(declared.full_name).define(StructType(), properties=declared.properties)
     customers = warehouse.table(shop.CLEAN_CUSTOMERS.full_name).read()
     orders = open_versions(warehouse.table(shop.CLEAN_ORDERS.full_name).read())
@@ -73,5 +64,5 @@ def _update_star(spec: Spec, warehouse: Warehouse, products: ExternalSource, loo
         gold.refresh_facts(warehouse, orders)
     else:
         load_increment(warehouse, orders, lookback)
-    for declared in _star_tables(spec):
+    for declared in declared_star:
         warehouse.table(declared.full_name).define(StructType(), cluster_by=declared.cluster_by)

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from cupel.audit.event_log import EventLog, logged_run
 from cupel.functions.columns import column, empty_frame, union_all
-from cupel.operators.changes import END_AT, START_AT, ChangeCapture
+from cupel.operators.changes import ChangeCapture
 from cupel.plans.models import update_models
 from cupel.plans.spec import Spec, SpecError, TableSpec
 from cupel.session import concurrently
@@ -168,6 +168,9 @@ def _checked_schema(spark: SparkSession, table: TableSpec, source: StructType) -
             table.require_columns("columns", flow.capture.except_columns, source)
             schema = flow.capture.schema(source)
             if len(set(schema.names)) < len(schema):
-                raise SpecError(f"Table {table.name}: A history needs the column names {START_AT} and {END_AT} itself")
+                raise SpecError(
+                    f"Table {table.name}: Its input already has one of the columns {flow.capture.validity}; "
+                    "choose other validity_columns, or add it to except_columns"
+                )
     table.require_columns("clustering keys", table.cluster_by, schema)
     return schema

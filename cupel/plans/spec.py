@@ -32,6 +32,8 @@ from cupel.sources.topic import TopicSource
 
 CONFIG_SUFFIXES = (".toml", ".json", ".yaml", ".yml")
 
+# The gold tables that need no SQL, because ``cupel.gold`` builds them.
+_STAR_TABLES = ("dim_customers", "dim_products", "fct_orders")
 _FILE_FORMATS = ("json", "csv", "parquet", "orc", "avro")
 _COMMON_SETTINGS = {"comment", "clustering_keys", "watermark", "tags", "masks", "row_filters", "readers", "tests"}
 _LAYER_SETTINGS = {
@@ -139,7 +141,7 @@ def parse_spec(config: Mapping[str, Any]) -> Spec:
             if table.name in tables or table.name in sources:
                 raise SpecError(f"Table {table.name} is declared twice")
             tables[table.name] = table
-    _check_references(tables, sources)
+    _check_inputs(tables, sources)
     return Spec({name: tables[name] for name in _dependency_order(tables)}, sources)
 
 
@@ -168,7 +170,7 @@ def _table(declared: Any, layer: str) -> TableSpec:
             source=_source(settings) if layer == "bronze" else None,
             upstream=settings.get("source_table"),
             flow=_flow(name, settings) if layer == "silver" else None,
-            model=_model(settings),
+            model=_model(name, settings) if layer == "gold" else None,
             tests=_tests(name, settings.get("tests", {})),
             cluster_by=_columns(settings.get("clustering_keys", ())),
             watermark=parse_duration(settings["watermark"]) if "watermark" in settings else None,
@@ -209,7 +211,7 @@ def _flow(name: str, settings: dict[str, Any]) -> Flow:
 
 
 def _capture(declared: Any) -> ChangeCapture | None:
-    known = {"enabled", "type", "key", "sequence_by", "except_columns"}
+    known = {"enabled", "type", "key", "sequence_by", "except_columns", "validity_columns"}
     cdc = _settings(declared, "Change capture", optional=known)
     keep_history = _choice(cdc.get("type", "SCD1"), ("SCD1", "SCD2"), "change type") == "SCD2"
     if not _flag(cdc.get("enabled", False), "enabled"):
@@ -219,13 +221,18 @@ def _capture(declared: Any) -> ChangeCapture | None:
     except_columns = _columns(cdc.get("except_columns", ()))
     if not keys or {*keys, sequence_by} & set(except_columns):
         raise SpecError("Change capture needs its key and sequence columns, and can't leave them out")
-    return ChangeCapture(keys, sequence_by, keep_history, except_columns)
+    validity = _columns(cdc.get("validity_columns", ChangeCapture.validity))
+    if len(validity) != 2:
+        raise SpecError("The validity_columns are a start and an end")
+    return ChangeCapture(keys, sequence_by, keep_history, except_columns, validity)
 
 
-def _model(settings: dict[str, Any]) -> SqlModel | None:
+def _model(name: str, settings: dict[str, Any]) -> SqlModel | None:
     if "sql" not in settings:
         if "incremental" in settings:
             raise SpecError("Only a table with sql can be declared incremental")
+        if name not in _STAR_TABLES:
+            raise SpecError(f"A gold table needs sql, unless it is one of {', '.join(_STAR_TABLES)}")
         return None
     model = SqlModel(settings["sql"], _increment(settings["incremental"]) if "incremental" in settings else None)
     if not model.inputs:
@@ -270,7 +277,7 @@ def _properties(layer: str, settings: dict[str, Any]) -> dict[str, str]:
     return properties
 
 
-def _check_references(tables: Mapping[str, TableSpec], sources: Mapping[str, ExternalSource]) -> None:
+def _check_inputs(tables: Mapping[str, TableSpec], sources: Mapping[str, ExternalSource]) -> None:
     for table in tables.values():
         parents = [test.to for test in table.tests if isinstance(test, Relationship)]
         stored_inputs = [name for name in table.inputs if not (table.model and name in sources)]

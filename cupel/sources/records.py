@@ -22,6 +22,8 @@ MAX_COLUMNS = 1000
 # The share of a field's values that must fit a type for it to be inferred. The others are rescued.
 MIN_FITTING_SHARE = 0.95
 
+# Fields of these names are rescued. A column called _metadata would hide the one in which Spark tells a row's file.
+_NO_COLUMN_NAMES = ("", "_metadata")
 # Numbers as JSON writes them. A plus sign or leading zero marks a code, such as a phone number, which stays text.
 _WHOLE_NUMBER = r"\A-?(?:0|[1-9]\d{0,17})\z"
 _FRACTIONAL_NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)\z"
@@ -74,8 +76,9 @@ def new_columns(
     names that differ only in case the most frequent gets the column. Unnamed CSV fields count only if ``positional``.
     """
     name = F.col("name")
-    unknown = F.map_filter("fields", lambda key, _: ~F.lower(key).isin([known.lower() for known in taken]))
-    fields = records.select("line", F.posexplode(unknown).alias("position", "name", "text")).where(name != "")
+    unknown = F.map_filter("fields", lambda key, _: ~key.isin(*taken))
+    fields = records.select("line", F.posexplode(unknown).alias("position", "name", "text"))
+    fields = fields.where(~F.lower(name).isin(*_NO_COLUMN_NAMES, *map(str.lower, taken)))
     if not positional:
         fields = fields.where(~name.rlike(POSITIONAL_NAME))
     fitting = [F.count_if(F.col("kind") == kind).alias(kind) for kind in _KINDS] if infer_types else []

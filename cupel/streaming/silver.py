@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.audit.event_log import EventLog
-from cupel.functions.columns import quoted
+from cupel.functions.columns import column, quoted
 from cupel.functions.times import TIME_TYPES
-from cupel.operators.changes import END_AT, ChangeCapture
+from cupel.operators.changes import ChangeCapture
 from cupel.operators.expectations import RuleViolation
 from cupel.operators.flow import Flow
 from cupel.session import concurrently
@@ -63,7 +63,8 @@ def merge_changes(target: Table, changes: DataFrame, capture: ChangeCapture, bat
     if target.has_taken(batch):
         return
     scope = changes.groupBy(*map(quoted, capture.keys)).agg(F.min(quoted(capture.sequence_by)).alias("_earliest"))
-    still_open = F.col(END_AT).isNull() | (F.col(END_AT) > F.col("_earliest"))
+    end = column(capture.validity[1])
+    still_open = end.isNull() | (end > F.col("_earliest"))
     paths = merge.paths_with(target, scope, capture.keys, still_open if capture.keep_history else None)
     target.rewrite(paths, capture.merge(target.read(paths), changes), batch)
 

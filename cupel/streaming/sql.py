@@ -45,7 +45,8 @@ STREAM_MULTI_SOURCE_MERGE = f"""
     SELECT * FROM {valid_orders("changes")}
     QUALIFY row_number() OVER (
         PARTITION BY order_id
-        ORDER BY {greatest_first("updated_at, customer_id, product_id, amount, country_code, order_status, source_name")}
+        ORDER BY updated_at DESC,
+                 {greatest_first("customer_id, product_id, amount, country_code, order_status, source_name")}
     ) = 1
 """
 

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from cupel.operators import skew
-from cupel.session import build_session
+from cupel.session import build_session, concurrently
 from cupel.storage import merge
 from cupel.storage.warehouse import Warehouse
 from tests.odd_rows import odd_datasets
@@ -58,10 +59,19 @@ def empty_data_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
     return export(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["data_dir", "odd_data_dir", "empty_data_dir"], ids=["sample", "odd", "empty"])
-def any_data_dir(request: pytest.FixtureRequest) -> str:
-    """Run a test on the small export, the odd one and the empty one."""
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def on_every_export(spark: SparkSession, data_dir: str, odd_data_dir: str, empty_data_dir: str) -> Callable:
+    """Run a check of (session, folder) on the small, the odd and the empty export, side by side in own sessions."""
+
+    def check_one(check: Callable[[SparkSession, str], None], folder: str) -> None:
+        try:
+            check(spark.newSession(), folder)
+        except Exception as error:
+            error.add_note(f"On the export in {folder}")
+            raise
+
+    folders = (data_dir, odd_data_dir, empty_data_dir)
+    return lambda check: concurrently(spark, *(partial(check_one, check, folder) for folder in folders))
 
 
 @pytest.fixture

@@ -178,7 +178,7 @@ def _usage(draw: _Draw) -> list[dict]:
 
 def _events(draw: _Draw) -> list[dict]:
     def details() -> str | None:
-        counts = {"passed_records": [None, 0, 89, 90, 900, 2**40], "failed_records": [None, 0, 10, 11, 2**33]}
+        counts = {"passed_records": [None, 0, 89, 90, 900, 2**40, "many"], "failed_records": [None, 0, 10, 11, 2**33]}
         results = [draw.row(name=[None, "keyed", "Keyed"], **counts) for _ in range(draw.randrange(4))]
         metrics = draw.row(num_output_rows=[None, 0, 2**35], expectations=[None, results, results, results])
         whole = {

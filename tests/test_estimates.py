@@ -35,7 +35,8 @@ def test_active_customers(spark, large_data_dir):
 
 
 def test_daily_sketches_answer_any_range_of_days(spark):
-    rows = [(name, minute(1440 * day)) for day, names in enumerate([["a", ""], ["a", "A", None], ["z"]]) for name in names]
+    names_per_day = [["a", ""], ["a", "A", None], ["z"]]
+    rows = [(name, minute(1440 * day)) for day, names in enumerate(names_per_day) for name in names]
     sketches = profiling.daily_sketches(frame(spark, rows, "name string, at timestamp_ntz"), "name", "at")
     assert profiling.distinct_between(sketches, minute(0).date(), minute(1440).date()) == 3
     assert profiling.distinct_between(sketches, date(2000, 1, 1), date(2000, 1, 2)) == 0
@@ -153,7 +154,8 @@ def test_refund_scores_ignore_what_happened_after_the_first_version(spark, tmp_p
         return {"order_id": key, "updated_at": at(day), "order_status": status, "amount": amount}
 
     past = [change(f"old {status}", "2025-01-01", status) for status in past_statuses]
-    new = [change("A", "2025-11-01", None), change("B", "2025-11-01", "x"), change("B", "2025-11-02", "REFUNDED", 1e300)]
+    refund = change("B", "2025-11-02", "REFUNDED", 1e300)
+    new = [change("A", "2025-11-01", None), change("B", "2025-11-01", "x"), refund]
     scored = gold.refund_risk_model(spark, export(tmp_path, raw_orders=past + new))
     kept, refunded = sorted(scored.collect())
     assert (kept["refunded"], refunded["refunded"]) == (False, True)

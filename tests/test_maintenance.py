@@ -120,7 +120,7 @@ def test_a_table_of_many_files_gets_several_manifests(spark, stored, monkeypatch
     monkeypatch.setattr(iceberg, "FILES_PER_MANIFEST", 2)
     table = stored((0, 0), (1, 2), (3, 5))
     (snapshot,) = json.loads(table.folder.read(publish_iceberg_metadata(table)))["snapshots"]
-    manifests = [avro_records(spark, entry["manifest_path"]) for entry in avro_records(spark, snapshot["manifest-list"])]
+    manifests = [avro_records(spark, item["manifest_path"]) for item in avro_records(spark, snapshot["manifest-list"])]
     assert [len(entries) for entries in manifests] == [2, 1]
     listed = {entry["data_file"]["file_path"] for entries in manifests for entry in entries}
     assert listed == {f"{table.data_path}/{file}" for file in table.files()}

@@ -148,7 +148,8 @@ def test_as_of_join(spark, either_route):
         return ([(None, None, None)] + [row[1:] for row in known[key] if row[1] <= at])[-1]
 
     history = frame(spark, [*versions, (None, minute(0), "blue", 1)], CHANGES).withColumnRenamed("at", "since")
-    joined = ordered.as_of_join(frame(spark, questions, "key string, at timestamp_ntz"), history, ["key"], "at", "since")
+    asked = frame(spark, questions, "key string, at timestamp_ntz")
+    joined = ordered.as_of_join(asked, history, ["key"], "at", "since")
     assert_rows(joined, [(*question, *answer(*question)) for question in questions])
 
 

@@ -27,8 +27,8 @@ def sql_of(name):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_a_query_equals_its_sql(spark, any_data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, any_data_dir), sql_of(name), any_data_dir)
+def test_a_query_equals_its_sql(on_every_export, name):
+    on_every_export(lambda spark, folder: assert_matches_sql(QUERIES[name](spark, folder), sql_of(name), folder))
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

@@ -73,6 +73,21 @@ def test_unknown_columns_are_refused_before_anything_is_loaded(spark, tmp_path,
     assert not warehouse.tables()
 
 
+def test_a_feed_with_its_own_start_at_needs_other_validity_columns(spark, tmp_path, warehouse, search_files):
+    def run(**settings):
+        capture = {"enabled": True, "type": "SCD2", "key": "id", "sequence_by": "at", **settings}
+        run_spec(spark, chained_spec(cdc=capture), str(tmp_path), warehouse.root)
+
+    land_json(tmp_path / "things", "1.json", {"id": 1, "size": 1, "at": 1, "start_at": "noon", "_metadata": {"v": 1}})
+    with pytest.raises(SpecError, match="validity_columns"):
+        run()
+    run(validity_columns=["__START_AT", "__END_AT"])
+    land_json(tmp_path / "things", "2.json", {"id": 1, "size": 1, "at": 2, "start_at": "dusk"})
+    run(validity_columns=["__START_AT", "__END_AT"])
+    history = warehouse.table("silver.latest").read().select("start_at", "__START_AT", "__END_AT")
+    assert_rows(history, [("noon", 1, 2), ("dusk", 2, None)])
+
+
 def test_a_group_that_is_taken_out_of_the_row_filters_loses_its_rows(spark, tmp_path, warehouse):
     land_json(tmp_path / "things", "1.json", {"id": 1})
 
@@ -104,7 +119,8 @@ def test_a_failed_night_is_resumed_and_the_next_one_adds_to_it(tmp_path, warehou
     def facts():
         return warehouse.table("gold.fct_orders").read().select("order_id", "gross_amount", "customer_email")
 
-    land_json(landing / "orders", "1.json", change("A", 1, minute(5)), change("B", -1, minute(5)), change(None, 1, None))
+    first_night = [change("A", 1, minute(5)), change("B", -1, minute(5)), change(None, 1, None)]
+    land_json(landing / "orders", "1.json", *first_night)
     (landing / "customers").mkdir()
     (landing / "customers" / "1.csv").write_text("email,customer_id,updated_at\na@shop.example,C1,2026-01-01T00:00:00")
     with stopped_before_commit(warehouse.table("gold.dim_products")):

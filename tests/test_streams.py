@@ -96,7 +96,13 @@ def test_unanswered_waits_raise_one_alert_each(orders, target):
     def alerts():
         waits = F.col("order_status") == "PENDING"
         watermarks.append_unanswered_waits(
-            orders.stream(), target, key="order_id", event_time="updated_at", starts_wait=waits, patience=HOUR, delay=DELAY
+            orders.stream(),
+            target,
+            key="order_id",
+            event_time="updated_at",
+            starts_wait=waits,
+            patience=HOUR,
+            delay=DELAY,
         )
         return target.read()
 
@@ -120,7 +126,8 @@ def test_totals_take_back_what_a_changed_order_contributed(orders, target, searc
 
     orders.deliver(order("A", minute(1), amount=1.005), order("B", minute(5), None, 2.0, None), order(None, minute(1)))
     assert_rows(totals(), [("US", "PENDING", 1, Decimal("1.01")), (None, None, 1, Decimal("2.00"))])
-    orders.deliver(*[order("A", minute(2), "SHIPPED", 3.0)] * 2, order("B", minute(4)), order("C", minute(1), "SHIPPED"))
+    shipped = order("A", minute(2), "SHIPPED", 3.0)
+    orders.deliver(shipped, shipped, order("B", minute(4)), order("C", minute(1), "SHIPPED"))
     with stopped_before_commit(target.side(LATEST_ROWS)):
         totals()
     assert_rows(totals(), [("US", "SHIPPED", 2, Decimal("13.00")), (None, None, 1, Decimal("2.00"))])
