@@ -19,6 +19,7 @@ from cupel.audit.event_log import EVENT_LOG_TABLE
 from cupel.audit.runs import run_outcomes
 from cupel.functions.columns import labelled
 from cupel.functions.times import parse_duration, utc_now
+from cupel.gold.incremental import repair_customer_emails
 from cupel.gold.tables import MODELS, STAR
 from cupel.governance.access import open_for_sql
 from cupel.governance.masks import Masking
@@ -116,6 +117,11 @@ def _nightly(options: Namespace) -> int:
     return NOTHING_LANDED
 
 
+def _repair(options: Namespace) -> None:
+    """Bring the customer emails of an incrementally loaded fact table up to date, and count the repairs."""
+    _emit(repair_customer_emails(_warehouse(options)).groupBy("reason").count(), options)
+
+
 def _live(options: Namespace) -> None:
     """Let the live totals, hourly counts and alerts catch up with bronze and the event log."""
     update_live_tables(_warehouse(options))
@@ -200,6 +206,7 @@ _COMMANDS = {
     "check": (_check, "--spec"),
     "run": (_run, "--landing", "--warehouse", "--spec", "--output"),
     "nightly": (_nightly, "--landing", "--warehouse", "--products", "--spec", "--lookback"),
+    "repair": (_repair, "--warehouse", "--output"),
     "live": (_live, "--warehouse"),
     "runs": (_runs, "--warehouse", "--output"),
     "test": (_test, "--warehouse", "--spec", "--output"),

@@ -55,3 +55,9 @@ def masks_of(properties: Mapping[str, str], columns: Collection[str]) -> dict[st
 def row_policy_of(properties: Mapping[str, str]) -> dict[str, str] | None:
     """The condition of each group that may see rows; none if the table shows all rows to everyone."""
     return json.loads(properties[ROW_FILTERS]) if ROW_FILTERS in properties else None
+
+
+def for_raw_lines(properties: Mapping[str, str]) -> dict[str, str]:
+    """The properties for lines that were meant for a table. No row filter can judge them, so any hides them all."""
+    inherited = {name: properties[name] for name in (PII, READERS, RETENTION, CLASS) if name in properties}
+    return {**inherited, ROW_FILTERS: "{}"} if ROW_FILTERS in properties else inherited

@@ -54,6 +54,10 @@ class ChangeCapture:
         history = self.apply(known.withColumn("_stored_end", column(end)).drop(start, end))
         return history.withColumn(end, F.least(column(end), "_stored_end")).drop("_stored_end")
 
+    def current(self, stored: DataFrame) -> DataFrame:
+        """Each key's current row in the stored table: in a history, the version that has no end."""
+        return stored.where(column(self.validity[1]).isNull()).drop(*self.validity) if self.keep_history else stored
+
     def schema(self, changes: StructType) -> StructType:
         """The columns that ``apply`` gives for a feed with these columns."""
         kept = [field for field in changes if field.name not in self.except_columns]
@@ -99,11 +103,6 @@ def version_history(
     return along_timelines(changes, keys, sequence_by, close_versions)
 
 
-def open_versions(history: DataFrame) -> DataFrame:
-    """The current row of each key in a version history."""
-    return history.where(F.col(END_AT).isNull()).drop(START_AT, END_AT)
-
-
 def turning_points(versions: DataFrame, timeline: Timeline, tracked: Sequence[str]) -> DataFrame:
     """Each key's first version, and those that differ from the one before in a ``tracked`` column."""
     state = F.struct(*map(quoted, tracked))

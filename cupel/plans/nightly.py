@@ -10,11 +10,10 @@ from cupel.audit.event_log import logged_run
 from cupel.audit.runs import rule_audit
 from cupel.gold import tables as gold
 from cupel.gold.incremental import load_increment
-from cupel.operators.changes import open_versions
 from cupel.plans import shop
 from cupel.plans.models import run_declared_tests, update_models
 from cupel.plans.run import check_columns, located, update_bronze, update_silver
-from cupel.plans.spec import Spec
+from cupel.plans.spec import Spec, SpecError
 from cupel.sources.external import ExternalSource
 from cupel.storage.warehouse import Warehouse
 
@@ -36,8 +35,9 @@ def run_nightly(
     are in ``audit.rule_audit``.
 
     The fact table is rebuilt in full, or with a ``lookback`` merged incrementally. A ``spec`` other than the shop's
-    must declare tables of the same names.
+    must declare tables of the same names, with change capture in silver.
     """
+    _check_shop_tables(spec)
     if not located(spec.tables[shop.RAW_ORDERS.name].source, landing_dir).has_files(warehouse.spark):
         return False
     check_columns(spec, warehouse)
@@ -52,13 +52,23 @@ def run_nightly(
     return True
 
 
+def _check_shop_tables(spec: Spec) -> None:
+    for needed in shop.SPEC.tables.values():
+        declared = spec.tables.get(needed.name)
+        if not declared or declared.layer != needed.layer:
+            raise SpecError(f"The nightly run needs the table {needed.full_name}")
+        if declared.flow and not declared.flow.capture:
+            raise SpecError(f"The nightly run needs change capture on {needed.full_name}")
+
+
 def _update_star(spec: Spec, warehouse: Warehouse, products: ExternalSource, lookback: timedelta | None) -> None:
     """Build the star schema. A spec's grants and masks hold before the first row, its clustering from the next run."""
     declared_star = [table for table in spec.in_layer("gold") if not table.model]
     for declared in declared_star:
         warehouse.table(declared.full_name).define(StructType(), properties=declared.properties)
     customers = warehouse.table(shop.CLEAN_CUSTOMERS.full_name).read()
-    orders = open_versions(warehouse.table(shop.CLEAN_ORDERS.full_name).read())
+    capture = spec.tables[shop.CLEAN_ORDERS.name].flow.capture
+    orders = capture.current(warehouse.table(shop.CLEAN_ORDERS.full_name).read())
     gold.refresh_dimensions(warehouse, customers, products.read(warehouse.spark))
     if lookback is None:
         gold.refresh_facts(warehouse, orders)

@@ -18,8 +18,6 @@ from cupel.streaming.runner import drain
 INGESTION_TS = "ingestion_ts"
 UNREADABLE = "unreadable"
 
-# The tags of a table that also hold for its unreadable lines, which have none of its columns.
-_LINE_TAGS = (tags.PII, tags.READERS, tags.RETENTION, tags.CLASS)
 _ADDED_BY_LOAD = StructType(
     [
         StructField(RESCUED_DATA, StringType()),
@@ -76,7 +74,7 @@ def _load_files(content: DataFrame, batch: Batch, source: LandingSource, target:
 
     def set_aside(records: DataFrame) -> None:
         lines = records.select("line", "file_path", loaded_at.alias(INGESTION_TS))
-        guards = {name: value for name, value in target.version().properties.items() if name in _LINE_TAGS}
+        guards = tags.for_raw_lines(target.version().properties)
         target.side(UNREADABLE).define(lines.schema, properties=guards).append(lines, batch)
 
     if columns and source.evolution == Evolution.RESCUE:

@@ -13,6 +13,7 @@ from cupel.functions.columns import empty_frame, union_all
 from cupel.functions.json_text import json_fields
 from cupel.functions.numbers import balance
 from cupel.gold.models import with_customer_email, with_product
+from cupel.governance import tags
 from cupel.operators.changes import ChangeCapture
 from cupel.plans import shop
 from cupel.session import cached, concurrently
@@ -58,15 +59,16 @@ def merge_order_sources(sources: Mapping[str, tuple[DataFrame, Column]], target:
 def enrich_order_messages(messages: DataFrame, customers: Table, products: Table, target: Table) -> None:
     """Append each valid order message with its customer's email and its product's category and list price.
 
-    The gold dimensions are read anew for every micro-batch, so a refresh shows at once. Other messages go to the side
-    table ``unusable``.
+    The gold dimensions are read anew for every micro-batch, so a refresh shows at once. The email keeps its mask. Other
+    messages go to the side table ``unusable``.
     """
     changes = parse_messages(messages, StructType.fromDDL(shop.ORDER_FILES.schema))
 
     def enriched(valid: DataFrame) -> DataFrame:
         return with_product(with_customer_email(valid.select(_ENRICHED), customers.read()), products.read())
 
-    target.define(enriched(empty_frame(target.spark, changes.schema)).schema)
+    schema = enriched(empty_frame(target.spark, changes.schema)).schema
+    target.define(schema, properties={f"{tags.MASK_PREFIX}customer_email": "email"})
     _drain_valid_changes(
         changes,
         target,

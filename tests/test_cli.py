@@ -29,6 +29,7 @@ def test_a_night_of_commands(spark, run, tmp_path, warehouse):
     run("generate", *landing, "--orders", 500, "--customers", 20_000)
     run(*nightly)
     assert "silver.clean_orders" in run("run", *landing, *tables)
+    assert "email_changed" not in run("repair", *tables)
     run("live", *tables)
     live_orders = sum(row["order_count"] for row in warehouse.table("gold.live_revenue").read().collect())
     assert live_orders == warehouse.table("gold.fct_orders").read().count()

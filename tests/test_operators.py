@@ -6,7 +6,6 @@ from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings, strategies
-from pyspark.sql import functions as F
 
 from cupel.operators import changes, data_tests, expectations, graph, medians, ordered, skew
 from cupel.operators.expectations import Action, Rule, RuleViolation

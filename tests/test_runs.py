@@ -1,6 +1,7 @@
 """Whole runs, from landing files to silver and gold. The people in them are made up."""
 
 import json
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 
@@ -89,7 +90,7 @@ def test_a_feed_with_its_own_start_at_needs_other_validity_columns(spark, tmp_pa
 
 
 def test_a_group_that_is_taken_out_of_the_row_filters_loses_its_rows(spark, tmp_path, warehouse):
-    land_json(tmp_path / "things", "1.json", {"id": 1})
+    land_json(tmp_path / "things", "1.json", {"id": 1}, "no object")
 
     def rows_of_former_staff(**row_filters):
         table = {"name": "raw", "source_path": "things", "row_filters": row_filters}
@@ -99,6 +100,8 @@ def test_a_group_that_is_taken_out_of_the_row_filters_loses_its_rows(spark, tmp_
 
     assert rows_of_former_staff(former=True, current=True) == 1
     assert rows_of_former_staff(current=True) == 0
+    unreadable = warehouse.table("bronze.raw__unreadable")
+    assert (unreadable.read().count(), read_as(unreadable, ["former"], Masking(salt="made up")).count()) == (1, 0)
 
 
 def test_the_nightly_run_waits_for_order_files(tmp_path, warehouse):
@@ -152,8 +155,13 @@ def test_a_spec_adds_grants_marts_and_tests_to_the_nightly_run(tmp_path, warehou
     gold = parse_spec({"pipelines": [{"layer": "gold", "tables": [facts, {**mart, "tests": {"not_null": "total"}}]}]})
     products = ExternalSource.file(dataset_path(export(tmp_path / "export"), "products"))
     land_json(tmp_path / "orders", "1.json", {"order_id": "A", "amount": 2, "updated_at": minute(1)})
+    capture = replace(shop.ORDER_FLOW.capture, validity=("valid_from", "valid_to"))
+    orders = replace(shop.CLEAN_ORDERS, flow=replace(shop.ORDER_FLOW, capture=capture))
 
-    assert run_nightly(warehouse, str(tmp_path), products, Spec({**shop.SPEC.tables, **gold.tables}))
+    with pytest.raises(SpecError, match="needs the table"):
+        run_nightly(warehouse, str(tmp_path), products, gold)
+    spec = Spec({**shop.SPEC.tables, orders.name: orders, **gold.tables})
+    assert run_nightly(warehouse, str(tmp_path), products, spec)
     assert_rows(warehouse.table("gold.takings").read(), [(2.0,)])
     assert warehouse.table(TEST_RESULTS_TABLE).read().where("passed").count() == 9
     stored = warehouse.table("gold.fct_orders").version()

@@ -220,3 +220,4 @@ def test_messages_are_enriched_from_the_dimensions_as_they_are_on_arrival(spark,
     enriched = target.read().select("message_offset", "customer_email", "category")
     assert_rows(enriched, [(0, "old@shop.example", None), (2, "new@shop.example", "TOYS")])
     assert_rows(target.side(live_orders.UNUSABLE).read().select("message_offset"), [(1,)])
+    assert target.version().properties == {"mask.customer_email": "email"}
