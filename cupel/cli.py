@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -73,6 +74,8 @@ _OPTIONS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return options.command(options) or 0
     except (SpecError, RuleViolation, SchemaDriftError, FileNotFoundError, PermissionError) as error:

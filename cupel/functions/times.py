@@ -91,6 +91,11 @@ def from_instant(instant: Column) -> Column:
     return from_epoch_micros(F.unix_micros(instant))
 
 
+def later_than(at: Column, moment: Column | None) -> Column:
+    """True where ``at`` is strictly after a moment, and everywhere if there is none."""
+    return F.lit(True) if moment is None else at > moment
+
+
 def day_of(moment: Column) -> Column:
     """The calendar date of a timestamp."""
     return moment.cast("date")

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.times import epoch_micros, from_epoch_micros, seconds_between
+from cupel.functions.times import epoch_micros, from_epoch_micros, later_than, seconds_between
 from cupel.gold.models import with_customer_email
 from cupel.gold.tables import DIM_CUSTOMERS, FCT_ORDERS, fact_rows
 from cupel.operators.changes import latest_rows
@@ -22,10 +22,19 @@ from cupel.storage.warehouse import Warehouse
 def load_increment(warehouse: Warehouse, orders: DataFrame, lookback: timedelta = timedelta(0)) -> Table:
     """Merge the orders that changed after the fact table's high-water mark, less ``lookback``.
 
-    ``orders`` are valid order rows, one or many per order. Files that hold only older ones are skipped.
+    ``orders`` are valid order rows, one or many per order. A table without a mark takes them all.
     """
-    is_new = merge.past_mark(FCT_ORDERS.table(warehouse), "order_date", F.col("updated_at"), lookback)
-    increment = fact_rows(warehouse, latest_rows(orders.where(is_new), ["order_id"], "updated_at"))
+    return merge_facts(warehouse, orders.where(later_than(F.col("updated_at"), fact_mark(warehouse, lookback))))
+
+
+def fact_mark(warehouse: Warehouse, lookback: timedelta) -> Column | None:
+    """The time after which changed orders are due for the fact table; none if it is missing or empty."""
+    return merge.high_water_mark(FCT_ORDERS.table(warehouse), "order_date", lookback)
+
+
+def merge_facts(warehouse: Warehouse, orders: DataFrame) -> Table:
+    """Insert or replace the fact row of each order in ``orders``, by its latest row there."""
+    increment = fact_rows(warehouse, latest_rows(orders, ["order_id"], "updated_at"))
     facts = FCT_ORDERS.define(warehouse, increment.schema)
     merge.upsert(facts, increment, [FCT_ORDERS.key])
     return facts

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cupel.functions.columns import column
-from cupel.functions.times import TIME_TYPES
+from cupel.functions.times import TIME_TYPES, later_than
 from cupel.operators.changes import latest_rows
 from cupel.operators.data_tests import run_data_tests
 from cupel.plans.spec import Spec, SpecError, TableSpec
@@ -43,8 +43,9 @@ def _store(table: TableSpec, inputs: dict[str, DataFrame], warehouse: Warehouse)
     target = warehouse.table(table.full_name)
     if increment := table.model.increment:
         target.define(rows.schema, cluster_by=table.cluster_by, properties=table.properties)
-        is_new = merge.past_mark(target, increment.sequence_by, column(increment.sequence_by), increment.lookback)
-        merge.upsert(target, latest_rows(rows.where(is_new), increment.keys, increment.sequence_by), increment.keys)
+        mark = merge.high_water_mark(target, increment.sequence_by, increment.lookback)
+        due = rows.where(later_than(column(increment.sequence_by), mark))
+        merge.upsert(target, latest_rows(due, increment.keys, increment.sequence_by), increment.keys)
     else:
         # A full refresh may change the type of a column, so only new columns are declared ahead of it.
         added = StructType([field for field in rows.schema if field.name not in target.version().schema.names])

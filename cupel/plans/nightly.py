@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from cupel.audit.event_log import logged_run
 from cupel.audit.runs import rule_audit
 from cupel.gold import tables as gold
-from cupel.gold.incremental import load_increment
+from cupel.gold.incremental import fact_mark, merge_facts
 from cupel.plans import shop
 from cupel.plans.models import run_declared_tests, update_models
 from cupel.plans.run import check_columns, located, update_bronze, update_silver
@@ -67,12 +67,11 @@ def _update_star(spec: Spec, warehouse: Warehouse, products: ExternalSource, loo
     for declared in declared_star:
         warehouse.table(declared.full_name).define(StructType(), properties=declared.properties)
     customers = warehouse.table(shop.CLEAN_CUSTOMERS.full_name).read()
-    capture = spec.tables[shop.CLEAN_ORDERS.name].flow.capture
-    orders = capture.current(warehouse.table(shop.CLEAN_ORDERS.full_name).read())
+    orders, capture = warehouse.table(shop.CLEAN_ORDERS.full_name), spec.tables[shop.CLEAN_ORDERS.name].flow.capture
     gold.refresh_dimensions(warehouse, customers, products.read(warehouse.spark))
     if lookback is None:
-        gold.refresh_facts(warehouse, orders)
+        gold.refresh_facts(warehouse, capture.current(orders.read()))
     else:
-        load_increment(warehouse, orders, lookback)
+        merge_facts(warehouse, capture.current(orders.read_after("updated_at", fact_mark(warehouse, lookback))))
     for declared in declared_star:
         warehouse.table(declared.full_name).define(StructType(), cluster_by=declared.cluster_by)

@@ -132,7 +132,10 @@ def parse_spec(config: Mapping[str, Any]) -> Spec:
     """Check a spec that is given as nested mappings. Layers, actions and change types may be in any case."""
     tables: dict[str, TableSpec] = {}
     settings = _settings(config, "The spec", required={"pipelines"}, optional={"sources"})
-    sources = {name: ExternalSource.from_config(source) for name, source in settings.get("sources", {}).items()}
+    sources = {
+        name: ExternalSource.from_config(_mapping(source, f"Source {name}"))
+        for name, source in _entries(settings, "sources")
+    }
     for pipeline in settings["pipelines"]:
         pipeline = _settings(pipeline, "A pipeline", required={"layer", "tables"}, optional={"name"})
         layer = _choice(pipeline["layer"], _LAYER_SETTINGS, "layer")
@@ -186,7 +189,7 @@ def _source(settings: dict[str, Any]) -> LandingSource | TopicSource:
     if "topic" in settings:
         if "schema" not in settings:
             raise SpecError("A topic needs the schema of its payloads")
-        options = {name: str(value) for name, value in settings["topic"].items()}
+        options = {name: str(value) for name, value in _entries(settings, "topic")}
         return TopicSource(settings["schema"], options.pop("format", "kafka"), options)
     file_format = settings.get("file_format", settings.get("cloud_files_format"))
     if file_format is None:
@@ -203,7 +206,7 @@ def _source(settings: dict[str, Any]) -> LandingSource | TopicSource:
 
 def _flow(name: str, settings: dict[str, Any]) -> Flow:
     rules = []
-    for rule_name, declared in settings.get("expectations", {}).items():
+    for rule_name, declared in _entries(settings, "expectations"):
         rule = _settings(declared, f"Rule {rule_name}", required={"expr", "action"})
         rules.append(Rule(rule_name, rule["expr"], _choice(rule["action"], Action, "action")))
     capture = _capture(settings["cdc"]) if "cdc" in settings else None
@@ -249,7 +252,7 @@ def _increment(declared: Any) -> Increment:
 def _tests(name: str, declared: Any) -> tuple[DataTest, ...]:
     settings = _settings(declared, "The tests", optional={Unique.name, NotNull.name, Relationship.name})
     tests = [kind(name, column) for kind in (Unique, NotNull) for column in _columns(settings.get(kind.name, ()))]
-    for column, target in settings.get(Relationship.name, {}).items():
+    for column, target in _entries(settings, Relationship.name):
         parent, _, parent_column = str(target).partition(".")
         if not parent_column:
             raise SpecError(f"A relationship points at table.column, got {target!r}")
@@ -270,7 +273,7 @@ def _properties(layer: str, settings: dict[str, Any]) -> dict[str, str]:
         properties[tags.WATERMARK] = settings["watermark"]
     if "readers" in settings:
         properties[tags.READERS] = json.dumps(sorted(_names(settings["readers"])))
-    for column, mask in settings.get("masks", {}).items():
+    for column, mask in _entries(settings, "masks"):
         properties[tags.MASK_PREFIX + column] = _choice(mask, MASKS, "mask")
     if "row_filters" in settings:
         properties[tags.ROW_FILTERS] = json.dumps({group: str(rows) for group, rows in settings["row_filters"].items()})
@@ -297,9 +300,7 @@ def _dependency_order(tables: Mapping[str, TableSpec]) -> list[str]:
 
 
 def _settings(value: Any, what: str, required: Iterable[str] = (), optional: Iterable[str] = ()) -> dict[str, Any]:
-    if not isinstance(value, Mapping):
-        raise SpecError(f"{what} must be a mapping, got {value!r}")
-    settings = {name: setting for name, setting in value.items() if setting is not None}
+    settings = {name: setting for name, setting in _mapping(value, what).items() if setting is not None}
     if missing := set(required) - set(settings):
         raise SpecError(f"{what} lacks the settings {sorted(missing)}")
     if unknown := set(settings) - {*required, *optional}:
@@ -307,6 +308,17 @@ def _settings(value: Any, what: str, required: Iterable[str] = (), optional: Ite
     return settings
 
 
+def _mapping(value: Any, what: str) -> Mapping[str, Any]:
+    if not isinstance(value, Mapping):
+        raise SpecError(f"{what} must be a mapping, not a {type(value).__name__}")
+    return value
+
+
+def _entries(settings: Mapping[str, Any], name: str) -> Iterable[tuple[str, Any]]:
+    """The entries of an optional setting whose keys are the user's own names."""
+    return _mapping(settings.get(name, {}), f"The setting {name}").items()
+
+
 def _choice(value: Any, choices: Iterable[_Choice], what: str) -> _Choice:
     by_name = {choice.lower(): choice for choice in choices}
     if str(value).lower() not in by_name:

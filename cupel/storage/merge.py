@@ -68,20 +68,17 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     table.swap(replaced.paths, writes, rows.schema)
 
 
-def past_mark(table: Table, mark_column: str, at: Column, lookback: timedelta = timedelta(0)) -> Column:
-    """True where ``at`` is after the table's high-water mark, the greatest time in a column, less ``lookback``.
-
-    A missing or empty table has no mark and takes everything. The mark is a literal, so the filter reaches the scan.
-    """
+def high_water_mark(table: Table, mark_column: str, lookback: timedelta = timedelta(0)) -> Column | None:
+    """The greatest stored time in a column, less ``lookback``, as a literal; none for a missing or empty table."""
     version, times = table.version(), column(mark_column)
     if not version.paths:
-        return F.lit(True)
+        return None
     if isinstance(version.schema[mark_column].dataType, TimestampType):
         counted, as_time = F.unix_micros(F.max(times)), F.timestamp_micros
     else:
         counted, as_time = epoch_micros(F.max(times).cast("timestamp_ntz")), from_epoch_micros
     mark = table.read().agg(counted).collect()[0][0]
-    return F.lit(True) if mark is None else at > as_time(F.lit(mark - micros(lookback)))
+    return None if mark is None else as_time(F.lit(mark - micros(lookback)))
 
 
 def fold(

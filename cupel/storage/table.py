@@ -13,6 +13,7 @@ writes to a table at a time; any number may read it.
 from __future__ import annotations
 
 import json
+import logging
 import threading
 import time
 import uuid
@@ -24,12 +25,13 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
 
 from cupel.functions.columns import column, empty_frame, quoted, row_hash
-from cupel.functions.times import month_of
+from cupel.functions.times import day_of, later_than, month_of
 from cupel.storage.folder import Folder
 
+_LOG = logging.getLogger(__name__)
 _COMMIT_LOCKS: dict[str, threading.Lock] = defaultdict(threading.Lock)
 _SOURCE_VERSION = "_source_version"
 
@@ -64,6 +66,14 @@ class Version:
         month = [month_of(column(self.monthly_by))] if self.monthly_by else []
         return [*month, *map(column, self.cluster_by)]
 
+    def day_columns(self, schema: StructType) -> dict[str, str]:
+        """Map each zoneless timestamp that orders the files to the hidden column in which they also hold its date.
+
+        Spark skips Parquet row groups by their dates, but not by their zoneless timestamps.
+        """
+        times = [field.name for field in schema if isinstance(field.dataType, TimestampNTZType)]
+        return {name: f"_day_of_{name}" for name in times if name in (self.monthly_by, *self.cluster_by)}
+
 
 class Table:
     """A table stored under ``path``. The first ``define``, ``append`` or ``replace`` creates it."""
@@ -121,10 +131,19 @@ class Table:
     def read(self, paths: Collection[str] | None = None) -> DataFrame:
         """The table's rows, or those in some of its ``paths``. Later writes don't affect the returned frame."""
         version = self._existing()
-        paths = version.paths if paths is None else paths
-        if not paths:
-            return empty_frame(self.spark, version.schema)
-        return self.spark.read.schema(version.schema).parquet(*(f"{self.data_path}/{path}" for path in paths))
+        return self._scan(version.paths if paths is None else paths, version.schema)
+
+    def read_after(self, time_column: str, moment: Column | None) -> DataFrame:
+        """The rows after a literal ``moment``, or all without one. A table clustered by that time skips the others."""
+        version = self._existing()
+        day = version.day_columns(version.schema).get(time_column)
+        if day is None or moment is None:
+            rows = self.read()
+        else:
+            rows = self._scan(version.paths, StructType([*version.schema, StructField(day, DateType())]))
+            # Files from before the table was clustered have no such column.
+            rows = rows.where(column(day).isNull() | (column(day) >= day_of(moment))).drop(day)
+        return rows.where(later_than(column(time_column), moment))
 
     def read_located(self) -> DataFrame:
         """The table's rows, each with the ``_data_file`` that holds it and that file's ``_data_file_bytes``."""
@@ -214,8 +233,9 @@ class Table:
             rows = rows.repartition(file_count)
         if version.cluster_by:
             rows = rows.sortWithinPartitions(*map(quoted, version.cluster_by))
+        days = {day: day_of(column(name)) for name, day in version.day_columns(rows.schema).items()}
         write = uuid.uuid4().hex
-        rows.write.parquet(f"{self.data_path}/{write}")
+        rows.withColumns(days).write.parquet(f"{self.data_path}/{write}")
         return write
 
     def swap(
@@ -231,6 +251,11 @@ class Table:
             kept = sorted(live.difference(paths))
             self._publish(replace(current, schema=_widen(current.schema, schema), paths=[*kept, *writes]), batch)
 
+    def _scan(self, paths: Collection[str], schema: StructType) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.data_path}/{path}" for path in paths))
+
     def _existing(self) -> Version:
         version = self.version()
         if version.number < 0:
@@ -243,6 +268,7 @@ class Table:
         content = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
         self.folder.publish(_version_file(version.number), content.encode())
         self._last_seen = version
+        _LOG.info("Committed version %d of %s%s", version.number, self.path, f" for {batch}" if batch else "")
 
 
 def _version_file(number: int) -> str:

@@ -113,7 +113,8 @@ def test_another_engine_finds_exactly_the_live_rows_through_the_iceberg_metadata
     assert (file["record_count"], file["file_size_in_bytes"]) == (3, path.stat().st_size)
     lowest = {bound["key"]: bound["value"].encode("latin-1") for bound in file["lower_bounds"]}
     assert lowest == {1: b"a", 2: struct.pack("<q", -1_000_000)}
-    assert_rows(duckdb.read_parquet(str(path)).fetchall(), rows)
+    published_columns = ", ".join(f'"{field["name"]}"' for field in metadata["schemas"][0]["fields"])
+    assert_rows(duckdb.read_parquet(str(path)).select(published_columns).fetchall(), rows)
 
 
 def test_a_table_of_many_files_gets_several_manifests(spark, stored, monkeypatch):

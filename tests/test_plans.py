@@ -6,14 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.audit import queries as audit
+from cupel.functions.times import timestamp
 from cupel.gold import queries as gold
 from cupel.gold.models import with_customer_email
 from cupel.operators import changes
 from cupel.operators.ordered import as_of_join
-from cupel.sources.datasets import read_dataset
 from cupel.sources.formats import CsvLines
-from cupel.storage import merge
-from tests.support import final_plan, frame, minute, settings
+from tests.support import assert_rows, final_plan, frame, minute, settings
 
 # What a large cluster looks like from inside a small test: no side fits a broadcast, and a partition is soon too large.
 AS_IF_LARGE = {
@@ -61,11 +60,16 @@ def test_filters_and_column_choices_reach_the_scan_and_rows_stay_in_the_jvm(spar
     assert not re.search(f"{unread}|Python|Pandas|Cartesian|NestedLoop", plan)
 
 
-def test_the_high_water_mark_reaches_the_scan(spark, data_dir, warehouse):
-    facts = warehouse.table("gold.facts")
-    facts.append(frame(spark, [(minute(0),)], "order_date timestamp_ntz"))
-    newer = read_dataset(spark, data_dir, "raw_orders").where(merge.past_mark(facts, "order_date", F.col("updated_at")))
-    assert "GreaterThan(updated_at,2026-03-08T00:00)" in final_plan(newer)
+def test_a_read_after_a_time_scans_only_the_files_of_recent_days(spark, warehouse):
+    days = frame(spark, [(minute(1440 * day + 1),) for day in range(100)], "at timestamp_ntz")
+    table = warehouse.table("silver.days")
+    table.append(frame(spark, [(minute(0),), (minute(1440 * 200),)], "at timestamp_ntz"))
+    table.swap([], [table.define(days.schema, cluster_by=["at"]).stage(days, file_count=10)], days.schema)
+
+    recent = table.read_after("at", timestamp(minute(1440 * 98)))
+    assert_rows(recent, [(minute(1440 * 98 + 1),), (minute(1440 * 99 + 1),), (minute(1440 * 200),)])
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 12
 
 
 def test_a_history_without_hot_keys_takes_one_shuffle(spark):

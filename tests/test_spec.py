@@ -78,6 +78,8 @@ def test_change_capture_settings(cdc, capture):
         (config(silver={"tests": {"sorted": "id"}}), "unknown settings"),
         (config(silver={"tests": {"relationships": {"id": "raw"}}}), "points at table.column"),
         (config(silver={"tests": {"relationships": {"id": "elsewhere.id"}}}), "Unknown source table"),
+        (config(silver={"masks": ["email"]}), "masks must be a mapping"),
+        ({**config(), "sources": {"prices": "/prices"}}, "prices must be a mapping"),
         (with_gold(), "needs sql"),
         (with_gold(sql="SELECT * FROM clean"), "names no table"),
         (with_gold(sql="SELECT * FROM {elsewhere}"), "Unknown source table"),
