@@ -14,16 +14,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cupel.functions.columns import all_present, column, quoted
-from cupel.functions.times import MICROS_PER_SECOND, epoch_micros
 from cupel.operators.joins import lookup
-from cupel.operators.skew import find_hot_keys
-
-_MICROS_PER_SLICE = 60 * MICROS_PER_SECOND
-_NUMBERS_PER_SLICE = 65_536
-_ISO_MINUTE_LENGTH = len("2000-01-01T00:00")
+from cupel.operators.skew import SLICE, find_hot_keys, find_slices
 
 _Function = Callable[[Column], Column]
 
@@ -68,44 +62,36 @@ class Timeline:
         return rows.withColumn(name, aggregate(value).over(self._window()))
 
 
+@dataclass(frozen=True)
 class SlicedTimeline(Timeline):
-    """A timeline that cuts each key's rows into short slices of the ordering column.
+    """A timeline that cuts each key's rows into slices of the ordering column, a few thousand at most.
 
     Slices are worked on independently, and at most two rows per slice meet in one place to carry values across the
-    cuts. Both groups stay small: a minute of one key's changes, and two rows for each minute in which it changed.
+    cuts.
     """
 
+    with_slice: Callable[[DataFrame], DataFrame]
+
+    @classmethod
+    def over(cls, rows: DataFrame, keys: Sequence[str], order_by: str) -> SlicedTimeline:
+        """A timeline whose slices divide ``rows`` evenly. Finding them runs a job at once."""
+        return cls(keys, order_by, find_slices(rows, order_by))
+
     def with_running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """No slice can part the rows at one position, so they are reduced to one and get the result by a join."""
         place = [*self.keys, self.order_by]
         places = rows.groupBy(*map(quoted, place)).agg(F.max(value).alias("_own"))
         return lookup(rows, super().with_running_max(places, name, F.col("_own")).drop("_own"), place)
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Label the ``_slice`` of each row. Rows with the same label are adjacent in the order."""
-        position = column(self.order_by)
-        match rows.schema[self.order_by].dataType:
-            case T.TimestampNTZType():
-                label = F.floor(epoch_micros(position) / _MICROS_PER_SLICE)
-            case T.TimestampType():
-                label = F.floor(F.unix_micros(position) / _MICROS_PER_SLICE)
-            case T.NumericType():
-                label = F.floor(position / _NUMBERS_PER_SLICE)
-            case T.StringType():
-                label = F.left(position, F.lit(_ISO_MINUTE_LENGTH))
-            case _:
-                label = position
-        return rows.withColumn("_slice", label)
-
     def _with_neighbour(
         self, rows: DataFrame, values: Mapping[str, Column], keep: Column, shift: _Function
     ) -> DataFrame:
-        position, in_slice = column(self.order_by), self._window("_slice")
+        position, in_slice = column(self.order_by), self._window(SLICE)
         is_inner = F.lag(position).over(in_slice).isNotNull() & F.lead(position).over(in_slice).isNotNull()
         within_slices = {
             **{name: shift(value).over(in_slice) for name, value in values.items()},
             "_settled": shift(position).over(in_slice).isNotNull(),
-            "_lane": F.when(is_inner, F.col("_slice")),
+            "_lane": F.when(is_inner, F.col(SLICE)),
         }
         # The first and last rows of all of a key's slices share the null lane, where they meet their neighbours.
         across_slices = {
@@ -113,27 +99,27 @@ class SlicedTimeline(Timeline):
             for name, value in values.items()
         }
         return (
-            self._sliced(rows)
+            self.with_slice(rows)
             .withColumns(within_slices)
             .where(F.col("_lane").isNull() | keep)
             .withColumns(across_slices)
-            .drop("_slice", "_settled", "_lane")
+            .drop(SLICE, "_settled", "_lane")
             .where(keep)
         )
 
     def _with_running(
         self, rows: DataFrame, name: str, value: Column, aggregate: _Function, combine: Callable[..., Column]
     ) -> DataFrame:
-        sliced = self._sliced(rows)
-        earlier_slices = self._window().orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        sliced = self.with_slice(rows)
+        earlier_slices = self._window().orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         carried = (
-            sliced.groupBy(*map(quoted, self.keys), "_slice")
+            sliced.groupBy(*map(quoted, self.keys), SLICE)
             .agg(aggregate(value).alias("_carried"))
             .withColumn("_carried", aggregate(F.col("_carried")).over(earlier_slices))
             .where(F.col("_carried").isNotNull())
         )
-        so_far = combine(aggregate(value).over(self._window("_slice")), F.col("_carried"))
-        joined = sliced.join(carried, [*self.keys, "_slice"], "left")
+        so_far = combine(aggregate(value).over(self._window(SLICE)), F.col("_carried"))
+        joined = sliced.join(carried, [*self.keys, SLICE], "left")
         return joined.select(*map(quoted, rows.columns), so_far.alias(name))
 
 
@@ -146,9 +132,10 @@ def along_timelines(
     keys runs a job at once, so ``rows`` should be cheap to read.
     """
     is_hot = find_hot_keys(rows, keys)
-    ordinary = rows if is_hot is None else rows.where(~is_hot)
-    result = work(ordinary.repartition(*map(quoted, keys)), Timeline(keys, order_by))
-    return result if is_hot is None else result.unionByName(work(rows.where(is_hot), SlicedTimeline(keys, order_by)))
+    if is_hot is None:
+        return work(rows.repartition(*map(quoted, keys)), Timeline(keys, order_by))
+    ordinary, hot = rows.where(~is_hot).repartition(*map(quoted, keys)), rows.where(is_hot)
+    return work(ordinary, Timeline(keys, order_by)).unionByName(work(hot, SlicedTimeline.over(hot, keys, order_by)))
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], at: str, since: str) -> DataFrame:

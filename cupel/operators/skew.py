@@ -1,20 +1,27 @@
-"""Telling hot keys from ordinary ones, so that only their rows pay for a plan that spreads a key over many tasks."""
+"""Finding hot keys, and cutting their rows into slices of equal size that can go to different tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cupel.functions.columns import column
+from cupel.functions.times import epoch_micros
 
+SLICE = "_slice"
 # A key with fewer rows holds up no task, whatever its share.
 MIN_HOT_ROWS = 1000
 
 _BUCKETS_PER_PARTITION = 32
 _MAX_BUCKET_BITS = 16
-_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_SLICES_PER_PARTITION = 16
+_MAX_SLICES = 4096
+_ISO_HOUR_LENGTH = len("2000-01-01T00")
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -24,8 +31,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     65,536 counts and no more are collected, however many keys there are. The few ordinary keys that share a bucket
     with a hot one count as hot too.
     """
-    conf = rows.sparkSession.conf
-    partitions = int(conf.get(_INITIAL_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(rows.sparkSession)
     bits = min((partitions * _BUCKETS_PER_PARTITION).bit_length(), _MAX_BUCKET_BITS)
     bucket = F.shiftrightunsigned(F.xxhash64(*map(column, keys)), 64 - bits)
     counts = dict(rows.groupBy(bucket).count().collect())
@@ -33,3 +39,42 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     limit = max(sum(counts.values()) / min(2 * partitions, 2 ** (bits - 1)), MIN_HOT_ROWS)
     hot = sorted(number for number, count in counts.items() if count >= limit)
     return bucket.isin(hot) if hot else None
+
+
+def find_slices(rows: DataFrame, order_by: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that labels rows with their ``SLICE``, a range of ``order_by``.
+
+    This runs one pass over that column and cuts it at its quantiles, so slices hold about equally many of ``rows``,
+    whether those come in one burst or thinly over years. Text has no quantiles; it is cut by the hour of an ISO time.
+    """
+    position = _as_number(column(order_by), rows.schema[order_by].dataType)
+    if position is None:
+        is_text = isinstance(rows.schema[order_by].dataType, T.StringType)
+        label = F.left(column(order_by), F.lit(_ISO_HOUR_LENGTH)) if is_text else column(order_by)
+        return lambda some_rows: some_rows.withColumn(SLICE, label)
+
+    count = min(_shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION, _MAX_SLICES)
+    shares = [step / count for step in range(1, count)]
+    cuts = rows.select(position.alias("_position")).approxQuantile("_position", shares, 0.5 / count)
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    slicer = Bucketizer(splits=splits, inputCol="_position", outputCol=SLICE, handleInvalid="keep")
+    return lambda some_rows: slicer.transform(some_rows.withColumn("_position", position)).drop("_position")
+
+
+def _as_number(value: Column, data_type: T.DataType) -> Column | None:
+    """A number that never falls as the value rises, if its type has one."""
+    match data_type:
+        case T.TimestampNTZType():
+            return epoch_micros(value)
+        case T.TimestampType():
+            return F.unix_micros(value)
+        case T.DateType():
+            return F.unix_date(value)
+        case T.NumericType():
+            return value
+    return None
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -143,7 +143,7 @@ def late_arrivals(bronze: DataFrame, key: str, delay: timedelta) -> DataFrame:
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between the messages of each topic partition."""
     offset = F.col("message_offset")
-    neighbours = SlicedTimeline(["partition_no"], "message_offset").with_next(
+    neighbours = SlicedTimeline.over(messages, ["partition_no"], "message_offset").with_next(
         messages.select("partition_no", "message_offset", "appended_at"),
         values={"next_offset": offset, "after_at": F.col("appended_at")},
         keep=F.col("next_offset") - offset > 1,

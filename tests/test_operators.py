@@ -1,8 +1,10 @@
 """The general operators, against plain Python on random rows in which one key is hot."""
 
+import math
 import random
 import statistics
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings, strategies
@@ -115,6 +117,9 @@ def test_tracked_history_opens_versions_only_on_real_changes(spark, either_route
     [
         ("bigint", [-(2**63), -65_537, -1, 0, 1, 2, 65_535, 65_536, 2**63 - 2, 2**63 - 1]),
         ("string", ["", "2026", "2026-01-01T00:00:01", "2026-01-01T00:00:02", "2026-01-01T00:00:03", "z"]),
+        ("double", [-math.inf, -1.5, 0.0, 1e-300, 1e300, math.inf]),
+        ("decimal(38,0)", [Decimal(10**27 + step) for step in range(4)]),
+        ("array<int>", [[], [1], [1, 2], [2]]),
         ("date", [minute(days * 1440).date() for days in range(4)]),
     ],
 )

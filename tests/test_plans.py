@@ -24,11 +24,11 @@ AS_IF_LARGE = {
 }
 
 
-def feed(spark, hot_share):
-    """Changes of which a share belong to one key, a second apart."""
+def feed(spark, hot_share, micros_apart=10**6):
+    """Changes of which a share belong to one key."""
     return spark.range(30_000, numPartitions=8).selectExpr(
         f"if(pmod(xxhash64(id), 100) < {100 * hot_share}, 'hot', string(id DIV 3)) AS customer_id",
-        "TIMESTAMP_NTZ '2026-01-01' + make_dt_interval(0, 0, 0, id) AS updated_at",
+        f"TIMESTAMP_NTZ '2026-01-01' + INTERVAL '0.000001' SECOND * (id * {micros_apart}) AS updated_at",
         "md5(string(id)) AS note",
     )
 
@@ -79,9 +79,10 @@ def test_a_history_without_hot_keys_takes_one_shuffle(spark):
     assert shuffles(changes.tracked_history(rows, ["customer_id"], "updated_at", ["note"])) == 1
 
 
-def test_the_history_of_a_hot_key_is_spread_over_many_tasks(spark):
+@pytest.mark.parametrize("micros_apart", [1, 10**6, 10**10], ids=["burst", "steady", "sparse"])
+def test_the_history_of_a_hot_key_is_spread_over_many_tasks(spark, micros_apart):
     with settings(spark, AS_IF_LARGE):
-        history = changes.version_history(feed(spark, hot_share=1 / 3), ["customer_id"], "updated_at")
+        history = changes.version_history(feed(spark, 1 / 3, micros_apart), ["customer_id"], "updated_at")
         assert largest_share_of_a_task(history.where("end_at IS NOT NULL")) < 0.08
 
 

@@ -5,6 +5,7 @@ from importlib import import_module
 import pytest
 
 from cupel.cli import named_queries
+from cupel.operators import skew
 from tests.support import assert_matches_sql, run_sql, settings
 
 QUERIES = named_queries()
@@ -31,6 +32,15 @@ def test_a_query_equals_its_sql(on_every_export, name):
     on_every_export(lambda spark, folder: assert_matches_sql(QUERIES[name](spark, folder), sql_of(name), folder))
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["fct_order_versions", "order_status_transitions", "customers_snapshot_history", "orders_with_customer_as_of"],
+)
+def test_a_history_query_equals_its_sql_when_its_hot_keys_are_sliced(spark, odd_data_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
+    assert_matches_sql(QUERIES[name](spark, odd_data_dir), sql_of(name), odd_data_dir)
+
+
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_a_query_without_sql_takes_odd_and_empty_datasets(spark, odd_data_dir, empty_data_dir, name):
     odd, empty = QUERIES[name](spark, odd_data_dir), QUERIES[name](spark, empty_data_dir)
