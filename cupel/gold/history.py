@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.numbers import balance
-from cupel.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, day_of, micros_between, timestamp
+from cupel.functions.times import MICROS_PER_HOUR, day_of, micros_between, timestamp
 from cupel.operators.changes import END_AT, START_AT, greatest_rows, latest_rows, turning_points
 from cupel.operators.medians import summarize
 from cupel.operators.ordered import Timeline, along_timelines
@@ -51,7 +51,7 @@ def status_transitions(changes: DataFrame) -> DataFrame:
         "to_status",
         micros_between(F.col("updated_at"), F.col("left_at")).alias("micros"),
     )
-    return summarize(moves, ["from_status", "to_status"], "micros", slice_width=60 * MICROS_PER_SECOND).select(
+    return summarize(moves, ["from_status", "to_status"], "micros").select(
         "from_status",
         "to_status",
         F.col("count").alias("transitions"),

@@ -9,35 +9,36 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import column
 from cupel.operators.joins import lookup
+from cupel.operators.skew import SLICE, find_slices
 from cupel.session import materialize
 
 
-def summarize(rows: DataFrame, keys: Sequence[str], value: str, slice_width: int) -> DataFrame:
+def summarize(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group, the ``count``, ``mean``, exact ``median`` and ``max`` of a whole number. Nothing may be null.
 
-    A histogram with bars of ``slice_width`` tells which bars hold the middle ranks; only their values are shuffled and
-    sorted. The values are read twice, so they are written out first.
+    A histogram whose bars hold about equally many rows tells which of them hold each group's middle ranks; only their
+    values are shuffled and sorted. The values are read three times, so they are written out first.
     """
     values = materialize(rows.select(*keys, column(value).alias("_value")), "values")
-    values = values.withColumn("_slice", F.call_function("div", F.col("_value"), F.lit(slice_width)))
-    bars = values.groupBy(*keys, "_slice").agg(
+    values = find_slices(values, "_value")(values)
+    bars = values.groupBy(*keys, SLICE).agg(
         F.count("*").alias("_rows"), F.sum(F.col("_value").cast("double")).alias("_sum"), F.max("_value").alias("_max")
     )
     group = Window.partitionBy(*keys)
     middle_bars = bars.select(
         *keys,
-        "_slice",
+        SLICE,
         "_rows",
-        F.sum("_rows").over(group.orderBy("_slice")).alias("_last_rank"),
+        F.sum("_rows").over(group.orderBy(SLICE)).alias("_last_rank"),
         F.sum("_rows").over(group).alias("count"),
         (F.sum("_sum").over(group) / F.sum("_rows").over(group)).alias("mean"),
         F.max("_max").over(group).alias("max"),
     ).where(_holds_middle_rank())
     middle_bars = middle_bars.withColumn("_ranks_below", F.col("_last_rank") - F.col("_rows"))
-    within_bar = Window.partitionBy(*keys, "_slice").orderBy("_value")
+    within_bar = Window.partitionBy(*keys, SLICE).orderBy("_value")
     return (
-        lookup(values, materialize(middle_bars.drop("_rows", "_last_rank"), "bars"), [*keys, "_slice"], "inner")
-        .groupBy(*keys, "count", "mean", "max", "_slice", "_ranks_below", "_value")
+        lookup(values, materialize(middle_bars.drop("_rows", "_last_rank"), "bars"), [*keys, SLICE], "inner")
+        .groupBy(*keys, "count", "mean", "max", SLICE, "_ranks_below", "_value")
         .agg(F.count("*").alias("_rows"))
         .withColumn("_last_rank", F.col("_ranks_below") + F.sum("_rows").over(within_bar))
         .where(_holds_middle_rank())

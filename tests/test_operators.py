@@ -161,7 +161,7 @@ def test_medians_are_exact(spark):
     draw = random.Random(6)
     groups = {size: [draw.choice([7, draw.randrange(-40, 400)]) for _ in range(size)] for size in range(1, 40)}
     rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key int, value bigint")
-    summary = medians.summarize(rows, ["key"], "value", slice_width=16).select("key", "count", "mean", "median", "max")
+    summary = medians.summarize(rows, ["key"], "value").select("key", "count", "mean", "median", "max")
     expected = [
         (key, len(values), statistics.fmean(values), float(statistics.median(values)), max(values))
         for key, values in groups.items()
