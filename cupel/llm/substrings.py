@@ -13,11 +13,13 @@ Every step is linear in the number of occurrences, however many documents share
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm import batches
@@ -25,6 +27,8 @@ from cupel.llm.documents import identity, words
 from cupel.operators.joins import lookup
 from cupel.session import materialize
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def find_repeats(docs: DataFrame, min_words: int, *, anchor_words: int | None = None) -> DataFrame:
     """Return the maximal repeats as ``doc_id``, ``start`` and ``end``: word positions from 0, the end excluded.
@@ -32,7 +36,7 @@ def find_repeats(docs: DataFrame, min_words: int, *, anchor_words: int | None =
     A word lies in a repeat if some window of ``min_words`` words around it also starts anywhere else, in its own
     document or in another. ``anchor_words``, a quarter of the window by default, affects only the cost.
     """
-    return _repeats(docs, _by_document(docs), min_words, anchor_words).select("document.doc_id", "start", "end")
+    return _repeats(docs, _by_document(docs), min_words, anchor_words).select("document.doc_id", F.inline("repeats"))
 
 
 def remove_repeats(docs: DataFrame, min_words: int, *, anchor_words: int | None = None) -> DataFrame:
@@ -43,9 +47,7 @@ def remove_repeats(docs: DataFrame, min_words: int, *, anchor_words: int | None
     that is given twice repeats itself. Rows with a null or shared id are told apart by their texts.
     """
     texts = _by_document(docs)
-    repeats = _repeats(docs, texts, min_words, anchor_words)
-    per_document = repeats.groupBy("document").agg(F.sort_array(F.collect_list(_span("start", "end"))).alias("repeats"))
-    marked = texts.join(per_document, "document", "left").select(
+    marked = texts.join(_repeats(docs, texts, min_words, anchor_words), "document", "left").select(
         "document", words().alias("words"), F.coalesce("repeats", F.array()).alias("repeats")
     )
     kept = F.zip_with(
@@ -111,7 +113,9 @@ def _repeats(docs: DataFrame, texts: DataFrame, min_words: int, anchor_words: in
     kernel = partial(winnow, min_words, anchor_words)
     found = batches.map_texts(kernel, "array<struct<anchor: long, position: int, before: int, after: int>>")
     anchors = materialize(docs.select(identity(), F.inline(found)), "anchors")
-    matches = _extend(_with_flanks(_seeds(anchors), texts))
+    with _releasing_shuffles(docs.sparkSession):
+        seeds = materialize(_seeds(anchors), "seeds")
+    matches = _extend(_with_flanks(seeds, texts))
     spans = (
         _long_matches(matches, min_words)
         .unionByName(_repeated_open_windows(matches, min_words))
@@ -120,29 +124,35 @@ def _repeats(docs: DataFrame, texts: DataFrame, min_words: int, anchor_words: in
     return _merge_spans(spans)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop the shuffle files of a block's queries when they end, not at some later garbage collection."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def _seeds(anchors: DataFrame) -> DataFrame:
-    """The occurrences of anchors that occur more than once, of which one per anchor ``is_pivot``."""
+    """List as a document's ``seeds`` its anchors that occur more than once. One of each anchor ``is_pivot``."""
     lot = F.xxhash64("document", "position")
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("occurrences"), F.min(lot).alias("pivot"))
     seeds = lookup(anchors, shared.where(F.col("occurrences") > 1), ["anchor"], "inner")
-    return seeds.select(
-        *anchors.columns, (lot == F.col("pivot")).alias("is_pivot"), (F.col("occurrences") > 2).alias("has_peers")
-    )
+    roles = (lot == F.col("pivot")).alias("is_pivot"), (F.col("occurrences") > 2).alias("has_peers")
+    seed = F.struct("anchor", "position", "before", "after", *roles)
+    return seeds.groupBy("document").agg(F.collect_set(seed).alias("seeds"))
 
 
 def _with_flanks(seeds: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add to each seed the words to its ``left``, nearest first, and those from the anchor on to its ``right``."""
-    fields = seeds.drop("document").columns
-    per_document = seeds.groupBy("document").agg(F.collect_set(F.struct(*fields)).alias("seeds"))
-    located = texts.dropDuplicates(["document"]).join(per_document, "document")
+    """Each seed with the words to its ``left``, nearest first, and those from the anchor on to its ``right``."""
+    located = texts.dropDuplicates(["document"]).join(seeds, "document", "left")
     each = located.select("document", "seeds", words().alias("words")).select("document", "words", F.inline("seeds"))
     position, before = F.col("position"), F.col("before")
-    return each.select(
-        "document",
-        *fields,
-        F.array_join(F.reverse(F.slice("words", position - before + 1, before)), " ").alias("left"),
-        F.array_join(F.slice("words", position + 1, F.col("after")), " ").alias("right"),
-    )
+    left = F.array_join(F.reverse(F.slice("words", position - before + 1, before)), " ")
+    right = F.array_join(F.slice("words", position + 1, F.col("after")), " ")
+    return each.withColumns({"left": left, "right": right}).drop("words")
 
 
 def _extend(seeds: DataFrame) -> DataFrame:
@@ -191,11 +201,13 @@ def _repeated_rows(anchors: DataFrame) -> DataFrame:
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
-    # One span per start leaves a document no more spans than words, however many matches it is the pivot of.
-    longest = spans.groupBy("document", "start").agg(F.max("end").alias("end"))
-    in_order = Window.partitionBy("document").orderBy("start")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    gaps = longest.withColumn("gap", F.col("start") > reached)
-    numbered = gaps.withColumn("repeat", F.count_if("gap").over(in_order))
-    merged = numbered.groupBy("document", "repeat").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return merged.drop("repeat")
+    """List the maximal ``repeats`` of each document.
+
+    No span is longer than two windows, so a document's distinct spans are bounded by its own length, however many
+    matches it is the pivot of. With starts and ends each sorted, a gap is where a start lies beyond the end before it.
+    """
+    per_document = spans.groupBy("document").agg(F.collect_set(_span("start", "end")).alias("spans"))
+    edges = per_document.withColumns({"starts": F.sort_array("spans.start"), "ends": F.sort_array("spans.end")})
+    starts = F.filter("starts", lambda start, n: F.coalesce(start > F.get("ends", n - 1), F.lit(True)))
+    ends = F.filter("ends", lambda end, n: F.coalesce(end < F.get("starts", n + 1), F.lit(True)))
+    return edges.select("document", F.zip_with(starts, ends, _span).alias("repeats"))
