@@ -94,6 +94,8 @@ def write_warc(records: DataFrame, path: str, **options: Any) -> None:
 def _register(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcDataSource)
+    # Spark looks a Python source up in the thread's active session, which a worker thread may lack.
+    spark._jsparkSession.setActiveSession(spark._jsparkSession)
 
 
 class WarcDataSource(datasource.DataSource):
