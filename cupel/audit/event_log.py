@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 from cupel.functions.json_text import parse_object
 from cupel.functions.times import timestamp, utc_now
 from cupel.operators.expectations import Verdict
-from cupel.storage.merge import delete_rows
 from cupel.storage.table import Batch, Table
 from cupel.storage.warehouse import Warehouse
 
@@ -50,9 +49,10 @@ class EventLog:
 
     def file_report(self, report: DataFrame, reports: Table) -> None:
         """Add a report to a table under this run's ``run_id``, in place of any from an earlier attempt at the run."""
+        rows = report.withColumn("run_id", F.lit(self.run_id))
         if reports.exists():
-            delete_rows(reports, F.col("run_id") == self.run_id)
-        reports.append(report.withColumn("run_id", F.lit(self.run_id)))
+            rows = reports.read().where(F.col("run_id") != self.run_id).unionByName(rows, allowMissingColumns=True)
+        reports.replace(rows)
 
     def log_state(self, state: str, message: str) -> None:
         """Log that the run has reached a state."""
@@ -103,7 +103,7 @@ def logged_run(warehouse: Warehouse, job: str) -> Iterator[EventLog]:
     also hold the batches that were stored before the failure.
     """
     log, unfinished = EventLog.of(warehouse), f"unfinished_run.{job}"
-    if run_id := log.table.version().properties.get(unfinished):
+    if run_id := log.table.state().properties.get(unfinished):
         log = EventLog(log.table, run_id)
     log.log_state("RUNNING", f"The {job} run started")
     log.table.set_properties({unfinished: log.run_id})

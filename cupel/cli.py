@@ -21,13 +21,12 @@ from cupel.audit.runs import run_outcomes
 from cupel.functions.columns import labelled
 from cupel.functions.times import parse_duration, utc_now
 from cupel.gold.incremental import repair_customer_emails
-from cupel.gold.tables import MODELS, STAR
-from cupel.governance.access import open_for_sql
+from cupel.gold.tables import STAR
+from cupel.governance.access import query_as
 from cupel.governance.masks import Masking
 from cupel.governance.retention import enforce_retention, tables_with_retention
 from cupel.governance.sharing import publish_share
 from cupel.maintenance.compaction import RETAIN, maintain_all
-from cupel.maintenance.iceberg import publish_iceberg_metadata
 from cupel.maintenance.layout import gold_layout
 from cupel.operators.expectations import RuleViolation
 from cupel.plans import shop
@@ -39,7 +38,6 @@ from cupel.plans.spec import CONFIG_SUFFIXES, Spec, SpecError, load_config, load
 from cupel.session import build_session, cached
 from cupel.sources.external import ExternalSource
 from cupel.sources.synthetic import land_invented_files
-from cupel.storage.table import Table
 from cupel.storage.warehouse import Warehouse
 from cupel.streaming.bronze import SchemaDriftError
 
@@ -48,7 +46,7 @@ REFUSED = 1
 NOTHING_LANDED = 3
 TESTS_FAILED = 4
 
-_QUERY_PACKAGES = ("streaming", "gold", "quality", "governance", "audit", "maintenance")
+_QUERY_PACKAGES = ("streaming", "gold", "quality", "governance", "audit")
 
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the tables"},
@@ -67,7 +65,7 @@ _OPTIONS = {
     "--orders": {"type": int, "default": 1000, "help": "number of order rows"},
     "--seed": {"type": int, "default": 0, "help": "the same seed draws the same values"},
     "name": {"help": "a name that the command 'queries' lists"},
-    "statement": {"help": "SQL in which gold.fct_orders is called gold_fct_orders, and so on"},
+    "statement": {"help": "a query in which gold.fct_orders is called gold_fct_orders, and so on"},
 }
 
 
@@ -152,7 +150,7 @@ def _layout(options: Namespace) -> None:
 
 
 def _maintain(options: Namespace) -> None:
-    """Compact and recluster all tables, and list their expired files."""
+    """Compact and recluster all tables, and list the files that they no longer use."""
     _emit(maintain_all(_warehouse(options), retain=options.retain), options)
 
 
@@ -164,24 +162,16 @@ def _retention(options: Namespace) -> None:
         _emit(labelled("table_name", reports), options)
 
 
-def _publish(options: Namespace) -> None:
-    """Describe the gold tables in Iceberg metadata, and print where it lies."""
-    warehouse = _warehouse(options)
-    for table in (model.table(warehouse) for model in MODELS):
-        print(f"{table.path}/{publish_iceberg_metadata(table)}")
-
-
 def _share(options: Namespace) -> None:
     """Publish a masked copy of a table to a recipient's folder."""
     masking, warehouse = _masking(options), _warehouse(options)
-    publish_share(warehouse.table(options.table), Table(warehouse.spark, options.to), masking, options.group)
+    publish_share(warehouse.table(options.table), options.to, masking, options.group)
 
 
 def _sql(options: Namespace) -> None:
-    """Run SQL on the warehouse as a reader in some groups, under the masks and row filters."""
+    """Run a SQL query on the warehouse as a reader in some groups, under the masks and row filters."""
     masking, warehouse = _masking(options), _warehouse(options)
-    open_for_sql(warehouse, options.group, masking)
-    _emit(warehouse.spark.sql(options.statement), options)
+    _emit(query_as(warehouse, options.statement, options.group, masking), options)
 
 
 def _generate(options: Namespace) -> None:
@@ -216,7 +206,6 @@ _COMMANDS = {
     "layout": (_layout, "--warehouse", "--output"),
     "maintain": (_maintain, "--warehouse", "--retain", "--output"),
     "retention": (_retention, "--warehouse", "--output"),
-    "publish": (_publish, "--warehouse"),
     "share": (_share, "--warehouse", "--table", "--to", "--salt-file", "--group"),
     "sql": (_sql, "statement", "--warehouse", "--salt-file", "--group", "--output"),
     "generate": (_generate, "--landing", "--customers", "--orders", "--seed"),

@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+# The key in a column's metadata for the exact name of the field that it was loaded from, where that differs.
+SOURCE_FIELD = "source_field"
+
 
 def quoted(name: str) -> str:
     """A column name as SQL text, in which dots and spaces have no special meaning."""
@@ -20,6 +23,17 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def source_field(field: StructField) -> str:
+    """The exact name of the field that a column was loaded from."""
+    return field.metadata.get(SOURCE_FIELD, field.name)
+
+
+def loaded_from(rows: DataFrame, name: str) -> Column:
+    """The column that holds the field of exactly this name, case included; null text if there is none."""
+    found = (column(field.name) for field in rows.schema if source_field(field) == name)
+    return next(found, F.lit(None).cast("string")).alias(name)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True if every condition is, and so also without any."""
     return reduce(lambda left, right: left & right, conditions, F.lit(True))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
@@ -9,7 +11,9 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The forms in which Spark hands back a number that it may have respelled, as 1.50 becomes 1.5 and -0 becomes 0.
-_RESPELLED_NUMBER = r'\A(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
+_RESPELLED = r'(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")'
+_RESPELLED_NUMBER = rf"\A(?:{_RESPELLED}\z|(?s)(?=[\[{{]).*?[\[,:]{_RESPELLED}[\]}},])"
+_NUMBER_MARK = "number-4b1f0e7c92d6a385:"
 # Everything up to the next number that stands outside a string, and that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
@@ -29,15 +33,29 @@ def json_fields(text: Column) -> Column:
     return parse_object(text, MapType(StringType(), StringType()))
 
 
-def field_as_written(text: Column, fields: Column, name: str) -> Column:
-    """One of the ``json_fields`` of ``text``, with a number spelled exactly as it is there.
+def fields_as_written(text: Column, fields: Column, but_for: Collection[str] = ()) -> Column:
+    """The ``json_fields`` of ``text`` with numbers spelled exactly as they are there, also in nested values.
 
-    Only the rare rows whose value looks like a respelled number are read again, with their numbers in quotes.
+    Only the rows with a value that looks respelled are read again, with their numbers as marked strings. The fields
+    ``but_for`` give no cause for that.
     """
-    value = fields[name]
-    numbers_quoted = F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), "map<string,string>")
-    # Letters sort after digits and signs, so the comparison spares most values the pattern.
-    return F.when((value < "A") & value.rlike(_RESPELLED_NUMBER), numbers_quoted[name]).otherwise(value)
+
+    def looks_respelled(field: Column) -> Column:
+        # Letters sort after digits and signs, so comparisons spare most values the pattern.
+        value = field["value"]
+        may_be = ((value < "A") | value.startswith("[") | value.startswith("{")) & ~field["key"].isin(*but_for)
+        return may_be & value.rlike(_RESPELLED_NUMBER)
+
+    marked = F.from_json(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"'), "map<string,string>")
+    exact = F.transform_values(marked, lambda _, value: F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]*)"?', "$1"))
+    return F.when(F.exists(F.map_entries(fields), looks_respelled), exact).otherwise(fields)
+
+
+def first_of_each_name(fields: Column) -> Column:
+    """``json_fields`` with one entry per name. An object may repeat a name, and Spark keeps every entry."""
+    names = F.map_keys(fields)
+    firsts = F.filter(F.map_entries(fields), lambda field, place: F.array_position(names, field["key"]) == place + 1)
+    return F.map_from_entries(firsts)
 
 
 def is_surely_unquoted(text: Column, value: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.times import epoch_micros, from_epoch_micros, later_than, seconds_between
@@ -33,7 +33,10 @@ def fact_mark(warehouse: Warehouse, lookback: timedelta) -> Column | None:
 
 
 def merge_facts(warehouse: Warehouse, orders: DataFrame) -> Table:
-    """Insert or replace the fact row of each order in ``orders``, by its latest row there."""
+    """Insert or replace the fact row of each order in ``orders``, by its latest row there.
+
+    Only the months that gain or lose a row are written anew.
+    """
     increment = fact_rows(warehouse, latest_rows(orders, ["order_id"], "updated_at"))
     facts = FCT_ORDERS.define(warehouse, increment.schema)
     merge.upsert(facts, increment, [FCT_ORDERS.key])

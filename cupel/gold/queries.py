@@ -7,10 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.audit.event_log import EventLog
 from cupel.functions.times import timestamp
 from cupel.gold import customers, history, incremental, marts, tables
 from cupel.gold.models import customer_dimension, order_facts, product_dimension
@@ -19,7 +21,7 @@ from cupel.governance.sharing import apply_change_feed, publish_change_feed
 from cupel.operators.changes import END_AT, tracked_history
 from cupel.operators.ordered import as_of_join
 from cupel.plans import shop
-from cupel.plans.models import run_declared_tests, update_models
+from cupel.plans.models import TEST_RESULTS_TABLE, run_declared_tests, update_models
 from cupel.plans.run import import_rows
 from cupel.plans.spec import packaged_spec
 from cupel.session import concurrently, materialize
@@ -127,6 +129,22 @@ def supplier_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table("gold.supplier_revenue").read()
 
 
+def sql_models_run(
+    spark: SparkSession, data_dir: str, earlier_runs: Sequence[datetime] = (datetime(2025, 10, 1), datetime(2026, 1, 1))
+) -> DataFrame:
+    """Time to complete orders per supplier and month, from the models in ``fulfilment.toml`` run after each load."""
+    warehouse, spec = Warehouse.scratch(spark), packaged_spec(__package__, "fulfilment.toml")
+    orders, loaded_at = read_dataset(spark, data_dir, "raw_orders"), F.col("ingestion_ts")
+    built_in = {tables.DIM_PRODUCTS.name: lambda: tables.DIM_PRODUCTS.refresh(warehouse, _products(spark, data_dir))}
+    known = [F.lit(False), *(loaded_at < timestamp(run_at) for run_at in earlier_runs), F.lit(True)]
+    for before, now in pairwise(known):
+        warehouse.table(shop.RAW_ORDERS.full_name).append(orders.where(now & ~before))
+        update_models(spec, warehouse, built_in)
+    outcomes = run_declared_tests(spec.tables.values(), warehouse)
+    EventLog.of(warehouse).file_report(outcomes, warehouse.table(TEST_RESULTS_TABLE))
+    return warehouse.table("gold.supplier_fulfilment").read()
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order counts and revenue by status, month and product category, with subtotals."""
     orders = shop.current_orders(read_dataset(spark, data_dir, "raw_orders"))

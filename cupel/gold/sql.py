@@ -266,3 +266,15 @@ CUSTOMER_IDENTITY_CLUSTERS = f"""
     )
     SELECT customer_id, min(other) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY ALL
 """
+
+SQL_MODELS_RUN = f"""
+    SELECT supplier_id, CAST(date_trunc('month', opened_at) AS DATE) AS opened_month, count(*) AS order_count,
+           CAST(sum(changes) AS BIGINT) AS change_count, count(completed_at) AS completed_orders,
+           avg({seconds("opened_at", "completed_at")} / 3600) AS mean_hours_to_complete
+    FROM (
+        SELECT count(*) AS changes, max(product_id) AS product_id, min(updated_at) AS opened_at,
+               min(updated_at) FILTER (order_status = 'COMPLETED') AS completed_at
+        FROM {valid_orders()} GROUP BY order_id
+    ) LEFT JOIN products USING (product_id)
+    GROUP BY ALL
+"""

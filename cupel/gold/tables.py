@@ -12,6 +12,7 @@ from cupel.gold.models import customer_dimension, order_facts, product_dimension
 from cupel.plans import shop
 from cupel.plans.spec import packaged_spec
 from cupel.session import concurrently
+from cupel.storage.partitions import Partitioning
 from cupel.storage.table import Table
 from cupel.storage.warehouse import Warehouse
 
@@ -25,6 +26,7 @@ class Model:
 
     name: str
     key: str
+    partition_by: Partitioning | None = None
 
     def table(self, warehouse: Warehouse) -> Table:
         """The model's table in a warehouse."""
@@ -33,10 +35,11 @@ class Model:
     def define(self, warehouse: Warehouse, schema: StructType) -> Table:
         """Create the model's table if it is missing, and give it the declared settings that it has no others for."""
         table, declared = self.table(warehouse), STAR.tables[self.name]
-        stored = table.version()
+        stored = table.state()
         return table.define(
-            stored.schema if stored.paths else schema,
+            stored.schema if stored.partitions else schema,
             cluster_by=stored.cluster_by or declared.cluster_by,
+            partition_by=self.partition_by,
             properties={**declared.properties, **stored.properties},
         )
 
@@ -49,7 +52,7 @@ class Model:
 
 DIM_CUSTOMERS = Model("dim_customers", key="customer_id")
 DIM_PRODUCTS = Model("dim_products", key="product_id")
-FCT_ORDERS = Model("fct_orders", key="order_id")
+FCT_ORDERS = Model("fct_orders", key="order_id", partition_by=Partitioning("order_date"))
 MODELS = (DIM_CUSTOMERS, DIM_PRODUCTS, FCT_ORDERS)
 
 

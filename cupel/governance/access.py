@@ -6,8 +6,10 @@ users; whoever can read the table's files directly is not bound by them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,10 @@ from cupel.operators.graph import reachable
 from cupel.storage.table import Table
 from cupel.storage.warehouse import Warehouse
 
+_FOREIGN_CALL = re.compile(r"\b(?:reflect|try_reflect|java_method|identifier)\b", re.IGNORECASE)
+# How scripts and catalog tables appear in a plan.
+_FOREIGN_INPUT = re.compile(r"[+:]- (?:ScriptTransformation|RelationV2|SubqueryAlias spark_catalog\.)")
+
 
 def read_as(
     table: Table, groups: Collection[str], masking: Masking, row_policy: Mapping[str, str] | None = None
@@ -26,7 +32,7 @@ def read_as(
 
     A ``row_policy`` narrows the rows further. Raises ``PermissionError`` if the table is not granted to the reader.
     """
-    rows, properties = table.read(), table.version().properties
+    rows, properties = table.read(), table.state().properties
     if not may_read(properties, groups):
         raise PermissionError(f"None of the groups {sorted(groups)} may read {table.path}")
     for policy in (row_policy_of(properties), row_policy):
@@ -39,17 +45,40 @@ def open_for_sql(warehouse: Warehouse, groups: Collection[str], masking: Masking
     """Set up the session for one reader's SQL: the mask functions, and a view of each table as ``read_as`` gives it.
 
     The view of ``gold.fct_orders`` is called ``gold_fct_orders``. Tables that the reader has not been granted get none.
-    Call it again to see later versions.
+    Call it again to see later versions. Statements that the reader writes belong in ``query_as``.
     """
     masking.register_functions(warehouse.spark, groups)
     for name, table in warehouse.tables().items():
         view = name.replace(".", "_")
-        if may_read(table.version().properties, groups):
+        if may_read(table.state().properties, groups):
             read_as(table, groups, masking).createOrReplaceTempView(view)
         else:
             warehouse.spark.catalog.dropTempView(view)
 
 
+def query_as(warehouse: Warehouse, query: str, groups: Collection[str], masking: Masking) -> DataFrame:
+    """Run a reader's SQL query over their views, in a session of its own.
+
+    Raises ``PermissionError`` for anything else: commands, which could show the salt, and whatever reaches past the
+    views to files, catalog tables, scripts or Java methods.
+    """
+    session = warehouse.spark.newSession()
+    for setting in ("spark.sql.runSQLOnFiles", "spark.sql.variable.substitute"):
+        session.conf.set(setting, "false")
+    open_for_sql(Warehouse(session, warehouse.root), groups, masking)
+    if _FOREIGN_CALL.search(query):
+        raise PermissionError("A reader's query can't call Java methods or build names from text")
+    try:
+        # No command is valid in the place of a subquery.
+        rows = session.sql(f"SELECT * FROM ({query.rstrip().removesuffix(';')}\n)")
+    except AnalysisException as error:
+        # The whole error would print the plan, and with it the salt.
+        raise PermissionError(f"Not a valid query over the reader's views: {error.getMessage()}") from None
+    if _FOREIGN_INPUT.search(rows._jdf.queryExecution().analyzed().toString()):
+        raise PermissionError("A reader's query can read only the reader's views")
+    return rows
+
+
 def visible_rows(rows: DataFrame, policy: Mapping[str, str], groups: Collection[str]) -> DataFrame:
     """The rows that any of the ``groups`` may see. ``policy`` maps a group to a SQL condition; others see nothing."""
     return rows.where(any_of(F.expr(condition) for group, condition in policy.items() if group in set(groups)))

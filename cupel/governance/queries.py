@@ -14,16 +14,17 @@ from cupel.gold.queries import build_gold
 from cupel.gold.tables import PROCESSED_AT
 from cupel.governance import exposure
 from cupel.governance.access import effective_memberships, open_for_sql, read_as
+from cupel.governance.grants import MODIFY, SELECT, ungranted_access
 from cupel.governance.masks import Masking
 from cupel.governance.retention import enforce_retention
-from cupel.governance.sharing import publish_share
+from cupel.governance.sharing import publish_share, read_share
 from cupel.plans import shop
 from cupel.plans.run import import_rows
 from cupel.plans.spec import TableSpec
 from cupel.session import concurrently, shared_folder
 from cupel.sources.datasets import EXPORTED_AT, read_dataset
 from cupel.sources.records import with_rescued_fields
-from cupel.storage.table import Table
+from cupel.storage.partitions import Partitioning
 from cupel.storage.warehouse import Warehouse
 
 # The salt of the example shop. It is public; a real deployment passes a secret one.
@@ -43,6 +44,9 @@ EXAMPLE_READERS = {
     "visitor": [],
 }
 
+# The privileges that each group holds on all tables.
+GRANTS = {"data_engineers": (SELECT, MODIFY), ANALYSTS: (SELECT,)}
+
 # Free-text columns of tables that are not tagged as personal, each with the column that locates a finding.
 FREE_TEXT = {
     "raw_orders": ("referrer_campaign", "file_path"),
@@ -98,9 +102,9 @@ def row_filtered_orders(
 
 def gold_share_publish(spark: SparkSession, data_dir: str, masking: Masking = EXAMPLE_MASKING) -> DataFrame:
     """Publish the order fact to a share folder with hashed emails, and return what the recipient reads."""
-    share = Table(spark, shared_folder(spark, "share"))
+    share = shared_folder(spark, "share")
     publish_share(build_gold(Warehouse.scratch(spark), data_dir), share, masking, withhold=[PROCESSED_AT])
-    return share.read()
+    return read_share(spark, share)
 
 
 def bronze_retention(spark: SparkSession, data_dir: str, as_of: datetime = EXPORTED_AT) -> DataFrame:
@@ -108,7 +112,9 @@ def bronze_retention(spark: SparkSession, data_dir: str, as_of: datetime = EXPOR
     warehouse, bronze = Warehouse.scratch(spark), shop.SPEC.in_layer("bronze")
 
     def enforce(table: TableSpec) -> DataFrame:
-        return enforce_retention(import_rows(table, read_dataset(spark, data_dir, table.name), warehouse), as_of)
+        rows, copy = read_dataset(spark, data_dir, table.name), warehouse.table(table.full_name)
+        copy.define(rows.schema, partition_by=Partitioning("ingestion_ts"), properties=table.properties).replace(rows)
+        return enforce_retention(copy, as_of)
 
     reports = concurrently(spark, *(partial(enforce, table) for table in bronze))
     return labelled("table_name", {table.name: report for table, report in zip(bronze, reports)})
@@ -134,3 +140,11 @@ def effective_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
     reads = reads_per_user(read_dataset(spark, data_dir, "query_history"), shop.CLEAN_CUSTOMERS.full_name)
     memberships = effective_memberships(read_dataset(spark, data_dir, "group_members"))
     return memberships.join(reads.withColumnRenamed("reads", "customer_reads"), "user_name", "left").fillna(0)
+
+
+def grant_compliance_audit(
+    spark: SparkSession, data_dir: str, grants: Mapping[str, Collection[str]] = GRANTS
+) -> DataFrame:
+    """The logged table reads and writes that none of the user's groups has been granted."""
+    statements = read_dataset(spark, data_dir, "query_history")
+    return ungranted_access(statements, read_dataset(spark, data_dir, "group_members"), grants)

@@ -19,19 +19,22 @@ def tables_with_retention(warehouse: Warehouse) -> dict[str, Table]:
     return {
         name: table
         for name, table in warehouse.tables().items()
-        if retention_of(table.version().properties) is not None and "ingestion_ts" in table.version().schema.names
+        if retention_of(table.state().properties) is not None and "ingestion_ts" in table.state().schema.names
     }
 
 
 def enforce_retention(table: Table, as_of: datetime) -> DataFrame:
     """Take out the rows that were loaded longer ago than the table's tag allows, and count by month what went.
 
-    The table switches over in one step. The files that held the rows are then superseded, and
-    ``cupel.maintenance.compaction.expired_files`` lists them for disposal once no reader can need them.
+    The table switches over in one step. Partitions with expired rows are dropped or written anew without them. An
+    append-only table can't be rewritten under its streams, so there the rows are withdrawn from all readers instead.
+    Either way, maintenance then lists the files that are no longer used for disposal.
     """
     before = table.read()
-    retention = retention_of(table.version().properties)
-    if retention is not None:
+    retention = retention_of(table.state().properties)
+    if retention is not None and table.is_append_only():
+        table.expire("ingestion_ts", as_of - retention)
+    elif retention is not None:
         delete_rows(table, F.col("ingestion_ts") < timestamp(as_of - retention))
     return (
         _rows_per_month(before, "rows_before")

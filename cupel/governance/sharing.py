@@ -2,34 +2,47 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import checksum, column
-from cupel.functions.times import day_of
+from cupel.functions.times import day_of, utc_now
 from cupel.governance.access import read_as
 from cupel.governance.masks import Masking
 from cupel.operators.changes import row_changes
 from cupel.storage import merge
+from cupel.storage.folder import Folder
 from cupel.storage.table import Table
 
+# The text file in a share whose only line names the folder of the current publication.
+CURRENT = "CURRENT"
+
 
 def publish_share(
     table: Table,
-    share: Table,
+    share: str,
     masking: Masking,
     groups: Collection[str] = (),
     row_policy: Mapping[str, str] | None = None,
     withhold: Collection[str] = (),
 ) -> None:
-    """Replace a share with a table as a recipient in ``groups`` may see it, less the columns in ``withhold``.
+    """Publish a table in the folder ``share`` as a recipient in ``groups`` may see it, less the ``withhold`` columns.
 
-    Recipients read the share's files directly, so masks are applied before writing. They see the previous
-    publication until the new one is complete.
+    Each publication is a plain Parquet folder of its own, masked before it is written. The file ``CURRENT`` names it
+    once it is complete, so recipients see the old publication or the new one, and need nothing of this library.
     """
-    share.replace(read_as(table, groups, masking, row_policy).drop(*withhold))
+    folder, name = Folder(table.spark, share), f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    read_as(table, groups, masking, row_policy).drop(*withhold).write.parquet(f"{folder.path}/{name}")
+    folder.write(CURRENT, f"{name}\n".encode())
+
+
+def read_share(spark: SparkSession, share: str) -> DataFrame:
+    """Read a share as its recipient does, with nothing but a text and a Parquet reader."""
+    [(name,)] = spark.read.text(f"{share}/{CURRENT}").collect()
+    return spark.read.parquet(f"{share}/{name}")
 
 
 def publish_change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str], feed: Table) -> None:

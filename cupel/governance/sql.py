@@ -87,3 +87,22 @@ EFFECTIVE_GROUP_MEMBERS = """
             WHERE q.user_name = w.user_name AND list_contains(read_tables, 'silver.clean_customers')) AS customer_reads
     FROM walks w GROUP BY user_name, group_name
 """
+
+GRANT_COMPLIANCE_AUDIT = """
+    WITH RECURSIVE reached (user_name, group_name) AS (
+        SELECT member_name, group_name FROM group_members WHERE member_type = 'user'
+        UNION
+        SELECT user_name, m.group_name FROM reached r JOIN group_members m ON m.member_name = r.group_name
+    ), grants (group_name, privilege) AS (
+        VALUES ('data_engineers', 'SELECT'), ('data_engineers', 'MODIFY'), ('bi_analysts', 'SELECT')
+    ), needs AS (
+        SELECT query_id, user_name, start_time, unnest(read_tables) AS table_name, 'SELECT' AS privilege
+        FROM query_history
+        UNION ALL
+        SELECT query_id, user_name, start_time, written_table, 'MODIFY' FROM query_history
+    )
+    SELECT user_name, table_name, privilege, count(DISTINCT query_id) AS statement_count,
+           min(start_time) AS first_seen_at, max(start_time) AS last_seen_at
+    FROM needs ANTI JOIN (FROM reached JOIN grants USING (group_name)) USING (user_name, privilege)
+    WHERE table_name IS NOT NULL GROUP BY ALL
+"""

@@ -3,24 +3,24 @@
 from __future__ import annotations
 
 import math
-import time
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import checksum, labelled
+from cupel.functions.times import timestamp, utc_now
 from cupel.gold.tables import MODELS, Model
-from cupel.maintenance.layout import TARGET_FILE_BYTES, file_layout
+from cupel.maintenance.layout import TARGET_FILE_BYTES, partition_layout
 from cupel.session import concurrently
-from cupel.storage.table import Table
+from cupel.storage.table import Draft, Table
 from cupel.storage.warehouse import Warehouse
 
 # How long a superseded file stays available to readers that started before it was replaced.
 RETAIN = timedelta(hours=168)
-EXPIRED_FILES = "expired_files"
+UNUSED_FILES = "unused_files"
 
 
 class RewriteMismatch(RuntimeError):
@@ -29,67 +29,75 @@ class RewriteMismatch(RuntimeError):
 
 @dataclass(frozen=True)
 class Upkeep:
-    """What a night's maintenance did to a table, and the paths that can now be disposed of."""
+    """What a night's maintenance did to a table."""
 
     files_before: int
     files_after: int
-    expired: list[str]
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite the files that are not settled into fewer ones, in clustering order. Settled files are left alone.
+    """Rewrite the partitions that need it into fewer files, in clustering order. The others are left alone.
 
-    The table switches over only after the new files are found to hold the same rows as the old ones.
+    The table switches over only after the new files are found to hold the same rows as the old ones. An append-only
+    table is left as it is, because a stream that lags behind would miss its old files or read the new ones again.
     """
-    sizes = table.files()
-    if any(size * 2 >= target_file_bytes for size in sizes.values()):
-        settled = {row["file"] for row in file_layout(table, target_file_bytes).where("settled").collect()}
-        sizes = {file: size for file, size in sizes.items() if file not in settled}
-    if len(sizes) < 2:
+    if table.is_append_only():
         return
-    rows = table.read(sizes)
-    write = table.stage(rows, file_count=min(len(sizes), math.ceil(sum(sizes.values()) / target_file_bytes)))
-    before, after = concurrently(table.spark, partial(_fingerprint, rows), partial(_fingerprint, table.read([write])))
+    due = partition_layout(table, target_file_bytes).where("needs_rewrite").collect()
+    wanted = {row["partition"]: min(row["file_count"], math.ceil(row["bytes"] / target_file_bytes)) for row in due}
+    if not wanted:
+        return
+    draft, layout = Draft(table), table.state().partition_by
+    if single := [name for name, count in wanted.items() if count == 1]:
+        rows = table.read(single)
+        draft.add_unshuffled(rows.repartition(len(single), *([layout.name(rows)] if layout else [])))
+    for name in wanted.keys() - single:
+        draft.add(table.read([name]), wanted[name])
+    before, after = concurrently(table.spark, *(partial(_fingerprint, r) for r in (table.read(wanted), draft.read())))
     if before != after:
         raise RewriteMismatch(f"Compacting {table.path} would change its rows; it was left as it is")
-    table.swap(sizes, [write], rows.schema)
+    draft.commit(wanted)
 
 
-def expired_files(table: Table, retain: timedelta = RETAIN) -> list[str]:
-    """The paths of the data files that have not been part of the table for at least ``retain``.
+def list_unused_files(table: Table, now: datetime, retain: timedelta = RETAIN) -> DataFrame:
+    """Note in the side table ``unused_files`` each data file that gives the table no row, and since when.
 
-    These are superseded files and the leavings of stopped jobs. They are only listed: deleting is left to whoever
-    runs the storage, so that no job of this library can destroy data.
+    These are superseded files, the leavings of stopped jobs, and appended files whose rows have all expired. Once a
+    file has been on the list for ``retain`` it is ``disposable``. Deleting it is left to whoever runs the storage, so
+    that no job of this library can destroy data.
     """
-    cutoff = time.time() - retain.total_seconds()
-    version = table.version()
-    needed = set(version.paths)
-    while version.number > 0 and version.committed_at >= cutoff:
-        version = table.version(version.number - 1)
-        needed.update(version.paths)
-    old_writes = set(table.folder.names_modified_before("data/*", cutoff)) - needed
-    return [f"{table.data_path}/{file}" for file in table.files_of(old_writes) if file not in needed]
+    used = table.read().selectExpr("_metadata.file_path AS path").distinct() if table.state().keep_from else table.files()
+    unused = table.files(live=False).join(used, "path", "left_anti")
+    listing, since = table.side(UNUSED_FILES), timestamp(now)
+    if listing.exists():
+        unused = unused.join(listing.read().select("path", "unused_since"), "path", "left")
+        since = F.coalesce("unused_since", since)
+    listing.replace(unused.withColumns({"unused_since": since, "disposable": since <= timestamp(now - retain)}))
+    return listing.read()
 
 
 def maintain(table: Table, target_file_bytes: int = TARGET_FILE_BYTES, retain: timedelta = RETAIN) -> Upkeep:
-    """Compact a table, and list its expired files in the side table ``expired_files``."""
-    files_before = len(table.files())
+    """Compact a table, and bring its list of unused files up to date."""
+    before = table.files()
     compact(table, target_file_bytes)
-    expired, listing = expired_files(table, retain), table.side(EXPIRED_FILES)
-    if expired or listing.exists():
-        listing.replace(table.spark.createDataFrame([(path,) for path in expired], "path string"))
-    return Upkeep(files_before, len(table.files()), expired)
+    steps = before.count, table.files().count, partial(list_unused_files, table, utc_now(), retain)
+    files_before, files_after, _ = concurrently(table.spark, *steps)
+    return Upkeep(files_before, files_after)
 
 
 def maintain_all(
     warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_BYTES, retain: timedelta = RETAIN
 ) -> DataFrame:
     """Maintain every table of a warehouse, the logs and rejects too, and count the files of each."""
-    tables = {name: table for name, table in warehouse.tables().items() if not name.endswith(EXPIRED_FILES)}
-    done = {name: maintain(table, target_file_bytes, retain) for name, table in tables.items()}
+
+    def maintained(name: str, table: Table) -> tuple:
+        upkeep = maintain(table, target_file_bytes, retain)
+        return name, upkeep.files_before, upkeep.files_after, table.side(UNUSED_FILES).read().where("disposable").count()
+
+    tables = [(name, table) for name, table in warehouse.tables().items() if not name.endswith(UNUSED_FILES)]
     return warehouse.spark.createDataFrame(
-        [(name, upkeep.files_before, upkeep.files_after, len(upkeep.expired)) for name, upkeep in done.items()],
-        "table_name string, files_before bigint, files_after bigint, expired_files bigint",
+        concurrently(warehouse.spark, *(partial(maintained, *each) for each in tables)),
+        "table_name string, files_before bigint, files_after bigint, disposable_files bigint",
     )
 
 

@@ -9,47 +9,65 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import labelled
+from cupel.functions.columns import column, labelled
 from cupel.gold.tables import MODELS
-from cupel.storage.table import Table
+from cupel.storage.table import PARTITION, Table
 from cupel.storage.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 256 * 2**20
 
 
 def file_layout(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """One row per data file with rows: its size, the number of files that it ``overlaps``, and if it is ``settled``.
+    """One row per data file with rows: its size, how many of its partition it ``overlaps``, and if it is ``settled``.
 
     A file is settled if it has at least half the target size and overlaps no other file that large. Only the key
     columns are read, and overlaps are counted by one sweep over two range ends per file, not by comparing pairs.
     """
-    order = table.version().file_order()
-    rows = table.read_located()
-    key = F.struct(*order) if order else F.col("_data_file")
-    files = rows.groupBy(F.col("_data_file").alias("file"), F.col("_data_file_bytes").alias("bytes")).agg(
-        F.count("*").alias("rows"), F.min(key).alias("low"), F.max(key).alias("high")
+    keys, rows = table.state().cluster_by, table.read()
+    file = F.col("_metadata") if table.is_loaded() else F.lit(None).cast("struct<file_path: string, file_size: bigint>")
+    key = F.struct(*map(column, keys)) if keys else file["file_path"]
+    located = rows.select(file["file_path"].alias("file"), file["file_size"].alias("bytes"), key.alias("key"))
+    files = located.groupBy("file", "bytes").agg(
+        F.count("*").alias("rows"), F.min("key").alias("low"), F.max("key").alias("high")
     )
-    ends = files.select("*", F.posexplode(F.array("low", "high")).alias("is_high", "key"))
+    partition = F.regexp_extract("file", f"/{PARTITION}=([^/]+)/[^/]+$", 1).alias("partition")
+    ends = files.select("*", partition, F.posexplode(F.array("low", "high")).alias("is_high", "key"))
     is_large = F.col("bytes") * 2 >= target_file_bytes
     return (
         ends.withColumns({"all": _sweep(F.lit(True)), "large": _sweep(is_large)})
-        .groupBy("file", "bytes", "rows")
+        .groupBy("partition", "file", "bytes", "rows")
         .agg((F.sum("all") - 1).alias("overlaps"), (is_large & (F.sum("large") == 1)).alias("settled"))
     )
 
 
-def layout_summary(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """One row that sums up ``file_layout``. The table ``needs_rewrite`` if two or more files are not settled."""
+def partition_layout(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Sum up ``file_layout`` per partition. One ``needs_rewrite`` if two or more of its files are not settled."""
     unsettled = F.count_if(~F.col("settled"))
-    return file_layout(table, target_file_bytes).agg(
-        F.lit(",".join(table.version().cluster_by)).alias("clustering_keys"),
-        F.count("*").alias("file_count"),
+    return (
+        file_layout(table, target_file_bytes)
+        .groupBy("partition")
+        .agg(
+            F.count("*").alias("file_count"),
+            *(F.sum(name).alias(name) for name in ("rows", "bytes", "overlaps")),
+            F.max("overlaps").alias("max_overlaps"),
+            unsettled.alias("unsettled_files"),
+            (unsettled > 1).alias("needs_rewrite"),
+        )
+    )
+
+
+def layout_summary(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """One row that sums up ``partition_layout``. The table ``needs_rewrite`` if any partition does."""
+    return partition_layout(table, target_file_bytes).agg(
+        F.lit(",".join(table.state().cluster_by)).alias("clustering_keys"),
+        F.count("*").alias("partition_count"),
+        F.zeroifnull(F.sum("file_count")).alias("file_count"),
         F.zeroifnull(F.sum("rows")).alias("row_count"),
         F.zeroifnull(F.sum("bytes")).alias("total_bytes"),
-        F.avg("overlaps").alias("mean_overlaps"),
-        F.max("overlaps").alias("max_overlaps"),
-        unsettled.alias("unsettled_files"),
-        (unsettled > 1).alias("needs_rewrite"),
+        (F.sum("overlaps") / F.sum("file_count")).alias("mean_overlaps"),
+        F.max("max_overlaps").alias("max_overlaps"),
+        F.zeroifnull(F.sum("unsettled_files")).alias("unsettled_files"),
+        (F.count_if("needs_rewrite") > 0).alias("needs_rewrite"),
     )
 
 
@@ -66,7 +84,7 @@ def _sweep(counted: Column) -> Column:
     end first, files of just that key then pass one by one, and ranges begin last.
     """
     turn = F.when(F.col("low") == F.col("high"), 1).when(F.col("is_high") == 1, 0).otherwise(2)
-    so_far = Window.orderBy("key", turn, "file", "is_high")
+    so_far = Window.partitionBy("partition").orderBy("key", turn, "file", "is_high")
     begun = F.count_if(counted & (F.col("is_high") == 0)).over(so_far)
     over = F.count_if(counted & (F.col("is_high") == 1)).over(so_far)
     return F.when(F.col("is_high") == 1, begun).otherwise(-over)

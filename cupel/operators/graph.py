@@ -22,14 +22,16 @@ def reachable(links: DataFrame, origins: DataFrame) -> DataFrame:
     itself in 0. Cycles and repeated links are harmless.
     """
     links = materialize(links.select("source", "target").where(F.col("source") != F.col("target")).distinct(), "links")
-    reached = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("hops")).distinct()
-    depth = 0
+    frontier = origins.select("origin", F.col("origin").alias("node"), F.lit(0).alias("hops")).distinct()
+    reached, depth = frontier, 0
     while True:
+        # Only what a pass finds goes through its hops. What earlier passes found is consulted once, at its end.
         for _ in range(_HOPS_PER_PASS):
-            reached = _one_hop_further(reached, links, depth)
+            frontier = _one_hop_further(frontier, links, depth)
             depth += 1
-        reached = materialize(reached, "reached")
-        if reached.where(F.col("hops") == depth).isEmpty():
+        found = materialize(frontier.join(reached, ["origin", "node"], "left_anti"), "reached")
+        reached, frontier = reached.unionByName(found), found.where(F.col("hops") == depth)
+        if frontier.isEmpty():
             return reached
 
 

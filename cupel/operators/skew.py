@@ -21,7 +21,6 @@ _BUCKETS_PER_PARTITION = 32
 _MAX_BUCKET_BITS = 16
 _SLICES_PER_PARTITION = 16
 _MAX_SLICES = 4096
-_ISO_HOUR_LENGTH = len("2000-01-01T00")
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -45,15 +44,17 @@ def find_slices(rows: DataFrame, order_by: str) -> Callable[[DataFrame], DataFra
     """A function that labels rows with their ``SLICE``, a range of ``order_by``.
 
     This runs one pass over that column and cuts it at its quantiles, so slices hold about equally many of ``rows``,
-    whether those come in one burst or thinly over years. Text has no quantiles; it is cut by the hour of an ISO time.
+    whether those come in one burst or thinly over years. Text has no quantiles, and is cut at a sample of its values.
     """
-    position = _as_number(column(order_by), rows.schema[order_by].dataType)
+    value, count = column(order_by), min(_shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION, _MAX_SLICES)
+    position = _as_number(value, rows.schema[order_by].dataType)
     if position is None:
-        is_text = isinstance(rows.schema[order_by].dataType, T.StringType)
-        label = F.left(column(order_by), F.lit(_ISO_HOUR_LENGTH)) if is_text else column(order_by)
+        label = value
+        if isinstance(rows.schema[order_by].dataType, T.StringType):
+            sample = rows.select(value).dropna().orderBy(F.xxhash64(value)).limit(count).collect()
+            label = _cuts_up_to(value, sorted({text for (text,) in sample}))
         return lambda some_rows: some_rows.withColumn(SLICE, label)
 
-    count = min(_shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION, _MAX_SLICES)
     shares = [step / count for step in range(1, count)]
     cuts = rows.select(position.alias("_position")).approxQuantile("_position", shares, 0.5 / count)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
@@ -61,6 +62,16 @@ def find_slices(rows: DataFrame, order_by: str) -> Callable[[DataFrame], DataFra
     return lambda some_rows: slicer.transform(some_rows.withColumn("_position", position)).drop("_position")
 
 
+def _cuts_up_to(text: Column, cuts: list[str]) -> Column:
+    """How many of the sorted ``cuts`` are at or before a text, by binary search."""
+    table, steps = F.lit(cuts).cast("array<string>"), [1 << bit for bit in range(len(cuts).bit_length(), -1, -1)]
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(table, found + step - 1) <= text, found + step).otherwise(found)
+
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def _as_number(value: Column, data_type: T.DataType) -> Column | None:
     """A number that never falls as the value rises, if its type has one."""
     match data_type:

@@ -2,38 +2,56 @@
 
 from __future__ import annotations
 
+from collections import UserString
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 
+THIS, MARK = "this", "mark"
+
+_BEFORE_ALL_TIMES = "TIMESTAMP_NTZ '-200000-01-01 00:00:00'"
+
 
 @dataclass(frozen=True)
 class Increment:
-    """Merge by ``keys`` only the rows whose time in ``sequence_by`` is after the stored maximum, less ``lookback``."""
+    """Merge by ``keys`` only the rows whose time in ``sequence_by`` is after the mark.
+
+    The mark is the stored maximum, less ``lookback``. ``new_rows_of`` maps stored inputs to a time column by which they
+    are read only from the mark on, so that their older files are skipped.
+    """
 
     keys: tuple[str, ...]
     sequence_by: str
     lookback: timedelta = timedelta(0)
+    new_rows_of: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class SqlModel:
     """Spark SQL in which ``{name}`` stands for a table, and doubled braces for plain ones.
 
-    Without an ``increment``, every run replaces the whole table.
+    Without an ``increment``, every run replaces the whole table. With one, the query may use ``{mark}``, which at first
+    lies before all times, and ``{this}``, its own stored rows, which at first are none with the columns in ``schema``.
     """
 
     sql: str
     increment: Increment | None = None
+    schema: str | None = None
+
+    @property
+    def names(self) -> set[str]:
+        """Everything that the query names in braces."""
+        return {name for _, name, _, _ in Formatter().parse(self.sql) if name is not None}
 
     @property
     def inputs(self) -> list[str]:
-        """The names of the tables that the query reads."""
-        return sorted({name for _, name, _, _ in Formatter().parse(self.sql) if name is not None})
+        """The names of the other tables that the query reads."""
+        return sorted(self.names - {THIS, MARK})
 
-    def rows(self, spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """The result of the query over the given ``inputs``."""
-        return spark.sql(self.sql, **tables)
+    def rows(self, spark: SparkSession, tables: Mapping[str, DataFrame], mark: str | None = None) -> DataFrame:
+        """The result of the query over the given tables, with a ``mark`` that is given as SQL."""
+        # Spark would put a plain string in quotes.
+        return spark.sql(self.sql, **tables, **{MARK: UserString(mark or _BEFORE_ALL_TIMES)})

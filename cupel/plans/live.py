@@ -20,11 +20,11 @@ from cupel.streaming.live_orders import count_hourly_changes, flag_stalled_order
 def update_live_tables(warehouse: Warehouse) -> None:
     """Let each live table catch up from its own checkpoint. The watermark is the one stored with bronze orders."""
     orders, events = warehouse.table(shop.RAW_ORDERS.full_name), warehouse.table(EVENT_LOG_TABLE)
-    delay = watermark_of(orders.version().properties)
+    delay = watermark_of(orders.state().properties)
 
     def follow(source: Table, job: Callable[[DataFrame, Table], None], name: str) -> Callable[[], None]:
         target = warehouse.table(name)
-        return lambda: job(source.read_stream(target), target)
+        return lambda: job(source.read_stream(), target)
 
     concurrently(
         warehouse.spark,

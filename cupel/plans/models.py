@@ -2,28 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.functions.columns import column
-from cupel.functions.times import TIME_TYPES, later_than
+from cupel.functions.columns import column, empty_frame
+from cupel.functions.times import TIME_TYPES
+from cupel.governance import tags
 from cupel.operators.changes import latest_rows
 from cupel.operators.data_tests import run_data_tests
+from cupel.operators.sql_model import THIS
 from cupel.plans.spec import Spec, SpecError, TableSpec
 from cupel.storage import merge
+from cupel.storage.partitions import Partitioning
 from cupel.storage.warehouse import Warehouse
 
+TEST_RESULTS_TABLE = "audit.data_test_results"
 
-def update_models(spec: Spec, warehouse: Warehouse) -> None:
-    """Build every SQL model, each after those that it reads. A model waits until all its input tables exist."""
+
+def update_models(spec: Spec, warehouse: Warehouse, built_in: Mapping[str, Callable[[], object]] | None = None) -> None:
+    """Build every SQL model, each after those that it reads. A model waits until all its input tables exist.
+
+    ``built_in`` has the jobs that build declared gold tables without SQL, which take their turn in the same order.
+    """
     for table in spec.in_layer("gold"):
-        stored = {name: warehouse.table(spec.tables[name].full_name) for name in table.inputs if name in spec.tables}
-        if table.model and all(source.exists() for source in stored.values()):
-            outside = {name: spec.sources[name].read(warehouse.spark) for name in table.inputs if name not in stored}
-            _store(table, {name: source.read() for name, source in stored.items()} | outside, warehouse)
+        stored = [warehouse.table(spec.tables[name].full_name) for name in table.inputs if name in spec.tables]
+        if table.model and all(source.exists() for source in stored):
+            _update_model(table, spec, warehouse)
+        elif not table.model and built_in and table.name in built_in:
+            built_in[table.name]()
 
 
 def run_declared_tests(tables: Collection[TableSpec], warehouse: Warehouse) -> DataFrame:
@@ -34,26 +44,54 @@ def run_declared_tests(tables: Collection[TableSpec], warehouse: Warehouse) -> D
     return run_data_tests(tests, rows)
 
 
-def _store(table: TableSpec, inputs: dict[str, DataFrame], warehouse: Warehouse) -> None:
+def _update_model(table: TableSpec, spec: Spec, warehouse: Warehouse) -> None:
+    spark, target, increment = warehouse.spark, warehouse.table(table.full_name), table.model.increment
+    mark = merge.high_water_mark_sql(target, increment.sequence_by, increment.lookback) if increment else None
     try:
-        rows = table.model.rows(warehouse.spark, inputs)
+        inputs = {name: _input(name, table, spec, warehouse, mark) for name in table.inputs}
+        if THIS in table.model.names:
+            first = empty_frame(spark, StructType.fromDDL(table.model.schema))
+            inputs[THIS] = target.read() if target.is_loaded() else first
+        rows = table.model.rows(spark, inputs, mark)
     except AnalysisException as error:
         raise SpecError(f"Table {table.name}: {error.getMessage()}") from None
     _check_columns(table, rows.schema)
-    target = warehouse.table(table.full_name)
-    if increment := table.model.increment:
-        target.define(rows.schema, cluster_by=table.cluster_by, properties=table.properties)
-        mark = merge.high_water_mark(target, increment.sequence_by, increment.lookback)
-        due = rows.where(later_than(column(increment.sequence_by), mark))
+    settings = {"cluster_by": table.cluster_by, "properties": table.properties}
+    if increment:
+        target.define(rows.schema, partition_by=Partitioning(increment.sequence_by), **settings)
+        due = rows.where(column(increment.sequence_by) > F.expr(mark)) if mark else rows
         merge.upsert(target, latest_rows(due, increment.keys, increment.sequence_by), increment.keys)
     else:
         # A full refresh may change the type of a column, so only new columns are declared ahead of it.
-        added = StructType([field for field in rows.schema if field.name not in target.version().schema.names])
-        target.define(added, cluster_by=table.cluster_by, properties=table.properties).replace(rows)
+        known = target.state().schema.names
+        target.define(StructType([field for field in rows.schema if field.name not in known]), **settings).replace(rows)
+
+
+def _input(name: str, model: TableSpec, spec: Spec, warehouse: Warehouse, mark: str | None) -> DataFrame:
+    """What a model gets to see of one of its inputs."""
+    if name in spec.sources:
+        return spec.sources[name].read(warehouse.spark)
+    source = warehouse.table(spec.tables[name].full_name)
+    since = mark and model.model.increment.new_rows_of.get(name)
+    rows = source.read_after(since, F.expr(mark)) if since else source.read()
+    return _guarded(rows, {**spec.tables[name].properties, **source.state().properties}, name, model)
+
+
+def _guarded(rows: DataFrame, properties: Mapping[str, str], name: str, model: TableSpec) -> DataFrame:
+    """Models read past masks and row filters, so one over a protected table has to declare its own protection.
+
+    A model that declares that it needs no masks does not get the masked columns.
+    """
+    masked = tags.masks_of(properties, rows.columns)
+    needed = {"masks": bool(masked), "readers": tags.READERS in properties, "row_filters": tags.ROW_FILTERS in properties}
+    if lacking := [setting for setting, applies in needed.items() if applies and setting not in model.protections]:
+        raise SpecError(f"Table {model.name}: It reads the protected table {name}, so it must declare its own {lacking}")
+    return rows if tags.masks_of(model.properties, ()) else rows.drop(*masked)
 
 
 def _check_columns(table: TableSpec, schema: StructType) -> None:
     table.require_columns("clustering keys", table.cluster_by, schema)
+    table.require_columns("masked columns", tags.masks_of(table.properties, ()), schema)
     if increment := table.model.increment:
         table.require_columns("columns", (*increment.keys, increment.sequence_by), schema)
         if not isinstance(schema[increment.sequence_by].dataType, TIME_TYPES):

@@ -11,13 +11,12 @@ from cupel.audit.runs import rule_audit
 from cupel.gold import tables as gold
 from cupel.gold.incremental import fact_mark, merge_facts
 from cupel.plans import shop
-from cupel.plans.models import run_declared_tests, update_models
+from cupel.plans.models import TEST_RESULTS_TABLE, run_declared_tests, update_models
 from cupel.plans.run import check_columns, located, update_bronze, update_silver
 from cupel.plans.spec import Spec, SpecError
 from cupel.sources.external import ExternalSource
 from cupel.storage.warehouse import Warehouse
 
-TEST_RESULTS_TABLE = "audit.data_test_results"
 RULE_AUDIT_TABLE = "audit.rule_audit"
 
 

@@ -21,7 +21,10 @@ from cupel.sources.landing import LandingSource
 from cupel.storage.table import Table
 from cupel.storage.warehouse import Warehouse
 from cupel.streaming.bronze import ingest_files, ingest_topic, initial_schema
-from cupel.streaming.silver import refine
+from cupel.streaming.silver import define_target, refine
+
+# Silver's rows don't depend on batch boundaries, so a large backlog is taken in parts that are each kept for good.
+_FILES_PER_SILVER_BATCH = 10_000
 
 
 def run_spec(spark: SparkSession, spec: Spec, landing_dir: str, output_dir: str) -> Warehouse:
@@ -46,7 +49,7 @@ def check_columns(spec: Spec, warehouse: Warehouse) -> None:
     schemas: dict[str, StructType] = {}
     for table in spec.in_layer("bronze", "silver"):
         if table.source and table.source.schema:
-            declared, stored = initial_schema(table.source), warehouse.table(table.full_name).version().schema
+            declared, stored = initial_schema(table.source), warehouse.table(table.full_name).state().schema
             source = StructType([*declared, *(field for field in stored if field.name not in declared.names)])
         elif table.upstream in schemas:
             source = schemas[table.upstream]
@@ -66,7 +69,7 @@ def update_silver(spec: Spec, warehouse: Warehouse, log: EventLog) -> None:
 
     def update(table: TableSpec) -> None:
         source = warehouse.table(spec.tables[table.upstream].full_name)
-        load_silver(table, source.read_stream(warehouse.table(table.full_name)), warehouse, log)
+        load_silver(table, source.read_stream(_FILES_PER_SILVER_BATCH), warehouse, log)
 
     updated = spec.in_layer("bronze")
     while updated := [reader for table in updated for reader in spec.streamed_from(table.name)]:
@@ -76,9 +79,9 @@ def update_silver(spec: Spec, warehouse: Warehouse, log: EventLog) -> None:
 
 def load_bronze(table: TableSpec, landing_dir: str, warehouse: Warehouse) -> Table:
     """Append what has arrived for one bronze table. An inferred table is clustered from its second load on."""
-    stored = warehouse.table(table.full_name).version()
-    if stored.paths:
-        target = define(table, stored.schema, warehouse)
+    stored = warehouse.table(table.full_name)
+    if stored.is_loaded():
+        target = define(table, stored.state().schema, warehouse)
     else:
         first_load = table if table.source.schema else replace(table, cluster_by=())
         target = define(first_load, initial_schema(table.source), warehouse)
@@ -105,9 +108,12 @@ def define(table: TableSpec, source: StructType, warehouse: Warehouse) -> Table:
 def import_rows(table: TableSpec, rows: DataFrame, warehouse: Warehouse) -> Table:
     """Start a declared table from existing bronze rows in one batch, as when moving in from another platform."""
     target = define(table, rows.schema, warehouse)
-    if target.version().paths:
+    if target.is_loaded():
         raise ValueError(f"{table.full_name} already holds rows")
-    target.append(table.flow.result(rows) if table.flow else rows)
+    if table.flow and table.flow.capture:
+        define_target(target, table.flow.capture, rows.schema).replace(table.flow.result(rows))
+    else:
+        target.append(table.flow.result(rows) if table.flow else rows)
     return target
 
 
@@ -130,7 +136,7 @@ def _has_columns(spec: Spec, table: TableSpec, warehouse: Warehouse) -> bool:
     """Whether a table's columns are known: declared, or inferred from files that have landed."""
     if table.upstream:
         return _has_columns(spec, spec.tables[table.upstream], warehouse)
-    return bool(table.source.schema or warehouse.table(table.full_name).version().paths)
+    return bool(table.source.schema or warehouse.table(table.full_name).is_loaded())
 
 
 def _describe(spec: Spec, table: TableSpec, warehouse: Warehouse) -> DataFrame:

@@ -25,7 +25,7 @@ from cupel.operators.changes import ChangeCapture
 from cupel.operators.data_tests import DataTest, NotNull, Relationship, Unique
 from cupel.operators.expectations import Action, Rule
 from cupel.operators.flow import Flow
-from cupel.operators.sql_model import Increment, SqlModel
+from cupel.operators.sql_model import MARK, THIS, Increment, SqlModel
 from cupel.sources.external import ExternalSource
 from cupel.sources.landing import Evolution, LandingSource
 from cupel.sources.topic import TopicSource
@@ -34,15 +34,16 @@ CONFIG_SUFFIXES = (".toml", ".json", ".yaml", ".yml")
 
 # The gold tables that need no SQL, because ``cupel.gold`` builds them.
 _STAR_TABLES = ("dim_customers", "dim_products", "fct_orders")
-_FILE_FORMATS = ("json", "csv", "parquet", "orc", "avro")
-_COMMON_SETTINGS = {"comment", "clustering_keys", "watermark", "tags", "masks", "row_filters", "readers", "tests"}
+_FILE_FORMATS = ("json", "csv", "text", "xml", "parquet", "orc", "avro", "binaryFile")
+_PROTECTIONS = frozenset({"masks", "row_filters", "readers"})
+_COMMON_SETTINGS = {"comment", "clustering_keys", "watermark", "tags", "tests", *_PROTECTIONS}
 _LAYER_SETTINGS = {
     "bronze": {
-        *("source_path", "format", "file_format", "cloud_files_format", "csv_header"),
+        *("source_path", "format", "file_format", "cloud_files_format", "csv_header", "reader_options"),
         *("schema", "schema_evolution_mode", "max_files_per_batch", "topic"),
     },
     "silver": {"source_table", "expectations", "required_columns", "cdc"},
-    "gold": {"sql", "incremental"},
+    "gold": {"sql", "incremental", "schema"},
 }
 # A spec may also write the provenance columns with a leading underscore.
 _COLUMN_ALIASES = {"_file_path": "file_path", "_ingestion_ts": "ingestion_ts"}
@@ -59,6 +60,7 @@ class TableSpec:
     """One declared table. Bronze has a ``source``; silver has the name of its ``upstream`` table and a ``flow``.
 
     A gold table has a SQL ``model``, unless it is one of the star schema, which ``cupel.gold`` builds.
+    ``protections`` are those of the settings ``masks``, ``row_filters`` and ``readers`` that it declares.
     """
 
     name: str
@@ -71,6 +73,7 @@ class TableSpec:
     cluster_by: tuple[str, ...] = ()
     watermark: timedelta | None = None
     properties: Mapping[str, str] = field(default_factory=dict)
+    protections: frozenset[str] = frozenset()
 
     @property
     def full_name(self) -> str:
@@ -165,6 +168,8 @@ def _table(declared: Any, layer: str) -> TableSpec:
     try:
         if not re.fullmatch(r"[A-Za-z]\w*", name):
             raise SpecError("A name is a letter followed by letters, digits and underscores")
+        if name in (THIS, MARK):
+            raise SpecError("This name has a meaning of its own in the SQL of models")
         if layer == "silver" and "source_table" not in settings:
             raise SpecError("A silver table needs a source_table")
         return TableSpec(
@@ -178,6 +183,7 @@ def _table(declared: Any, layer: str) -> TableSpec:
             cluster_by=_columns(settings.get("clustering_keys", ())),
             watermark=parse_duration(settings["watermark"]) if "watermark" in settings else None,
             properties=_properties(layer, settings),
+            protections=_PROTECTIONS.intersection(settings),
         )
     except ValueError as error:
         raise SpecError(f"Table {name}: {error}") from None
@@ -196,11 +202,13 @@ def _source(settings: dict[str, Any]) -> LandingSource | TopicSource:
         file_format = settings["format"] if str(settings.get("format")).lower() in _FILE_FORMATS else "json"
     return LandingSource(
         path=settings["source_path"],
-        file_format=_choice(file_format, _FILE_FORMATS, "file format"),
+        # A format that Spark doesn't ship with goes by the name of its class.
+        file_format=file_format if "." in str(file_format) else _choice(file_format, _FILE_FORMATS, "file format"),
         schema=settings.get("schema"),
         evolution=_choice(settings.get("schema_evolution_mode", Evolution.ADD_COLUMNS), Evolution, "evolution mode"),
         csv_header=_flag(settings.get("csv_header", False), "csv_header"),
         max_files_per_batch=int(settings.get("max_files_per_batch", LandingSource.max_files_per_batch)),
+        reader_options={name: str(value) for name, value in _entries(settings, "reader_options")},
     )
 
 
@@ -237,16 +245,24 @@ def _model(name: str, settings: dict[str, Any]) -> SqlModel | None:
         if name not in _STAR_TABLES:
             raise SpecError(f"A gold table needs sql, unless it is one of {', '.join(_STAR_TABLES)}")
         return None
-    model = SqlModel(settings["sql"], _increment(settings["incremental"]) if "incremental" in settings else None)
+    increment = _increment(settings["incremental"]) if "incremental" in settings else None
+    model = SqlModel(settings["sql"], increment, settings.get("schema"))
     if not model.inputs:
         raise SpecError("The sql names no table in braces")
+    if not increment and model.names & {THIS, MARK}:
+        raise SpecError("Only an incremental table can use {this} and {mark}")
+    if THIS in model.names and not model.schema:
+        raise SpecError("A table that uses {this} needs a schema for its first run")
+    if increment and (unread := sorted(set(increment.new_rows_of) - set(model.inputs))):
+        raise SpecError(f"The sql does not read {unread}")
     return model
 
 
 def _increment(declared: Any) -> Increment:
-    settings = _settings(declared, "An incremental table", {"unique_key", "sequence_by"}, optional={"lookback"})
+    settings = _settings(declared, "An incremental table", {"unique_key", "sequence_by"}, {"lookback", "new_rows_of"})
     lookback = parse_duration(settings.get("lookback", "0s"))
-    return Increment(_columns(settings["unique_key"]), settings["sequence_by"], lookback)
+    new_rows_of = dict(_entries(settings, "new_rows_of"))
+    return Increment(_columns(settings["unique_key"]), settings["sequence_by"], lookback, new_rows_of)
 
 
 def _tests(name: str, declared: Any) -> tuple[DataTest, ...]:

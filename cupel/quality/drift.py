@@ -16,7 +16,8 @@ from cupel.session import materialize
 
 def json_drift(lines: DataFrame, declared: Collection[str]) -> DataFrame:
     """The undeclared top-level fields that JSON lines carry a value in: how often, in how many files, and when."""
-    return _tally(lines.select("*", F.explode(json_fields(F.col("line_text")))), declared)
+    carried = F.map_keys(F.map_filter(json_fields(F.col("line_text")), lambda _, value: value.isNotNull()))
+    return _tally(lines.withColumn("key", F.explode(F.array_distinct(carried))), declared)
 
 
 def csv_drift(lines: DataFrame, declared: Collection[str]) -> DataFrame:
@@ -26,12 +27,12 @@ def csv_drift(lines: DataFrame, declared: Collection[str]) -> DataFrame:
     drifted = materialize(headers.where(F.exists("names", lambda name: ~name.isin(list(declared)))), "headers")
     records = lookup(lines.where((F.col("line_no") > 1) & ~is_blank(line)), drifted, ["file_name"], "inner")
     fields = records.select("*", F.explode(csv_fields(line, F.col("names"))))
-    return _tally(fields.where(~F.col("key").rlike(POSITIONAL_NAME)), declared)
+    return _tally(fields.where(F.col("value").isNotNull() & ~F.col("key").rlike(POSITIONAL_NAME)), declared)
 
 
 def _tally(fields: DataFrame, declared: Collection[str]) -> DataFrame:
     return (
-        fields.where(F.col("value").isNotNull() & ~F.col("key").isin(list(declared)))
+        fields.where(~F.col("key").isin(list(declared)))
         .groupBy(F.col("key").alias("field_name"))
         .agg(
             F.count("*").alias("record_count"),

@@ -7,9 +7,9 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
-from cupel.functions.columns import column
+from cupel.functions.columns import column, source_field
 from cupel.functions.times import day_of
 from cupel.sources.records import RESCUED_DATA
 
@@ -84,13 +84,25 @@ def schema_fit(bronze: DataFrame) -> DataFrame:
             F.lit(field.dataType.simpleString()).alias("data_type"),
             F.count("*").alias("row_count"),
             F.count(column(field.name)).alias("filled_rows"),
-            F.count_if(F.array_contains("_rescued", field.name)).alias("rescued_rows"),
+            F.count_if(F.array_contains("_rescued", source_field(field))).alias("rescued_rows"),
         )
 
     fits = [fit(position, field) for position, field in enumerate(bronze.schema, start=1)]
     return rows.agg(F.array(*fits).alias("_fits")).select(F.inline("_fits"))
 
 
+def contents_by_file(rows: DataFrame, columns: StructType, file_name: Column) -> DataFrame:
+    """What each source file gave a table: rows, ``filled_values`` in some ``columns``, and their ``text_length``."""
+    filled = F.array(*(column(field.name).isNotNull() for field in columns))
+    texts = F.concat_ws("", *(column(field.name) for field in columns if isinstance(field.dataType, StringType)))
+    return rows.groupBy(file_name.alias("file_name")).agg(
+        F.count("*").alias("row_count"),
+        F.lit(len(columns)).alias("column_count"),
+        F.sum(F.size(F.array_remove(filled, False))).alias("filled_values"),
+        F.sum(F.length(texts)).alias("text_length"),
+    )
+
+
 def hot_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.0075) -> DataFrame:
     """The values that hold about ``min_share`` or more of a column's non-null rows, which would skew a shuffle.
 

@@ -7,7 +7,8 @@ changes, whatever fields the files bring, and evolution, rescue and type inferen
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -15,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cupel.functions.columns import column
+from cupel.functions.columns import column, source_field
 from cupel.functions.csv_text import csv_fields, header_names
-from cupel.functions.json_text import field_as_written, is_surely_unquoted, json_fields, parse_object
+from cupel.functions.json_text import fields_as_written, is_surely_unquoted, json_fields, parse_object
 from cupel.functions.text import is_blank
 from cupel.functions.times import TIME_TYPES, parse_iso_timestamp
 from cupel.operators.joins import lookup
@@ -27,6 +28,9 @@ from cupel.session import materialize
 class RecordFormat(Protocol):
     """How the files of one format become records, and records become typed values."""
 
+    # Whether fields with positional names are what a record has beyond its columns, and so get none.
+    has_spare_fields: bool
+
     def stream(self, spark: SparkSession, path: str, options: dict[str, str]) -> DataFrame:
         """Stream the raw content of the files under ``path``."""
 
@@ -40,27 +44,36 @@ class RecordFormat(Protocol):
         """Whether the format itself says that a field is text, however much it looks like a number."""
 
 
+@dataclass(frozen=True)
 class JsonLines:
-    """One JSON object per line."""
+    """One JSON object per line, for a table with these ``columns``."""
+
+    columns: T.StructType
+    has_spare_fields = False
 
     def stream(self, spark: SparkSession, path: str, options: dict[str, str]) -> DataFrame:
-        lines = spark.readStream.options(**options).text(path)
-        return lines.select(F.col("value").alias("line"), "_metadata.file_path")
+        return spark.readStream.options(**options).text(path).select(F.col("value").alias("line"), _file_path())
 
     def records(self, batch: DataFrame) -> DataFrame:
-        line = F.col("line")
-        return batch.where(~is_blank(line)).withColumns({"fields": json_fields(line), "is_header": F.lit(False)})
+        return self.with_fields(batch.where(~is_blank(F.col("line")))).withColumn("is_header", F.lit(False))
+
+    def with_fields(self, lines: DataFrame) -> DataFrame:
+        """Add the ``fields`` of each ``line``. Only in a column of doubles is a number's spelling of no account."""
+        doubles = [source_field(field) for field in self.columns if field.dataType == T.DoubleType()]
+        parsed = lines.withColumn("fields", json_fields(F.col("line")))
+        return parsed.withColumn("fields", fields_as_written(F.col("line"), F.col("fields"), but_for=doubles))
 
     def values(self, records: DataFrame, schema: T.StructType) -> list[Column]:
         line, fields = F.col("line"), F.col("fields")
 
         def value(field: T.StructField) -> Column:
-            text = fields[field.name]
+            name = source_field(field)
+            text = fields[name]
             if isinstance(field.dataType, T.StringType):
-                return field_as_written(line, fields, field.name)
+                return text
             if isinstance(field.dataType, TIME_TYPES):
                 return _from_text(text, field.dataType)
-            parsed_again = F.when(text.isNotNull(), parse_object(line, T.StructType([field]))[field.name])
+            parsed_again = F.when(text.isNotNull(), parse_object(line, T.StructType().add(name, field.dataType))[name])
             if isinstance(field.dataType, (T.IntegralType, T.DoubleType)):
                 return F.when(is_surely_unquoted(line, text), text.try_cast(field.dataType)).otherwise(parsed_again)
             return parsed_again
@@ -79,9 +92,13 @@ class CsvLines:
     header: bool
     names: Sequence[str] = ()
 
+    @property
+    def has_spare_fields(self) -> bool:
+        return self.header or bool(self.names)
+
     def stream(self, spark: SparkSession, path: str, options: dict[str, str]) -> DataFrame:
         lines = spark.readStream.options(**options).text(path)
-        return lines.select(F.col("value").alias("line"), "_metadata.file_path", "_metadata.file_block_start")
+        return lines.select(F.col("value").alias("line"), _file_path(), "_metadata.file_block_start")
 
     def records(self, batch: DataFrame) -> DataFrame:
         if self.header:
@@ -93,7 +110,7 @@ class CsvLines:
         return lines.where(~is_blank(F.col("line"))).select("line", "file_path", fields.alias("fields"), "is_header")
 
     def values(self, records: DataFrame, schema: T.StructType) -> list[Column]:
-        return [_from_text(F.col("fields")[field.name], field.dataType).alias(field.name) for field in schema]
+        return _values_from_text(schema)
 
     def is_marked_as_text(self, name: Column, text: Column) -> Column:
         return F.lit(False)
@@ -115,25 +132,69 @@ class CsvLines:
         return lookup(lines, materialize(headers, "headers"), ["file_path"], "inner").withColumn("is_header", is_header)
 
 
+@dataclass(frozen=True)
+class TextLines:
+    """Plain text. Every line, a blank one too, is a record whose only field has this ``name``."""
+
+    name: str = "value"
+    has_spare_fields = False
+
+    def stream(self, spark: SparkSession, path: str, options: dict[str, str]) -> DataFrame:
+        return spark.readStream.options(**options).text(path).select(F.col("value").alias("line"), _file_path())
+
+    def records(self, batch: DataFrame) -> DataFrame:
+        return batch.withColumns({"fields": F.create_map(F.lit(self.name), "line"), "is_header": F.lit(False)})
+
+    def values(self, records: DataFrame, schema: T.StructType) -> list[Column]:
+        return _values_from_text(schema)
+
+    def is_marked_as_text(self, name: Column, text: Column) -> Column:
+        return F.lit(True)
+
+
 @dataclass(frozen=True)
 class TypedFiles:
-    """A format whose files carry their own schema, such as Parquet or ORC."""
+    """Any format for whose files Spark finds a schema, such as Parquet, ORC or XML.
+
+    The stream holds only the paths. Each batch then asks its own files for their schema, and none that were loaded.
+    """
 
     name: str
+    options: Mapping[str, str]
+    has_spare_fields = False
 
     def stream(self, spark: SparkSession, path: str, options: dict[str, str]) -> DataFrame:
-        schema = spark.read.options(**options, mergeSchema="true").format(self.name).load(path).schema
-        rows = spark.readStream.options(**options).format(self.name).schema(schema).load(path)
-        return rows.select(F.struct(*map(column, schema.names)).alias("row"), "_metadata.file_path")
+        listing = "path string, modificationTime timestamp, length bigint, content binary"
+        return spark.readStream.load(path, "binaryFile", listing, **options).select("path")
 
     def records(self, batch: DataFrame) -> DataFrame:
-        names = self.schema_of(batch).names
-        fields = F.map_from_arrays(F.lit(names), F.array(*(F.col("row")[name].cast("string") for name in names)))
-        return batch.withColumns({"line": F.lit(None).cast("string"), "fields": fields, "is_header": F.lit(False)})
+        # Spark takes paths for glob patterns.
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in batch.collect()]
+        rows, names, file_path = batch, [], F.col("path").alias("file_path")
+        if paths:
+            rows = batch.sparkSession.read.load(paths, self.name, **{"mergeSchema": "true", **self.options})
+            names, file_path = rows.columns, _file_path()
+        texts = [part for name in names for part in (F.lit(name), column(name).cast("string"))]
+        return rows.select(
+            F.struct(*map(column, names)).alias("row"),
+            F.create_map(*texts).cast("map<string,string>").alias("fields"),
+            F.lit(None).cast("string").alias("line"),
+            F.lit(False).alias("is_header"),
+            file_path,
+        )
 
     def values(self, records: DataFrame, schema: T.StructType) -> list[Column]:
-        held = {name: F.col("row")[name] for name in self.schema_of(records).names}
-        return [held.get(field.name, F.lit(None)).try_cast(field.dataType).alias(field.name) for field in schema]
+        held = self.schema_of(records)
+
+        def value(field: T.StructField) -> Column:
+            if (name := source_field(field)) not in held.names:
+                return F.lit(None).cast(field.dataType)
+            converted = F.col("row")[name].try_cast(field.dataType)
+            # A cast would cut off a fraction. Such a value doesn't fit, and is rescued.
+            cuts = isinstance(field.dataType, T.IntegralType) and isinstance(held[name].dataType, T.FractionalType)
+            return F.when(converted == F.col("row")[name], converted) if cuts else converted
+
+        return [value(field).alias(field.name) for field in schema]
 
     def is_marked_as_text(self, name: Column, text: Column) -> Column:
         return F.lit(True)
@@ -144,5 +205,14 @@ class TypedFiles:
         return records.schema["row"].dataType
 
 
+def _file_path() -> Column:
+    """The path of a row's file. Spark gives it as a URI, in which a plus sign is no encoded space."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path")
+
+
+def _values_from_text(schema: T.StructType) -> list[Column]:
+    return [_from_text(F.col("fields")[source_field(field)], field.dataType).alias(field.name) for field in schema]
+
+
 def _from_text(text: Column, data_type: T.DataType) -> Column:
     return parse_iso_timestamp(text) if isinstance(data_type, T.TimestampNTZType) else text.try_cast(data_type)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cupel.sources.formats import CsvLines, JsonLines, RecordFormat, TypedFiles
+from cupel.sources.formats import CsvLines, JsonLines, RecordFormat, TextLines, TypedFiles
 from cupel.storage.folder import Folder
 
 
@@ -19,11 +20,16 @@ class Evolution(StrEnum):
     ADD_COLUMNS = "addNewColumns"
     RESCUE = "rescue"
     FAIL = "failOnNewColumns"
+    IGNORE = "none"
 
 
 @dataclass(frozen=True)
 class LandingSource:
-    """A landing folder with all its subfolders. Without a ``schema`` (DDL text), columns and types are inferred."""
+    """A landing folder or a glob pattern, with all subfolders of what it matches.
+
+    Without a ``schema`` (DDL text), columns and types are inferred; plain text has the one column ``value``.
+    ``reader_options`` go to Spark's reader, as ``rowTag`` does for XML.
+    """
 
     path: str
     file_format: str = "json"
@@ -31,31 +37,37 @@ class LandingSource:
     evolution: Evolution = Evolution.ADD_COLUMNS
     csv_header: bool = False
     max_files_per_batch: int = 10_000
+    reader_options: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if self.file_format == "text" and not self.schema:
+            object.__setattr__(self, "schema", "value string")
 
     def has_files(self, spark: SparkSession) -> bool:
         """Whether anything has landed, loaded or not."""
         return Folder(spark, self.path).has_files()
 
-    def record_format(self, names: Sequence[str] = ()) -> RecordFormat:
-        """How to read the files; ``names`` are the columns of CSV files that have no header."""
+    def record_format(self, columns: StructType) -> RecordFormat:
+        """How to read the files for a table that has these columns so far."""
         if self.file_format == "json":
-            return JsonLines()
+            return JsonLines(columns)
         if self.file_format == "csv":
-            return CsvLines(self.csv_header, names)
-        return TypedFiles(self.file_format)
+            return CsvLines(self.csv_header, columns.names)
+        if self.file_format == "text":
+            return TextLines(*columns.names[:1])
+        return TypedFiles(self.file_format, self.reader_options)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """Stream the raw content of the files.
 
-        By default Spark skips a file that is dated a week before the newest one. A file that is moved in late keeps
-        its old date, so that limit is lifted.
+        Types are inferred over all pending files, so without a schema they form one batch. By default Spark skips a
+        file that is dated a week before the newest one. A file that is moved in late keeps its old date, so that limit
+        is lifted.
         """
-        options = {
-            "recursiveFileLookup": "true",
-            "maxFilesPerTrigger": str(self.max_files_per_batch),
-            "maxFileAge": "36500d",
-        }
-        return self.record_format().stream(spark, self.path, options)
+        options = {**self.reader_options, "recursiveFileLookup": "true", "maxFileAge": "36500d"}
+        if self.schema:
+            options["maxFilesPerTrigger"] = str(self.max_files_per_batch)
+        return self.record_format(StructType()).stream(spark, self.path, options)
 
 
 def file_name(file_path: Column) -> Column:

@@ -3,27 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cupel.functions.columns import any_of
+from cupel.functions.columns import SOURCE_FIELD, source_field
 from cupel.functions.csv_text import POSITIONAL_NAME
-from cupel.functions.json_text import field_as_written, json_fields
+from cupel.functions.json_text import fields_as_written, first_of_each_name, json_fields
 from cupel.functions.times import parse_iso_timestamp
 from cupel.sources.formats import RecordFormat, TypedFiles
 
 RESCUED_DATA = "rescued_data"
 UNREADABLE_LINE = "_raw"
 
-# Feeds that use data as field names would widen a table without end. Fields beyond this width are rescued instead.
-MAX_COLUMNS = 1000
 # The share of a field's values that must fit a type for it to be inferred. The others are rescued.
 MIN_FITTING_SHARE = 0.95
 
-# Fields of these names are rescued. A column called _metadata would hide the one in which Spark tells a row's file.
-_NO_COLUMN_NAMES = ("", "_metadata")
+# No column can have these names. One called _metadata would hide that in which Spark tells a row's file.
+_RESERVED_NAMES = ("", "_metadata", "_partition")
 # Numbers as JSON writes them. A plus sign or leading zero marks a code, such as a phone number, which stays text.
 _WHOLE_NUMBER = r"\A-?(?:0|[1-9]\d{0,17})\z"
 _FRACTIONAL_NUMBER = r"\A-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)\z"
@@ -34,25 +33,26 @@ _KINDS = ("boolean", "whole", "fractional", "timestamp", "date")
 def conform(records: DataFrame, record_format: RecordFormat, schema: T.StructType) -> DataFrame:
     """The columns of ``schema``, then ``rescued_data`` and ``file_path``.
 
-    ``rescued_data`` is a JSON object of the values that have no column or don't fit their column's type, or null if
-    there are none. A line that can't be read at all is kept there whole, under ``_raw``.
+    ``rescued_data`` is a JSON object of the values that have no column or don't fit their column's type, each as it
+    was written, or null if there are none. A line that can't be read at all is kept there whole, under ``_raw``.
     """
-    typed = [field.name for field in schema if not isinstance(field.dataType, T.StringType)]
+    is_empty = F.array(*(F.col("_values")[name].isNull() for name in schema.names)).cast("array<boolean>")
+    names = F.lit([source_field(field) for field in schema]).cast("array<string>")
 
     def is_misfit(name: Column, text: Column) -> Column:
-        unreadable = any_of((name == typed_name) & F.col("_values")[typed_name].isNull() for typed_name in typed)
-        return text.isNotNull() & (~name.isin(schema.names) | unreadable)
+        place = F.array_position(names, name).cast("int") - 1
+        return text.isNotNull() & F.coalesce(F.get(is_empty, place), F.lit(True))
 
     # Most records have as many values as fields, and are spared the search for misfits.
-    values_read = F.size(F.array_remove(F.array(*(F.col("_values")[name].isNull() for name in schema.names)), True))
     misfits = F.when(F.col("fields").isNull(), F.create_map(F.lit(UNREADABLE_LINE), "line")).when(
-        F.size("fields") > (values_read if schema.names else 0), F.map_filter("fields", is_misfit)
+        F.size("fields") > F.size(F.array_remove(is_empty, True)), F.map_filter("fields", is_misfit)
     )
+    rescued = F.when(F.size("_misfits") > 0, F.to_json(first_of_each_name(F.col("_misfits"))))
     return (
         records.where(~F.col("is_header"))
         .withColumn("_values", F.struct(*record_format.values(records, schema)))
         .withColumn("_misfits", misfits)
-        .select("_values.*", F.when(F.size("_misfits") > 0, F.to_json("_misfits")).alias(RESCUED_DATA), "file_path")
+        .select("_values.*", rescued.alias(RESCUED_DATA), "file_path")
     )
 
 
@@ -63,42 +63,56 @@ def rescued_keys(rescued_data: Column) -> Column:
 
 def with_rescued_fields(rows: DataFrame, *names: str) -> DataFrame:
     """Add fields of ``rescued_data`` as text columns. They are null unless it is a valid JSON object."""
-    values = {name: field_as_written(F.col(RESCUED_DATA), F.col("_rescued"), name) for name in names}
-    return rows.withColumn("_rescued", json_fields(F.col(RESCUED_DATA))).withColumns(values).drop("_rescued")
+    text, fields = F.col(RESCUED_DATA), F.col("_rescued")
+    parsed = rows.withColumn("_rescued", json_fields(text)).withColumn("_rescued", fields_as_written(text, fields))
+    return parsed.withColumns({name: fields[name] for name in names}).drop("_rescued")
 
 
-def new_columns(
-    records: DataFrame, record_format: RecordFormat, taken: Collection[str], infer_types: bool, positional: bool = False
-) -> list[T.StructField]:
-    """Columns for the fields of ``records`` whose names are not ``taken``, in their order in the records.
+def schema_changes(
+    records: DataFrame, record_format: RecordFormat, stored: T.StructType, taken: Collection[str], infer_types: bool
+) -> tuple[list[T.StructField], list[str]]:
+    """Columns for all fields that ``stored`` lacks, in their order in the records, and the columns to widen.
 
-    They are text unless ``infer_types`` is set or the files declare types. Spark ignores case in column names, so of
-    names that differ only in case the most frequent gets the column. Unnamed CSV fields count only if ``positional``.
+    New columns are text unless ``infer_types`` is set or the files declare types. An inferred column of whole numbers
+    is to be widened to doubles once a fraction turns up. Spark ignores case in column names, so a field whose name is
+    ``taken`` in any case gets a numbered column, which remembers the exact name. The commonest spelling chooses first.
     """
-    name = F.col("name")
-    unknown = F.map_filter("fields", lambda key, _: ~key.isin(*taken))
-    fields = records.select("line", F.posexplode(unknown).alias("position", "name", "text"))
-    fields = fields.where(~F.lower(name).isin(*_NO_COLUMN_NAMES, *map(str.lower, taken)))
-    if not positional:
-        fields = fields.where(~name.rlike(POSITIONAL_NAME))
+    known = {source_field(field): field for field in stored}
+    settled = [name for name, field in known.items() if not (infer_types and field.dataType == T.LongType())]
+    unsettled = F.map_filter("fields", lambda key, _: ~key.isin(settled))
+    fields = records.select("line", F.posexplode(unsettled).alias("position", "name", "text"))
+    if record_format.has_spare_fields:
+        fields = fields.where(~F.col("name").rlike(POSITIONAL_NAME) | F.col("name").isin(*known))
     fitting = [F.count_if(F.col("kind") == kind).alias(kind) for kind in _KINDS] if infer_types else []
     found = (
         fields.withColumn("kind", _kind_of_value(record_format))
         .groupBy("name")
         .agg(F.count("text").alias("values"), F.avg("position").alias("position"), *fitting)
-        .orderBy(F.desc("values"), "name")
-        .limit(max(MAX_COLUMNS - len(taken), 0))
         .collect()
     )
-    chosen = {field["name"].lower(): field for field in reversed(found)}.values()
 
     def data_type(field: T.Row) -> T.DataType:
         if isinstance(record_format, TypedFiles):
             return record_format.schema_of(records)[field["name"]].dataType
         return _narrowest_type(field) if infer_types else T.StringType()
 
-    in_order = sorted(chosen, key=lambda field: (field["position"], field["name"]))
-    return [T.StructField(field["name"], data_type(field)) for field in in_order]
+    def has_fractions(field: T.Row) -> bool:
+        return field["fractional"] > 0 or isinstance(data_type(field), (T.DoubleType, T.FloatType))
+
+    in_use, added = {*_RESERVED_NAMES, *map(str.lower, taken)}, {}
+    for field in sorted(found, key=lambda field: (-field["values"], field["name"])):
+        if (name := field["name"]) not in known:
+            free = _free_name(name, in_use)
+            in_use.add(free.lower())
+            source = {SOURCE_FIELD: name} if free != name else None
+            added[field["position"], name] = T.StructField(free, data_type(field), metadata=source)
+    widened = [known[field["name"]].name for field in found if field["name"] in known and has_fractions(field)]
+    return [added[place] for place in sorted(added)], widened
+
+
+def _free_name(name: str, in_use: Collection[str]) -> str:
+    numbered = (f"{name}_{number}" for number in count(2))
+    return next(other for other in numbered if other.lower() not in in_use) if name.lower() in in_use else name
 
 
 def _kind_of_value(record_format: RecordFormat) -> Column:

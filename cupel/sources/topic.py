@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.functions.json_text import json_fields
 from cupel.functions.times import from_instant
 from cupel.sources.datasets import SCHEMAS
 from cupel.sources.formats import JsonLines
@@ -55,8 +54,9 @@ def payload_text() -> Column:
 
 def parse_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     """Add the ``outcome`` (``parsed``, ``tombstone`` or ``unreadable``) and the payload's columns to each message."""
-    records = messages.withColumn("line", payload_text()).withColumn("fields", json_fields(F.col("line")))
+    payloads = JsonLines(schema)
+    records = payloads.with_fields(messages.withColumn("line", payload_text()))
     outcome = (
         F.when(F.col("payload").isNull(), "tombstone").when(F.col("fields").isNull(), "unreadable").otherwise("parsed")
     )
-    return records.select(*messages.columns, outcome.alias("outcome"), *JsonLines().values(records, schema))
+    return records.select(*messages.columns, outcome.alias("outcome"), *payloads.values(records, schema))

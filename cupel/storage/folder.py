@@ -1,4 +1,4 @@
-"""Small metadata files and listings on any file system that the Spark session can reach."""
+"""Small files and renames on any file system that the Spark session can reach."""
 
 from __future__ import annotations
 
@@ -8,50 +8,36 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, addressed through the session's Hadoop configuration. Names are relative to it."""
+    """A folder, addressed through the session's Hadoop configuration. Names are relative to it.
+
+    Like Spark's own stream checkpoints, ``rename`` and ``write`` are atomic where the file system's rename is.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark, self._new_path = spark, getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._new_path(path)
         self._system = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._system.makeQualified(root).toString()
+        if self.path.startswith("file:"):
+            # A file and its checksum file could not be renamed in one step.
+            self._system = self._system.getRawFileSystem()
 
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._resolve(name))
 
-    def total_size(self, name: str) -> int:
-        """The bytes in a file, or in all files under a folder."""
-        return self._system.getContentSummary(self._resolve(name)).getLength()
-
     def names(self, pattern: str) -> list[str]:
         """The base names of the matches of a glob pattern, in order."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
-
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """Map the base name of each match of a glob pattern to its size in bytes."""
-        return {status.getPath().getName(): status.getLen() for status in self._glob(pattern)}
-
-    def names_modified_before(self, pattern: str, epoch_seconds: float) -> list[str]:
-        """The base names of the matches of a glob pattern that were last changed before a time."""
-        matches = self._glob(pattern)
-        return [status.getPath().getName() for status in matches if status.getModificationTime() < epoch_seconds * 1000]
-
-    def last_name(self, pattern: str) -> str | None:
-        """Return the base name of the match that sorts last, without fetching the others."""
-        matches = self._glob(pattern)
-        return matches[-1].getPath().getName() if matches else None
+        return [status.getPath().getName() for status in self._system.globStatus(self._resolve(pattern)) or []]
 
     def has_files(self) -> bool:
-        """Whether a file that Spark would read lies here, at any depth. Names that start with ``_`` or ``.`` hide."""
-        root = self._new_path(self.path)
-        if not self._system.exists(root):
-            return False
-        files = self._system.listFiles(root, True)
-        while files.hasNext():
-            parts = files.next().getPath().toString().removeprefix(self.path).split("/")
-            if not any(part.startswith(("_", ".")) for part in parts):
-                return True
+        """Whether Spark would find a file at this path or pattern, at any depth. A leading ``_`` or ``.`` hides."""
+        for match in self._system.globStatus(self._new_path(self.path)) or []:
+            parent, files = match.getPath().getParent().toString(), self._system.listFiles(match.getPath(), True)
+            while files.hasNext():
+                parts = files.next().getPath().toString().removeprefix(parent).split("/")
+                if not any(part.startswith(("_", ".")) for part in parts):
+                    return True
         return False
 
     def read(self, name: str) -> bytes:
@@ -62,20 +48,27 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, content: bytes) -> None:
-        """Create a file that readers see whole or not at all. An existing file is never replaced."""
+    def write(self, name: str, content: bytes) -> None:
+        """Set the content of a small file. Readers see the old content or the new, whole."""
         draft, final = self._resolve(f"_draft-{uuid.uuid4().hex}"), self._resolve(name)
         stream = self._system.create(draft, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        self._system.mkdirs(final.getParent())
-        if self._system.exists(final) or not self._system.rename(draft, final):
-            raise FileExistsError(f"{self.path}/{name}")
+        if not self._system.rename(draft, final):
+            jvm, kind = self._spark._jvm, getattr(self._spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = self._spark.sparkContext._gateway.new_array(kind, 1)
+            options[0] = kind.OVERWRITE
+            context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(final.toUri(), self._system.getConf())
+            context.rename(draft, final, options)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a folder a name that is not yet taken."""
+        target = self._resolve(new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._resolve(name), target):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def _resolve(self, name: str):
         return self._new_path(f"{self.path}/{name}")
-
-    def _glob(self, pattern: str):
-        return self._system.globStatus(self._resolve(pattern)) or []

@@ -1,12 +1,13 @@
-"""Changing some rows of a stored table, each time in one step.
+"""Changing some rows of a stored table, each time in one step and at a cost that follows the change.
 
-A search over just the compared columns finds the files that hold affected rows. Only those are read in full and
-rewritten; the others stay as they are.
+Only the partitions that hold or receive a changed row are written anew. Within them, only the changed keys go through
+aggregates, windows and the clustering shuffle. The other rows are copied by an anti-join, which needs no shuffle when
+Spark finds the changed keys small enough to broadcast. Nightly maintenance later clusters old and new files together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -15,45 +16,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from cupel.functions.columns import column, quoted
-from cupel.functions.times import epoch_micros, from_epoch_micros, micros
+from cupel.functions.times import epoch_micros, micros
 from cupel.operators.joins import matching, not_matching
-from cupel.storage.table import Batch, Table
-
-# Searching a table below this size takes longer than rewriting all of it.
-SEARCH_FROM_BYTES = 32 * 2**20
+from cupel.session import measured
+from cupel.storage.partitions import UNDATED
+from cupel.storage.table import Batch, Draft, Table
 
 
 @dataclass(frozen=True)
 class Match:
-    """Stored ``rows`` picked for replacement, and the ``others`` that share their ``paths``."""
+    """Stored ``rows`` picked for replacement, their ``partitions``, and how to pick the ``others`` from a partition."""
 
     table: Table
-    paths: list[str]
+    partitions: list[str]
     rows: DataFrame
-    others: DataFrame
+    others: Callable[[DataFrame], DataFrame]
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Store ``rows`` instead of the matched rows."""
-        self.table.rewrite(self.paths, self.others.unionByName(rows, allowMissingColumns=True), batch)
-
+        self.commit(Draft(self.table).add(rows), batch)
 
-def paths_with(table: Table, scope: DataFrame, keys: Sequence[str], only: Column | None = None) -> list[str]:
-    """Live paths that hold, among others, all stored rows whose keys occur in ``scope``, which holds each key once.
+    def commit(self, draft: Draft, batch: Batch | None = None) -> None:
+        """Store the rows of a draft instead of the matched rows."""
+        affected = self.table.state().partitions.keys() & {*self.partitions, *draft.partitions()}
+        if affected:
+            draft.add_unshuffled(self.others(self.table.read(affected)))
+        draft.commit(affected, batch)
 
-    ``only`` narrows the search and may use further columns of ``scope``.
-    """
-    if table.is_smaller_than(SEARCH_FROM_BYTES):
-        return table.version().paths
-    return _files_of(matching(table.read_located(), scope, keys, only))
 
+def match(
+    table: Table,
+    scope: DataFrame,
+    keys: Sequence[str],
+    only: Column | None = None,
+    within: Collection[str] | None = None,
+) -> Match:
+    """Find the stored rows whose keys occur in ``scope``, which holds each key once.
 
-def match(table: Table, scope: DataFrame, keys: Sequence[str], only: Column | None = None) -> Match:
-    """Split the rows in ``paths_with`` into those that were searched for and the others."""
-    paths = paths_with(table, scope, keys, only)
-    stored = table.read(paths)
-    if not paths:
-        return Match(table, paths, stored, stored)
-    return Match(table, paths, matching(stored, scope, keys, only), not_matching(stored, scope, keys, only))
+    ``only`` narrows the search and may use further columns of ``scope``. The search reads just the compared columns of
+    the partitions ``within``, by default all. Keys that include the partitioning column need no search.
+    """
+    layout = table.state().partition_by
+    placed = scope if not layout or layout.column in keys else matching(table.read(within), scope, keys, only)
+    partitions = table.partitions_of(placed)
+    rows = matching(table.read(partitions), scope, keys, only)
+    return Match(table, partitions, rows, lambda stored: not_matching(stored, scope, keys, only))
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -61,24 +68,11 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
 
     The rows are written first and their keys read back from there, so they are computed only once.
     """
-    writes = [table.define(rows.schema).stage(rows)]
-    replaced = match(table, table.read(writes).select(*map(quoted, keys)), keys)
-    if replaced.paths:
-        writes.append(table.stage(replaced.others))
-    table.swap(replaced.paths, writes, rows.schema)
-
-
-def high_water_mark(table: Table, mark_column: str, lookback: timedelta = timedelta(0)) -> Column | None:
-    """The greatest stored time in a column, less ``lookback``, as a literal; none for a missing or empty table."""
-    version, times = table.version(), column(mark_column)
-    if not version.paths:
-        return None
-    if isinstance(version.schema[mark_column].dataType, TimestampType):
-        counted, as_time = F.unix_micros(F.max(times)), F.timestamp_micros
+    draft = Draft(table.define(rows.schema)).add(rows)
+    if table.is_loaded():
+        match(table, draft.read().select(*map(quoted, keys)), keys).commit(draft)
     else:
-        counted, as_time = epoch_micros(F.max(times).cast("timestamp_ntz")), from_epoch_micros
-    mark = table.read().agg(counted).collect()[0][0]
-    return None if mark is None else as_time(F.lit(mark - micros(lookback)))
+        draft.commit()
 
 
 def fold(
@@ -88,20 +82,42 @@ def fold(
     combine: Callable[[DataFrame], DataFrame],
     batch: Batch | None = None,
 ) -> None:
-    """Merge rows into a table that holds each key once.
-
-    ``combine`` reduces stored and new rows to one per key, and must leave a key's only row as it is.
-    """
-    if not table.has_taken(batch):
-        paths = paths_with(table, rows.select(*map(quoted, keys)).distinct(), keys)
-        table.rewrite(paths, combine(table.read(paths).unionByName(rows, allowMissingColumns=True)), batch)
+    """Merge rows into a table that holds each key once. ``combine`` reduces any rows to one per key."""
+    if table.has_taken(batch):
+        return
+    if not table.is_loaded():
+        Draft(table).add(combine(rows)).commit(batch=batch)
+        return
+    with measured(combine(rows)) as arrived:
+        changed = match(table, arrived.select(*map(quoted, keys)), keys)
+        changed.replace(combine(changed.rows.unionByName(arrived, allowMissingColumns=True)), batch)
 
 
 def delete_rows(table: Table, condition: Column) -> None:
     """Take out the rows for which ``condition`` is true."""
-    if files := _files_of(table.read_located().where(condition)):
-        table.rewrite(files, table.read(files).where(~condition | condition.isNull()))
+    doomed = table.read().where(condition)
+    if not doomed.isEmpty():
+        found = Match(table, table.partitions_of(doomed), doomed, lambda rows: rows.where(~condition.eqNullSafe(True)))
+        found.commit(Draft(table))
 
 
-def _files_of(located_rows: DataFrame) -> list[str]:
-    return [row[0] for row in located_rows.select("_data_file").distinct().collect()]
+def high_water_mark(table: Table, mark_column: str, lookback: timedelta = timedelta(0)) -> Column | None:
+    """The greatest stored time in a column, less ``lookback``, as a literal; none for a missing or empty table."""
+    mark = high_water_mark_sql(table, mark_column, lookback)
+    return F.expr(mark) if mark else None
+
+
+def high_water_mark_sql(table: Table, mark_column: str, lookback: timedelta = timedelta(0)) -> str | None:
+    """``high_water_mark`` as SQL. Of a table that is partitioned by the column, only the newest partition is read."""
+    state, latest, newest = table.state(), F.max(column(mark_column)), None
+    if not table.is_loaded():
+        return None
+    if state.partition_by and state.partition_by.column == mark_column and not state.partition_by.open_by:
+        newest = sorted(state.partitions.keys() - {UNDATED})[-1:]
+    if isinstance(state.schema[mark_column].dataType, TimestampType):
+        counted, as_time = F.unix_micros(latest), "timestamp_micros({})"
+    else:
+        counted = epoch_micros(latest.cast("timestamp_ntz"))
+        as_time = "(TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * {})"
+    [(mark,)] = table.read(newest).agg(counted).collect()
+    return None if mark is None else as_time.format(mark - micros(lookback))

@@ -1,39 +1,38 @@
-"""A Parquet table that changes in one step.
+"""Tables as plain Parquet folders that change in one step. There are two kinds::
 
-Overwriting a Parquet folder in place is not atomic, and a replayed micro-batch would append twice. So every write
-goes to a new folder, and a small numbered version file then says which folders and files make up the table::
+    <table>/appended/<batch>/*.parquet                     append-only: every folder in here is part of the table
+    <table>/written/<write>/_partition=<name>/*.parquet    replaced or merged: one folder counts for each partition
+    <table>/_table.json                                    columns, layout, properties and the partitions' folders
 
-    <table>/data/<write id>/part-*.parquet
-    <table>/_versions/0000000007.json
-
-A job that stops early leaves only a folder that no version names. Nothing is overwritten or deleted. One application
-writes to a table at a time; any number may read it.
+An append renames a finished folder into place, and Spark's file stream finds it there. The folder is named after its
+micro-batch, so a replay adds nothing. Any other change writes whole partitions anew and then points at them. A job that
+stops early leaves only a folder that nobody reads. No data is overwritten or deleted. One job writes to a table at a
+time; any number may read it.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import threading
-import time
 import uuid
-from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from itertools import accumulate
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, DoubleType, LongType, StructField, StructType, TimestampNTZType
 
-from cupel.functions.columns import column, empty_frame, quoted, row_hash
-from cupel.functions.times import day_of, later_than, month_of
+from cupel.functions.columns import SOURCE_FIELD, column, empty_frame, quoted, row_hash
+from cupel.functions.times import day_of, later_than, timestamp
 from cupel.storage.folder import Folder
+from cupel.storage.partitions import OPEN, WHOLE, Partitioning
+
+PARTITION = "_partition"
 
 _LOG = logging.getLogger(__name__)
-_COMMIT_LOCKS: dict[str, threading.Lock] = defaultdict(threading.Lock)
-_SOURCE_VERSION = "_source_version"
+_POINTER, _APPENDED, _WRITTEN = "_table.json", "appended", "written"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -48,31 +47,39 @@ class Batch(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Version:
-    """One state of a table. Paths are relative to its data folder and name a whole write or one file of it."""
+class State:
+    """What ``_table.json`` says. Its size depends on the columns and partitions, not on files or past writes.
+
+    ``partitions`` maps each to the write that holds it, and ``batch`` is the last one merged. ``widened`` columns held
+    whole numbers before they held doubles. ``keep_from`` maps a time column to the moment before which rows expired.
+    """
 
-    number: int = -1
-    committed_at: float = 0.0
     schema: StructType = field(default_factory=StructType)
-    paths: list[str] = field(default_factory=list)
-    appended: list[str] = field(default_factory=list)
     cluster_by: list[str] = field(default_factory=list)
-    monthly_by: str | None = None
+    partition_by: Partitioning | None = None
     properties: dict[str, str] = field(default_factory=dict)
-    batches: dict[str, int] = field(default_factory=dict)
-
-    def file_order(self) -> list[Column]:
-        """The order in which rows are spread over files: by month if the table asks for it, then by clustering keys."""
-        month = [month_of(column(self.monthly_by))] if self.monthly_by else []
-        return [*month, *map(column, self.cluster_by)]
-
-    def day_columns(self, schema: StructType) -> dict[str, str]:
-        """Map each zoneless timestamp that orders the files to the hidden column in which they also hold its date.
-
-        Spark skips Parquet row groups by their dates, but not by their zoneless timestamps.
-        """
-        times = [field.name for field in schema if isinstance(field.dataType, TimestampNTZType)]
-        return {name: f"_day_of_{name}" for name in times if name in (self.monthly_by, *self.cluster_by)}
+    partitions: dict[str, str] = field(default_factory=dict)
+    batch: Batch | None = None
+    widened: list[str] = field(default_factory=list)
+    keep_from: dict[str, str] = field(default_factory=dict)
+
+    def with_columns(self, incoming: StructType) -> State:
+        """Add the new columns of ``incoming``, each ahead of the stored columns that follow it there."""
+        fields, widened, position = list(self.schema), list(self.widened), len(self.schema)
+        places = {name: place for place, name in enumerate(self.schema.names)}
+        for new in reversed(incoming.fields):
+            if new.name not in places:
+                source = {SOURCE_FIELD: new.metadata[SOURCE_FIELD]} if SOURCE_FIELD in new.metadata else None
+                fields.insert(position, StructField(new.name, new.dataType, metadata=source))
+                continue
+            position = min(position, places[new.name])
+            types = self.schema[places[new.name]].dataType.simpleString(), new.dataType.simpleString()
+            if types == ("bigint", "double"):
+                widened.append(new.name)
+            elif types[0] != types[1]:
+                raise TypeError(f"Column {new.name} is stored as {types[0]}, not {types[1]}")
+        fields = [_retyped(each, DoubleType()) if each.name in widened else each for each in fields]
+        return replace(self, schema=StructType(fields), widened=widened)
 
 
 class Table:
@@ -82,115 +89,120 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.path = self.folder.path
-        self.data_path = f"{self.path}/data"
         self.checkpoint_path = f"{self.path}/_checkpoint"
-        self._last_seen = Version()
 
     def side(self, name: str) -> Table:
         """A companion table, such as the rows rejected on the way in. It is stored next to this one."""
         return Table(self.spark, f"{self.path}__{name}")
 
     def exists(self) -> bool:
-        """Whether anything was ever committed here."""
-        return self.version().number >= 0
-
-    def version(self, number: int | None = None) -> Version:
-        """Describe the table as of a version, by default the latest. A missing table is at version -1."""
-        if number is not None:
-            stored = json.loads(self.folder.read(_version_file(number)))
-            return Version(**{**stored, "schema": StructType.fromJson(stored["schema"])})
-        latest = self._last_seen
-        if self.folder.exists(_version_file(latest.number + 1)):
-            latest = self.version(int(self.folder.last_name("_versions/*.json").removesuffix(".json")))
-            self._last_seen = latest
-        return latest
+        """Whether the table was ever defined or written."""
+        return self.folder.exists(_POINTER)
+
+    def is_append_only(self) -> bool:
+        """Whether rows were ever appended. Such a table is never rewritten, since streams may still need its files."""
+        return self.folder.exists(_APPENDED)
+
+    def is_loaded(self) -> bool:
+        """Whether the table has any folder of rows."""
+        return self.is_append_only() or bool(self.state().partitions)
+
+    def state(self) -> State:
+        """Describe the table as it is now. A missing table has no columns."""
+        if not self.exists():
+            return State()
+        stored = json.loads(self.folder.read(_POINTER))
+        tuples = {"partition_by": Partitioning, "batch": Batch}
+        stored |= {name: kind(*stored[name]) for name, kind in tuples.items() if stored[name]}
+        return State(**{**stored, "schema": StructType.fromJson(stored["schema"])})
 
     def has_taken(self, batch: Batch | None) -> bool:
-        """Whether the effect of a micro-batch is already in the table."""
-        return batch is not None and self.version().batches.get(batch.stream, -1) >= batch.number
-
-    def is_smaller_than(self, size: int) -> bool:
-        """Whether the live files add up to fewer bytes than ``size``. Listing stops as soon as they don't."""
-        sizes = (self.folder.total_size(f"data/{path}") for path in self.version().paths)
-        return all(total < size for total in accumulate(sizes))
-
-    def files(self) -> dict[str, int]:
-        """Map each live data file to its size in bytes."""
-        paths = set(self.version().paths)
-        listed = self.files_of({_write_id(path) for path in paths})
-        return {file: size for file, size in listed.items() if file in paths or _write_id(file) in paths}
-
-    def files_of(self, writes: Collection[str]) -> dict[str, int]:
-        """Map each data file of some writes, live or not, to its size in bytes."""
-        return {
-            f"{write}/{name}": size
-            for write in sorted(writes)
-            for name, size in self.folder.sizes(f"data/{write}/*.parquet").items()
-        }
-
-    def read(self, paths: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, or those in some of its ``paths``. Later writes don't affect the returned frame."""
-        version = self._existing()
-        return self._scan(version.paths if paths is None else paths, version.schema)
+        """Whether the effect of a micro-batch is already in the table. Spark replays only the last one."""
+        return batch is not None and (self.folder.exists(_appended_folder(batch)) or self.state().batch == batch)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The stored partitions in which rows with the same times as ``rows`` would lie."""
+        state = self.state()
+        if not (state.partition_by and state.partitions):
+            return list(state.partitions)
+        names = rows.select(state.partition_by.name(rows)).distinct().collect()
+        return [name for (name,) in names if name in state.partitions]
+
+    def partitions_since(self, rows: DataFrame, time_column: str) -> list[str]:
+        """The stored partitions but for those whose period was over by the earliest time in ``rows``."""
+        state = self.state()
+        if not (state.partition_by and state.partitions):
+            return list(state.partitions)
+        [(first,)] = rows.agg(F.min(state.partition_by.period(rows, time_column))).collect()
+        return [name for name in state.partitions if first and name >= first]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table's rows, or those in some of its ``partitions``. Later writes don't affect the returned frame."""
+        state = self._existing()
+        return self._scan(state, self._folders(state, partitions))
 
     def read_after(self, time_column: str, moment: Column | None) -> DataFrame:
-        """The rows after a literal ``moment``, or all without one. A table clustered by that time skips the others."""
-        version = self._existing()
-        day = version.day_columns(version.schema).get(time_column)
-        if day is None or moment is None:
+        """The rows after a literal ``moment``, or all without one. Older partitions and appends stay unread."""
+        state, layout = self._existing(), self.state().partition_by
+        if moment is None:
             rows = self.read()
+        elif layout and time_column == (layout.open_by or layout.column):
+            at = self.spark.sql("VALUES (0)").select(moment.alias("at"))
+            [(first,)] = at.select(layout.period(at, "at")).collect()
+            rows = self.read([name for name in state.partitions if name.removeprefix(OPEN) >= first])
+        elif self.is_append_only() and (day := _day_columns(state.schema).get(time_column)):
+            dated = replace(state, schema=StructType([*state.schema, StructField(day, DateType())]))
+            rows = self._scan(dated, self._folders(state)).where(column(day) >= day_of(moment)).drop(day)
         else:
-            rows = self._scan(version.paths, StructType([*version.schema, StructField(day, DateType())]))
-            # Files from before the table was clustered have no such column.
-            rows = rows.where(column(day).isNull() | (column(day) >= day_of(moment))).drop(day)
+            rows = self.read()
         return rows.where(later_than(column(time_column), moment))
 
-    def read_located(self) -> DataFrame:
-        """The table's rows, each with the ``_data_file`` that holds it and that file's ``_data_file_bytes``."""
-        paths = self._existing().paths
-        file = F.col("_metadata") if paths else F.lit(None).cast("struct<file_path: string, file_size: bigint>")
-        name = F.substring_index(file["file_path"], "/", -2)
-        return self.read(paths).withColumns({"_data_file": name, "_data_file_bytes": file["file_size"]})
+    def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
+        """Stream the rows of an append-only table.
 
-    def read_stream(self, consumer: Table, max_files_per_batch: int = 10_000) -> DataFrame:
-        """Stream the rows that the table held when ``consumer`` first asked for them, and all appended since.
-
-        Call it anew for each run; the consumer's checkpoint skips what was read. Rewrites are not streamed again.
+        By default a backlog arrives as one batch. Event-time jobs need that: between two parts of a backlog their
+        watermark would advance, and the older rows of the second part would be dropped as late.
         """
-        latest = self._existing()
-        if not consumer.folder.exists(_SOURCE_VERSION):
-            consumer.folder.publish(_SOURCE_VERSION, str(latest.number).encode())
-        first = self.version(int(consumer.folder.read(_SOURCE_VERSION)))
-        paths = [*first.paths, *sorted(set(latest.appended) - set(first.appended))]
-        reader = self.spark.readStream.schema(latest.schema).option("maxFilesPerTrigger", max_files_per_batch)
-        return reader.parquet(f"{self.data_path}/{{{','.join(paths) or 'none'}}}")
+        state = self._existing()
+        if state.partitions:
+            raise ValueError(f"Only append-only tables can be streamed, and {self.path} is none")
+        reader = self.spark.readStream.schema(_stored_schema(state)).option("maxFileAge", "36500d")
+        if max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        return _from_stored(reader.parquet(f"{self.path}/{_APPENDED}/*"), state)
+
+    def files(self, live: bool = True) -> DataFrame:
+        """The ``path`` and ``bytes`` of the data files that readers open, or else of all that were ever written."""
+        everything = [f"{self.path}/{name}" for name in (_APPENDED, _WRITTEN) if self.folder.exists(name)]
+        folders = self._folders(self._existing()) if live else everything
+        if not folders:
+            return empty_frame(self.spark, StructType.fromDDL("path string, bytes bigint"))
+        listed = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+        return listed.selectExpr("_metadata.file_path AS path", "_metadata.file_size AS bytes")
 
     def define(
         self,
         schema: StructType,
         *,
         cluster_by: Sequence[str] = (),
-        monthly_by: str | None = None,
+        partition_by: Partitioning | None = None,
         properties: Mapping[str, str] | None = None,
     ) -> Table:
         """Create the table empty, or give an existing one these columns, clustering keys and properties.
 
-        With ``monthly_by``, a date or time column, each month gets files of its own and is clustered within them.
+        A table that has rows keeps the partitioning that they were written with.
         """
-        with _COMMIT_LOCKS[self.path]:
-            current = self.version()
-            schema = _widen(current.schema, schema)
-            if unknown := [key for key in cluster_by if key not in schema.names]:
-                raise ValueError(f"Unknown clustering keys {unknown} for {self.path}")
-            wanted = replace(
-                current,
-                schema=schema,
-                cluster_by=list(cluster_by or current.cluster_by),
-                monthly_by=monthly_by or current.monthly_by,
-                properties={**current.properties, **(properties or {})},
-            )
-            if wanted != current:
-                self._publish(wanted)
+        current = self.state()
+        wanted = replace(
+            current.with_columns(schema),
+            cluster_by=list(cluster_by or current.cluster_by),
+            partition_by=partition_by if partition_by and not self.is_loaded() else current.partition_by,
+            properties={**current.properties, **(properties or {})},
+        )
+        if unknown := [key for key in cluster_by if key not in wanted.schema.names]:
+            raise ValueError(f"Unknown clustering keys {unknown} for {self.path}")
+        if wanted != current:
+            self._point_at(wanted)
         return self
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
@@ -199,94 +211,138 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. Columns that the table lacks are added, and read as null in older rows."""
-        if self.has_taken(batch):
-            return
-        write = self.stage(rows)
-        with _COMMIT_LOCKS[self.path]:
-            current = self.version()
-            schema = _widen(current.schema, rows.schema)
-            grown = replace(current, schema=schema, paths=[*current.paths, write], appended=[*current.appended, write])
-            self._publish(grown, batch)
+        if not self.has_taken(batch):
+            Draft(self.define(rows.schema), appending=True).add(rows).commit(batch=batch)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Swap in new content and columns. ``rows`` may be computed from the table itself."""
-        if self.has_taken(batch):
-            return
-        write = self.stage(rows)
-        with _COMMIT_LOCKS[self.path]:
-            schema = _widen(StructType(), rows.schema)
-            self._publish(replace(self.version(), schema=schema, paths=[write], appended=[]), batch)
-
-    def rewrite(self, paths: Collection[str], rows: DataFrame, batch: Batch | None = None) -> None:
-        """Store ``rows`` instead of those in some live ``paths``."""
         if not self.has_taken(batch):
-            self.swap(paths, [self.stage(rows)], rows.schema, batch)
+            Draft(self, from_scratch=True).add(rows).commit(batch=batch)
 
-    def stage(self, rows: DataFrame, file_count: int | None = None) -> str:
-        """Write rows in clustering order to a new folder, and return its name. Readers don't see them yet."""
-        version = self.version()
-        if order := version.file_order():
-            # Ranges are cut between different values only, so a row hash lets one hot value spread over many files.
-            ranges = [*order, row_hash(rows.schema)]
-            rows = rows.repartitionByRange(file_count, *ranges) if file_count else rows.repartitionByRange(*ranges)
-        elif file_count:
-            rows = rows.repartition(file_count)
-        if version.cluster_by:
-            rows = rows.sortWithinPartitions(*map(quoted, version.cluster_by))
-        days = {day: day_of(column(name)) for name, day in version.day_columns(rows.schema).items()}
-        write = uuid.uuid4().hex
-        rows.withColumns(days).write.parquet(f"{self.data_path}/{write}")
-        return write
-
-    def swap(
-        self, paths: Collection[str], writes: Sequence[str], schema: StructType, batch: Batch | None = None
-    ) -> None:
-        """Put staged ``writes`` that have the columns in ``schema`` in the place of some live ``paths``."""
-        with _COMMIT_LOCKS[self.path]:
-            current = self.version()
-            broken_up = {_write_id(path) for path in paths}.intersection(current.paths).difference(paths)
-            live = (set(current.paths) - broken_up) | set(self.files_of(broken_up))
-            if not live.issuperset(paths):
-                raise ConcurrentWriteError(f"Another job rewrote files of {self.path}; run this one again")
-            kept = sorted(live.difference(paths))
-            self._publish(replace(current, schema=_widen(current.schema, schema), paths=[*kept, *writes]), batch)
-
-    def _scan(self, paths: Collection[str], schema: StructType) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.data_path}/{path}" for path in paths))
-
-    def _existing(self) -> Version:
-        version = self.version()
-        if version.number < 0:
+    def expire(self, time_column: str, before: datetime) -> None:
+        """Withdraw the rows before a moment from every reader and stream, without rewriting the others."""
+        state = self._existing()
+        moment = max(before.isoformat(), state.keep_from.get(time_column, ""))
+        self._point_at(replace(state, keep_from={**state.keep_from, time_column: moment}))
+
+    def _existing(self) -> State:
+        if not self.exists():
             raise FileNotFoundError(f"No table at {self.path}")
-        return version
+        return self.state()
 
-    def _publish(self, version: Version, batch: Batch | None = None) -> None:
-        batches = {**version.batches, batch.stream: batch.number} if batch else version.batches
-        version = replace(version, number=version.number + 1, committed_at=time.time(), batches=batches)
-        content = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
-        self.folder.publish(_version_file(version.number), content.encode())
-        self._last_seen = version
-        _LOG.info("Committed version %d of %s%s", version.number, self.path, f" for {batch}" if batch else "")
+    def _folders(self, state: State, partitions: Collection[str] | None = None) -> list[str]:
+        if self.is_append_only():
+            return [f"{self.path}/{_APPENDED}"]
+        names = state.partitions.keys() if partitions is None else state.partitions.keys() & partitions
+        return [f"{self.path}/{_WRITTEN}/{state.partitions[name]}/{PARTITION}={name}" for name in sorted(names)]
 
+    def _scan(self, state: State, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, state.schema)
+        reader = self.spark.read.schema(_stored_schema(state))
+        return _from_stored(reader.parquet(*folders, recursiveFileLookup=True), state)
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
+    def _point_at(self, state: State) -> None:
+        self.folder.write(_POINTER, json.dumps({**vars(state), "schema": state.schema.jsonValue()}).encode())
 
 
-def _write_id(path: str) -> str:
-    return path.partition("/")[0]
+class Draft:
+    """Rows in a new folder of a table, which no reader sees before ``commit``.
 
+    They replace whole partitions, or ``from_scratch`` all rows and columns, or are ``appending``.
+    """
+
+    def __init__(self, table: Table, *, from_scratch: bool = False, appending: bool = False) -> None:
+        state = table.state()
+        if state.partition_by or state.partitions if appending else table.is_append_only():
+            raise ValueError(f"{table.path} can be appended to or rewritten, but not both")
+        self.table, self._appending, self._name, self._based_on = table, appending, uuid.uuid4().hex, state.partitions
+        self._state = replace(state, schema=StructType(), widened=[], partitions={}) if from_scratch else state
+
+    def add(self, rows: DataFrame, file_count: int | None = None) -> Draft:
+        """Write rows so that each file holds its own range of the clustering keys."""
+        layout, count = self._state.partition_by, [file_count] if file_count else []
+        if self._state.cluster_by:
+            # Ranges are cut between different values only, so a row hash lets one hot value spread over many files.
+            order = [*([layout.name(rows)] if layout else []), *map(column, self._state.cluster_by)]
+            rows = rows.repartitionByRange(*count, *order, row_hash(rows.schema))
+        elif count:
+            rows = rows.repartition(*count)
+        elif layout:
+            rows = rows.withColumn(PARTITION, layout.name(rows)).hint("rebalance", PARTITION).drop(PARTITION)
+        return self.add_unshuffled(rows)
+
+    def add_unshuffled(self, rows: DataFrame) -> Draft:
+        """Write rows from the tasks that hold them, sorted within each file."""
+        state = self._state = self._state.with_columns(rows.schema)
+        renamed = {name: _widened_name(name) for name in state.widened}
+        folder, divided_by = f"{self.table.path}/{_WRITTEN}/{self._name}", []
+        if self._appending:
+            rows = rows.withColumns({day: day_of(column(name)) for name, day in _day_columns(rows.schema).items()})
+        elif state.partition_by:
+            rows, divided_by = rows.withColumn(PARTITION, state.partition_by.name(rows)), [PARTITION]
+        else:
+            folder += f"/{PARTITION}={WHOLE}"
+        if state.cluster_by:
+            rows = rows.sortWithinPartitions(*divided_by, *map(quoted, state.cluster_by))
+        rows.withColumnsRenamed(renamed).write.parquet(folder, mode="append", partitionBy=divided_by or None)
+        return self
 
-def _widen(schema: StructType, incoming: StructType) -> StructType:
-    """Add the new columns of ``incoming``, each ahead of the stored columns that follow it there."""
-    fields, position = list(schema), len(schema)
-    for new in reversed(incoming.fields):
-        if new.name not in schema.names:
-            fields.insert(position, StructField(new.name, new.dataType))
-        elif schema[new.name].dataType.simpleString() == new.dataType.simpleString():
-            position = min(position, schema.names.index(new.name))
+    def partitions(self) -> list[str]:
+        """The partitions that the draft has rows for."""
+        names = self.table.folder.names(f"{_WRITTEN}/{self._name}/{PARTITION}=*")
+        return [name.removeprefix(f"{PARTITION}=") for name in names]
+
+    def read(self) -> DataFrame:
+        """The rows written so far."""
+        state = replace(self._state, partitions=dict.fromkeys(self.partitions(), self._name))
+        return self.table._scan(state, self.table._folders(state))
+
+    def commit(self, emptied: Collection[str] = (), batch: Batch | None = None) -> None:
+        """Make the rows part of the table. ``emptied`` partitions are dropped unless the draft has rows for them."""
+        table = self.table
+        if self._appending:
+            table.folder.rename(f"{_WRITTEN}/{self._name}", _appended_folder(batch or Batch(self._name, 0)))
         else:
-            raise TypeError(f"Column {new.name} is stored as {schema[new.name].dataType}, not {new.dataType}")
-    return StructType(fields)
+            current = table.state()
+            if current.partitions != self._based_on:
+                raise ConcurrentWriteError(f"Another job rewrote {table.path}; run this one again")
+            kept = {name: write for name, write in self._state.partitions.items() if name not in emptied}
+            new = replace(self._state, partitions=kept | dict.fromkeys(self.partitions(), self._name))
+            table._point_at(replace(new, batch=batch or current.batch, properties=current.properties))
+        _LOG.info("Committed %s%s", table.path, f" for {batch}" if batch else "")
+
+
+def _appended_folder(batch: Batch) -> str:
+    return f"{_APPENDED}/{batch.stream}-{batch.number}"
+
+
+def _day_columns(schema: StructType) -> dict[str, str]:
+    """Map each zoneless timestamp to the hidden column in which appended files also hold its date.
+
+    Spark skips Parquet row groups by their dates, but not by their zoneless timestamps.
+    """
+    return {each.name: f"_day_of_{each.name}" for each in schema if isinstance(each.dataType, TimestampNTZType)}
+
+
+def _retyped(original: StructField, data_type: DoubleType | LongType) -> StructField:
+    return StructField(original.name, data_type, metadata=original.metadata)
+
+
+def _widened_name(name: str) -> str:
+    """Where a widened column's doubles lie. Parquet's whole numbers can't be read as doubles, so they keep the name."""
+    return f"_double_{name}"
+
+
+def _stored_schema(state: State) -> StructType:
+    own = [_retyped(each, LongType()) if each.name in state.widened else each for each in state.schema]
+    return StructType([*own, *(StructField(_widened_name(name), DoubleType()) for name in state.widened)])
+
+
+def _from_stored(rows: DataFrame, state: State) -> DataFrame:
+    for name in state.widened:
+        rows = rows.withColumn(name, F.coalesce(column(_widened_name(name)), column(name).cast("double")))
+        rows = rows.drop(_widened_name(name)).withMetadata(name, state.schema[name].metadata)
+    for name, moment in state.keep_from.items():
+        rows = rows.where(column(name).isNull() | (column(name) >= timestamp(datetime.fromisoformat(moment))))
+    return rows

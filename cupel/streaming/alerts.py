@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from cupel.audit.event_log import counted_rule_results
 from cupel.functions.numbers import percentage_of_both
 from cupel.functions.times import interval
-from cupel.operators.joins import matching
-from cupel.session import cached
+from cupel.session import measured
 from cupel.storage import merge
+from cupel.storage.partitions import Partitioning
 from cupel.storage.table import Batch, Table
 from cupel.streaming.runner import drain
 
 WINDOW_COUNTS = "window_counts"
 
 _KEY = ["window_start", "flow_name", "rule_name"]
+_BY_DAY = Partitioning("window_start", "day")
 _COUNTS = ["passed_records", "failed_records"]
 
 
@@ -45,18 +46,19 @@ def maintain_rule_alerts(events: DataFrame, alerts: Table, policy: AlertPolicy =
 
     A result counts however late it is logged, so no window can ever be forgotten. Their sums are therefore kept in
     the side table ``window_counts`` and not as stream state, which would grow without end in the executors' memory.
+    Both tables are divided by day, and a batch reads only the days of its own windows.
     """
     window = F.window("event_time", interval(policy.window), interval(policy.slide))
     results = counted_rule_results(events).withColumn("window_start", window["start"]).select(*_KEY, *_COUNTS)
-    counts = alerts.side(WINDOW_COUNTS).define(results.schema, cluster_by=["window_start"])
+    counts = alerts.side(WINDOW_COUNTS).define(results.schema, partition_by=_BY_DAY)
 
     def update(arrived: DataFrame, batch: Batch) -> None:
-        with cached(_added_up(arrived)) as added:
+        with measured(_added_up(arrived)) as added:
             merge.fold(counts, added, _KEY, _added_up, batch)
             touched = added.select(_KEY)
-            merge.match(alerts, touched, _KEY).replace(policy.alerts(matching(counts.read(), touched, _KEY)), batch)
+            merge.match(alerts, touched, _KEY).replace(policy.alerts(merge.match(counts, touched, _KEY).rows), batch)
 
-    drain(results, alerts.define(policy.alerts(counts.read()).schema), update)
+    drain(results, alerts.define(policy.alerts(counts.read([])).schema, partition_by=_BY_DAY), update)
 
 
 def _added_up(results: DataFrame) -> DataFrame:

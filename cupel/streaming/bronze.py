@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
+from cupel.functions.columns import source_field
 from cupel.functions.times import timestamp, utc_now
 from cupel.governance import tags
 from cupel.session import cached, concurrently
+from cupel.sources.formats import RecordFormat
 from cupel.sources.landing import Evolution, LandingSource
-from cupel.sources.records import RESCUED_DATA, conform, new_columns
+from cupel.sources.records import RESCUED_DATA, conform, schema_changes
 from cupel.sources.topic import MESSAGE_SCHEMA, TopicSource, parse_messages
 from cupel.storage.table import Batch, Table
 from cupel.streaming.runner import drain
@@ -40,12 +42,17 @@ def initial_schema(source: LandingSource | TopicSource) -> StructType:
     return StructType([*declared, *_ADDED_BY_LOAD])
 
 
+def data_columns(table: Table) -> StructType:
+    """The columns of a bronze table that come from its source, and not from the load."""
+    return StructType([field for field in table.state().schema if field.name not in _ADDED_BY_LOAD.names])
+
+
 def ingest_files(source: LandingSource, target: Table) -> None:
     """Append the files that landed since the last run, with each row's ``file_path`` and ``ingestion_ts``.
 
-    Nothing is lost. A new field becomes a column or is rescued, as the source's evolution says, and needs no restart.
-    Values of the wrong type are always rescued. Unreadable lines are rescued too if the schema is frozen, and
-    otherwise go to the side table ``unreadable``.
+    A new field becomes a column, is rescued, fails the load or is ignored, as the source's evolution says, and needs no
+    restart. Values of the wrong type are rescued in all modes but the last. Unreadable lines are rescued where new
+    fields are, and otherwise go to the side table ``unreadable``.
     """
     target.define(initial_schema(source))
     if source.has_files(target.spark):
@@ -63,30 +70,26 @@ def ingest_topic(source: TopicSource, target: Table) -> None:
 
 
 def _load_files(content: DataFrame, batch: Batch, source: LandingSource, target: Table) -> None:
-    stored = target.version().schema
-    columns = [field for field in stored if field.name not in _ADDED_BY_LOAD.names]
-    record_format = source.record_format([field.name for field in columns])
-    loaded_at = timestamp(utc_now())
+    record_format, loaded_at = source.record_format(data_columns(target)), timestamp(utc_now())
 
     def append(records: DataFrame) -> None:
-        rows = conform(records, record_format, StructType(columns))
-        target.append(rows.withColumn(INGESTION_TS, loaded_at), batch)
+        rows = conform(records, record_format, data_columns(target)).withColumn(INGESTION_TS, loaded_at)
+        if source.evolution == Evolution.IGNORE:
+            rows = rows.withColumn(RESCUED_DATA, F.lit(None).cast("string"))
+        target.append(rows, batch)
 
     def set_aside(records: DataFrame) -> None:
         lines = records.select("line", "file_path", loaded_at.alias(INGESTION_TS))
-        guards = tags.for_raw_lines(target.version().properties)
+        guards = tags.for_raw_lines(target.state().properties)
         target.side(UNREADABLE).define(lines.schema, properties=guards).append(lines, batch)
 
-    if columns and source.evolution == Evolution.RESCUE:
+    if source.schema and (source.evolution == Evolution.RESCUE or source.file_format == "text"):
         append(record_format.records(content))
         return
 
     with cached(record_format.records(content)) as records:
-        nameless = not columns and not source.csv_header
-        added = new_columns(records, record_format, stored.names, source.schema is None, positional=nameless)
-        if added and columns and source.evolution == Evolution.FAIL:
-            raise SchemaDriftError(f"New fields in {source.path}: {[field.name for field in added]}")
-        columns.extend(added)
+        if not source.schema or source.evolution != Evolution.IGNORE:
+            _evolve(records, record_format, source, target)
         if source.evolution == Evolution.RESCUE:
             append(records)
         else:
@@ -94,3 +97,16 @@ def _load_files(content: DataFrame, batch: Batch, source: LandingSource, target:
             concurrently(
                 target.spark, lambda: append(records.where(readable)), lambda: set_aside(records.where(~readable))
             )
+
+
+def _evolve(records: DataFrame, record_format: RecordFormat, source: LandingSource, target: Table) -> None:
+    """Give the table the columns that the records call for. One without any takes them in every mode."""
+    columns = data_columns(target)
+    taken = [*columns.names, *_ADDED_BY_LOAD.names]
+    added, widened = schema_changes(records, record_format, columns, taken, infer_types=source.schema is None)
+    if added and columns and source.evolution == Evolution.FAIL:
+        raise SchemaDriftError(f"New fields in {source.path}: {[source_field(field) for field in added]}")
+    if added and (not columns or source.evolution == Evolution.ADD_COLUMNS):
+        target.define(StructType([*added, *_ADDED_BY_LOAD]))
+    if widened:
+        target.define(StructType([StructField(name, DoubleType()) for name in widened]))

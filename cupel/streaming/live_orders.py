@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.functions.columns import empty_frame, union_all
-from cupel.functions.json_text import json_fields
 from cupel.functions.numbers import balance
 from cupel.gold.models import with_customer_email, with_product
 from cupel.governance import tags
@@ -19,6 +18,7 @@ from cupel.plans import shop
 from cupel.session import cached, concurrently
 from cupel.sources.formats import JsonLines
 from cupel.sources.topic import parse_messages
+from cupel.storage.partitions import Partitioning
 from cupel.storage.table import Batch, Table
 from cupel.streaming.runner import drain
 from cupel.streaming.silver import merge_changes
@@ -44,15 +44,14 @@ def merge_order_sources(sources: Mapping[str, tuple[DataFrame, Column]], target:
         stream.select(record.cast("binary").alias("record"), F.lit(name).alias("source_name"))
         for name, (stream, record) in sources.items()
     )
-    records = records.withColumn("line", F.try_validate_utf8(F.col("record").cast("string")))
-    records = records.withColumn("fields", json_fields(F.col("line")))
-    values = JsonLines().values(records, StructType.fromDDL(shop.ORDER_FILES.schema))
-    changes = records.select(*values, "source_name", "record")
+    orders = JsonLines(StructType.fromDDL(shop.ORDER_FILES.schema))
+    records = orders.with_fields(records.withColumn("line", F.try_validate_utf8(F.col("record").cast("string"))))
+    changes = records.select(*orders.values(records, orders.columns), "source_name", "record")
 
     def upsert(valid: DataFrame, batch: Batch) -> None:
         merge_changes(target, valid.drop("record"), _LATEST_PER_ORDER, batch)
 
-    target.define(changes.drop("record").schema, cluster_by=["order_id"])
+    target.define(changes.drop("record").schema, cluster_by=["order_id"], partition_by=Partitioning("updated_at"))
     _drain_valid_changes(changes, target, upsert, kept_if_unusable=["source_name", "record"])
 
 

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from cupel.audit.egress import SUCCESS, sharing_requests
 from cupel.functions.times import epoch_micros, micros, span
-from cupel.operators.joins import lookup, matching
-from cupel.session import cached
+from cupel.operators.joins import lookup
+from cupel.session import cached, measured
 from cupel.storage import merge
+from cupel.storage.partitions import Partitioning
 from cupel.storage.table import Batch, Table
 from cupel.streaming.runner import drain
 
 PER_TABLE = "per_table"
 
 _SESSION = ("recipient", "session_start", "session_end")
+_BY_DAY = Partitioning("session_end", "day")
 _COUNTS = ("request_count", "failed_requests")
 
 
@@ -26,7 +28,8 @@ def maintain_egress_sessions(audit: DataFrame, sessions: Table, gap: timedelta =
 
     Spark's session windows must either drop late rows or hold all sessions as state for ever. Here the stored
     sessions are the state: a batch reopens those within ``gap`` of its requests and merges them again. The side table
-    ``per_table`` has each session's counts by shared table, from which distinct tables are counted exactly.
+    ``per_table`` has each session's counts by shared table, from which distinct tables are counted exactly. Both are
+    divided by the day on which sessions end, and the days before a batch's reach stay unread.
     """
     requests = sharing_requests(audit).where(F.col("sharing_recipient").isNotNull())
     pieces = requests.select(
@@ -37,21 +40,28 @@ def maintain_egress_sessions(audit: DataFrame, sessions: Table, gap: timedelta =
         F.lit(1).cast("bigint").alias("request_count"),
         F.when(F.col("request_status") != SUCCESS, 1).otherwise(0).cast("bigint").alias("failed_requests"),
     )
-    per_table = sessions.side(PER_TABLE).define(pieces.schema, cluster_by=["session_start", "shared_table"])
-    within_reach = (F.col("session_end") >= F.col("_from")) & (F.col("session_start") <= F.col("_until"))
+    per_table = sessions.side(PER_TABLE).define(pieces.schema, partition_by=_BY_DAY)
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        with cached(_per_period(rows, gap).drop("period")) as arrived:
-            reach = arrived.groupBy("recipient").agg(
-                (F.min("session_start") - span(gap)).alias("_from"), (F.max("session_end") + span(gap)).alias("_until")
-            )
+        with cached(_per_period(rows, gap).drop("period")) as arrived, measured(_reach(arrived, gap)) as reach:
             if not per_table.has_taken(batch):
-                reopened = merge.match(per_table, reach, ["recipient"], within_reach)
+                reopened = _within(per_table, reach)
                 reopened.replace(_merge_pieces(reopened.rows.unionByName(arrived), gap), batch)
-            merged = matching(per_table.read(), reach, ["recipient"], within_reach)
-            merge.match(sessions, reach, ["recipient"], within_reach).replace(_summarize(merged), batch)
+            _within(sessions, reach).replace(_summarize(_within(per_table, reach).rows), batch)
 
-    drain(pieces, sessions.define(_summarize(per_table.read()).schema, cluster_by=["session_start"]), update)
+    drain(pieces, sessions.define(_summarize(per_table.read([])).schema, partition_by=_BY_DAY), update)
+
+
+def _reach(pieces: DataFrame, gap: timedelta) -> DataFrame:
+    """For each recipient, the time in which a stored session could be joined by one of the pieces."""
+    return pieces.groupBy("recipient").agg(
+        (F.min("session_start") - span(gap)).alias("_from"), (F.max("session_end") + span(gap)).alias("_until")
+    )
+
+
+def _within(table: Table, reach: DataFrame) -> merge.Match:
+    overlaps = (F.col("session_end") >= F.col("_from")) & (F.col("session_start") <= F.col("_until"))
+    return merge.match(table, reach, ["recipient"], overlaps, table.partitions_since(reach, "_from"))
 
 
 def _per_period(pieces: DataFrame, gap: timedelta) -> DataFrame:

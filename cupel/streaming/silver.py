@@ -12,8 +12,9 @@ from cupel.functions.times import TIME_TYPES
 from cupel.operators.changes import ChangeCapture
 from cupel.operators.expectations import RuleViolation
 from cupel.operators.flow import Flow
-from cupel.session import concurrently
+from cupel.session import concurrently, measured
 from cupel.storage import merge
+from cupel.storage.partitions import Partitioning
 from cupel.storage.table import Batch, Table
 from cupel.streaming.runner import drain
 
@@ -27,8 +28,8 @@ def refine(stream: DataFrame, flow: Flow, target: Table, log: EventLog) -> None:
     and stores no row. The counts go to the event log. Rejected rows go to the side table ``rejects``, which carries
     the target's tags and masks. A batch is read anew for each step, since scanning Parquet costs less than caching it.
     """
-    _define(target, flow.capture, stream.schema)
-    rejects = target.side(REJECTS).define(stream.schema, properties=target.version().properties)
+    define_target(target, flow.capture, stream.schema)
+    rejects = target.side(REJECTS).define(stream.schema, properties=target.state().properties)
 
     def store(rows: DataFrame, batch: Batch) -> None:
         if flow.capture:
@@ -57,22 +58,24 @@ def refine(stream: DataFrame, flow: Flow, target: Table, log: EventLog) -> None:
 def merge_changes(target: Table, changes: DataFrame, capture: ChangeCapture, batch: Batch | None = None) -> None:
     """Fold changes into a stored table, so that it equals ``capture.apply`` over all changes ever merged.
 
-    Only the files that hold a changed key are rewritten, and in a history only those with a version of it that had not
-    ended by its earliest change. A new change to a long history thus touches one file.
+    A history reopens only the versions of a changed key that had not ended by its earliest change. The months of
+    versions that ended before all of the changes are not even read.
     """
-    if target.has_taken(batch):
-        return
-    scope = changes.groupBy(*map(quoted, capture.keys)).agg(F.min(quoted(capture.sequence_by)).alias("_earliest"))
-    end = column(capture.validity[1])
-    still_open = end.isNull() | (end > F.col("_earliest"))
-    paths = merge.paths_with(target, scope, capture.keys, still_open if capture.keep_history else None)
-    target.rewrite(paths, capture.merge(target.read(paths), changes), batch)
+    if not capture.keep_history or not target.is_loaded():
+        merge.fold(target, changes, capture.keys, capture.apply, batch)
+    elif not target.has_taken(batch):
+        end, earliest = column(capture.validity[1]), F.min(quoted(capture.sequence_by)).alias("_earliest")
+        with measured(changes.groupBy(*map(quoted, capture.keys)).agg(earliest)) as scope:
+            in_reach = target.partitions_since(scope, "_earliest")
+            reopened = merge.match(target, scope, capture.keys, end.isNull() | (end > F.col("_earliest")), in_reach)
+            with measured(reopened.rows) as versions:
+                reopened.replace(capture.merge(versions, changes), batch)
 
 
-def _define(target: Table, capture: ChangeCapture | None, source: StructType) -> None:
-    """A history gets separate files for each month. Changes mostly reopen recent versions, so old files then rest."""
+def define_target(target: Table, capture: ChangeCapture | None, source: StructType) -> Table:
+    """Lay out a silver table. A history goes by the month in which versions ended, open ones by that of their start."""
     if capture is None:
-        target.define(source)
-        return
-    is_timed = isinstance(source[capture.sequence_by].dataType, TIME_TYPES)
-    target.define(capture.schema(source), monthly_by=capture.sequence_by if capture.keep_history and is_timed else None)
+        return target.define(source)
+    is_timed = capture.keep_history and isinstance(source[capture.sequence_by].dataType, TIME_TYPES)
+    by_month = Partitioning(capture.validity[1], open_by=capture.sequence_by) if is_timed else None
+    return target.define(capture.schema(source), partition_by=by_month)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import quoted, union_all
 from cupel.operators.changes import latest_rows
+from cupel.session import measured
 from cupel.storage import merge
-from cupel.storage.table import Batch, Table
+from cupel.storage.partitions import Partitioning
+from cupel.storage.table import Batch, Draft, Table
 from cupel.streaming.runner import drain
 
 LATEST_ROWS = "latest_rows"
@@ -28,11 +30,11 @@ def maintain_totals(
 ) -> None:
     """Keep, per group of ``by``, the ``count`` of keys and some ``sums`` over each key's latest change in a stream.
 
-    The latest rows wait in the side table ``latest_rows``. A batch rewrites the files that hold its keys, takes back
-    what the old files contributed and adds what the new ones do, so the rest of the table is never summed again. Sums
-    should be decimal or whole, so that taking back is exact.
+    The latest rows wait in the side table ``latest_rows``. They are divided by the month of ``sequence_by``, a
+    time. A batch takes back what the old rows of its keys contributed and adds what the new ones do, so the rest of
+    the table is never summed again. Sums should be decimal or whole, so that taking back is exact.
     """
-    latest = totals.side(LATEST_ROWS).define(changes.schema, cluster_by=keys)
+    latest = totals.side(LATEST_ROWS).define(changes.schema, partition_by=Partitioning(sequence_by))
 
     def contribution(rows: DataFrame, sign: int) -> DataFrame:
         values = {count: F.lit(1).cast("bigint"), **sums}
@@ -45,11 +47,11 @@ def maintain_totals(
         # The totals are stored first. After a stop in between, the latest rows are still those they were based on.
         if latest.has_taken(batch):
             return
-        paths = merge.paths_with(latest, rows.select(*map(quoted, keys)).distinct(), keys)
-        before = latest.read(paths)
-        write = latest.stage(latest_rows(before.unionByName(rows), keys, sequence_by))
-        parts = union_all([totals.read(), contribution(before, -1), contribution(latest.read([write]), 1)])
-        totals.replace(parts.groupBy(*by).agg(*added_up).where(F.col(count) > 0), batch)
-        latest.swap(paths, [write], rows.schema, batch)
+        with measured(latest_rows(rows, keys, sequence_by)) as arrived:
+            before = merge.match(latest, arrived.select(*map(quoted, keys)), keys)
+            after = Draft(latest).add(latest_rows(before.rows.unionByName(arrived), keys, sequence_by))
+            parts = union_all([totals.read(), contribution(before.rows, -1), contribution(after.read(), 1)])
+            totals.replace(parts.groupBy(*by).agg(*added_up).where(F.col(count) > 0), batch)
+            before.commit(after, batch)
 
     drain(changes, totals.define(schema), update)

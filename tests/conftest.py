@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 
 from cupel.operators import skew
 from cupel.session import build_session, concurrently
-from cupel.storage import merge
 from cupel.storage.warehouse import Warehouse
 from tests.odd_rows import odd_datasets
 from tests.support import export
@@ -38,13 +37,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The small export of the datasets."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _export_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
     """The large export, on which estimates and models are judged."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _export_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -80,14 +79,14 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
-def search_files(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make merges search for the affected files, as they do in a large table."""
-    monkeypatch.setattr(merge, "SEARCH_FROM_BYTES", 0)
-
-
 @pytest.fixture(params=["ordinary", "hot"])
 def either_route(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
     """Run a test twice: with all keys too small to be hot, and with their share alone deciding."""
     if request.param == "hot":
         monkeypatch.setattr(skew, "MIN_HOT_ROWS", 0)
+
+
+def _export_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cupel.sources.datasets import SCHEMAS
-from cupel.storage.table import Table
+from cupel.storage.table import Draft, Table
 
 ORDER_SCHEMA = """
     order_id string, customer_id string, product_id string, amount double, country_code string, order_status string,
@@ -92,18 +92,36 @@ class Stopped(Exception):
 @contextmanager
 def stopped_before_commit(table: Table) -> Iterator[None]:
     """Stop the job in the block after it has written data files for ``table`` and before it commits them."""
-    stage = Table.stage
+    commit = Draft.commit
 
-    def stage_then_stop(self: Table, *arguments, **options) -> str:
-        write = stage(self, *arguments, **options)
-        if self.path == table.path:
+    def stop_instead(self: Draft, *arguments, **options) -> None:
+        if self.table.path == table.path:
             raise Stopped
-        return write
+        commit(self, *arguments, **options)
 
-    with patch.object(Table, "stage", stage_then_stop), pytest.raises(Stopped):
+    with patch.object(Draft, "commit", stop_instead), pytest.raises(Stopped):
         yield
 
 
+def files_of(table: Table, *partitions: str) -> set[str]:
+    """The data files of a table, or of some of its partitions."""
+    return set(table.read(partitions or None).inputFiles())
+
+
+@contextmanager
+def unreadable(files: Iterable[str]) -> Iterator[None]:
+    """Make any scan of some files fail for the length of a block, which proves that the block reads none of them."""
+    contents = {path: path.read_bytes() for path in map(local_path, files)}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)
+
+
 def forget_last_batch(table: Table) -> None:
     """Put a stream's checkpoint back to just before its last batch was acknowledged, so that Spark replays it."""
     commits = local_path(table.checkpoint_path) / "commits"
@@ -142,10 +160,8 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 def run_sql(sql: str, data_dir: str) -> list[tuple]:
     """Run DuckDB SQL over the datasets in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.execute(sql).fetchall()
 
 

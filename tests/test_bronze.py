@@ -9,8 +9,9 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from cupel.sources import records
+from cupel.functions.columns import loaded_from
 from cupel.sources.landing import Evolution, LandingSource, file_name
+from cupel.sources.records import rescued_keys
 from cupel.sources.topic import MESSAGE_SCHEMA, TopicSource, from_kafka
 from cupel.streaming.bronze import UNREADABLE, SchemaDriftError, ingest_files, ingest_topic
 from tests.support import Feed, assert_rows, at, forget_last_batch, frame, minute, settings, stopped_before_commit
@@ -104,13 +105,78 @@ def test_a_frozen_schema_rescues_whatever_does_not_fit(json_files, landing, bron
     assert_rows(with_rescued(bronze), expected)
 
 
-def test_fields_that_cannot_be_columns_are_rescued(json_files, landing, bronze, monkeypatch):
-    monkeypatch.setattr(records, "MAX_COLUMNS", 7)
-    land(landing, "1.json", '{"id": "a", "Id": "b", "file_path": "x", "often": 1, "rare": 2}', '{"often": 3}')
+def test_rescued_numbers_keep_every_digit_and_a_repeated_name_is_rescued_once(json_files, landing, bronze):
+    long = "12345678901234567890.12"
+    land(landing, "1.json", f'{{"id": "a", "amount": 1.50, "big": {long}, "deep": {{"n": [{long}]}}, "x": 1, "x": 2}}')
+    ingest_files(replace(json_files, evolution=Evolution.RESCUE), bronze)
+    assert_rows(with_rescued(bronze), [("a", 1.5, None, {"big": long, "deep": f'{{"n":[{long}]}}', "x": "1"})])
+    assert_rows(bronze.read().select(rescued_keys(F.col("rescued_data"))), [("big,deep,x",)])
+
+
+def test_names_that_differ_only_in_case_get_columns_of_their_own(json_files, landing, bronze):
+    land(landing, "1.json", *['{"Gift_Wrap": "no"}'] * 2, '{"gift_wrap": true, "id": "a", "Id": "b", "file_path": "x"}')
     ingest_files(json_files, bronze)
-    rescued = {"Id": "b", "file_path": "x", "rare": "2"}
-    assert_rows(with_rescued(bronze), [("a", None, None, rescued), (None, None, None, None)])
-    assert_rows(bronze.read().select("often"), [("1",), ("3",)])
+    land(landing, "2.json", '{"gift_wrap": false, "GIFT_WRAP": 1, "": "nameless"}')
+    ingest_files(json_files, bronze)
+    stored, names = bronze.read(), ["Gift_Wrap", "gift_wrap", "GIFT_WRAP", "id", "Id", ""]
+    expected = [
+        *[("no", None, None, None, None, None)] * 2,
+        (None, "true", None, "a", "b", None),
+        (None, "false", "1", None, None, "nameless"),
+    ]
+    assert_rows(stored.select(*(loaded_from(stored, name) for name in names)), expected)
+    assert_rows(stored.select("file_path_2", "rescued_data").dropna("all"), [("x", None)])
+
+
+def test_any_number_of_new_fields_become_columns(json_files, landing, bronze):
+    fields = {f"field_{number}": str(number) for number in range(1200)}
+    land(landing, "1.json", json.dumps(fields), json.dumps(fields), '{"gift_wrap": true}')
+    ingest_files(json_files, bronze)
+    assert {*fields, "gift_wrap"} < set(bronze.read().columns)
+    stored = bronze.read().select("field_1199", "gift_wrap", "rescued_data")
+    assert_rows(stored, [("1199", None, None), ("1199", None, None), (None, "true", None)])
+
+
+def test_a_source_can_ignore_whatever_does_not_fit(json_files, landing, bronze):
+    land(landing, "1.json", '{"id": "a", "amount": "many", "gift": true}', "junk")
+    ingest_files(replace(json_files, evolution=Evolution.IGNORE), bronze)
+    assert_rows(bronze.read().drop("file_path", "ingestion_ts"), [("a", None, None, None)])
+
+
+def test_a_pattern_picks_files_and_their_names_are_stored_as_they_are(json_files, landing, bronze):
+    source = replace(json_files, path=f"{landing}/orders/*.json")
+    (landing / "orders").mkdir()
+    for name in ("other.JSON", "other.csv", "_hidden.json"):
+        land(landing / "orders", name, '{"id": "unwanted"}')
+    assert not source.has_files(bronze.spark)
+    land(landing / "orders", "a b+c%20é.json", '{"id": "a"}')
+    ingest_files(source, bronze)
+    assert_rows(bronze.read().select("id", file_name(F.col("file_path"))), [("a", "a b+c%20é.json")])
+
+
+def test_plain_text_keeps_every_line(landing, bronze):
+    land(landing, "notes.txt", "first", "", " 2026-01-01 ")
+    ingest_files(LandingSource(str(landing), "text"), bronze)
+    assert_rows(bronze.read().select("value"), [("first",), ("",), (" 2026-01-01 ",)])
+
+
+def test_xml_is_read_by_its_row_tag(landing, bronze):
+    source = LandingSource(str(landing), "xml", reader_options={"rowTag": "order"})
+    for name, amount in (("1.xml", 5), ("2 b.xml", 19.99)):
+        land(landing, name, f"<orders><order><id>a</id><amount>{amount}</amount></order></orders>")
+        ingest_files(source, bronze)
+    assert_rows(bronze.read().select("amount", file_name(F.col("file_path"))), [(5.0, "1.xml"), (19.99, "2 b.xml")])
+
+
+@pytest.mark.parametrize("arrival", ["one batch", "one file per batch", "one file per run"])
+def test_inferred_types_do_not_depend_on_how_files_are_batched(json_files, landing, bronze, arrival):
+    source = replace(json_files, schema=None, max_files_per_batch=10 if arrival == "one batch" else 1)
+    land(landing, "1.json", '{"amount": 5}')
+    if arrival == "one file per run":
+        ingest_files(source, bronze)
+    land(landing, "2.json", '{"amount": 19.99}')
+    ingest_files(source, bronze)
+    assert_rows(bronze.read().select("amount", "rescued_data"), [(5.0, None), (19.99, None)])
 
 
 def test_a_source_can_be_set_to_fail_on_new_fields(json_files, landing, bronze):
@@ -140,7 +206,7 @@ def test_a_large_csv_file_is_read_in_many_splits(spark, csv_files, landing, bron
     land(landing, "large.csv", "amount,id", *(f"{number},n{number}" for number in range(2000)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         ingest_files(csv_files, bronze)
-    assert len(bronze.files()) > 1
+    assert bronze.files().count() > 1
     assert_rows(bronze.read().select("id", "amount"), [(f"n{number}", float(number)) for number in range(2000)])
 
 
@@ -183,7 +249,7 @@ def test_an_inferred_csv_schema_keeps_codes_as_text_and_can_then_be_frozen(csv_f
 def test_typed_files_bring_their_own_types(spark, landing, bronze, file_format):
     source = LandingSource(str(landing), file_format)
     for rows, schema in (([(1,)], "id int"), ([(2, [1.5])], "id int, sizes array<double>")):
-        frame(spark, rows, schema).write.mode("append").format(file_format).save(str(landing))
+        frame(spark, rows, schema).write.mode("append").format(file_format).save(str(landing / "[drop]"))
         ingest_files(source, bronze)
     assert_rows(bronze.read().select("id", "sizes", "rescued_data"), [(1, None, None), (2, [1.5], None)])
 

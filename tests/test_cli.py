@@ -3,8 +3,7 @@
 import pytest
 
 from cupel import cli
-from cupel.storage.table import Table
-from tests.support import local_path
+from cupel.governance.sharing import read_share
 
 
 @pytest.fixture
@@ -38,18 +37,18 @@ def test_a_night_of_commands(spark, run, tmp_path, warehouse):
     assert "relationships" in run("test", *tables, exit_code=cli.TESTS_FAILED)
     assert "needs_rewrite" in run("layout", *tables)
     assert "files_after" in run("maintain", *tables)
-    assert len(warehouse.table("audit.flow_event_log").files()) == 1
-    silver = warehouse.table("silver.clean_orders").version()
+    assert warehouse.table("gold.dim_customers").files().count() == 1
+    silver = warehouse.table("silver.clean_orders").state()
     run("run", *landing, *tables)
-    assert warehouse.table("silver.clean_orders").version() == silver
+    assert warehouse.table("silver.clean_orders").state() == silver
     assert "bronze.raw_orders" in run("retention", *tables)
-    assert [local_path(path).exists() for path in run("publish", *tables).splitlines()] == [True] * 3
 
     emails = "SELECT customer_email FROM gold_fct_orders WHERE customer_email IS NOT NULL"
     assert "@" not in run("sql", emails, *tables, *salt)
     assert "@" in run("sql", emails, *tables, *salt, "--group", "payroll_admins")
+    assert "Not a valid query" in run("sql", "DESCRIBE FUNCTION mask_email", *tables, *salt, exit_code=cli.REFUSED)
     run("share", *tables, *salt, "--to", tmp_path / "share")
-    assert Table(spark, str(tmp_path / "share")).read().count() == warehouse.table("gold.fct_orders").read().count() > 0
+    assert read_share(spark, str(tmp_path / "share")).count() == warehouse.table("gold.fct_orders").read().count() > 0
 
 
 def test_queries_are_listed_and_run_by_name(spark, run, data_dir, tmp_path):

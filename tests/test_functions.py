@@ -64,7 +64,7 @@ def test_json_numbers_keep_their_spelling(spark):
     spellings = ["1.50", "-0", "0", "1e3", "12345678901234567890123", "0.10000000000000000001", "1E999", "17"]
     cases = {f'{{"note": "7 \\" -8", "id": {number}, "z": "1"}}': number for number in spellings}
     cases['{"id": "1.50"}'] = "1.50"
-    assert_maps(spark, lambda line: json_text.field_as_written(line, json_text.json_fields(line), "id"), cases)
+    assert_maps(spark, lambda line: json_text.fields_as_written(line, json_text.json_fields(line))["id"], cases)
 
 
 def test_only_valid_zoneless_iso_times_are_read(spark):

@@ -9,7 +9,7 @@ from cupel.gold import incremental, tables
 from cupel.gold.models import customer_dimension, product_dimension
 from cupel.plans import shop
 from cupel.sources.datasets import SCHEMAS
-from tests.support import ORDER_SCHEMA, assert_rows, frame, minute, order, stopped_before_commit
+from tests.support import ORDER_SCHEMA, assert_rows, at, files_of, frame, minute, order, stopped_before_commit
 
 
 def customers(spark, **emails):
@@ -46,7 +46,7 @@ def test_facts_are_stored_in_order_with_their_processing_time(spark, gold):
     assert facts.dropna(subset=[tables.PROCESSED_AT]).count() == 2
 
 
-def test_the_mark_is_strict_and_a_lookback_reaches_behind_it(spark, gold, search_files):
+def test_the_mark_is_strict_and_a_lookback_reaches_behind_it(spark, gold):
     def load(rows, lookback=timedelta(0)):
         facts = incremental.load_increment(gold, frame(spark, rows, ORDER_SCHEMA), lookback)
         return facts.read().select("order_id", "order_status")
@@ -72,6 +72,16 @@ def test_a_repair_changes_only_outdated_emails_and_only_once(spark, gold):
     assert_rows(repairs.select("customer_id", "reason"), [("C2", "email_changed"), ("C3", "late_customer")])
     assert_rows(facts.read().select("customer_id", "customer_email"), [*emails.items(), (None, None)])
     assert_rows(facts.read().drop("customer_email"), before.drop("customer_email"))
-    repaired = facts.version()
+    repaired = facts.state()
     assert incremental.repair_customer_emails(gold).isEmpty()
-    assert facts.version() == repaired
+    assert facts.state() == repaired
+
+
+def test_an_increment_leaves_the_months_that_it_does_not_touch(spark, gold):
+    first = [order(name, at(f"2026-0{month}-01")) for month, name in enumerate("ABC", start=1)]
+    facts = incremental.load_increment(gold, frame(spark, first, ORDER_SCHEMA))
+    resting = files_of(facts, "2026-01-01", "2026-03-01")
+    incremental.load_increment(gold, frame(spark, [*first, order("B", at("2026-04-01"))], ORDER_SCHEMA))
+    assert sorted(facts.state().partitions) == ["2026-01-01", "2026-03-01", "2026-04-01"]
+    assert resting < files_of(facts)
+    assert facts.read().count() == 3

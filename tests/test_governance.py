@@ -3,14 +3,17 @@
 import hashlib
 import json
 from datetime import timedelta
+from unittest.mock import patch
 
+import duckdb
 import pytest
 
 from cupel.governance import sharing
-from cupel.governance.access import open_for_sql, read_as
+from cupel.governance.access import open_for_sql, query_as, read_as
 from cupel.governance.masks import Masking
 from cupel.governance.retention import enforce_retention, tables_with_retention
-from tests.support import assert_rows, at, frame, minute, stopped_before_commit
+from cupel.storage.folder import Folder
+from tests.support import Stopped, assert_rows, at, frame, minute
 
 MASKING = Masking(salt="it's \\ ${salt}", privileged_group="admins")
 PEOPLE = "id int, Email string, phone string, rescued_data string"
@@ -50,7 +53,7 @@ def test_a_table_with_readers_is_closed_to_other_groups(spark, warehouse, people
     open_for_sql(warehouse, ["admins"], MASKING)
     assert not spark.catalog.tableExists("silver_people")
     with pytest.raises(PermissionError):
-        sharing.publish_share(people, warehouse.table("shares.people"), MASKING)
+        sharing.publish_share(people, f"{warehouse.root}/share", MASKING)
 
 
 def test_the_salt_is_required_and_never_printed():
@@ -67,24 +70,50 @@ def test_a_reader_sees_each_row_that_any_of_their_groups_may(people, groups, ids
     assert_rows(read_as(people, groups, MASKING).select("id"), zip(ids))
 
 
-def test_a_share_is_replaced_whole_and_its_files_hold_nothing_plain(spark, warehouse, people):
-    share = warehouse.table("shares.people")
-    sharing.publish_share(people, share, MASKING)
-    people.append(frame(spark, [(3, None, None, None)], PEOPLE))
-    with stopped_before_commit(share):
-        sharing.publish_share(people, share, MASKING)
-    assert_rows(share.read(), MASKED)
-    sharing.publish_share(people, share, MASKING)
-    assert_rows(share.read(), [*MASKED, (3, None, None, None)])
-    assert spark.read.parquet(f"{share.data_path}/*").where("email LIKE '%@%'").isEmpty()
-
+def test_a_share_is_replaced_whole_and_any_parquet_reader_sees_each_row_once(spark, tmp_path, people):
+    def as_the_recipient_reads_it():
+        current = (share / "CURRENT").read_text().strip()
+        return duckdb.read_parquet(f"{share}/{current}/*.parquet").fetchall()
 
-def test_a_change_feed_brings_a_drifted_replica_back_in_sync(spark, warehouse, search_files):
+    share = tmp_path / "share"
+    sharing.publish_share(people, str(share), MASKING)
+    people.append(frame(spark, [(3, None, None, None)], PEOPLE))
+    with patch.object(Folder, "write", side_effect=Stopped), pytest.raises(Stopped):
+        sharing.publish_share(people, str(share), MASKING)
+    assert_rows(as_the_recipient_reads_it(), MASKED)
+    sharing.publish_share(people, str(share), MASKING)
+    assert_rows(as_the_recipient_reads_it(), [*MASKED, (3, None, None, None)])
+    assert_rows(sharing.read_share(spark, str(share)), as_the_recipient_reads_it())
+    assert spark.read.parquet(f"{share}/*/*.parquet").where("email LIKE '%@%'").isEmpty()
+
+
+def test_a_reader_can_run_only_queries_over_their_views(spark, warehouse, people):
+    def run(statement):
+        return query_as(warehouse, statement, ["analysts"], MASKING)
+
+    assert run("WITH p AS (FROM silver_people SELECT *) SELECT * FROM p ORDER BY id DESC;").collect() == MASKED[::-1]
+    spark.range(1).write.saveAsTable("not_a_view")
+    refused = [
+        "DESCRIBE FUNCTION EXTENDED mask_email",
+        "EXPLAIN EXTENDED SELECT * FROM silver_people",
+        f"SELECT * FROM parquet.`{people.path}/appended/*`",
+        "SELECT (SELECT max(id) FROM not_a_view)",
+        "SELECT TRANSFORM(id) USING 'cat' FROM silver_people",
+        "SELECT reflect('java.lang.System', 'getProperty', 'user.dir')",
+        "SELECT colour FROM silver_people",
+    ]
+    for statement in refused:
+        with pytest.raises(PermissionError) as refusal:
+            run(statement)
+        assert MASKING.salt.encode().hex() not in str(refusal.value).lower()
+
+
+def test_a_change_feed_brings_a_drifted_replica_back_in_sync(spark, warehouse):
     schema, days = "id int, value string, at timestamp_ntz", [minute(1440 * day) for day in range(3)]
     old = frame(spark, [(1, "same", days[0]), (2, None, days[1]), (3, "gone", days[2])], schema)
     new = frame(spark, [(1, "same", days[0]), (2, "filled", days[1]), (4, "added", None)], schema)
     replica, feed = warehouse.table("remote.things"), warehouse.table("inbox.things")
-    replica.append(old)
+    replica.replace(old)
     drift = [(days[0].date(), 1, 1, True), (days[1].date(), 1, 1, False), (days[2].date(), 0, 1, False)]
     assert_rows(sharing.replica_drift(new, replica.read(), "at"), [*drift, (None, 1, 0, False)])
     sharing.publish_change_feed(old, new, ["id"], feed)
@@ -93,15 +122,16 @@ def test_a_change_feed_brings_a_drifted_replica_back_in_sync(spark, warehouse, s
         assert_rows(replica.read(), new)
 
 
-def test_retention_follows_the_tag_to_the_microsecond(spark, warehouse):
+@pytest.mark.parametrize("store", ["append", "replace"])
+def test_retention_follows_the_tag_to_the_microsecond(spark, warehouse, store):
     as_of, oldest_kept = at("2026-04-01"), at("2025-04-01")
     expired = oldest_kept - timedelta(microseconds=1)
     table = warehouse.table("bronze.things")
-    table.append(frame(spark, [(expired,), (oldest_kept,), (oldest_kept,)], "ingestion_ts timestamp_ntz").coalesce(1))
+    getattr(table, store)(frame(spark, [(expired,), (oldest_kept,), (oldest_kept,)], "ingestion_ts timestamp_ntz"))
     assert not tables_with_retention(warehouse)
     table.set_properties({"retention": "365d"})
     assert list(tables_with_retention(warehouse)) == ["bronze.things"]
-    with stopped_before_commit(table):
+    with patch.object(Folder, "write", side_effect=Stopped), pytest.raises(Stopped):
         enforce_retention(table, as_of)
     april = (oldest_kept.date(), 2, 2, 0)
     assert_rows(enforce_retention(table, as_of), [(at("2025-03-01").date(), 1, 0, 1), april])

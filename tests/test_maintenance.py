@@ -1,20 +1,14 @@
-"""File layout, compaction, expiry and the metadata for other engines."""
+"""File layout, compaction and the list of unused files."""
 
-import json
-import struct
-import time
 from datetime import timedelta
 
-import duckdb
 import pytest
 
-from cupel.gold import sql
-from cupel.maintenance import compaction, iceberg
-from cupel.maintenance.iceberg import publish_iceberg_metadata
+from cupel.maintenance import compaction
 from cupel.maintenance.layout import file_layout, layout_summary
-from cupel.maintenance.queries import gold_open_format_publish
-from cupel.storage.table import Table
-from tests.support import assert_rows, at, frame, local_path, run_sql, stopped_before_commit
+from cupel.storage.partitions import Partitioning
+from cupel.storage.table import Draft
+from tests.support import assert_rows, at, files_of, local_path, stopped_before_commit
 
 
 @pytest.fixture
@@ -23,9 +17,11 @@ def stored(spark, warehouse):
 
     def build(*ranges):
         table = warehouse.table("gold.things")
+        draft = Draft(table.define(spark.range(0).schema, cluster_by=["id"]))
         for low, high in ranges:
-            table.append(spark.range(low, high + 1, numPartitions=1))
-        return table.define(spark.range(0).schema, cluster_by=["id"])
+            draft.add_unshuffled(spark.range(low, high + 1, numPartitions=1))
+        draft.commit()
+        return table
 
     return build
 
@@ -40,97 +36,61 @@ def test_compaction_merges_scattered_files_in_order_and_then_rests(stored):
     table = stored((5, 9), (0, 6), (2, 2))
     assert layout_summary(table).first()["needs_rewrite"]
     upkeep = compaction.maintain(table)
-    assert (upkeep.files_before, upkeep.files_after, upkeep.expired) == (3, 1, [])
+    assert (upkeep.files_before, upkeep.files_after) == (3, 1)
     assert [row["id"] for row in table.read().collect()] == sorted([*range(5, 10), *range(7), 2])
     assert not layout_summary(table).first()["needs_rewrite"]
-    compacted = table.version()
+    compacted = table.state()
     compaction.maintain(table)
-    assert table.version() == compacted
+    assert table.state() == compacted
 
 
 def test_compaction_leaves_large_files_that_do_not_overlap(stored):
     table = stored((0, 9_999), (10_000, 19_999))
-    large = table.files()
-    stored((3, 4), (15_000, 15_001))
-    compaction.compact(table, target_file_bytes=min(large.values()))
-    assert len(table.files()) == 3
-    assert set(large) < set(table.files())
+    large = files_of(table)
+    compaction.compact(table, target_file_bytes=min(row["bytes"] for row in table.files().collect()))
+    assert files_of(table) == large
+
+
+def test_compaction_parts_large_files_that_overlap(stored):
+    table = stored((0, 9_999), (5_000, 14_999))
+    size = max(row["bytes"] for row in table.files().collect())
+    compaction.compact(table, target_file_bytes=size)
+    assert_rows(file_layout(table, size).select("overlaps", "settled"), [(0, True), (0, True)])
+
+
+def test_compaction_rewrites_only_the_partitions_that_are_scattered(spark, warehouse):
+    def day(text):
+        return spark.range(3, numPartitions=1).selectExpr("id", f"DATE '{text}' AS day")
+
+    table = warehouse.table("gold.days").define(day("2026-01-01").schema, partition_by=Partitioning("day"))
+    draft = Draft(table)
+    for text in ("2026-01-01", "2026-02-01", "2026-02-02", "2026-03-01", "2026-03-02"):
+        draft.add_unshuffled(day(text))
+    draft.commit()
+    january = files_of(table, "2026-01-01")
+    assert compaction.maintain(table) == compaction.Upkeep(files_before=5, files_after=3)
+    assert january < files_of(table)
 
 
 def test_a_stopped_or_faulty_rewrite_changes_nothing(stored, monkeypatch):
     table = stored((0, 1), (1, 2))
-    before, stage = table.version(), Table.stage
+    before, add = table.state(), Draft.add_unshuffled
     with stopped_before_commit(table):
         compaction.compact(table)
-    monkeypatch.setattr(Table, "stage", lambda self, rows, **options: stage(self, rows.replace(2, 3), **options))
+    monkeypatch.setattr(Draft, "add_unshuffled", lambda self, rows: add(self, rows.replace(2, 3)))
     with pytest.raises(compaction.RewriteMismatch):
         compaction.compact(table)
-    assert table.version() == before
+    assert table.state() == before
 
 
-def test_files_expire_a_week_after_they_were_superseded_however_old_they_are(stored, monkeypatch):
-    def let_pass(hours):
-        monkeypatch.setattr(time, "time", lambda: started + timedelta(hours=hours).total_seconds())
+def test_files_become_disposable_a_week_after_they_were_superseded_however_old_they_are(stored):
+    def disposable(hours):
+        listed = compaction.list_unused_files(table, at("2030-01-01") + timedelta(hours=hours))
+        return {local_path(row["path"]) for row in listed.where("disposable").collect()}
 
-    table, started = stored((0, 1), (2, 3)), time.time()
-    superseded = [f"{table.data_path}/{file}" for file in table.files()]
-    let_pass(1000)
-    assert compaction.maintain(table).expired == []
-    let_pass(1000 + 167)
-    assert compaction.expired_files(table) == []
-    let_pass(1000 + 169)
-    compaction.maintain(table)
-    assert_rows(table.side(compaction.EXPIRED_FILES).read(), zip(superseded))
-
-
-def avro_records(spark, path):
-    avro = spark._jvm.org.apache.avro
-    reader = avro.file.DataFileReader(spark._jvm.java.io.File(str(local_path(path))), avro.generic.GenericDatumReader())
-    records = []
-    while reader.hasNext():
-        records.append(json.loads(reader.next().toString()))
-    reader.close()
-    return records
-
-
-def test_another_engine_finds_exactly_the_live_rows_through_the_iceberg_metadata(spark, warehouse):
-    schema, table = "name string, at timestamp_ntz", warehouse.table("gold.things")
-    rows = [("a", at("1970-01-01T00:00:01")), ("é", at("1969-12-31T23:59:59")), (None, None)]
-    table.define(frame(spark, [], schema).schema, cluster_by=["name", "at"])
-    table.replace(frame(spark, [("superseded", None)], schema))
-    table.replace(frame(spark, rows, schema))
-    name = publish_iceberg_metadata(table)
-    assert publish_iceberg_metadata(table) == name
-
-    metadata = json.loads(table.folder.read(name))
-    assert [field["type"] for field in metadata["schemas"][0]["fields"]] == ["string", "timestamp"]
-    (snapshot,) = metadata["snapshots"]
-    (manifest,) = avro_records(spark, snapshot["manifest-list"])
-    assert manifest["added_snapshot_id"] == metadata["current-snapshot-id"]
-    assert manifest["manifest_length"] == local_path(manifest["manifest_path"]).stat().st_size
-    (file,) = [entry["data_file"] for entry in avro_records(spark, manifest["manifest_path"])]
-    path = local_path(file["file_path"])
-    assert (file["record_count"], file["file_size_in_bytes"]) == (3, path.stat().st_size)
-    lowest = {bound["key"]: bound["value"].encode("latin-1") for bound in file["lower_bounds"]}
-    assert lowest == {1: b"a", 2: struct.pack("<q", -1_000_000)}
-    published_columns = ", ".join(f'"{field["name"]}"' for field in metadata["schemas"][0]["fields"])
-    assert_rows(duckdb.read_parquet(str(path)).select(published_columns).fetchall(), rows)
-
-
-def test_a_table_of_many_files_gets_several_manifests(spark, stored, monkeypatch):
-    monkeypatch.setattr(iceberg, "FILES_PER_MANIFEST", 2)
-    table = stored((0, 0), (1, 2), (3, 5))
-    (snapshot,) = json.loads(table.folder.read(publish_iceberg_metadata(table)))["snapshots"]
-    manifests = [avro_records(spark, item["manifest_path"]) for item in avro_records(spark, snapshot["manifest-list"])]
-    assert [len(entries) for entries in manifests] == [2, 1]
-    listed = {entry["data_file"]["file_path"] for entries in manifests for entry in entries}
-    assert listed == {f"{table.data_path}/{file}" for file in table.files()}
-    assert snapshot["summary"]["total-records"] == "6"
-
-
-def test_every_gold_row_is_published(spark, odd_data_dir):
-    counts = {
-        name: run_sql(f"SELECT count(*) FROM ({getattr(sql, name.upper())})", odd_data_dir)[0][0]
-        for name in ("dim_customers", "dim_products", "fct_orders")
-    }
-    assert_rows(gold_open_format_publish(spark, odd_data_dir).select("table_name", "published_rows"), counts.items())
+    table = stored((0, 1), (2, 3))
+    superseded = set(map(local_path, files_of(table)))
+    assert disposable(0) == set()
+    compaction.compact(table)
+    assert disposable(1000) == disposable(1000 + 167) == set()
+    assert disposable(1000 + 169) == superseded

@@ -1,11 +1,14 @@
 """Gold tables that a spec defines in SQL, and the data tests that it declares."""
 
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from cupel.functions.times import to_instant
+from cupel.governance.access import read_as
+from cupel.governance.masks import Masking
 from cupel.plans.models import run_declared_tests, update_models
 from cupel.plans.spec import SpecError, parse_spec
 from cupel.sources.datasets import dataset_path
@@ -46,7 +49,7 @@ def test_models_read_stored_tables_outside_tables_and_each_other(tmp_path, wareh
     for _ in range(2):
         update_models(spec, warehouse)
     assert_rows(warehouse.table("gold.total").read(), [(8,)])
-    assert warehouse.table("gold.priced").version().cluster_by == ["product_id"]
+    assert warehouse.table("gold.priced").state().cluster_by == ["product_id"]
     outcomes = run_declared_tests(spec.tables.values(), warehouse).select("test_name", "failures")
     assert_rows(outcomes, [("unique", 1), ("not_null", 1), ("relationships", 0)])
 
@@ -89,3 +92,52 @@ def test_a_model_with_wrong_columns_is_refused_before_it_is_stored(warehouse, se
     with pytest.raises(SpecError, match=complaint):
         update_models(spec_of({"name": "mart", "sql": "SELECT * FROM {sales}", **mistake}), warehouse)
     assert not warehouse.table("gold.mart").exists()
+
+
+def test_a_model_restricts_its_input_by_its_own_mark_and_counts_no_row_twice(warehouse, sell):
+    model = {
+        "name": "sold",
+        "schema": "product_id string, units bigint, at timestamp_ntz",
+        "incremental": {"unique_key": "product_id", "sequence_by": "at", "new_rows_of": {"sales": "at"}},
+        "sql": """
+            SELECT product_id, sum(units) AS units, max(at) AS at
+            FROM (SELECT product_id, units, at FROM {sales} WHERE at > {mark} UNION ALL SELECT * FROM {this})
+            GROUP BY ALL""",
+    }
+    sell(("P1", 1, datetime.min), ("P2", 5, minute(0)))
+    update_models(spec_of(model), warehouse)
+    sell(("P1", 2, minute(DAY)), ("P1", 100, minute(0)))
+    with stopped_before_commit(warehouse.table("gold.sold")):
+        update_models(spec_of(model), warehouse)
+    for _ in range(2):
+        update_models(spec_of(model), warehouse)
+    assert_rows(warehouse.table("gold.sold").read(), [("P1", 3, minute(DAY)), ("P2", 5, minute(0))])
+
+
+def test_built_in_models_take_their_turn_before_those_that_read_them(spark, warehouse):
+    spec = spec_of({"name": "counted", "sql": "SELECT count(*) AS n FROM {dim_products}"}, {"name": "dim_products"})
+    update_models(spec, warehouse, {"dim_products": lambda: warehouse.table("gold.dim_products").replace(spark.range(3))})
+    assert_rows(warehouse.table("gold.counted").read(), [(3,)])
+
+
+@pytest.mark.parametrize(
+    ("protection", "setting"),
+    [({"mask.product_id": "redact"}, "masks"), ({"readers": "[]"}, "readers"), ({"row_filters": "{}"}, "row_filters")],
+)
+def test_a_model_over_a_protected_table_must_declare_its_own_protection(warehouse, sell, protection, setting):
+    sell(("P1", 3, None))
+    warehouse.table("bronze.sales").set_properties(protection)
+    with pytest.raises(SpecError, match=setting):
+        update_models(spec_of({"name": "mart", "sql": "SELECT product_id FROM {sales}"}), warehouse)
+    assert not warehouse.table("gold.mart").exists()
+
+
+def test_a_model_gets_masked_columns_only_if_it_masks_its_own(warehouse, sell):
+    sell(("P1", 3, None))
+    warehouse.table("bronze.sales").set_properties({"mask.product_id": "redact"})
+    mart = {"name": "mart", "sql": "SELECT product_id AS product FROM {sales}"}
+    for masks, complaint in (({}, "product_id"), ({"misspelt": "redact"}, "misspelt")):
+        with pytest.raises(SpecError, match=complaint):
+            update_models(spec_of({**mart, "masks": masks}), warehouse)
+    update_models(spec_of({**mart, "masks": {"product": "redact"}}), warehouse)
+    assert_rows(read_as(warehouse.table("gold.mart"), ["analysts"], Masking(salt="made up")), [("REDACTED",)])

@@ -61,13 +61,12 @@ def test_filters_and_column_choices_reach_the_scan_and_rows_stay_in_the_jvm(spar
 
 
 def test_a_read_after_a_time_scans_only_the_files_of_recent_days(spark, warehouse):
-    days = frame(spark, [(minute(1440 * day + 1),) for day in range(100)], "at timestamp_ntz")
     table = warehouse.table("silver.days")
-    table.append(frame(spark, [(minute(0),), (minute(1440 * 200),)], "at timestamp_ntz"))
-    table.swap([], [table.define(days.schema, cluster_by=["at"]).stage(days, file_count=10)], days.schema)
+    for days in ((0, 200), range(90), range(90, 100)):
+        table.append(frame(spark, [(minute(1440 * day + 1),) for day in days], "at timestamp_ntz").coalesce(1))
 
     recent = table.read_after("at", timestamp(minute(1440 * 98)))
-    assert_rows(recent, [(minute(1440 * 98 + 1),), (minute(1440 * 99 + 1),), (minute(1440 * 200),)])
+    assert_rows(recent, [(minute(1440 * 98 + 1),), (minute(1440 * 99 + 1),), (minute(1440 * 200 + 1),)])
     scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 12
 
@@ -86,6 +85,14 @@ def test_the_history_of_a_hot_key_is_spread_over_many_tasks(spark, micros_apart)
         assert largest_share_of_a_task(history.where("end_at IS NOT NULL")) < 0.08
 
 
+def test_a_hot_key_whose_sequence_is_a_padded_counter_is_spread_as_well(spark):
+    counted = feed(spark, 1 / 3).withColumn("counter", F.lpad(F.date_format("updated_at", "HHmmss"), 30, "0"))
+    with settings(spark, AS_IF_LARGE):
+        history = changes.version_history(counted, ["customer_id"], "counter")
+        assert largest_share_of_a_task(history.where("end_at IS NOT NULL")) < 0.12
+        assert history.where("customer_id = 'hot' AND end_at IS NULL").count() == 1
+
+
 def test_an_as_of_join_splits_a_hot_key_whose_rows_share_one_instant(spark):
     versions = feed(spark, hot_share=0.01).toDF("customer_id", "since", "name")
     one_instant = F.expr("if(customer_id = 'hot', TIMESTAMP_NTZ '2026-01-01 04:00:00', updated_at)")

@@ -9,13 +9,12 @@ from cupel.operators import skew
 from tests.support import assert_matches_sql, run_sql, settings
 
 QUERIES = named_queries()
-# SQL can't state these results. The tests of estimates and of maintenance judge them by other means.
+# SQL can't state these results. The tests of estimates judge them by other means.
 WITHOUT_SQL = [
     "approx_active_customers",
     "approx_column_profile",
     "approx_hot_keys",
     "approx_query_latency",
-    "gold_open_format_publish",
     "query_duration_model",
     "refund_risk_model",
     "spend_forecast",

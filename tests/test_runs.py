@@ -52,11 +52,11 @@ def test_a_spec_without_schemas_waits_for_files_and_follows_new_columns(spark, t
     assert_rows(run(), [(*counts, minute(2)) for counts in expected])
 
     latest = warehouse.table("silver.latest")
-    version = latest.version()
+    version = latest.state()
     assert_rows(latest.read().select("id", "size", "colour"), [(1, 5, "red"), (2, 2, None)])
     assert version.properties == {"quality": "silver", "classification": "internal", "comment": "Things now"}
     run()
-    assert latest.version() == version
+    assert latest.state() == version
 
 
 @pytest.mark.parametrize(
@@ -74,7 +74,7 @@ def test_unknown_columns_are_refused_before_anything_is_loaded(spark, tmp_path,
     assert not warehouse.tables()
 
 
-def test_a_feed_with_its_own_start_at_needs_other_validity_columns(spark, tmp_path, warehouse, search_files):
+def test_a_feed_with_its_own_start_at_needs_other_validity_columns(spark, tmp_path, warehouse):
     def run(**settings):
         capture = {"enabled": True, "type": "SCD2", "key": "id", "sequence_by": "at", **settings}
         run_spec(spark, chained_spec(cdc=capture), str(tmp_path), warehouse.root)
@@ -164,6 +164,6 @@ def test_a_spec_adds_grants_marts_and_tests_to_the_nightly_run(tmp_path, warehou
     assert run_nightly(warehouse, str(tmp_path), products, spec)
     assert_rows(warehouse.table("gold.takings").read(), [(2.0,)])
     assert warehouse.table(TEST_RESULTS_TABLE).read().where("passed").count() == 9
-    stored = warehouse.table("gold.fct_orders").version()
+    stored = warehouse.table("gold.fct_orders").state()
     assert stored.cluster_by == ["order_id"]
     assert stored.properties.items() >= {"readers": '["finance"]', "mask.customer_email": "email"}.items()

@@ -11,17 +11,21 @@ from cupel.operators.changes import ChangeCapture
 from cupel.operators.expectations import RuleViolation
 from cupel.operators.flow import Flow
 from cupel.plans import shop
+from cupel.storage.table import Draft
 from cupel.streaming.silver import REJECTS, refine
 from tests.support import (
     ORDER_SCHEMA,
     Feed,
     assert_rows,
+    at,
+    files_of,
+    final_plan,
     forget_last_batch,
     frame,
     minute,
     order,
-    settings,
     stopped_before_commit,
+    unreadable,
 )
 
 RULES = shop.ORDER_FLOW.rules
@@ -58,7 +62,7 @@ def test_late_changes_and_rivals_fit_between_stored_versions(feed, silver, log):
 
 
 @pytest.mark.parametrize("flow", [HISTORY, LATEST], ids=lambda flow: flow.name)
-def test_any_batches_amount_to_one_pass_over_all_changes(spark, feed, silver, log, search_files, either_route, flow):
+def test_any_batches_amount_to_one_pass_over_all_changes(spark, feed, silver, log, either_route, flow):
     draw = random.Random(1)
     keys, times = [None, *"AAAAAAABCDEFGHIJKLMN"], [None, *(minute(step / 4) for step in range(24))]
     rows = [
@@ -71,17 +75,42 @@ def test_any_batches_amount_to_one_pass_over_all_changes(spark, feed, silver, lo
     assert_rows(silver.read(), flow.result(frame(spark, rows, ORDER_SCHEMA)))
 
 
-def test_a_recent_change_leaves_the_files_of_old_months_alone(spark, feed, silver, log, search_files):
-    month = 31 * 1440
-    silver.define(HISTORY.capture.schema(feed.stream().schema), cluster_by=["customer_id", "updated_at"])
-    feed.deliver(*(order(f"O{number}", minute(number % 3 * month), customer=f"C{number}") for number in range(90)))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        refine(feed.stream(), HISTORY, silver, log)
-    before = set(silver.files())
-    feed.deliver(*(order(f"O{number}", minute(3 * month)) for number in range(2, 90, 3)))
+def test_a_small_recent_batch_reads_no_old_closed_month_and_rewrites_no_old_open_one(feed, silver, log):
+    times = [at("2026-01-05"), at("2026-01-06"), at("2026-02-05"), at("2026-03-05"), at("2026-03-06")]
+    feed.deliver(*(order("busy", moment) for moment in times[:4]), order("resting", times[0]))
     refine(feed.stream(), HISTORY, silver, log)
-    assert (len(before), len(before & set(silver.files()))) == (3, 2)
-    assert silver.read().count() == 120
+    resting = files_of(silver, "2026-01-01", "2026-02-01", "open-2026-01-01")
+    feed.deliver(order("busy", times[4]))
+    with unreadable(files_of(silver, "2026-01-01", "2026-02-01")):
+        refine(feed.stream(), HISTORY, silver, log)
+    assert resting < files_of(silver)
+    expected = [*zip(times, [*times[1:], None]), (times[0], None)]
+    assert_rows(silver.read().select("start_at", "end_at"), expected)
+
+
+@pytest.mark.parametrize("flow", [HISTORY, LATEST], ids=lambda flow: flow.name)
+def test_only_changed_keys_reach_the_window_or_aggregate(feed, silver, log, monkeypatch, flow):
+    feed.deliver(*(order(f"O{number}", minute(number)) for number in range(50)))
+    refine(feed.stream(), flow, silver, log)
+    seen, plans, apply, add = set(), [], ChangeCapture.apply, Draft.add_unshuffled
+
+    def watched_apply(capture, rows):
+        seen.update(row["order_id"] for row in rows.collect())
+        return apply(capture, rows)
+
+    def watched_add(draft, rows):
+        if draft.table.path == silver.path:
+            plans.append(final_plan(rows))
+        return add(draft, rows)
+
+    monkeypatch.setattr(ChangeCapture, "apply", watched_apply)
+    monkeypatch.setattr(Draft, "add_unshuffled", watched_add)
+    feed.deliver(order("O7", minute(100)), order("new", minute(100)))
+    refine(feed.stream(), flow, silver, log)
+    assert seen == {"O7", "new"}
+    above_the_stored_rows = plans[-1].partition("FileScan")[0]
+    assert "LeftAnti" in above_the_stored_rows and "Exchange" not in above_the_stored_rows
+    assert silver.read().select("order_id").distinct().count() == 51
 
 
 def test_rows_rejects_and_counts_are_stored_once_whatever_stops_the_job(feed, silver, log):

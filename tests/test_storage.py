@@ -1,12 +1,17 @@
-"""Tables change in one step, take each batch once, and rewrite only the files that a merge touches."""
+"""Tables change in one step, take each batch once, and rewrite only the partitions that a merge touches."""
+
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from cupel.functions.times import timestamp
+from cupel.maintenance import compaction
 from cupel.storage import merge
-from cupel.storage.table import Batch, ConcurrentWriteError
+from cupel.storage.partitions import Partitioning
+from cupel.storage.table import Batch, ConcurrentWriteError, Draft
 from cupel.streaming.runner import drain_into
-from tests.support import assert_rows, frame, stopped_before_commit
+from tests.support import assert_rows, at, files_of, frame, local_path, stopped_before_commit, unreadable
 
 SCHEMA = "key int, value string"
 
@@ -34,8 +39,8 @@ def test_a_defined_table_is_empty_and_keeps_its_properties(table, rows, warehous
     reopened = warehouse.table("silver.things")
     assert reopened.read().dtypes == rows().dtypes
     assert reopened.read().isEmpty()
-    assert (reopened.version().number, reopened.version().cluster_by) == (1, ["key"])
-    assert reopened.version().properties == {"comment": "Things", "pii": "false"}
+    assert reopened.state().cluster_by == ["key"]
+    assert reopened.state().properties == {"comment": "Things", "pii": "false"}
     assert list(warehouse.tables()) == ["silver.things"]
 
 
@@ -72,20 +77,57 @@ def test_a_stopped_write_leaves_the_previous_rows(table, rows):
     assert_rows(table.read(), [(1, "a")])
 
 
-def test_a_rewrite_of_files_that_are_gone_is_refused(table, rows):
+def test_a_rewrite_of_partitions_that_are_gone_is_refused(table, rows):
     table.replace(rows((1, "a")))
-    files = table.files()
+    draft = Draft(table).add(rows((3, "c")))
     table.replace(rows((2, "b")))
     with pytest.raises(ConcurrentWriteError):
-        table.rewrite(files, rows((3, "c")))
+        draft.commit()
     assert_rows(table.read(), [(2, "b")])
 
 
-def test_a_published_file_is_never_replaced(table):
-    table.folder.publish("note", b"first")
+def test_a_table_is_either_appended_to_or_rewritten(table, rows):
+    table.append(rows((1, "a")))
+    with pytest.raises(ValueError, match="not both"):
+        table.replace(rows())
+    rewritten = table.side("rewritten")
+    rewritten.replace(rows((1, "a")))
+    with pytest.raises(ValueError, match="not both"):
+        rewritten.append(rows())
+    with pytest.raises(ValueError, match="append-only"):
+        rewritten.read_stream()
+
+
+def test_a_folder_never_takes_the_name_of_another(table):
+    for name in ("first", "second"):
+        table.folder.write(f"{name}-note", name.encode())
     with pytest.raises(FileExistsError):
-        table.folder.publish("note", b"second")
-    assert table.folder.read("note") == b"first"
+        table.folder.rename("second-note", "first-note")
+    assert table.folder.read("first-note") == b"first"
+
+
+def test_metadata_does_not_grow_with_files_or_writes(spark, table):
+    def metadata(stored):
+        return {path.name: path.stat().st_size for path in local_path(stored.path).iterdir() if path.is_file()}
+
+    merged = table.side("merged")
+    table.append(spark.range(1))
+    merged.replace(spark.range(1))
+    before = metadata(table), metadata(merged)
+    for _ in range(2):
+        table.append(spark.range(8, numPartitions=8))
+        merge.upsert(merged, spark.range(8, numPartitions=8), ["id"])
+    assert (metadata(table), metadata(merged)) == before
+    assert spark.read.parquet(f"{table.path}/appended/*").count() == 17
+
+
+@pytest.mark.parametrize("kind", ["appended", "merged"])
+def test_whole_numbers_widen_to_doubles(spark, table, kind):
+    store = table.append if kind == "appended" else lambda rows: merge.upsert(table, rows, ["key"])
+    store(frame(spark, [(1, 5)], "key int, amount bigint"))
+    store(frame(spark, [(2, 19.99)], "key int, amount double"))
+    assert table.read().dtypes == [("key", "int"), ("amount", "double")]
+    assert_rows(table.read(), [(1, 5.0), (2, 19.99)])
 
 
 def test_upserts_replace_by_key_and_can_be_repeated(table, rows):
@@ -95,37 +137,63 @@ def test_upserts_replace_by_key_and_can_be_repeated(table, rows):
     assert_rows(table.read(), [(1, "a"), (2, "B"), (3, "d"), (None, "C")])
 
 
-def test_a_merge_into_a_large_table_leaves_other_files_alone(spark, table, rows, search_files):
-    table.append(spark.range(40, numPartitions=4).selectExpr("int(id) AS key", "'old' AS value"))
-    before = set(table.files())
-    merge.upsert(table, rows((5, "new"), (99, "new")), ["key"])
-    assert len(before & set(table.files())) == 3
-    assert_rows(table.read(), [(key, "new" if key in (5, 99) else "old") for key in (*range(40), 99)])
+@pytest.fixture
+def monthly(spark, table):
+    times = [at("2026-01-31T23:59"), at("2026-02-01"), at("2026-02-02"), at("2026-03-05"), None]
+    stored = frame(spark, list(enumerate(times)), "key int, at timestamp_ntz")
+    table.define(stored.schema, partition_by=Partitioning("at")).replace(stored)
+    return table
 
 
-def test_deleting_keeps_rows_whose_condition_is_null(table, rows):
-    table.append(rows((1, "a")))
-    untouched = set(table.files())
-    table.append(rows((None, "b"), (3, "c")))
-    merge.delete_rows(table, F.col("key") > 2)
-    assert_rows(table.read(), [(1, "a"), (None, "b")])
-    assert untouched < set(table.files())
+def test_a_merge_rewrites_only_the_months_that_lose_or_gain_a_row(spark, monthly):
+    resting = files_of(monthly, "2026-02-01", "undated")
+    merge.upsert(monthly, frame(spark, [(0, at("2026-03-06")), (9, datetime.max)], "key int, at timestamp_ntz"), ["key"])
+    assert sorted(monthly.state().partitions) == ["2026-02-01", "2026-03-01", "9999-12-01", "undated"]
+    assert files_of(monthly, "2026-02-01", "undated") == resting
+    assert_rows(monthly.read(["2026-03-01"]), [(0, at("2026-03-06")), (3, at("2026-03-05"))])
+
+
+def test_the_mark_and_the_rows_after_it_come_from_the_newest_month_alone(spark, monthly):
+    with unreadable(files_of(monthly, "2026-01-01", "2026-02-01")):
+        mark = merge.high_water_mark(monthly, "at", timedelta(days=1))
+        assert spark.range(1).where(mark == timestamp(at("2026-03-04"))).count() == 1
+        assert_rows(monthly.read_after("at", mark), [(3, at("2026-03-05"))])
+
+
+def test_deleting_keeps_rows_whose_condition_is_null(monthly):
+    untouched = files_of(monthly, "2026-03-01", "undated")
+    merge.delete_rows(monthly, F.col("at") < timestamp(at("2026-02-02")))
+    assert_rows(monthly.read().select("key"), [(2,), (3,), (4,)])
+    assert untouched < files_of(monthly)
 
 
 def test_a_hot_clustering_key_spreads_over_several_files(spark, table):
     skewed = spark.range(6000).selectExpr("if(id < 3000, 0, id) AS key", "id AS value")
-    write = table.define(skewed.schema, cluster_by=["key"]).stage(skewed, file_count=6)
-    table.swap([], [write], skewed.schema)
-    assert max(row["count"] for row in table.read_located().groupBy("_data_file").count().collect()) < 1500
-
-
-def test_streams_see_neither_deleted_nor_rewritten_rows_again(table, rows, warehouse):
-    early, late = warehouse.table("silver.early_copy"), warehouse.table("silver.late_copy")
-    table.append(rows((1, "a"), (2, "b")).union(rows((3, "c"))))
-    drain_into(table.read_stream(early), early)
-    merge.delete_rows(table, F.col("key") == 1)
-    table.append(rows((4, "d")))
-    for copy in (early, late):
-        drain_into(table.read_stream(copy), copy)
-    assert_rows(early.read(), [(1, "a"), (2, "b"), (3, "c"), (4, "d")])
-    assert_rows(late.read(), [(2, "b"), (3, "c"), (4, "d")])
+    Draft(table.define(skewed.schema, cluster_by=["key"])).add(skewed, file_count=6).commit()
+    assert max(row["count"] for row in table.read().groupBy("_metadata.file_path").count().collect()) < 1500
+
+
+def test_a_stream_that_lags_behind_maintenance_gets_every_row_once(table, rows, warehouse):
+    copy = warehouse.table("silver.copy")
+    table.append(rows((1, "a")))
+    drain_into(table.read_stream(), copy)
+    table.append(rows((2, "b")))
+    compaction.maintain(table, retain=timedelta(0))
+    assert table.side(compaction.UNUSED_FILES).read().isEmpty()
+    table.append(rows((3, "c")))
+    drain_into(table.read_stream(), copy)
+    assert_rows(copy.read(), [(1, "a"), (2, "b"), (3, "c")])
+
+
+def test_expired_rows_reach_no_stream_that_has_not_read_them_yet(spark, table, warehouse):
+    copy, days = warehouse.table("silver.copy"), [at(f"2026-01-0{day}") for day in (1, 2, 3)]
+    table.append(frame(spark, [(days[0],)], "at timestamp_ntz").coalesce(1))
+    (wholly_expired,) = files_of(table)
+    table.append(frame(spark, [(days[1],), (days[2],), (None,)], "at timestamp_ntz").coalesce(1))
+    table.expire("at", days[2])
+    table.expire("at", days[0])
+    drain_into(table.read_stream(), copy)
+    for stored in (table, copy):
+        assert_rows(stored.read(), [(days[2],), (None,)])
+    unused = compaction.list_unused_files(table, days[2]).collect()
+    assert [local_path(row["path"]) for row in unused] == [local_path(wholly_expired)]

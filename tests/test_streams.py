@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from cupel.gold.tables import DIM_CUSTOMERS, DIM_PRODUCTS
 from cupel.sources.datasets import SCHEMAS
 from cupel.streaming import live_orders, sql, watermarks
-from cupel.streaming.alerts import maintain_rule_alerts
-from cupel.streaming.sessions import maintain_egress_sessions
+from cupel.streaming.alerts import WINDOW_COUNTS, maintain_rule_alerts
+from cupel.streaming.sessions import PER_TABLE, maintain_egress_sessions
 from cupel.streaming.totals import LATEST_ROWS
 from tests.support import (
     ORDER_SCHEMA,
@@ -21,11 +21,13 @@ from tests.support import (
     assert_rows,
     at,
     export,
+    files_of,
     forget_last_batch,
     frame,
     minute,
     order,
     stopped_before_commit,
+    unreadable,
 )
 
 DELAY = timedelta(minutes=10)
@@ -119,7 +121,7 @@ def test_unanswered_waits_raise_one_alert_each(orders, target):
     assert "never" not in {row["order_id"] for row in recent.read().collect()}
 
 
-def test_totals_take_back_what_a_changed_order_contributed(orders, target, search_files):
+def test_totals_take_back_what_a_changed_order_contributed(orders, target):
     def totals():
         live_orders.maintain_revenue(orders.stream(), target)
         return target.read()
@@ -133,13 +135,14 @@ def test_totals_take_back_what_a_changed_order_contributed(orders, target, searc
     assert_rows(totals(), [("US", "SHIPPED", 2, Decimal("13.00")), (None, None, 1, Decimal("2.00"))])
 
 
-def test_later_results_raise_and_withdraw_alerts(spark, tmp_path, target, search_files):
-    log = Feed(spark, tmp_path / "log", SCHEMAS["flow_event_log"])
+def event(moment, rule, passed, failed):
+    results = [{"name": rule, "passed_records": passed, "failed_records": failed}]
+    details = json.dumps({"flow_progress": {"metrics": {"expectations": results}}})
+    return {"event_time": moment, "event_type": "flow_progress", "details": details}
+
 
-    def event(moment, rule, passed, failed):
-        results = [{"name": rule, "passed_records": passed, "failed_records": failed}]
-        details = json.dumps({"flow_progress": {"metrics": {"expectations": results}}})
-        return {"event_time": moment, "event_type": "flow_progress", "details": details}
+def test_later_results_raise_and_withdraw_alerts(spark, tmp_path, target):
+    log = Feed(spark, tmp_path / "log", SCHEMAS["flow_event_log"])
 
     def alerts():
         maintain_rule_alerts(log.stream(), target)
@@ -176,7 +179,7 @@ def test_a_late_request_bridges_two_sessions(spark, tmp_path, target):
     assert_rows(target.read(), expected)
 
 
-def test_sessions_do_not_depend_on_the_order_of_arrival(spark, tmp_path, target, search_files):
+def test_sessions_do_not_depend_on_the_order_of_arrival(spark, tmp_path, target):
     draw, audit = random.Random(1), Feed(spark, tmp_path / "audit", SCHEMAS["access_audit"])
     batches = [
         [request(minute(5 * draw.randrange(*period)), draw.choice("aab"), draw.choice("xyz")) for _ in range(50)]
@@ -189,6 +192,37 @@ def test_sessions_do_not_depend_on_the_order_of_arrival(spark, tmp_path, target,
     assert_matches_sql(target.read(), sql.STREAM_EGRESS_SESSIONS, everything)
 
 
+def test_old_days_of_sessions_stay_unread(spark, tmp_path, target):
+    audit = Feed(spark, tmp_path / "audit", SCHEMAS["access_audit"])
+    audit.deliver(request(at("2026-03-01T10:00")), request(at("2026-03-04T23:50")))
+    maintain_egress_sessions(audit.stream(), target)
+    audit.deliver(request(at("2026-03-05T00:10")))
+    with unreadable(files_of(target, "2026-03-01") | files_of(target.side(PER_TABLE), "2026-03-01")):
+        maintain_egress_sessions(audit.stream(), target)
+    expected = [(at("2026-03-01T10:00"), 1), (at("2026-03-04T23:50"), 2)]
+    assert_rows(target.read().select("session_start", "request_count"), expected)
+
+
+def test_old_days_of_alerts_stay_unread(spark, tmp_path, target):
+    log = Feed(spark, tmp_path / "log", SCHEMAS["flow_event_log"])
+    log.deliver(event(at("2026-03-01T10:00"), "rule", 0, 100))
+    maintain_rule_alerts(log.stream(), target)
+    log.deliver(event(at("2026-03-05T10:00"), "rule", 0, 100))
+    with unreadable(files_of(target) | files_of(target.side(WINDOW_COUNTS))):
+        maintain_rule_alerts(log.stream(), target)
+    assert target.read().count() == 8
+
+
+def test_event_time_jobs_lose_no_row_of_a_backlog_of_many_files(spark, warehouse, target):
+    bronze, stalled = warehouse.table("bronze.orders"), warehouse.table("silver.stalled")
+    for hours in (100, 2, 1, 0):
+        bronze.append(frame(spark, [order(f"O{hours}", minute(60 * hours))], ORDER_SCHEMA))
+    live_orders.count_hourly_changes(bronze.read_stream(), target, DELAY)
+    live_orders.flag_stalled_orders(bronze.read_stream(), stalled, DELAY)
+    assert_rows(target.read().select("window_start"), [(minute(60 * hours),) for hours in range(3)])
+    assert_rows(stalled.read().select("order_id"), [("O0",), ("O1",), ("O2",)])
+
+
 def test_two_sources_merge_into_the_latest_state_whichever_runs_ahead(spark, tmp_path, topic, target):
     files = Feed(spark, tmp_path / "files", "line string")
 
@@ -220,4 +254,4 @@ def test_messages_are_enriched_from_the_dimensions_as_they_are_on_arrival(spark,
     enriched = target.read().select("message_offset", "customer_email", "category")
     assert_rows(enriched, [(0, "old@shop.example", None), (2, "new@shop.example", "TOYS")])
     assert_rows(target.side(live_orders.UNUSABLE).read().select("message_offset"), [(1,)])
-    assert target.version().properties == {"mask.customer_email": "email"}
+    assert target.state().properties == {"mask.customer_email": "email"}
