@@ -152,6 +152,7 @@ def test_a_failed_night_is_resumed_and_the_next_one_adds_to_it(tmp_path, warehou
 def test_a_spec_adds_grants_marts_and_tests_to_the_nightly_run(tmp_path, warehouse):
     facts = {"name": "fct_orders", "readers": "finance", "clustering_keys": "order_id"}
     mart = {"name": "takings", "sql": "SELECT sum(gross_amount) AS total FROM {fct_orders}"}
+    mart |= {"readers": "finance", "masks": {}}
     gold = parse_spec({"pipelines": [{"layer": "gold", "tables": [facts, {**mart, "tests": {"not_null": "total"}}]}]})
     products = ExternalSource.file(dataset_path(export(tmp_path / "export"), "products"))
     land_json(tmp_path / "orders", "1.json", {"order_id": "A", "amount": 2, "updated_at": minute(1)})
