@@ -23,8 +23,9 @@ def ungranted_access(statements: DataFrame, members: DataFrame, grants: Mapping[
         return F.struct(table.alias("table_name"), F.lit(privilege).alias("privilege"))
 
     reads = F.transform(F.array_distinct(F.coalesce("read_tables", F.array())), lambda table: need(table, SELECT))
+    needs = F.array_append(reads, need(F.col("written_table"), MODIFY))
     needed = (
-        statements.select("user_name", "start_time", F.inline(F.array_append(reads, need(F.col("written_table"), MODIFY))))
+        statements.select("user_name", "start_time", F.inline(needs))
         .where(F.col("table_name").isNotNull())
         .groupBy("user_name", "table_name", "privilege")
         .agg(
@@ -35,5 +36,5 @@ def ungranted_access(statements: DataFrame, members: DataFrame, grants: Mapping[
     )
     pairs = [(group, privilege) for group, privileges in grants.items() for privilege in privileges]
     granted = F.array(*(F.when(F.col("group_name") == group, privilege) for group, privilege in pairs))
-    held = effective_memberships(members).select("user_name", F.explode(granted.cast("array<string>")).alias("privilege"))
+    held = effective_memberships(members).withColumn("privilege", F.explode(granted.cast("array<string>")))
     return needed.join(held, ["user_name", "privilege"], "left_anti").select(needed.columns)

@@ -53,7 +53,8 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
         draft.add_unshuffled(rows.repartition(len(single), *([layout.name(rows)] if layout else [])))
     for name in wanted.keys() - single:
         draft.add(table.read([name]), wanted[name])
-    before, after = concurrently(table.spark, *(partial(_fingerprint, r) for r in (table.read(wanted), draft.read())))
+    old, new = _fingerprint(table.read(wanted)), _fingerprint(draft.read())
+    before, after = concurrently(table.spark, old.collect, new.collect)
     if before != after:
         raise RewriteMismatch(f"Compacting {table.path} would change its rows; it was left as it is")
     draft.commit(wanted)
@@ -66,7 +67,9 @@ def list_unused_files(table: Table, now: datetime, retain: timedelta = RETAIN) -
     file has been on the list for ``retain`` it is ``disposable``. Deleting it is left to whoever runs the storage, so
     that no job of this library can destroy data.
     """
-    used = table.read().selectExpr("_metadata.file_path AS path").distinct() if table.state().keep_from else table.files()
+    used = table.files()
+    if table.state().keep_from:
+        used = table.read().selectExpr("_metadata.file_path AS path").distinct()
     unused = table.files(live=False).join(used, "path", "left_anti")
     listing, since = table.side(UNUSED_FILES), timestamp(now)
     if listing.exists():
@@ -92,7 +95,8 @@ def maintain_all(
 
     def maintained(name: str, table: Table) -> tuple:
         upkeep = maintain(table, target_file_bytes, retain)
-        return name, upkeep.files_before, upkeep.files_after, table.side(UNUSED_FILES).read().where("disposable").count()
+        disposable = table.side(UNUSED_FILES).read().where("disposable")
+        return name, upkeep.files_before, upkeep.files_after, disposable.count()
 
     tables = [(name, table) for name, table in warehouse.tables().items() if not name.endswith(UNUSED_FILES)]
     return warehouse.spark.createDataFrame(
@@ -122,5 +126,5 @@ def maintain_gold(
     return labelled("table_name", {model.name: report for model, report in zip(MODELS, reports)})
 
 
-def _fingerprint(rows: DataFrame) -> tuple:
-    return tuple(rows.agg(F.count("*"), checksum(rows.schema)).collect()[0])
+def _fingerprint(rows: DataFrame) -> DataFrame:
+    return rows.agg(F.count("*"), checksum(rows.schema))

@@ -83,9 +83,9 @@ def _guarded(rows: DataFrame, properties: Mapping[str, str], name: str, model: T
     A model that declares that it needs no masks does not get the masked columns.
     """
     masked = tags.masks_of(properties, rows.columns)
-    needed = {"masks": bool(masked), "readers": tags.READERS in properties, "row_filters": tags.ROW_FILTERS in properties}
-    if lacking := [setting for setting, applies in needed.items() if applies and setting not in model.protections]:
-        raise SpecError(f"Table {model.name}: It reads the protected table {name}, so it must declare its own {lacking}")
+    needed = properties.keys() & {tags.READERS, tags.ROW_FILTERS} | ({"masks"} if masked else set())
+    if lacking := sorted(needed - model.protections):
+        raise SpecError(f"Table {model.name}: It reads the protected table {name}, so it must declare {lacking}")
     return rows if tags.masks_of(model.properties, ()) else rows.drop(*masked)
 
 

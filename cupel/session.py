@@ -76,7 +76,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def measured(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``cached``, but computed at once. Joins are then planned on the real size, and broadcast it if it is small."""
+    """Like ``cached``, but computed at once. Spark then knows the real size, and broadcasts it if it is small."""
     with cached(rows):
         rows.write.format("noop").mode("append").save()
         yield rows

@@ -105,7 +105,8 @@ def test_a_version_holds_from_its_start_and_is_restated_if_it_was_loaded_later(r
 
 
 def test_cost_is_shared_by_execution_time_and_the_rest_is_unattributed(run):
-    billed = [usage(JAN_1, 10), usage(JAN_1, -2), usage(JAN_1, 5, None), usage(JAN_1, 1, "idle"), usage(JAN_2, 9, origin="X")]
+    billed = [usage(JAN_1, 10), usage(JAN_1, -2), usage(JAN_1, 5, None), usage(JAN_1, 1, "idle")]
+    billed.append(usage(JAN_2, 9, origin="OTHER"))
     statements = [
         statement("ada", cluster_id="c1", execution_duration_ms=100),
         statement("ada", "2026-01-01T23:59:59", cluster_id="c1", execution_duration_ms=200),
@@ -123,7 +124,8 @@ def test_a_spike_needs_five_days_within_fourteen_and_more_than_twice_their_mean(
         return [usage(today, cost, cluster), *(usage(today - timedelta(days), 4, cluster) for days in days_before)]
 
     today = date(2026, 1, 20)
-    billed = [*series(None, (1, 2, 3, 4, 14), 9), *series("twice", range(1, 6), 8), *series("few", (1, 2, 3, 4, 15), 99)]
+    billed = [*series(None, (1, 2, 3, 4, 14), 9), *series("twice", range(1, 6), 8)]
+    billed += series("few", (1, 2, 3, 4, 15), 99)
     assert_rows(run("spend_spikes", billing_usage=billed), [(today, "jobs", None, 9.0, 5, 4.0, 2.25)])
 
 

@@ -116,7 +116,8 @@ def test_a_model_restricts_its_input_by_its_own_mark_and_counts_no_row_twice(war
 
 def test_built_in_models_take_their_turn_before_those_that_read_them(spark, warehouse):
     spec = spec_of({"name": "counted", "sql": "SELECT count(*) AS n FROM {dim_products}"}, {"name": "dim_products"})
-    update_models(spec, warehouse, {"dim_products": lambda: warehouse.table("gold.dim_products").replace(spark.range(3))})
+    products = warehouse.table("gold.dim_products")
+    update_models(spec, warehouse, {"dim_products": lambda: products.replace(spark.range(3))})
     assert_rows(warehouse.table("gold.counted").read(), [(3,)])
 
 

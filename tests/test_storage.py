@@ -147,7 +147,8 @@ def monthly(spark, table):
 
 def test_a_merge_rewrites_only_the_months_that_lose_or_gain_a_row(spark, monthly):
     resting = files_of(monthly, "2026-02-01", "undated")
-    merge.upsert(monthly, frame(spark, [(0, at("2026-03-06")), (9, datetime.max)], "key int, at timestamp_ntz"), ["key"])
+    changes = frame(spark, [(0, at("2026-03-06")), (9, datetime.max)], "key int, at timestamp_ntz")
+    merge.upsert(monthly, changes, ["key"])
     assert sorted(monthly.state().partitions) == ["2026-02-01", "2026-03-01", "9999-12-01", "undated"]
     assert files_of(monthly, "2026-02-01", "undated") == resting
     assert_rows(monthly.read(["2026-03-01"]), [(0, at("2026-03-06")), (3, at("2026-03-05"))])
