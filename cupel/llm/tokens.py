@@ -72,7 +72,9 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.array([np.array(encoding.ids, "<u4").tobytes() for encoding in encodings], pa.binary())
 
 
-def _encode_by_words(tokenizer: Tokenizer, texts: pa.Array, word_starts: np.ndarray, token_bytes: np.ndarray) -> pa.Array:
+def _encode_by_words(
+    tokenizer: Tokenizer, texts: pa.Array, word_starts: np.ndarray, token_bytes: np.ndarray
+) -> pa.Array:
     """Cut the texts into words, encode each distinct word once, and put the ids together again."""
     data, offsets = batches.utf8_buffer(texts)
     is_cut = _cut_marks(data, offsets, word_starts)

@@ -63,7 +63,9 @@ _BATCH_BYTES = 4 << 20
 _MARK_EVERY_BYTES = 1 << 16
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMN_TYPES), **options: Any) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMN_TYPES), **options: Any
+) -> DataFrame:
     """Read an archive, or all ``.warc`` and ``.warc.gz`` files under a folder, with one row per record.
 
     ``headers`` holds every header by its lower-case name, and a column whose header is absent is null. The block of

@@ -114,7 +114,8 @@ def test_files_are_rolled_and_split_and_a_lost_task_repeats_no_record(spark, tmp
             raise RuntimeError("This stands for the loss of an executor")
 
     schema, rows = "record_id string, payload binary", [(f"<{n}>", prose(n, 3000).encode()) for n in range(60)]
-    write_warc(frame(spark, rows, schema).coalesce(1).mapInArrow(lose_first_attempt, schema), str(tmp_path), file_bytes=300_000)
+    flaky = frame(spark, rows, schema).coalesce(1).mapInArrow(lose_first_attempt, schema)
+    write_warc(flaky, str(tmp_path), file_bytes=300_000)
     assert len(list(tmp_path.glob("[!.]*.warc.gz"))) == 2
     found = read_warc(spark, str(tmp_path), ["record_id", "payload"], partition_bytes=100_000)
     found = found.withColumn("task", F.spark_partition_id()).collect()

@@ -38,10 +38,8 @@ def test_the_updates_are_those_of_ftrl_proximal():
     sums, squares = [0.0] * 4, [0.0] * 4
     for label, columns, values in examples:
         inputs = {**dict(zip(columns, values)), 3: 1.0}
-        weights = {
-            i: 0 if abs(sums[i]) <= 0.1 else (math.copysign(0.1, sums[i]) - sums[i]) / ((1 + squares[i] ** 0.5) / 0.5 + 0.2)
-            for i in inputs
-        }
+        shrunk = [0 if abs(total) <= 0.1 else math.copysign(0.1, total) - total for total in sums]
+        weights = [shrunk[i] / ((1 + squares[i] ** 0.5) / 0.5 + 0.2) for i in range(4)]
         error = 1 / (1 + math.exp(-sum(weights[i] * x for i, x in inputs.items()))) - label
         for i, x in inputs.items():
             sums[i] += error * x - weights[i] * (math.sqrt(squares[i] + (error * x) ** 2) - squares[i] ** 0.5) / 0.5
@@ -60,7 +58,8 @@ def test_the_features_of_a_text_do_not_depend_on_its_neighbours(featurize):
 
 def test_the_sample_of_labels_is_bounded(spark):
     labels = spark.range(1000).selectExpr("id AS doc_id", "1 AS label")
-    assert sample_labels(labels.union(labels), 50, seed=0).distinct().count() <= 50 == sample_labels(labels, 50, 0).count()
+    sample = sample_labels(labels.union(labels.limit(100)), 50, seed=0)
+    assert sample.count() == sample.distinct().count() == 50
 
 
 def test_quality_is_learned_the_same_way_from_any_partitioning_and_every_odd_row_is_scored(spark):
@@ -81,11 +80,13 @@ def test_without_labels_every_text_scores_one_half(spark):
 
 
 def test_held_out_quality_is_predicted_without_shuffling_the_corpus(spark, data_dir):
-    labels, result = dict(run_sql("SELECT doc_id, quality FROM labels", data_dir)), queries.quality_scores(spark, data_dir)
+    labels = dict(run_sql("SELECT doc_id, quality FROM labels", data_dir))
+    result = queries.quality_scores(spark, data_dir)
     assert "Exchange" not in plan_of(result)
     rows = result.collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.97
+    judged = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in judged]) > 0.97
 
 
 def test_held_out_labels_have_no_effect(spark, tmp_path):

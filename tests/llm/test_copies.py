@@ -64,7 +64,8 @@ def test_the_index_finds_exactly_the_close_pairs(spark, distance, crowded_from):
     centres = [0, 2**64 - 1, *(draw.getrandbits(64) for _ in range(4))]
     bits = [0, 1, 17, 30, 31, 32, 33, 50, 62, 63]
     values = {centre ^ sum(1 << bit for bit in draw.sample(bits, n % 4)) for centre in centres for n in range(30)}
-    expected = {frozenset(map(signed, pair)) for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= distance}
+    close = [(one, other) for one, other in combinations(values, 2) if (one ^ other).bit_count() <= distance]
+    expected = {frozenset(map(signed, pair)) for pair in close}
     stored = frame(spark, [(signed(value),) for value in values] * 2, "fingerprint bigint")
     assert set(map(frozenset, simhash.close_pairs(stored, distance, crowded_from=crowded_from).collect())) == expected
 

@@ -14,7 +14,7 @@ from tests.support import assert_matches_sql, assert_rows, run_sql
 
 COLUMNS = {
     queries.quality_scores: "doc_id:bigint,held_out:boolean,score:double,predicted:int",
-    queries.shuffled_shards: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint,grown_shard:int",
+    queries.shuffled_shards: "doc_id:bigint,size:bigint,text_crc32:bigint,law:string,shard:int,slot:bigint",
     queries.language_predictions: "doc_id:bigint,held_out:boolean,lang_pred:string,score:double",
     queries.repeats_removed: "doc_id:bigint,n_words:bigint,n_removed:bigint,kept_sha256:string",
     queries.nearest_embeddings: "query_id:bigint,rank:int,vec_id:bigint,score:bigint",

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,10 +20,10 @@ def by_source(plan):
 
 
 def by_resharing(sizes, weights, share, max_copies):
-    targets, left = {}, dict(weights)
+    targets, left, limits = {}, dict(weights), {source: max_copies * size for source, size in sizes.items()}
     while sum(left.values()):
         level = (share * sum(sizes.values()) - sum(targets.values())) / sum(left.values())
-        full = {source: max_copies * sizes[source] for source in left if level * left[source] > max_copies * sizes[source]}
+        full = {source: limits[source] for source in left if level * left[source] > limits[source]}
         targets |= full or {source: level * weight for source, weight in left.items()}
         left = {source: weight for source, weight in left.items() if source not in targets}
     return dict.fromkeys(left, 0) | targets
@@ -76,4 +76,4 @@ def test_odd_rows_are_planned_and_repeated_with_all_their_columns(spark):
     assert {row.copies for row in planned if not row.size} == {1}
     mixed = mix_sources(docs, (5, 2, 1))
     assert mixed.columns == docs.columns and "Python" not in plan_of(mixed)
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(row.doc_id for row in planned for _ in range(row.copies))
+    assert_rows(mixed.select("doc_id"), [(row.doc_id,) for row in planned for _ in range(row.copies)])

@@ -22,7 +22,7 @@ def by_brute_force(queries, corpus, k, skip_own_id):
         yield from ((query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(ranked[:k], start=1))
 
 
-@pytest.mark.parametrize(("k", "skip_own_id", "number"), [(7, True, "bigint"), (200, True, "int"), (3, False, "double")])
+@pytest.mark.parametrize(("k", "skip_own_id", "number"), [(7, True, "long"), (200, True, "int"), (3, False, "double")])
 def test_many_tiles_and_merge_levels_with_many_ties_equal_brute_force(spark, k, skip_own_id, number):
     draw, unit = random.Random(0), 0.5 if number == "double" else 1
     corpus = [(vec_id, [draw.randint(-2, 2) * unit for _ in range(3)]) for vec_id in range(-30, 90)]
@@ -43,7 +43,8 @@ def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark):
 def test_large_scores_are_exact_and_held_to_the_range_of_a_long(spark):
     queries, corpus = [(0, [2**31 + 1, 1])], [(1, [2**31, 0]), (2, [2**31, 1]), (3, [2**60, 0]), (4, [-(2**60), 0])]
     expected = [(0, 1, 3, 2**63 - 1), (0, 2, 2, 2**62 + 2**31 + 1), (0, 3, 1, 2**62 + 2**31), (0, 4, 4, -(2**63))]
-    assert_rows(top_k_inner_products(vectors(spark, queries), vectors(spark, corpus + queries), 9, skip_own_id=True), expected)
+    found = top_k_inner_products(vectors(spark, queries), vectors(spark, corpus + queries), 9, skip_own_id=True)
+    assert_rows(found, expected)
 
 
 def test_a_query_without_candidates_gives_no_rows(spark):
