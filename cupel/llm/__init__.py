@@ -1,8 +1,8 @@
 """Operators that turn a raw text corpus into training data for a language model.
 
-They take documents with a ``doc_id`` and a ``text``. A null text counts as empty. Further columns are either left
-behind or handed through untouched, whatever their names. Working tables go to the session's shared folder, so a lost
-executor costs only the tasks that it held.
+They take documents with an integer ``doc_id`` and a ``text``. A null text counts as empty. Further columns are either
+left behind or handed through untouched, whatever their names. Working tables go to the session's shared folder, so a
+lost executor costs only the tasks that it held.
 """
 
 import sys

@@ -36,7 +36,7 @@ def find_repeats(docs: DataFrame, min_words: int, *, anchor_words: int | None =
     A word lies in a repeat if some window of ``min_words`` words around it also starts anywhere else, in its own
     document or in another. ``anchor_words``, a quarter of the window by default, affects only the cost.
     """
-    return _repeats(docs, _by_document(docs), min_words, anchor_words).select("document.doc_id", F.inline("repeats"))
+    return _repeats(docs, min_words, anchor_words).select("document.doc_id", F.inline("repeats"))
 
 
 def remove_repeats(docs: DataFrame, min_words: int, *, anchor_words: int | None = None) -> DataFrame:
@@ -46,8 +46,7 @@ def remove_repeats(docs: DataFrame, min_words: int, *, anchor_words: int | None
     words, joined by single spaces. A null text has no words, and a text shorter than the window loses none. A row
     that is given twice repeats itself. Rows with a null or shared id are told apart by their texts.
     """
-    texts = _by_document(docs)
-    marked = texts.join(_repeats(docs, texts, min_words, anchor_words), "document", "left").select(
+    marked = docs.select(identity(), "text").join(_repeats(docs, min_words, anchor_words), "document", "left").select(
         "document", words().alias("words"), F.coalesce("repeats", F.array()).alias("repeats")
     )
     kept = F.zip_with(
@@ -97,16 +96,11 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & lower_half).view(np.int64)
 
 
-def _by_document(docs: DataFrame) -> DataFrame:
-    """The texts in the one shuffle that both the seeds and the repeats are joined with."""
-    return docs.select(identity(), "text").repartition("document")
-
-
 def _span(start: Column | str, end: Column | str) -> Column:
     return F.named_struct(F.lit("start"), start, F.lit("end"), end)
 
 
-def _repeats(docs: DataFrame, texts: DataFrame, min_words: int, anchor_words: int | None) -> DataFrame:
+def _repeats(docs: DataFrame, min_words: int, anchor_words: int | None) -> DataFrame:
     anchor_words = anchor_words or -(-min_words // 4)
     if not 1 <= anchor_words <= min_words:
         raise ValueError("An anchor must have at least one word and fit in a window")
@@ -115,13 +109,11 @@ def _repeats(docs: DataFrame, texts: DataFrame, min_words: int, anchor_words: in
     anchors = materialize(docs.select(identity(), F.inline(found)), "anchors")
     with _releasing_shuffles(docs.sparkSession):
         seeds = materialize(_seeds(anchors), "seeds")
-    matches = _extend(_with_flanks(seeds, texts))
-    spans = (
-        _long_matches(matches, min_words)
-        .unionByName(_repeated_open_windows(matches, min_words))
-        .unionByName(_repeated_rows(anchors))
-    )
-    return _merge_spans(spans)
+        spans = materialize(_spans(_extend(_with_flanks(seeds, docs)), min_words), "matches")
+    matched, left_open = spans.where(F.col("digest").isNull()), spans.where(F.col("digest").isNotNull())
+    repeated = left_open.groupBy("digest").count().where(F.col("count") > 1).drop("count")
+    confirmed = matched.unionByName(lookup(left_open, repeated, ["digest"], "inner")).drop("digest")
+    return _merge_spans(confirmed.unionByName(_repeated_rows(anchors)))
 
 
 @contextmanager
@@ -145,9 +137,10 @@ def _seeds(anchors: DataFrame) -> DataFrame:
     return seeds.groupBy("document").agg(F.collect_set(seed).alias("seeds"))
 
 
-def _with_flanks(seeds: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_flanks(seeds: DataFrame, docs: DataFrame) -> DataFrame:
     """Each seed with the words to its ``left``, nearest first, and those from the anchor on to its ``right``."""
-    located = texts.dropDuplicates(["document"]).join(seeds, "document", "left")
+    texts = docs.select(identity(), "text").repartition("document").dropDuplicates(["document"])
+    located = texts.join(seeds, "document")
     each = located.select("document", "seeds", words().alias("words")).select("document", "words", F.inline("seeds"))
     position, before = F.col("position"), F.col("before")
     left = F.array_join(F.reverse(F.slice("words", position - before + 1, before)), " ")
@@ -168,29 +161,26 @@ def _extend(seeds: DataFrame) -> DataFrame:
     return pairs.withColumns({"back": agreement("left", "before"), "forth": agreement("right", "after")})
 
 
-def _long_matches(matches: DataFrame, min_words: int) -> DataFrame:
-    """Both sides of the matches that reach the length threshold."""
-    back, forth = F.col("back"), F.col("forth")
-    sides = F.array(F.struct("document", "position"), F.struct("pivot.document", "pivot.position"))
-    both = matches.select(back, forth, F.inline(F.when(back + forth >= min_words, sides)))
-    return both.select("document", (F.col("position") - back).alias("start"), (F.col("position") + forth).alias("end"))
+def _spans(matches: DataFrame, min_words: int) -> DataFrame:
+    """Both sides of each match that reaches the threshold, and with a ``digest`` each window left open."""
+    position, before, after, back, forth = map(F.col, ("position", "before", "after", "back", "forth"))
 
+    def span(document: str, start: Column, length: Column | int, digest: Column) -> Column:
+        ends = start.alias("start"), (start + length).alias("end")
+        return F.struct(F.col(document).alias("document"), *ends, digest.cast("binary").alias("digest"))
 
-def _repeated_open_windows(matches: DataFrame, min_words: int) -> DataFrame:
-    """The windows that reach beyond a seed's match with the pivot, and that another seed has as well."""
-    before, after, back, forth, lead = map(F.col, ("before", "after", "back", "forth", "lead"))
-    unsettled = matches.where(F.col("has_peers") & ((back < before) | (forth < after)))
+    def window(lead: Column) -> Column:
+        """The window that has ``lead`` words before the anchor."""
+        digest = F.unhex(F.md5(F.array_join(F.slice("context", before - lead + 1, min_words), " ")))
+        return span("document", position - lead, min_words, digest)
+
+    sides = [span(f"{of}document", F.col(f"{of}position") - back, back + forth, F.lit(None)) for of in ("", "pivot.")]
+    unsettled = F.col("has_peers") & ((back < before) | (forth < after))
     context = F.concat(F.reverse(F.slice(F.split("left", " "), 1, before)), F.split("right", " "))
-    # A window is named by its lead, the number of its words before the anchor.
-    leads = F.filter(F.sequence(min_words - after, before), lambda n: (n > back) | (min_words - n > forth))
-    windows = unsettled.withColumn("context", context).withColumn("lead", F.explode(leads)).select(
-        "document",
-        (F.col("position") - lead).alias("start"),
-        F.unhex(F.md5(F.array_join(F.slice("context", before - lead + 1, min_words), " "))).alias("digest"),
-    )
-    repeated = windows.groupBy("digest").count().where(F.col("count") > 1)
-    found = lookup(windows, repeated, ["digest"], "inner")
-    return found.select("document", "start", (F.col("start") + min_words).alias("end"))
+    leads = F.filter(F.sequence(min_words - after, before), lambda lead: (lead > back) | (min_words - lead > forth))
+    found = F.when(back + forth >= min_words, F.array(*sides)), F.when(unsettled, F.transform(leads, window))
+    prepared = matches.withColumn("context", F.when(unsettled, context))
+    return prepared.select(F.inline(F.flatten(F.array_compact(F.array(*found)))))
 
 
 def _repeated_rows(anchors: DataFrame) -> DataFrame:

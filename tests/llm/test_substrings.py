@@ -5,7 +5,9 @@ from collections import Counter
 
 import pytest
 
+from cupel.llm import substrings
 from cupel.llm.substrings import find_repeats, remove_repeats
+from cupel.session import materialize
 from tests.llm.support import ODD_ROWS, documents, prose, split_words
 from tests.support import assert_rows, final_plan, settings
 
@@ -30,7 +32,7 @@ def test_texts_of_few_words_with_tangled_repeats_equal_the_count(spark, length,
 def test_near_copies_shared_passages_and_odd_rows_equal_the_count(spark):
     draw, original = random.Random(0), prose(0, 200).split()
     edited = [(100 + n, "\n".join(f"e{n % 9}" if draw.random() < 0.03 else w for w in original)) for n in range(30)]
-    quoting = [(200 + n, f"{prose(200 + n, 20)}  {prose(n % 2 + 1, 34 + n % 2)}\t{prose(300 + n, 9)}") for n in range(40)]
+    quoting = [(n, f"{prose(n, 20)}  {prose(n % 2 + 1, 34 + n % 2)}\t{prose(n + 99, 9)}") for n in range(200, 240)]
     rows = [*edited, *quoting, (300, "again " * 35), (301, "more " * 36), (302, "x y z " * 30), *ODD_ROWS]
     assert_rows(remove_repeats(documents(spark, rows), 35).drop("repeats"), by_counting_windows(rows, 35))
 
@@ -40,7 +42,16 @@ def test_repeats_are_maximal_and_those_that_touch_are_one(spark):
     assert_rows(find_repeats(documents(spark, rows), 3), [(1, 1, 9), (2, 0, 5), (2, 6, 9)])
 
 
-def test_the_texts_are_shuffled_once(spark, data_dir):
+def test_texts_are_shuffled_once_for_extending_and_once_for_cutting(spark, data_dir, monkeypatch):
+    plans = {}
+
+    def watched(rows, label):
+        plans[label] = final_plan(rows) if label == "matches" else ""
+        return materialize(rows, label)
+
+    monkeypatch.setattr(substrings, "materialize", watched)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = final_plan(remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"), 35))
-    assert plan.count("FileScan parquet [doc_id") == 1
+        cutting = final_plan(remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"), 35))
+    # The other shuffles are those of the seeds, the pivots and the occurrences that are joined with them.
+    assert plans["matches"].count("- Exchange") == 4
+    assert [plan.count("FileScan parquet [doc_id") for plan in (plans["matches"], cutting)] == [1, 1]
