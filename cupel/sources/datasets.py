@@ -27,6 +27,11 @@ SCHEMAS = {
     "customer_file_lines": _FILE_LINES,
     "order_messages": """
         partition_no bigint, message_offset bigint, appended_at timestamp_ntz, message_key binary, payload binary""",
+    "shipment_file_rows": """
+        file_name string, row_no bigint, landed_at timestamp_ntz,
+        shipment_id bigint, order_id string, tracking_no string, carrier string, scan_status string,
+        scanned_at timestamp_ntz, promised_on date, parcel_count int, weight_kg double, freight_cost decimal(12,2),
+        destination struct<country_code: string, postal_code: string>, handling array<string>, signed_for boolean""",
     "products": """
         product_id string, product_name string, category string, list_price decimal(14,4), supplier_id string,
         updated_at timestamp_ntz""",

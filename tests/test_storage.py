@@ -1,6 +1,7 @@
 """Tables change in one step, take each batch once, and rewrite only the partitions that a merge touches."""
 
 from datetime import datetime, timedelta
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,14 @@ def test_a_folder_never_takes_the_name_of_another(table):
     assert table.folder.read("first-note") == b"first"
 
 
+def test_a_small_file_is_replaced_also_where_a_plain_rename_refuses_to(table):
+    folder = table.folder
+    folder.write("note", b"first")
+    with patch.object(folder, "_system", Mock(wraps=folder._system, rename=lambda *_: False)):
+        folder.write("note", b"second")
+    assert folder.read("note") == b"second"
+
+
 def test_metadata_does_not_grow_with_files_or_writes(spark, table):
     def metadata(stored):
         return {path.name: path.stat().st_size for path in local_path(stored.path).iterdir() if path.is_file()}
