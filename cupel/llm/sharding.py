@@ -34,7 +34,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, *, key: str = "doc_id", se
     partitions = math.isqrt(total) // 2 + 1
     dealt = rows.select(
         F.struct("*").alias("row"),
-        F.pmod(F.xxhash64(F.lit(seed), key), F.lit(partitions)).alias("partition"),
+        F.pmod(F.xxhash64(F.lit(seed), key), F.lit(partitions)).cast("int").alias("partition"),
         F.xxhash64(F.lit(seed), row_hash(rows.schema)).alias("order"),
     )
     sent = np.zeros(partitions, np.int64)
@@ -42,15 +42,14 @@ def shuffle_into_shards(rows: DataFrame, shards: int, *, key: str = "doc_id", se
         sent[partition] = count
     received = np.array([_even_parts(size, -(-partitions // shards)) for size in _even_parts(total, shards)])
 
-    permuted = dealt.withColumn("rank", F.row_number().over(Window.partitionBy("partition").orderBy("order")) - 1)
-    addressed = permuted.select(
+    addressed = _permuted(dealt, "partition", partitions).select(
         "row",
-        _targets(sent, received, seed).alias("target"),
+        _targets(sent, received, seed).alias("address"),
         F.xxhash64(F.lit(seed), "partition", "rank").alias("order"),
     )
-    arrival = F.row_number().over(Window.partitionBy("target").orderBy("order")) - 1
+    arrived = _permuted(addressed.select("row", "address.*", "order"), "target", received.size)
     kept = [f"row.{quoted(name)}" for name in rows.columns if name.lower() not in ("shard", "slot")]
-    return addressed.select(*kept, "target.shard", (F.col("target.first_slot") + arrival).alias("slot"))
+    return arrived.select(*kept, "shard", (F.col("first_slot") + F.col("rank")).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -93,11 +92,18 @@ def _even_parts(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts)
 
 
+def _permuted(rows: DataFrame, group: str, groups: int) -> DataFrame:
+    """Add each row's ``rank`` by ``order`` in its numbered group. The groups are dealt evenly to the tasks."""
+    tasks = min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    rank = F.row_number().over(Window.partitionBy(group).orderBy("order")) - 1
+    return rows.repartitionById(tasks, group).withColumn("rank", rank)
+
+
 def _targets(sent: np.ndarray, received: np.ndarray, seed: int) -> Column:
     """The range of slots to which a ``partition`` sends its row of a ``rank``. ``received`` has a line per shard."""
     first_slots = (received.cumsum(axis=1) - received).ravel()
 
-    @F.arrow_udf("shard int, first_slot long")
+    @F.arrow_udf("target int, shard int, first_slot long")
     def targets(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         row_of = lru_cache(1)(partial(matrix_row, sent, received.ravel(), seed))
         for batch in batches:
@@ -106,7 +112,7 @@ def _targets(sent: np.ndarray, received: np.ndarray, seed: int) -> Column:
             for partition in np.unique(partitions):
                 own = partitions == partition
                 target[own] = np.searchsorted(row_of(partition).cumsum(), ranks[own], side="right")
-            fields = [target // received.shape[1], first_slots[target]]
-            yield pa.StructArray.from_arrays(fields, ["shard", "first_slot"])
+            fields = [target, target // received.shape[1], first_slots[target]]
+            yield pa.StructArray.from_arrays(fields, ["target", "shard", "first_slot"])
 
     return targets("partition", "rank")
