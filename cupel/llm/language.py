@@ -75,12 +75,13 @@ class LanguageModel:
 
     def logits(self) -> Column:
         """For a document's ``text``, one number per language, before calibration."""
-        # Averaging and the output layer are both linear, so the layer is applied to the table once and for all.
-        table, subwords = self.embeddings @ self.outputs.T, self.subwords
+        # Averaging is linear, so with fewer languages than dimensions only the span of their vectors need be averaged.
+        basis, outputs = np.linalg.qr(self.outputs.T)
+        table, subwords = self.embeddings @ basis, self.subwords
 
         def kernel(texts: pa.Array) -> pa.Array:
-            bounds = np.arange(len(texts) + 1, dtype=np.int32) * table.shape[1]
-            return pa.ListArray.from_arrays(bounds, subwords.average(table, texts).ravel())
+            logits = np.einsum("td,dl->tl", subwords.average(table, texts), outputs)
+            return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * logits.shape[1], logits.ravel())
 
         return batches.map_texts(kernel, "array<double>", slice_bytes=1 << 21)
 

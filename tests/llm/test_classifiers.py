@@ -96,7 +96,8 @@ def test_held_out_labels_have_no_effect(spark, tmp_path):
 
         docs = [(n, text, "zz" if is_flipped(n, 4, 2) else lang) for n, text, lang in SPOKEN[:40]]
         folder = corpus_folder(spark, tmp_path / name, docs, [(n, n % 2 ^ is_flipped(n, 5, 0)) for n, *_ in docs])
-        return [sorted(query(spark, folder).collect()) for query in (queries.quality_scores, queries.language_predictions)]
+        both = queries.quality_scores, queries.language_predictions
+        return [sorted(query(spark, folder).collect()) for query in both]
 
     assert results("true", False) == results("flipped", True)
 
