@@ -4,4 +4,4 @@ Landing files and topics are appended to bronze, checked and merged into silver,
 gold. Around that path sit data tests, access policies, table upkeep and audits of the platform itself.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

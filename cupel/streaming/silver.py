@@ -12,7 +12,7 @@ from cupel.functions.times import TIME_TYPES
 from cupel.operators.changes import ChangeCapture
 from cupel.operators.expectations import RuleViolation
 from cupel.operators.flow import Flow
-from cupel.session import concurrently, measured
+from cupel.session import cached, concurrently
 from cupel.storage import merge
 from cupel.storage.partitions import Partitioning
 from cupel.storage.table import Batch, Table
@@ -65,10 +65,10 @@ def merge_changes(target: Table, changes: DataFrame, capture: ChangeCapture, bat
         merge.fold(target, changes, capture.keys, capture.apply, batch)
     elif not target.has_taken(batch):
         end, earliest = column(capture.validity[1]), F.min(quoted(capture.sequence_by)).alias("_earliest")
-        with measured(changes.groupBy(*map(quoted, capture.keys)).agg(earliest)) as scope:
+        with cached(changes.groupBy(*map(quoted, capture.keys)).agg(earliest)) as scope:
             in_reach = target.partitions_since(scope, "_earliest")
             reopened = merge.match(target, scope, capture.keys, end.isNull() | (end > F.col("_earliest")), in_reach)
-            with measured(reopened.rows) as versions:
+            with cached(reopened.rows) as versions:
                 reopened.replace(capture.merge(versions, changes), batch)
 
 
