@@ -17,7 +17,6 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cupel.llm.documents import text
 from cupel.llm.tokens import ID_BYTES, token_ids
@@ -49,9 +48,9 @@ class Piece(NamedTuple):
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: Tokenizer, end_id: int, layout: Layout = Layout(), *, pool_bytes: int = 1 << 22
+    docs: DataFrame, vocabulary: str, end_id: int, layout: Layout = Layout(), *, pool_bytes: int = 1 << 22
 ) -> DataFrame:
-    """Pack each document's ids, followed by ``end_id``, and return one row per piece.
+    """Pack each document's ids under a ``read_vocabulary``, followed by ``end_id``, and return one row per piece.
 
     A piece has its ``doc_id``, ``doc_tokens``, ``token_ids`` (little-endian unsigned 32-bit), its ``start`` in the
     document, its ``length``, and its place: ``sequence_id``, ``offset``, ``tier``, ``step_id`` and ``device``. Ids of
@@ -63,7 +62,7 @@ def pack_documents(
     """
     longest = layout.tiers[-1]
     pools = (docs.agg(F.sum(F.octet_length(text()) + 1)).first()[0] or 0) // pool_bytes + 1
-    ids = F.concat(token_ids(docs.sparkSession, tokenizer), F.lit(end_id.to_bytes(ID_BYTES, "little")))
+    ids = F.concat(token_ids(docs.sparkSession, vocabulary), F.lit(end_id.to_bytes(ID_BYTES, "little")))
     tokenised = docs.select("doc_id", ids.alias("ids")).withColumn("doc_tokens", F.floor(F.length("ids") / ID_BYTES))
     starts = F.explode(F.sequence(F.lit(0), F.col("doc_tokens") - 1, F.lit(longest)))
     pieces = (

@@ -19,7 +19,7 @@ from cupel.llm.search import quantize, top_k_inner_products
 from cupel.llm.sharding import shuffle_into_shards
 from cupel.llm.simhash import find_near_copies
 from cupel.llm.substrings import remove_repeats
-from cupel.llm.tokens import load_tokenizer
+from cupel.llm.tokens import read_vocabulary
 from cupel.llm.warc_source import write_warc
 from cupel.session import shared_folder
 from cupel.sources.datasets import dataset_path
@@ -46,7 +46,7 @@ def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> Qualit
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """``docs`` as pieces of training sequences, each with its ids and their checksum."""
-    pieces = pack_documents(docs, load_tokenizer(VOCABULARY), END_ID, LAYOUT)
+    pieces = pack_documents(docs, read_vocabulary(VOCABULARY), END_ID, LAYOUT)
     place = ["sequence_id", "offset", "tier", "step_id", "device"]
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "token_ids")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
@@ -21,20 +22,31 @@ _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _WORDS_PER_CALL = 500
 
 
-def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
-    """Load a vocabulary file from ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    tokenizer = Tokenizer.from_file(str(Path(folder or os.environ["TOKENIZER_DIR"], name)))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+def read_vocabulary(name: str, folder: str | None = None) -> str:
+    """The JSON text of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
-def token_ids(spark: SparkSession, tokenizer: Tokenizer) -> Column:
+def token_ids(spark: SparkSession, vocabulary: str) -> Column:
     """The ids of a document's ``text`` as little-endian unsigned 32-bit numbers, with no special tokens added."""
-    shared, encode = spark.sparkContext.broadcast(tokenizer), _encode_whole
-    if _restarts_at_words(tokenizer):
-        encode = partial(_encode_by_words, word_starts=_word_starts(tokenizer), token_bytes=_token_bytes(tokenizer))
-    return batches.map_texts(lambda texts: encode(shared.value, texts), "binary", slice_bytes=1 << 23)
+    shared = spark.sparkContext.broadcast({"vocabulary": vocabulary})
+
+    def kernel(texts: pa.Array) -> pa.Array:
+        # A Python worker keeps a broadcast's value from task to task, so it builds the tokenizer only once.
+        if "encode" not in shared.value:
+            shared.value["encode"] = _encoder(shared.value["vocabulary"])
+        return shared.value["encode"](texts)
+
+    return batches.map_texts(kernel, "binary", slice_bytes=1 << 23)
+
+
+def _encoder(vocabulary: str) -> Callable[[pa.Array], pa.Array]:
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if not _restarts_at_words(tokenizer):
+        return partial(_encode_whole, tokenizer)
+    return partial(_encode_by_words, tokenizer, _word_starts(tokenizer), _token_bytes(tokenizer))
 
 
 def _restarts_at_words(tokenizer: Tokenizer) -> bool:
@@ -73,7 +85,7 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
 
 
 def _encode_by_words(
-    tokenizer: Tokenizer, texts: pa.Array, word_starts: np.ndarray, token_bytes: np.ndarray
+    tokenizer: Tokenizer, word_starts: np.ndarray, token_bytes: np.ndarray, texts: pa.Array
 ) -> pa.Array:
     """Cut the texts into words, encode each distinct word once, and put the ids together again."""
     data, offsets = batches.utf8_buffer(texts)

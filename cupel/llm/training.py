@@ -1,7 +1,7 @@
 """Online learners on Spark, by iterative parameter mixing (McDonald, Hall and Mann, 2010).
 
 The examples are dealt into shards. In each epoch every shard starts from the same parameters and learns from its
-examples one by one, and the results are averaged. Only parameters leave the executors. Shards and their order
+examples one by one, and the executors average the results, each a part of them. Shards and their order
 follow from hashes of the ids, so a model does not depend on how its input is partitioned.
 """
 
@@ -26,7 +26,8 @@ SparseRows = tuple[np.ndarray, np.ndarray, np.ndarray]
 Example = tuple[int, np.ndarray, np.ndarray]
 
 _SHARD_ROWS = 2_000
-_MAX_SHARDS = 12
+_MAX_SHARDS = 64
+_PARTS = "part int, parameters binary"
 
 
 def sample_labels(labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
@@ -51,7 +52,7 @@ def fit_in_shards(
     parameters: np.ndarray,
     epochs: int,
 ) -> np.ndarray:
-    """Fit ``parameters`` to a sample of integer labels. ``learn(parameters, examples, epoch)`` works in place."""
+    """Fit float32 ``parameters`` to integer labels. ``learn(parameters, examples, epoch)`` works in place."""
     shards = min(math.ceil(sample.count() / _SHARD_ROWS), _MAX_SHARDS)
     if not shards:
         return parameters
@@ -64,9 +65,10 @@ def fit_in_shards(
     )
     with cached(examples):
         for epoch in range(epochs):
-            results = examples.mapInArrow(partial(_shard_pass, learn, parameters, epoch), "parameters binary")
-            if learned := [np.frombuffer(row.parameters, parameters.dtype) for row in results.collect()]:
-                parameters = (sum(learned) / len(learned)).reshape(parameters.shape)
+            learned = examples.mapInArrow(partial(_shard_pass, learn, parameters, epoch, shards), _PARTS)
+            by_part = learned.repartitionById(shards, "part").groupBy("part")
+            if means := sorted(by_part.applyInArrow(_mean_of_part, _PARTS).collect()):
+                parameters = np.frombuffer(b"".join(mean for _, mean in means), np.float32).reshape(parameters.shape)
     return parameters
 
 
@@ -83,8 +85,15 @@ def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[Example]:
 
 
 def _shard_pass(
-    learn: Callable, parameters: np.ndarray, epoch: int, batches: Iterable[pa.RecordBatch]
+    learn: Callable, parameters: np.ndarray, epoch: int, parts: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     own = parameters.copy()
     learn(own, _examples(batches), epoch)
-    yield pa.record_batch({"parameters": [own.tobytes()]})
+    pieces = [piece.tobytes() for piece in np.array_split(own.ravel(), parts)]
+    yield pa.record_batch({"part": np.arange(parts, dtype=np.int32), "parameters": pieces})
+
+
+def _mean_of_part(results: pa.Table) -> pa.Table:
+    # In sorted order, rounding is the same whichever shard finished first.
+    pieces = [np.frombuffer(piece, np.float32) for piece in sorted(results["parameters"].to_pylist())]
+    return pa.table({"part": results["part"][:1], "parameters": [(sum(pieces) / len(pieces)).tobytes()]})

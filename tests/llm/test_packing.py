@@ -5,9 +5,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from cupel.llm.packing import Layout, Piece, assemble_sequences, attention_cost, pack_documents, plan_steps
-from cupel.llm.tokens import load_tokenizer, token_ids
+from cupel.llm.tokens import read_vocabulary, token_ids
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import assert_rows
 
@@ -15,8 +16,8 @@ SMALL = Layout(tiers=(16, 32, 64), devices=2, device_tokens=128)
 
 
 @pytest.fixture(scope="module")
-def tokenizer():
-    return load_tokenizer("byte_bpe_50k.json")
+def vocabulary():
+    return read_vocabulary("byte_bpe_50k.json")
 
 
 def ids_of(tokenizer, text):
@@ -27,17 +28,18 @@ def unpacked(ids):
     return np.frombuffer(ids, "<u4").tolist()
 
 
-@pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_ids_are_those_of_the_whole_text_whatever_its_white_space(spark, vocabulary):
-    draw, tokenizer = random.Random(0), load_tokenizer(vocabulary)
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_are_those_of_the_whole_text_whatever_its_white_space(spark, name):
+    draw, tokenizer = random.Random(0), Tokenizer.from_str(read_vocabulary(name))
     parts = [*"    \n\t\x1c\x85\xa0 　\x00é日1!", "the", "'s", "<|endoftext|>"]
     rows = [(number, "".join(draw.choices(parts, k=number % 12))) for number in range(3000)] + [(-1, None)]
-    found = documents(spark, rows).select("text", token_ids(spark, tokenizer)).collect()
+    found = documents(spark, rows).select("text", token_ids(spark, read_vocabulary(name))).collect()
     assert [text for text, ids in found if unpacked(ids) != ids_of(tokenizer, text)] == []
 
 
-def test_every_id_of_every_odd_row_lies_in_exactly_one_piece(spark, tokenizer):
-    pieces = pack_documents(documents(spark, ODD_ROWS), tokenizer, end_id=7).collect()
+def test_every_id_of_every_odd_row_lies_in_exactly_one_piece(spark, vocabulary):
+    pieces = pack_documents(documents(spark, ODD_ROWS), vocabulary, end_id=7).collect()
+    tokenizer = Tokenizer.from_str(vocabulary)
     packed = Counter(
         (piece.doc_id, piece.doc_tokens, place, token)
         for piece in pieces
@@ -48,9 +50,9 @@ def test_every_id_of_every_odd_row_lies_in_exactly_one_piece(spark, tokenizer):
     assert all(len(piece.token_ids) == 4 * piece.length > 0 for piece in pieces)
 
 
-def test_sequences_are_full_and_gapless_in_every_tier_and_pool(spark, tokenizer):
+def test_sequences_are_full_and_gapless_in_every_tier_and_pool(spark, vocabulary):
     rows = [(number, prose(number, int(1.08 ** (number % 50)))) for number in range(1500)]
-    pieces, again = (pack_documents(documents(spark, rows, n), tokenizer, 0, SMALL, pool_bytes=40_000) for n in (1, 4))
+    pieces, again = (pack_documents(documents(spark, rows, n), vocabulary, 0, SMALL, pool_bytes=40_000) for n in (1, 4))
     assert_rows(pieces, again)
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces).collect()}
     for piece in pieces.collect():
