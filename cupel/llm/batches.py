@@ -7,25 +7,34 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.documents import text
 
+BATCH_BYTES = 6 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BASE = 0x9E3779B97F4A7C15
 
 
 def map_texts(kernel: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = 1 << 20) -> Column:
     """Apply ``kernel`` to the documents' texts, none of them null, about ``slice_bytes`` at a time.
 
-    Texts are never cut, so a task's memory follows the larger of the slice and the longest text.
+    Texts are never cut, so a task's memory follows the larger of the slice and the longest text. An Arrow batch is held
+    several times over outside the executor's heap, so a session that sets no limit on its size gets ``BATCH_BYTES``.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
 
     @F.arrow_udf(result_type)
     def over_texts(texts: pa.Array) -> pa.Array:
         _, offsets = utf8_buffer(texts)
         _, firsts = np.unique(offsets[:-1] // slice_bytes, return_index=True)
-        return pa.concat_arrays([kernel(texts[first:end]) for first, end in pairwise([*firsts, len(texts)])])
+        results = pa.concat_arrays([kernel(texts[first:end]) for first, end in pairwise([*firsts, len(texts)])])
+        pa.default_memory_pool().release_unused()
+        return results
 
     return over_texts(text())
 

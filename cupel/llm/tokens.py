@@ -37,7 +37,7 @@ def token_ids(spark: SparkSession, vocabulary: str) -> Column:
             shared.value["encode"] = _encoder(shared.value["vocabulary"])
         return shared.value["encode"](texts)
 
-    return batches.map_texts(kernel, "binary", slice_bytes=1 << 23)
+    return batches.map_texts(kernel, "binary", slice_bytes=batches.BATCH_BYTES)
 
 
 def _encoder(vocabulary: str) -> Callable[[pa.Array], pa.Array]:
