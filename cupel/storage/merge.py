@@ -1,8 +1,8 @@
 """Changing some rows of a stored table, each time in one step and at a cost that follows the change.
 
 Only the partitions that hold or receive a changed row are written anew. Within them, only the changed keys go through
-aggregates, windows and the clustering shuffle. The other rows are copied by an anti-join, which needs no shuffle when
-Spark finds the changed keys small enough to broadcast. Nightly maintenance later clusters old and new files together.
+aggregates and windows. The other rows are copied by an anti-join, which needs no shuffle when Spark finds the changed
+keys small enough to broadcast. Each file is sorted by the clustering keys, and nightly maintenance parts their ranges.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ class Match:
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Store ``rows`` instead of the matched rows."""
-        self.commit(Draft(self.table).add(rows), batch)
+        self.commit(Draft(self.table).add_by_partition(rows), batch)
 
     def commit(self, draft: Draft, batch: Batch | None = None) -> None:
         """Store the rows of a draft instead of the matched rows."""
@@ -68,11 +68,11 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
 
     The rows are written first and their keys read back from there, so they are computed only once.
     """
-    draft = Draft(table.define(rows.schema)).add(rows)
+    draft = Draft(table.define(rows.schema))
     if table.is_loaded():
-        match(table, draft.read().select(*map(quoted, keys)), keys).commit(draft)
+        match(table, draft.add_by_partition(rows).read().select(*map(quoted, keys)), keys).commit(draft)
     else:
-        draft.commit()
+        draft.add(rows).commit()
 
 
 def fold(

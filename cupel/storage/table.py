@@ -262,13 +262,15 @@ class Draft:
     def add(self, rows: DataFrame, file_count: int | None = None) -> Draft:
         """Write rows so that each file holds its own range of the clustering keys."""
         layout, count = self._state.partition_by, [file_count] if file_count else []
-        if self._state.cluster_by:
-            # Ranges are cut between different values only, so a row hash lets one hot value spread over many files.
-            order = [*([layout.name(rows)] if layout else []), *map(column, self._state.cluster_by)]
-            rows = rows.repartitionByRange(*count, *order, row_hash(rows.schema))
-        elif count:
-            rows = rows.repartition(*count)
-        elif layout:
+        if not self._state.cluster_by:
+            return self.add_unshuffled(rows.repartition(*count)) if count else self.add_by_partition(rows)
+        # Ranges are cut between different values only, so a row hash lets one hot value spread over many files.
+        order = [*([layout.name(rows)] if layout else []), *map(column, self._state.cluster_by)]
+        return self.add_unshuffled(rows.repartitionByRange(*count, *order, row_hash(rows.schema)))
+
+    def add_by_partition(self, rows: DataFrame) -> Draft:
+        """Write rows to few sorted files per partition. Unlike ``add``, this needs no pass to sample their keys."""
+        if layout := self._state.partition_by:
             rows = rows.withColumn(PARTITION, layout.name(rows)).hint("rebalance", PARTITION).drop(PARTITION)
         return self.add_unshuffled(rows)
 
