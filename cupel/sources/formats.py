@@ -207,7 +207,9 @@ class TypedFiles:
 
 def _file_path() -> Column:
     """The path of a row's file. Spark gives it as a URI, in which a plus sign is no encoded space."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path")
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), decoded).otherwise(uri).alias("file_path")
 
 
 def _values_from_text(schema: T.StructType) -> list[Column]:
