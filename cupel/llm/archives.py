@@ -65,8 +65,8 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     page_id = F.col("headers")[PAGE_ID_HEADER.lower()].try_cast("long").alias("page_id")
 
     def records(record_type: str, *columns: str) -> DataFrame:
-        found = read_warc(spark, path, ["record_type", "headers", "target_uri", *columns])
-        wanted = found.where(F.col("record_type") == record_type)
+        read = ["record_type", "headers", "target_uri", *columns]
+        wanted = read_warc(spark, path, read, where=F.col("record_type") == record_type)
         return wanted.select(page_id, F.col("target_uri").alias("url"), "record_type", *columns)
 
     revisits = materialize(records("revisit", "refers_to").withColumnRenamed("refers_to", "record_id"), "revisits")

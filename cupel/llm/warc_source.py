@@ -47,6 +47,7 @@ COLUMN_TYPES = {
     "payload": "binary",
 }
 
+_SCALARS = ("string", "long")
 _BLOCK_COLUMNS = {"http_head", "payload"}
 _COMPARISONS = {
     datasource.EqualTo: operator.eq,
@@ -64,7 +65,11 @@ _MARK_EVERY_BYTES = 1 << 16
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMN_TYPES), **options: Any
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(COLUMN_TYPES),
+    where: Column | str = "true",
+    **options: Any,
 ) -> DataFrame:
     """Read an archive, or all ``.warc`` and ``.warc.gz`` files under a folder, with one row per record.
 
@@ -73,14 +78,15 @@ def read_warc(
     if ``columns`` names one of the two. A folder without archives gives no rows, and a damaged archive an error that
     names it. The option ``partition_bytes`` sets how much of the files one task reads.
 
-    Spark keeps one set of pushed predicates per load, so call this once for each branch of a join or union.
+    ``where`` picks records, and is pushed down as far as it concerns the header columns. Filters on the result are not:
+    Spark keeps one set of pushed predicates per load, so two differently filtered uses would get the same rows.
     """
     _register(spark)
-    schema = ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in dict.fromkeys([*columns, "file_offset"]))
+    read = [f"{name} {kind}" for name, kind in COLUMN_TYPES.items() if name in columns or kind in _SCALARS]
     options = {"min_partitions": spark.sparkContext.defaultParallelism, **options}
-    records = spark.read.format("warc").schema(schema).options(**options).load(path)
-    # With a predicate in every query, Spark never falls back on those of an earlier query over the same load.
-    return records.where(F.col("file_offset") >= 0).select(*columns)
+    wanted = spark.read.format("warc").schema(", ".join(read)).options(**options).load(path).where(where)
+    # No later filter can be pushed through a generator.
+    return wanted.select(F.inline(F.array(F.struct(*columns))))
 
 
 def write_warc(records: DataFrame, path: str, **options: Any) -> None:
@@ -276,7 +282,7 @@ def _is_on_header(predicate: datasource.Filter) -> bool:
     if isinstance(predicate, datasource.Not):
         return _is_on_header(predicate.child)
     known = type(predicate) in (*_COMPARISONS, datasource.IsNull, datasource.IsNotNull, datasource.EqualNullSafe)
-    return known and len(predicate.attribute) == 1 and COLUMN_TYPES.get(predicate.attribute[0]) in ("string", "long")
+    return known and len(predicate.attribute) == 1 and COLUMN_TYPES.get(predicate.attribute[0]) in _SCALARS
 
 
 def _holds(predicate: datasource.Filter, row: Mapping[str, Any]) -> bool | None:

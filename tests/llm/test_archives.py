@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
@@ -85,17 +86,16 @@ def test_unwanted_payloads_are_not_even_inflated(spark, tmp_path):
     damaged = bytearray(encode_record({"WARC-Type": "response"}, prose(0, 9000).encode(), compress=True))
     damaged[-5000:-8] = bytes(4992)
     (tmp_path / "a.warc.gz").write_bytes(damaged + encode_record({"WARC-Type": "metadata"}, b"wanted", compress=True))
-    records = read_warc(spark, str(tmp_path), ["record_type", "payload"])
-    assert_rows(records.where("record_type = 'metadata'"), [("metadata", b"wanted")])
+    assert_rows(read_warc(spark, str(tmp_path), ["payload"], where="record_type = 'metadata'"), [(b"wanted",)])
     assert_rows(read_warc(spark, str(tmp_path), ["record_type"]), [("response",), ("metadata",)])
     with pytest.raises(Exception, match="a.warc.gz"):
-        records.collect()
+        read_warc(spark, str(tmp_path)).collect()
 
 
 def test_pushed_predicates_give_the_rows_that_spark_itself_would(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(b"".join(FOREIGN))
-    records = read_warc(spark, str(tmp_path / "a.warc"))
-    assert "Filter (" not in plan_of(records.where("record_type IN ('a', 'b') AND content_length > 3"))
+    records = partial(read_warc, spark, str(tmp_path / "a.warc"))
+    assert " Filter " not in plan_of(records(where="record_type IN ('a', 'b') AND content_length > 3"))
     cases = {
         "NOT target_uri LIKE 'ftp%'": ["response"],
         "target_uri IS NULL AND content_length >= 4": ["warcinfo"],
@@ -104,7 +104,14 @@ def test_pushed_predicates_give_the_rows_that_spark_itself_would(spark, tmp_path
         "string(payload) = 'body'": ["response"],
         "true": ["warcinfo", "metadata", "response"],
     }
-    assert {condition: [row.record_type for row in records.where(condition).collect()] for condition in cases} == cases
+    assert {condition: [row.record_type for row in records(where=condition).collect()] for condition in cases} == cases
+
+
+def test_two_differently_filtered_uses_of_one_read_get_their_own_rows(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(b"".join(FOREIGN))
+    records = read_warc(spark, str(tmp_path), ["record_type"])
+    both = records.where("record_type = 'warcinfo'").union(records.where("record_type = 'response'"))
+    assert_rows(both, [("warcinfo",), ("response",)])
 
 
 def test_files_are_rolled_and_split_and_a_lost_task_repeats_no_record(spark, tmp_path):
