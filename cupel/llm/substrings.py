@@ -49,18 +49,22 @@ def remove_repeats(docs: DataFrame, min_words: int, *, anchor_words: int | None
     marked = docs.select(identity(), "text").join(_repeats(docs, min_words, anchor_words), "document", "left").select(
         "document", words().alias("words"), F.coalesce("repeats", F.array()).alias("repeats")
     )
-    kept = F.zip_with(
-        F.array_prepend("repeats.end", 0),
-        F.array_append("repeats.start", F.size("words")),
-        lambda start, end: F.slice("words", start + 1, end - start),
-    )
+
+    def flags(span: Column, place: Column) -> Column:
+        """For the words up to the end of a repeat, from that of the one before: whether they go."""
+        staying = span["start"] - F.zeroifnull(F.get("repeats", place - 1)["end"])
+        return F.concat(F.array_repeat(F.lit(False), staying), F.array_repeat(F.lit(True), span["end"] - span["start"]))
+
+    goes = F.flatten(F.transform("repeats", flags))
+    blanked = F.zip_with("words", goes, lambda word, gone: F.when(gone, None).otherwise(word))
+    kept = F.when(F.size("repeats") > 0, blanked).otherwise(F.col("words"))
     removed = F.aggregate("repeats", F.lit(0), lambda total, span: total + span["end"] - span["start"])
     return marked.select(
         "document.doc_id",
         F.size("words").cast("long").alias("n_words"),
         removed.cast("long").alias("n_removed"),
         "repeats",
-        F.array_join(F.flatten(kept), " ").alias("text"),
+        F.array_join(kept, " ").alias("text"),
     )
 
 
@@ -106,7 +110,8 @@ def _repeats(docs: DataFrame, min_words: int, anchor_words: int | None) -> DataF
         raise ValueError("An anchor must have at least one word and fit in a window")
     kernel = partial(winnow, min_words, anchor_words)
     found = batches.map_texts(kernel, "array<struct<anchor: long, position: int, before: int, after: int>>")
-    anchors = materialize(docs.select(identity(), F.inline(found)), "anchors")
+    # In one projection with the anchors, the checksum of a text would be computed again for each of them.
+    anchors = materialize(docs.select(identity(), "text").select("document", F.inline(found)), "anchors")
     with _releasing_shuffles(docs.sparkSession):
         seeds = materialize(_seeds(anchors), "seeds")
         spans = materialize(_spans(_extend(_with_flanks(seeds, docs)), min_words), "matches")

@@ -37,6 +37,12 @@ def test_near_copies_shared_passages_and_odd_rows_equal_the_count(spark):
     assert_rows(remove_repeats(documents(spark, rows), 35).drop("repeats"), by_counting_windows(rows, 35))
 
 
+def test_a_very_long_text_with_thousands_of_repeats_is_cut(spark):
+    text = " ".join(f"{prose(0, 40)} own{number}" for number in range(5_000))
+    [cut] = remove_repeats(documents(spark, [(1, text)]), 35).collect()
+    assert (cut.n_removed, cut.text) == (200_000, " ".join(f"own{number}" for number in range(5_000)))
+
+
 def test_repeats_are_maximal_and_those_that_touch_are_one(spark):
     rows = [(1, "x a b c d e f g h y"), (2, "a b c d e z f g h"), (3, "A b c")]
     assert_rows(find_repeats(documents(spark, rows), 3), [(1, 1, 9), (2, 0, 5), (2, 6, 9)])
