@@ -72,14 +72,16 @@ def pack_documents(
         .withColumn("order", F.xxhash64("doc_id", "start", "doc_tokens", "token_ids"))
     )
     roomy = F.filter(F.lit(list(layout.tiers)), lambda tier: tier * ID_BYTES >= F.length("token_ids"))
-    routed = pieces.withColumns({"tier": F.array_min(roomy), "pool": F.pmod("order", F.lit(pools))})
+    routed = pieces.withColumns({"tier": F.array_min(roomy), "pool": F.pmod("order", F.lit(pools)).cast("int")})
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, doc_tokens long, token_ids binary, " + ", ".join(f"{name} long" for name in _PLACES)
 
     def pack_pool(pool: pa.Table) -> pa.Table:
         return _place_pieces(pool.sort_by("order"), layout)
 
-    return routed.groupBy("pool").applyInArrow(pack_pool, schema)
+    # Pools go to the tasks in turn. A hash would give some tasks several times the pools of others.
+    tasks = min(pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return routed.repartitionById(tasks, "pool").groupBy("pool").applyInArrow(pack_pool, schema)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
