@@ -25,12 +25,12 @@ def word_count() -> Column:
 
 
 def identity() -> Column:
-    """The ``document`` that a row holds: its id, and a checksum that tells apart rows with a null or shared id.
+    """The ``document`` that a row holds: its id, and a 64-bit checksum that tells apart rows with a null or shared id.
 
     As a struct it is never null and equals itself, so it can be joined on. It is given the very type that it has when
     read back from a working table, since a cast in the join would cost another shuffle.
     """
-    return F.struct("doc_id", F.hash(text())).cast("struct<doc_id: bigint, checksum: int>").alias("document")
+    return F.struct("doc_id", F.xxhash64(text())).cast("struct<doc_id: bigint, checksum: bigint>").alias("document")
 
 
 def uniform(seed: int, *keys: Column | str) -> Column:

@@ -9,6 +9,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from cupel.llm import exact, simhash
+from cupel.llm.documents import identity
 from tests.llm.support import ODD_ROWS, documents, plan_of, prose, split_words
 from tests.support import assert_rows, frame
 
@@ -47,6 +48,12 @@ def test_dropping_exact_copies_keeps_one_whole_row_of_each_group(spark):
     assert_rows(exact.drop_exact_copies(documents(spark, ODD_ROWS)), documents(spark, kept))
 
 
+def test_many_rows_without_ids_are_told_apart_by_their_texts(spark):
+    # Among this many texts, several pairs would share a checksum of 32 bits.
+    docs = spark.range(300_000).selectExpr("bigint(NULL) AS doc_id", "md5(string(id)) AS text")
+    assert docs.select(identity()).distinct().count() == 300_000
+
+
 def fingerprint(text):
     words = split_words(lowered(text).decode())
     shingles = [words[start : start + 3] for start in range(max(len(words) - 2, 1))] if words else []
