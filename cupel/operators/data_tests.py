@@ -5,12 +5,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import column, quoted, union_all
+from cupel.operators.joins import lookup
 
 
 def repeated_values(rows: DataFrame, key: str) -> DataFrame:
@@ -65,8 +67,8 @@ class DataTest(ABC):
         return (self.model,)
 
     @abstractmethod
-    def failures(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        """One row, holding the number of ``failures``."""
+    def failures(self, value: Column, rows: Column) -> Column:
+        """How often the test fails for a value that occurs in this many rows; null if never."""
 
 
 class Unique(DataTest):
@@ -74,9 +76,8 @@ class Unique(DataTest):
 
     name = "unique"
 
-    def failures(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        values = tables[self.model].select(column(self.column).alias("value")).where(F.col("value").isNotNull())
-        return values.groupBy("value").count().agg(F.count_if(F.col("count") > 1).alias("failures"))
+    def failures(self, value: Column, rows: Column) -> Column:
+        return F.when(value.isNotNull() & (rows > 1), 1)
 
 
 class NotNull(DataTest):
@@ -84,8 +85,8 @@ class NotNull(DataTest):
 
     name = "not_null"
 
-    def failures(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        return tables[self.model].where(column(self.column).isNull()).agg(F.count("*").alias("failures"))
+    def failures(self, value: Column, rows: Column) -> Column:
+        return F.when(value.isNull(), rows)
 
 
 @dataclass(frozen=True)
@@ -100,20 +101,59 @@ class Relationship(DataTest):
     def models(self) -> tuple[str, ...]:
         return self.model, self.to
 
-    def failures(self, tables: Mapping[str, DataFrame]) -> DataFrame:
-        orphans = orphaned_values(tables[self.model], self.column, tables[self.to], self.field)
-        return orphans.agg(F.zeroifnull(F.sum("row_count")).alias("failures"))
+    def failures(self, value: Column, rows: Column) -> Column:
+        """The failures of a value unless it is found in the other model."""
+        return F.when(value.isNotNull(), rows)
 
 
 def run_data_tests(tests: Sequence[DataTest], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The outcome of every test, one row each. A failing test is reported and stops nothing."""
-    return union_all(
-        test.failures(tables).select(
+    """The outcome of every test, one row each. A failing test is reported and stops nothing.
+
+    All tests of a table share one scan, which counts the rows of each value in the tested columns.
+    """
+    models = dict.fromkeys(test.model for test in tests)
+    return union_all(_run_on_one_model([test for test in tests if test.model == model], tables) for model in models)
+
+
+def _run_on_one_model(tests: Sequence[DataTest], tables: Mapping[str, DataFrame]) -> DataFrame:
+    values = {test.column: f"value_{number}" for number, test in enumerate(tests)}
+    failures = {f"failures_{number}": test for number, test in enumerate(tests)}
+    compared = {test.column for test in tests if not isinstance(test, NotNull)}
+
+    def tested(name: str) -> Column:
+        """A column, reduced to whether it is filled if no test needs its values."""
+        return (column(name) if name in compared else F.when(column(name).isNotNull(), True)).alias(values[name])
+
+    def per_value(name: str, test: DataTest) -> Column:
+        value = F.col(values[test.column])
+        return F.when(F.grouping(value) == 0, test.failures(value, F.count("*"))).alias(name)
+
+    def outcome(name: str, test: DataTest) -> Column:
+        total = F.zeroifnull(F.sum(name))
+        return F.struct(
             F.lit(test.model).alias("model_name"),
             F.lit(test.name).alias("test_name"),
             F.lit(test.column).alias("column_name"),
-            "failures",
-            (F.col("failures") == 0).alias("passed"),
+            total.alias("failures"),
+            (total == 0).alias("passed"),
         )
-        for test in tests
+
+    failing = (
+        tables[tests[0].model]
+        .select(*map(tested, values))
+        .groupingSets([[value] for value in values.values()], *values.values())
+        .agg(*starmap(per_value, failures.items()))
+        .dropna("all", subset=list(failures))
     )
+    for name, test in failures.items():
+        if isinstance(test, Relationship):
+            failing = _excuse_known(failing, name, values[test.column], tables[test.to], test.field)
+    return failing.agg(F.array(*starmap(outcome, failures.items())).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def _excuse_known(failing: DataFrame, failures: str, value: str, parents: DataFrame, parent_key: str) -> DataFrame:
+    """Take back the ``failures`` of each ``value`` that ``parents`` has."""
+    key = column(parent_key).try_cast(failing.schema[value].dataType)
+    known = parents.where(key == column(parent_key)).select(key.alias(value), F.lit(True).alias("known")).distinct()
+    unexcused = F.when(F.col("known").isNull(), F.col(failures))
+    return lookup(failing, known, [value]).withColumn(failures, unexcused).drop("known")

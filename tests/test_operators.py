@@ -246,3 +246,25 @@ def test_all_data_tests_run_and_count_their_failures(spark):
         ("parent", "unique", "id", 0, True),
     ]
     assert_rows(data_tests.run_data_tests(tests, tables), expected)
+
+
+def test_all_data_tests_of_a_table_share_one_scan(spark, tmp_path):
+    rows = [(1, 7, "a", None), (1, 8, "A", {"k": 1}), (None, 8, None, None), (2, None, "a", {}), (2, 9, "b", None)]
+    spark.createDataFrame(rows, "id int, shop int, `item.id` string, notes map<string, int>").write.parquet(
+        str(tmp_path / "sales")
+    )
+    tables = {
+        "sales": spark.read.parquet(str(tmp_path / "sales")),
+        "shops": spark.sql("VALUES (7.0), (7.0), (8.5), (NULL) AS shops(id)"),
+        "items": spark.sql("VALUES ('a'), ('a'), ('c') AS items(id)"),
+    }
+    failures = {
+        data_tests.Unique("sales", "id"): 2,
+        data_tests.NotNull("sales", "id"): 1,
+        data_tests.NotNull("sales", "notes"): 3,
+        data_tests.Relationship("sales", "shop", to="shops", field="id"): 3,
+        data_tests.Relationship("sales", "item.id", to="items", field="id"): 2,
+    }
+    outcomes = data_tests.run_data_tests(list(failures), tables)
+    assert outcomes._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert_rows(outcomes, [("sales", test.name, test.column, count, False) for test, count in failures.items()])
