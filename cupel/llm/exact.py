@@ -3,9 +3,9 @@
 Splitters from a sample cut the normalised bytes into ranges. Spark's external sort puts equal contents next to each
 other within a range, and each row is compared in full with the one before it. No hash decides that texts are equal.
 
-A splitter is of fixed width: the first bytes of a content, a digest that spreads contents which start alike, and a
-hash of the id. The last part lets a large group of copies span several ranges. The few runs that border on such a
-splitter are put together afterwards, again by their full contents.
+A splitter is of fixed width: the first bytes of a content, a digest that spreads contents which start alike, and the
+id. The last part lets a large group of copies span several ranges. To count such a group, the few runs that border on
+a splitter are put together afterwards, again by their full contents.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.llm.documents import identity, rows_of, text
+from cupel.functions.columns import row_hash
+from cupel.llm.documents import text
 from cupel.session import materialize
 
 Keep = Literal["smallest", "largest"]
 
-_HEAD_BYTES, _DIGEST_BYTES, _ID_BYTES = 16, 16, 8
+_HEAD_BYTES, _DIGEST_BYTES, _ID_BYTES = 16, 16, 9
 _CONTENT_BYTES = _HEAD_BYTES + _DIGEST_BYTES
 _SPLITTER_BYTES = _CONTENT_BYTES + _ID_BYTES
 _SAMPLES_PER_RANGE = 40
@@ -48,8 +49,20 @@ def find_exact_copies(
     one with a null id only if there is no other. A null text is empty, and a repeated row is one more copy. The sort
     has ``ranges`` tasks, by default the session's shuffle partitions.
     """
-    groups = _groups(docs, keep, normalise, ranges)
-    return groups.select("document.doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    splitters = _splitters(docs, keep, normalise, ranges)
+    ranged = _with_range(_contents(docs, keep, normalise), splitters)
+    borders = [_splitter(splitters, F.col("range") + side, _CONTENT_BYTES) for side in (0, 1)]
+    on_border = F.substring("place", 1, _CONTENT_BYTES).isin(borders).alias("on_border")
+    sent = ranged.select("range", "doc_id", "content", "text_sha256", on_border)
+    runs = materialize(_runs(sent.repartitionById(len(splitters) + 1, "range"), keep), "sorted-runs")
+    # At most two runs of a range border on a splitter, so this side is bounded by the number of ranges.
+    return runs.join(F.broadcast(_joined_runs(runs, keep)), ["range", "run"], "left").select(
+        "doc_id",
+        F.coalesce("joint_keep_id", "keep_id").alias("keep_id"),
+        F.coalesce("joint_size", "group_size").alias("group_size"),
+        (F.col("leads") & F.coalesce("is_first_run", F.lit(True))).alias("kept"),
+        "text_sha256",
+    )
 
 
 def drop_exact_copies(
@@ -59,68 +72,77 @@ def drop_exact_copies(
     normalise: Callable[[Column], Column] = lower_ascii,
     ranges: int | None = None,
 ) -> DataFrame:
-    """The rows that ``find_exact_copies`` keeps, with all their columns."""
-    return rows_of(docs, _groups(docs, keep, normalise, ranges).where("kept"))
+    """The rows that ``find_exact_copies`` keeps, with all their columns, for one shuffle and no join.
 
-
-def _groups(docs: DataFrame, keep: Keep, normalise: Callable[[Column], Column], ranges: int | None) -> DataFrame:
-    if keep not in ("smallest", "largest"):
-        raise ValueError("keep must be 'smallest' or 'largest'")
-    preferred = F.asc_nulls_last if keep == "smallest" else F.desc_nulls_last
-    ranges = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = _in_ranges(_contents(docs, normalise), _splitters(docs, normalise, ranges))
-    runs = materialize(_runs(ranged, preferred("document.doc_id")), "sorted-runs")
-    # At most two runs of a range border on a splitter, so this side is bounded by the number of ranges.
-    joined = runs.join(F.broadcast(_joined_runs(runs, preferred("keep_id"))), ["range", "run"], "left")
-    return joined.select(
-        "document",
-        F.coalesce("joint_keep_id", "keep_id").alias("keep_id"),
-        F.coalesce("joint_size", "group_size").alias("group_size"),
-        (F.col("leads") & F.coalesce("is_first_run", F.lit(True))).alias("kept"),
-        "text_sha256",
-    )
-
-
-def _contents(docs: DataFrame, normalise: Callable[[Column], Column]) -> DataFrame:
-    """Each row's normalised ``content``, its digest, and the ``place`` by which it is compared with splitters."""
-    rows = docs.select(identity(), normalise(text()).cast("binary").alias("content"))
-    place = F.concat(
-        F.rpad("content", _HEAD_BYTES, F.lit(b"\0")),
-        F.unhex(F.substring("text_sha256", 1, 2 * _DIGEST_BYTES)),
-        F.unhex(F.lpad(F.hex(F.xxhash64("document")), 2 * _ID_BYTES, "0")),
+    Whole rows go through the sort. The row that a splitter was taken from is also sent to the next range, as a
+    ``guest``. There it leads the rest of its copies and is dropped with them, so no range waits for another.
+    """
+    splitters = _splitters(docs, keep, normalise, ranges)
+    ranged = _with_range(_contents(docs, keep, normalise), splitters)
+    ends_range = F.col("place").eqNullSafe(_splitter(splitters, F.col("range") + 1))
+    guest = F.explode(F.sequence(F.lit(0), ends_range.cast("int"))).alias("guest")
+    visits = ranged.select("range", "row", "tie_break", guest)
+    sent = visits.withColumn("range", F.col("range") + F.col("guest")).repartitionById(len(splitters) + 1, "range")
+    # Normalising again costs less than shuffling each text in two forms.
+    content = normalise(F.coalesce("row.text", F.lit(""))).cast("binary")
+    run = Window.partitionBy("range", "content").orderBy(_preferred("row.doc_id", keep), "tie_break")
+    numbered = sent.withColumn("content", content).withColumn("position", F.row_number().over(run))
+    return numbered.where((F.col("position") == 1) & (F.col("guest") == 0)).select("row.*")
+
+
+def _preferred(doc_id: str, keep: Keep) -> Column:
+    return F.asc_nulls_last(doc_id) if keep == "smallest" else F.desc_nulls_last(doc_id)
+
+
+def _id_bytes(keep: Keep) -> Column:
+    """The ``doc_id`` as bytes that sort in the same order as ``_preferred`` gives."""
+    unsigned = F.col("doc_id").cast("long").bitwiseXOR(-(2**63) if keep == "smallest" else 2**63 - 1)
+    return F.coalesce(F.unhex(F.lpad(F.hex(unsigned), 2 * _ID_BYTES, "0")), F.lit(b"\xff" * _ID_BYTES))
+
+
+def _contents(docs: DataFrame, keep: Keep, normalise: Callable[[Column], Column]) -> DataFrame:
+    """Each ``row`` with its normalised ``content``, its digest, and the ``place`` that is compared with splitters."""
+    rows = docs.select(
+        "doc_id",
+        F.struct("*").alias("row"),
+        row_hash(docs.schema).alias("tie_break"),
+        normalise(text()).cast("binary").alias("content"),
     )
+    head, digest = F.rpad("content", _HEAD_BYTES, F.lit(b"\0")), F.substring("text_sha256", 1, 2 * _DIGEST_BYTES)
+    place = F.concat(head, F.unhex(digest), _id_bytes(keep))
     return rows.withColumn("text_sha256", F.sha2("content", 256)).withColumn("place", place)
 
 
-def _splitters(docs: DataFrame, normalise: Callable[[Column], Column], ranges: int) -> list[bytes]:
-    """Fewer than ``ranges`` places that cut the rows into even ranges. They affect only the balance of the tasks."""
+def _splitters(docs: DataFrame, keep: Keep, normalise: Callable[[Column], Column], ranges: int | None) -> list[bytes]:
+    """The places of fewer than ``ranges`` rows that end even ranges. They affect only the balance of the tasks."""
+    if keep not in ("smallest", "largest"):
+        raise ValueError("keep must be 'smallest' or 'largest'")
+    ranges = ranges or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / max(docs.count(), 1))
-    sample = _contents(docs.sample(fraction, seed=0), normalise).select("place")
+    sample = _contents(docs.sample(fraction, seed=0), keep, normalise).select("place")
     places = sorted(bytes(row.place) for row in sample.collect())
     return sorted({places[len(places) * cut // ranges] for cut in range(1, ranges)}) if places else []
 
 
-def _in_ranges(rows: DataFrame, splitters: list[bytes]) -> DataFrame:
-    """Send each row to the ``range`` that a binary search finds, and mark those whose content a splitter has too."""
-    table = F.lit(b"".join(splitters))
+def _splitter(splitters: list[bytes], number: Column, width: int = _SPLITTER_BYTES) -> Column:
+    """The first bytes of a splitter, counted from 1, or null if there is no such."""
+    part = F.substring(F.lit(b"".join(splitters)), (number - 1) * _SPLITTER_BYTES + 1, width)
+    return F.when(number.between(1, len(splitters)), part)
+
 
-    def splitter(number: Column, width: int) -> Column:
-        exists = number.between(1, len(splitters))
-        return F.when(exists, F.substring(table, (number - 1) * _SPLITTER_BYTES + 1, width))
+def _with_range(rows: DataFrame, splitters: list[bytes]) -> DataFrame:
+    """Add each row's ``range``: the number of splitters before its place, found by a binary search."""
 
     def advance(found: Column, step: Column) -> Column:
-        return F.when(splitter(found + step, _SPLITTER_BYTES) <= F.col("place"), found + step).otherwise(found)
+        return F.when(_splitter(splitters, found + step) < F.col("place"), found + step).otherwise(found)
 
     steps = [1 << bit for bit in range(len(splitters).bit_length(), -1, -1)]
-    ranged = rows.withColumn("range", F.aggregate(F.lit(steps), F.lit(0), advance))
-    borders = [splitter(F.col("range") + side, _CONTENT_BYTES) for side in (0, 1)]
-    marked = ranged.withColumn("on_border", F.substring("place", 1, _CONTENT_BYTES).isin(borders))
-    return marked.drop("place").repartitionById(len(splitters) + 1, "range")
+    return rows.withColumn("range", F.aggregate(F.lit(steps), F.lit(0), advance))
 
 
-def _runs(ranged: DataFrame, preferred: Column) -> DataFrame:
+def _runs(ranged: DataFrame, keep: Keep) -> DataFrame:
     """Sort each range and number its runs of equal contents. Only a row that leads a run on a border keeps its own."""
-    by_content = Window.partitionBy("range").orderBy("content", preferred, "document")
+    by_content = Window.partitionBy("range").orderBy("content", _preferred("doc_id", keep))
     compared = ranged.withColumns(
         {
             "leads": ~F.col("content").eqNullSafe(F.lag("content").over(by_content)),
@@ -130,13 +152,13 @@ def _runs(ranged: DataFrame, preferred: Column) -> DataFrame:
     slim = compared.withColumn("content", F.when(F.col("leads") & F.col("on_border"), F.col("content")))
     runs = slim.withColumn("run", F.count_if("leads").over(Window.partitionBy("range").orderBy("position")))
     run = Window.partitionBy("range", "run")
-    leader = F.max(F.when(F.col("leads"), F.col("document.doc_id"))).over(run)
+    leader = F.max(F.when(F.col("leads"), F.col("doc_id"))).over(run)
     return runs.withColumns({"keep_id": leader, "group_size": F.count("*").over(run)}).drop("position", "on_border")
 
 
-def _joined_runs(runs: DataFrame, preferred: Column) -> DataFrame:
+def _joined_runs(runs: DataFrame, keep: Keep) -> DataFrame:
     """For each run on a border, the figures of all runs with its content."""
-    in_order = Window.partitionBy("content").orderBy(preferred, "document")
+    in_order = Window.partitionBy("content").orderBy(_preferred("keep_id", keep))
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return runs.where(F.col("content").isNotNull()).select(
         "range",
