@@ -1,8 +1,8 @@
-"""Column expressions and joins that the corpus operators share."""
+"""Column expressions that the corpus operators share."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
@@ -36,10 +36,3 @@ def identity() -> Column:
 def uniform(seed: int, *keys: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but depends only on the seed and the keys."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12) + 0.5) / 2.0**52
-
-
-def rows_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``document`` in ``chosen``."""
-    rows = docs.select(identity(), F.struct("*").alias("row")).join(chosen.select("document"), "document", "left_semi")
-    repeat = F.row_number().over(Window.partitionBy("document").orderBy(F.xxhash64(F.to_json("row"))))
-    return rows.withColumn("repeat", repeat).where(F.col("repeat") == 1).select("row.*")

@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cupel.functions.columns import union_all
+from cupel.functions.columns import row_hash, union_all
 from cupel.llm.batches import map_texts
-from cupel.llm.documents import identity, rows_of
+from cupel.llm.documents import identity
 from cupel.operators.graph import connected_components
 from cupel.operators.joins import lookup
 from cupel.session import materialize
@@ -60,10 +60,19 @@ def find_near_copies(docs: DataFrame, shingle_words: int, max_distance: int, *,
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int, max_distance: int, *, crowded_from: int = 128) -> DataFrame:
-    """Keep of each group of ``find_near_copies`` exactly one row, which has the least id, with all its columns."""
-    grouped = _grouped(docs, shingle_words, max_distance, crowded_from)
-    first = F.min(F.struct(F.col("document.doc_id").isNull(), "document")).alias("first")
-    return rows_of(docs, grouped.groupBy("group").agg(first).select("first.document"))
+    """Keep of each group of ``find_near_copies`` exactly one row, which has the least id, with all its columns.
+
+    The rows are joined only with a list of those that go. They need no shuffle if Spark finds that list small enough
+    to broadcast, and one otherwise.
+    """
+    surplus = materialize(_surplus(_grouped(docs, shingle_words, max_distance, crowded_from)), "near-copies")
+    rows = docs.select(identity(), F.struct("*").alias("row"), row_hash(docs.schema).alias("tie_break"))
+    kept = lookup(rows, surplus, ["document"]).where(F.col("leads").isNull()).select("row.*")
+    repeated = surplus.where("leads")
+    if repeated.isEmpty():
+        return kept
+    one_row = F.min_by("row", "tie_break").alias("row")
+    return kept.union(lookup(rows, repeated, ["document"], "inner").groupBy("document").agg(one_row).select("row.*"))
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int, *, crowded_from: int = 128) -> DataFrame:
@@ -105,6 +114,15 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, crowded_fro
     return labelled.select("document", "fingerprint", F.coalesce("component", "fingerprint").alias("group"))
 
 
+def _surplus(grouped: DataFrame) -> DataFrame:
+    """Each ``document`` that loses rows: all of them, or all but one if it ``leads`` its group."""
+    first = F.min(F.struct(F.col("document.doc_id").isNull(), "document")).alias("first")
+    groups = grouped.groupBy("group").agg(first, F.count("*").alias("members")).where(F.col("members") > 1)
+    leads = (F.col("document") == F.col("first.document")).alias("leads")
+    documents = lookup(grouped, groups, ["group"], "inner").groupBy("document", leads).count()
+    return documents.where(~F.col("leads") | (F.col("count") > 1)).drop("count")
+
+
 def _segment(number: int, segments: int) -> Column:
     width = _BITS // segments
     return F.shiftrightunsigned(F.shiftleft("fingerprint", number * width), _BITS - width)

@@ -48,6 +48,24 @@ def test_dropping_exact_copies_keeps_one_whole_row_of_each_group(spark):
     assert_rows(exact.drop_exact_copies(documents(spark, ODD_ROWS)), documents(spark, kept))
 
 
+@pytest.mark.parametrize(("keep", "ranges"), [("smallest", 7), ("largest", 7), ("largest", 60)])
+def test_one_copy_stays_of_a_group_that_spans_many_ranges(spark, keep, ranges):
+    ids = [None, -(2**63), 2**63 - 1, *range(-20, 20)]
+    groups = {"hot": ids, "inner": ids[3:], "twice": [5, 5, 6, 6], "nameless": [None] * 9, "alone": [1]}
+    rows = [(doc_id, text) for text, members in groups.items() for doc_id in members]
+    best = min if keep == "smallest" else max
+    expected = [(best(set(members) - {None}, default=None), text) for text, members in groups.items()]
+    kept = exact.drop_exact_copies(documents(spark, rows), keep=keep, ranges=ranges)
+    assert_rows(kept.select("doc_id", "text"), expected)
+
+
+def test_exact_copies_are_dropped_in_one_shuffle_and_without_python(spark):
+    kept = exact.drop_exact_copies(spark.range(600).selectExpr("id AS doc_id", "string(id % 7) AS text"), ranges=12)
+    plan = plan_of(kept)
+    assert plan.count("Exchange") == 1 and "Join" not in plan and "Python" not in plan
+    assert_rows(kept, [(n, str(n)) for n in range(7)])
+
+
 def test_many_rows_without_ids_are_told_apart_by_their_texts(spark):
     # Among this many texts, several pairs would share a checksum of 32 bits.
     docs = spark.range(300_000).selectExpr("bigint(NULL) AS doc_id", "md5(string(id)) AS text")
@@ -93,3 +111,16 @@ def test_near_copies_are_grouped_through_chains_of_links(spark):
     kept = simhash.drop_near_copies(docs, 3, 2)
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter(dict(zip(map(frozenset, groups), least)).values())
+
+
+@pytest.mark.parametrize("drop", [exact.drop_exact_copies, lambda docs: simhash.drop_near_copies(docs, 3, 2)])
+def test_of_rows_equal_in_id_and_text_the_same_one_stays_in_any_order(spark, drop):
+    rows = [(1, prose(1, 30), "en", f"source {n}") for n in range(9)] + [(2, prose(1, 30), "en", "a")]
+    [one], [other] = drop(documents(spark, rows, 1)).collect(), drop(documents(spark, rows[::-1], 4)).collect()
+    assert one == other and one.doc_id == 1
+
+
+def test_a_few_near_copies_are_dropped_without_shuffling_the_texts(spark):
+    kept = simhash.drop_near_copies(spark.range(50).selectExpr("id AS doc_id", "md5(string(id % 45)) AS text"), 3, 2)
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert_rows(kept.select("doc_id"), [(n,) for n in range(45)])
