@@ -7,13 +7,16 @@ an empty table gives an empty result.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.llm import queries
 from cupel.llm.exact import drop_exact_copies
 from cupel.llm.mixing import mix_sources
+from cupel.llm.packing import assemble_sequences
 from cupel.llm.simhash import drop_near_copies
-from cupel.session import materialize
+from cupel.session import build_session, materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="a new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
